@@ -5,6 +5,8 @@ as in ``<b><i></b></i>``.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html import escape, unescape
 
 # Element groups of the HTML standard.
@@ -73,6 +75,7 @@ class Page:
         self.nodes: list[str | Element | re.Match] = []
         self.by_id: dict[str, Element] = {}
         self._open = [Element("", "", 0, None)]
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         html = html.replace("\r\n", "\n").replace("\r", "\n")
         position = 0
         while position < len(html):
@@ -92,14 +95,6 @@ class Page:
             nodes += Page("<table><tbody>" + node[0]).nodes[2:-2] if isinstance(node, re.Match) else [node]
         return nodes
 
-    def text(self, element: Element) -> str:
-        """The text of an element without tags, with entities decoded."""
-        return "".join(unescape(node) for node in self.inside(element) if type(node) is str)
-
-    def inner_html(self, element: Element) -> str:
-        """The content of an element as a browser writes it."""
-        return "".join(map(_written, self.inside(element)))
-
     def _read_token(self, html: str, position: int) -> int:
         token = _TOKEN.match(html, position)
         text, slash, tag, attributes, closed, comment = token.groups()
@@ -141,24 +136,26 @@ class Page:
         if "id" in attributes.lower() and (element_id := attribute_values(attributes).get("id")):
             self.by_id.setdefault(element_id, element)
         if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
 
-    def _depth(self, tags, scope) -> int | None:
-        """The depth of the innermost open element among ``tags``, unless one among ``scope`` comes first."""
-        depth = len(self._open) - 1
-        while depth and (tag := self._open[depth].tag) not in tags:
-            depth = 0 if tag in scope else depth - 1
-        return depth or None
+    def _depth(self, tags: Iterable[str], scope: Iterable[str]) -> int:
+        """The depth of the innermost open element among ``tags``, or 0 if one among ``scope`` lies deeper."""
+        depth = max([self._depths[tag][-1] for tag in tags])
+        if 0 < depth < len(self._open) - 1 and any(self._depths[tag][-1] > depth for tag in scope):
+            return 0
+        return depth
 
-    def _close_from(self, depth: int | None) -> None:
+    def _close_from(self, depth: int) -> None:
         while depth and len(self._open) > depth:
             element = self._open.pop()
+            self._depths[element.tag].pop()
             element.last = len(self.nodes)
             self.nodes.append(Markup(f"</{element.tag}>"))
 
     def _return_to_table(self, tag: str) -> bool:
         """Close or imply elements until the parent of a table part is open. False if no table is."""
-        if not (depth := self._depth(("table",), ())):
+        if not (depth := self._depths["table"][-1]):
             return False
         levels = 2 if tag in _CELLS else 1 if tag == "tr" else 0
         for parents, implied in ((_SECTIONS, "tbody"), (("tr",), "tr"))[:levels]:
@@ -170,6 +167,16 @@ class Page:
         return True
 
 
+def as_text(nodes: Iterable[str | Element]) -> str:
+    """The text among the nodes, with entities decoded."""
+    return "".join(unescape(node) for node in nodes if type(node) is str)
+
+
+def as_html(nodes: Iterable[str | Element]) -> str:
+    """The nodes as a browser writes them."""
+    return "".join(map(_written, nodes))
+
+
 def _written(node: str | Element) -> str:
     if isinstance(node, Element):
         values = attribute_values(node.attributes).items()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import cache, cached_property
 from typing import NamedTuple
 
-from dropsift.functions.markup import TABLE_PARTS, Element, Page, attribute_values
+from dropsift.functions.markup import TABLE_PARTS, Element, Page, as_html, as_text, attribute_values
 
 _SPACE = " \t\n\f\r"
 
@@ -60,8 +60,8 @@ def read_page(html: str | None, layout: PageLayout = PageLayout()) -> PageParts:
     listing = _first(page, layout.listing_id, "table")
     links = list(_links(page, listing, layout)) if listing else []
     return PageParts(
-        title=page.text(title).strip(_SPACE) if title else None,
-        pager_items=_innermost_html(page, pager) if pager else [],
+        title=as_text(page.inside(title)).strip(_SPACE) if title else None,
+        pager_items=_innermost_html(page.inside(pager)) if pager else [],
         names=[name for name, _ in links] if listing else None,
         rank_texts=[rank.strip(_SPACE) for _, rank in links] if listing else None,
     )
@@ -73,14 +73,11 @@ def _first(page: Page, parent_id: str, tag: str) -> Element | None:
     return next((node for node in nodes if isinstance(node, Element) and node.tag == tag), None)
 
 
-def _innermost_html(page: Page, parent: Element) -> list[str]:
+def _innermost_html(nodes: list[str | Element]) -> list[str]:
     """The inner HTML of the elements that hold no other. Only those can be page numbers."""
-    elements = [node for node in page.inside(parent) if isinstance(node, Element)]
-    return [page.inner_html(element) for element in elements if _is_leaf(page, element)]
-
-
-def _is_leaf(page: Page, element: Element) -> bool:
-    return all(isinstance(node, str) for node in page.nodes[element.first : element.last])
+    spans = [(n, n + node.last - node.first) for n, node in enumerate(nodes, start=1) if isinstance(node, Element)]
+    following = [start for start, _ in spans[1:]] + [len(nodes) + 1]
+    return [as_html(nodes[start:end]) for (start, end), next_start in zip(spans, following) if end < next_start]
 
 
 def _links(page: Page, table: Element, layout: PageLayout) -> Iterator[tuple[str, str]]:
@@ -93,4 +90,5 @@ def _links(page: Page, table: Element, layout: PageLayout) -> Iterator[tuple[str
         elif isinstance(node, Element) and is_link(node.attributes):
             # A browser moves what stands between the cells of a table out of it.
             if node.scope is not table or node.tag in TABLE_PARTS:
-                yield page.inner_html(node), page.text(node.cells[1]) if len(node.cells) > 1 else ""
+                rank = as_text(page.inside(node.cells[1])) if len(node.cells) > 1 else ""
+                yield as_html(page.inside(node)), rank

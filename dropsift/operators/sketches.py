@@ -45,7 +45,8 @@ def frequent_checks(checks: DataFrame, one_in: int = 1000) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("name"), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Without a group key, an empty log would give one row with a null sketch, on which Spark fails.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("rows").alias("rows"),
     )
