@@ -11,7 +11,7 @@ from html import escape, unescape
 
 # Element groups of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = set("iframe noembed noframes noscript script style template textarea title xmp".split())
+RAW_TEXT = set("iframe noembed noframes noscript script style template textarea title xmp".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -36,7 +36,7 @@ _TOKEN = re.compile(
     _FLAGS,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*) (?: \s*=\s* (?:"([^"]*)"|'([^']*)'|(\S*)) )?""", _FLAGS)
-_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", _FLAGS) for tag in _RAW_TEXT}
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", _FLAGS) for tag in RAW_TEXT}
 
 
 class Markup(str):
@@ -48,7 +48,7 @@ class Element:
 
     __slots__ = ("tag", "attributes", "first", "last", "scope", "cells")
 
-    def __init__(self, tag: str, attributes: str, first: int, parent: "Element | None"):
+    def __init__(self, tag: str, attributes: dict[str, str], first: int, parent: "Element | None"):
         self.tag, self.attributes, self.first, self.last = tag, attributes, first, first
         self.scope = parent and (parent if parent.tag in _SCOPE else parent.scope)
         self.cells = parent.cells if parent and tag != "tr" else []
@@ -56,44 +56,31 @@ class Element:
             self.cells.append(self)
 
 
-def attribute_values(source: str) -> dict[str, str]:
-    """Decoded attribute values by lower-cased name. The first of two equal names wins."""
-    values = {}
-    for name, *spellings in _ATTRIBUTE.findall(source):
-        values.setdefault(name.lower(), unescape("".join(spellings)))
-    return values
-
-
 class Page:
-    """A page as a flat list of texts, elements and other markup in which every element is closed.
+    """A page as a flat list of texts, elements and other markup in which every element is closed."""
 
-    Table rows that match ``simple_row`` stay in the list as their match, which saves most of the work on a
-    listing. The pattern must match only whole rows that hold no id.
-    """
-
-    def __init__(self, html: str, simple_row: re.Pattern | None = None):
-        self.nodes: list[str | Element | re.Match] = []
+    def __init__(self, html: str):
+        self.nodes: list[str | Element] = []
         self.by_id: dict[str, Element] = {}
-        self._open = [Element("", "", 0, None)]
+        self._open = [Element("", {}, 0, None)]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         html = html.replace("\r\n", "\n").replace("\r", "\n")
         position = 0
         while position < len(html):
-            if simple_row and self._open[-1].tag in TABLE_PARTS and (row := simple_row.match(html, position)):
-                if self._open[-1].tag not in _SECTIONS:
-                    self._return_to_table("tr")
-                self.nodes.append(row)
-                position = row.end()
-            else:
-                position = self._read_token(html, position)
+            position = self._read_token(html, position)
         self._close_from(1)
 
-    def inside(self, element: Element) -> list[str | Element]:
-        """The content of an element, with simple rows spelled out."""
-        nodes = []
-        for node in self.nodes[element.first : element.last]:
-            nodes += Page("<table><tbody>" + node[0]).nodes[2:-2] if isinstance(node, re.Match) else [node]
-        return nodes
+    def elements(self, parent: Element) -> list[Element]:
+        """The elements at any depth inside another, in document order."""
+        return [node for node in self.nodes[parent.first : parent.last] if isinstance(node, Element)]
+
+    def text(self, element: Element) -> str:
+        """The text of an element without tags, with entities decoded."""
+        return "".join(unescape(node) for node in self.nodes[element.first : element.last] if type(node) is str)
+
+    def inner_html(self, element: Element) -> str:
+        """The content of an element as a browser writes it."""
+        return "".join(map(_written, self.nodes[element.first : element.last]))
 
     def _read_token(self, html: str, position: int) -> int:
         token = _TOKEN.match(html, position)
@@ -107,7 +94,7 @@ class Page:
             self._end(tag.lower())
         elif closed:
             self._start(tag := tag.lower(), attributes)
-            if tag in _RAW_TEXT:
+            if tag in RAW_TEXT:
                 end = _RAW_TEXT_END[tag].search(html, position)
                 position = end.start() if end else len(html)
                 self.nodes.append(Markup(html[token.end() : position]))
@@ -131,10 +118,10 @@ class Page:
         self._close_from(self._depth(_HEADINGS if tag in _HEADINGS else (tag,), scope))
 
     def _insert(self, tag: str, attributes: str = "") -> None:
-        element = Element(tag, attributes, len(self.nodes) + 1, self._open[-1])
+        element = Element(tag, _attribute_values(attributes), len(self.nodes) + 1, self._open[-1])
         self.nodes.append(element)
-        if "id" in attributes.lower() and (element_id := attribute_values(attributes).get("id")):
-            self.by_id.setdefault(element_id, element)
+        if "id" in element.attributes:
+            self.by_id.setdefault(element.attributes["id"], element)
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
             self._open.append(element)
@@ -167,19 +154,17 @@ class Page:
         return True
 
 
-def as_text(nodes: Iterable[str | Element]) -> str:
-    """The text among the nodes, with entities decoded."""
-    return "".join(unescape(node) for node in nodes if type(node) is str)
-
-
-def as_html(nodes: Iterable[str | Element]) -> str:
-    """The nodes as a browser writes them."""
-    return "".join(map(_written, nodes))
+def _attribute_values(source: str) -> dict[str, str]:
+    """Decoded attribute values by lower-cased name. The first of two equal names wins."""
+    values = {}
+    for name, *spellings in _ATTRIBUTE.findall(source):
+        values.setdefault(name.lower(), unescape("".join(spellings)))
+    return values
 
 
 def _written(node: str | Element) -> str:
     if isinstance(node, Element):
-        values = attribute_values(node.attributes).items()
+        values = node.attributes.items()
         pairs = (' {}="{}"'.format(name, _escaped(value).replace('"', "&quot;")) for name, value in values)
         return f"<{node.tag}{''.join(pairs)}>"
     return node if isinstance(node, Markup) else _escaped(unescape(node))

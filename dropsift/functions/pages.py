@@ -1,14 +1,12 @@
-"""Per-page helper that picks the title, the pager and the listing out of one captured page."""
+"""Per-page helper that picks the title, the pager and the listing out of a page of any form."""
 
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
+from itertools import zip_longest
 from typing import NamedTuple
 
-from dropsift.functions.markup import TABLE_PARTS, Element, Page, as_html, as_text, attribute_values
+from dropsift.functions.markup import TABLE_PARTS, Element, Page
 
-_SPACE = " \t\n\f\r"
+WHITE_SPACE = " \t\n\f\r"
 
 
 @dataclass(frozen=True)
@@ -21,27 +19,6 @@ class PageLayout:
     link_class: str = "exp-domain-link"
     expected_title: str = "Dropped Domains (PageRank > 0)"
 
-    @cached_property
-    def simple_row(self) -> re.Pattern:
-        """The usual listing row: one element around bare text in the first cell, then cells of bare text."""
-        no_id = r"""(?:\s++(?!id\b)[\w-]++(?:=(?:"[^"{0}]*+"|'[^'{0}]*+'|[^\s"'>{0}]++))?)*+\s*+"""
-        no_link = rf"(?:>|(?![^>]*{re.escape(self.link_class)}){no_id.format('&>')}>)"
-        bare = "[^<>&\xa0]*+"
-        return re.compile(
-            rf"""\s*+ <tr{no_link} \s*+
-            <td{no_link} \s*+ <(?P<tag>a|span)(?P<attributes>{no_id.format("")})> (?P<name>{bare}) </(?P=tag)>
-            \s*+ (?:</td>\s*+)?
-            <td{no_link} (?P<rank>{bare}) (?:</td>\s*+)?
-            (?: <td{no_link} [^<]*+ (?:</td>\s*+)? )*+
-            (?: </tr> | (?=<tr[\s>]|</tbody>|</table>) )""",
-            re.ASCII | re.IGNORECASE | re.VERBOSE,
-        )
-
-    def is_link(self, attributes: str) -> bool:
-        """Whether the link class is among an element's classes. Bytes fold and split by ASCII alone, like HTML."""
-        classes = attribute_values(attributes).get("class", "")
-        return self.link_class.encode().lower() in classes.encode().lower().split()
-
 
 class PageParts(NamedTuple):
     """What a page shows. ``names`` and the ``rank_texts`` beside them are None if it has no listing table."""
@@ -54,41 +31,40 @@ class PageParts(NamedTuple):
 
 def read_page(html: str | None, layout: PageLayout = PageLayout()) -> PageParts:
     """Read one page. Missing HTML counts as a page without elements."""
-    page = Page(html or "", layout.simple_row)
+    page = Page(html or "")
     title = page.by_id.get(layout.title_id)
     pager = _first(page, layout.pager_id, "ul")
-    listing = _first(page, layout.listing_id, "table")
-    links = list(_links(page, listing, layout)) if listing else []
+    table = _first(page, layout.listing_id, "table")
+    links = _links(page, table, layout.link_class) if table else []
     return PageParts(
-        title=as_text(page.inside(title)).strip(_SPACE) if title else None,
-        pager_items=_innermost_html(page.inside(pager)) if pager else [],
-        names=[name for name, _ in links] if listing else None,
-        rank_texts=[rank.strip(_SPACE) for _, rank in links] if listing else None,
+        title=page.text(title).strip(WHITE_SPACE) if title else None,
+        pager_items=[page.inner_html(item) for item in _innermost(page, pager)] if pager else [],
+        names=[page.inner_html(link) for link in links] if table else None,
+        rank_texts=[_second_cell(page, link) for link in links] if table else None,
     )
 
 
 def _first(page: Page, parent_id: str, tag: str) -> Element | None:
-    parent = page.by_id.get(parent_id)
-    nodes = page.nodes[parent.first : parent.last] if parent else []
-    return next((node for node in nodes if isinstance(node, Element) and node.tag == tag), None)
-
-
-def _innermost_html(nodes: list[str | Element]) -> list[str]:
-    """The inner HTML of the elements that hold no other. Only those can be page numbers."""
-    spans = [(n, n + node.last - node.first) for n, node in enumerate(nodes, start=1) if isinstance(node, Element)]
-    following = [start for start, _ in spans[1:]] + [len(nodes) + 1]
-    return [as_html(nodes[start:end]) for (start, end), next_start in zip(spans, following) if end < next_start]
-
-
-def _links(page: Page, table: Element, layout: PageLayout) -> Iterator[tuple[str, str]]:
-    """The inner HTML of each link in a table, and the text of the second cell of its row."""
-    is_link = cache(layout.is_link)
-    for node in page.nodes[table.first : table.last]:
-        if isinstance(node, re.Match):
-            if is_link(node["attributes"]):
-                yield node["name"], node["rank"]
-        elif isinstance(node, Element) and is_link(node.attributes):
-            # A browser moves what stands between the cells of a table out of it.
-            if node.scope is not table or node.tag in TABLE_PARTS:
-                rank = as_text(page.inside(node.cells[1])) if len(node.cells) > 1 else ""
-                yield as_html(page.inside(node)), rank
+    elements = page.elements(page.by_id[parent_id]) if parent_id in page.by_id else []
+    return next((element for element in elements if element.tag == tag), None)
+
+
+def _innermost(page: Page, parent: Element) -> list[Element]:
+    """The elements that hold no other. Only those can be page numbers."""
+    elements = page.elements(parent)
+    return [one for one, following in zip_longest(elements, elements[1:]) if not following or following.first > one.last]
+
+
+def _links(page: Page, table: Element, link_class: str) -> list[Element]:
+    # Bytes fold and split by ASCII alone, like class names. A browser moves what stands between cells out of a table.
+    wanted = link_class.encode().lower()
+    return [
+        element
+        for element in page.elements(table)
+        if wanted in element.attributes.get("class", "").encode().lower().split()
+        and (element.scope is not table or element.tag in TABLE_PARTS)
+    ]
+
+
+def _second_cell(page: Page, link: Element) -> str:
+    return page.text(link.cells[1]).strip(WHITE_SPACE) if len(link.cells) > 1 else ""

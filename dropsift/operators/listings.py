@@ -4,21 +4,23 @@
 on its much smaller result.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from dropsift.functions.numbers import MAX_PAGE_NUMBER, page_number, shown_rank
-from dropsift.functions.pages import PageLayout, read_page
+from dropsift.functions.pages import PageLayout, PageParts, read_page
+from dropsift.functions.regular_pages import RegularPages
 from dropsift.operators.merge import latest_per_key
 from dropsift.operators.records import make_domains, name_problem
 from dropsift.operators.skew import lookup_join, scan_in_order, use_all_cores
 from dropsift.sources.scratch import materialize
 
-_LIST_PARTS = ("pager_items", "names", "rank_texts")
+_PARTS_TYPE = StructType(
+    [StructField(part, StringType() if part == "title" else ArrayType(StringType())) for part in PageParts._fields]
+)
 
 # What it means for a crawl when one of its checks fails.
 _CRAWL_FAILURES = {
@@ -32,30 +34,32 @@ _CRAWL_FAILURES = {
 def parse_captures(captures: DataFrame, layout: PageLayout = PageLayout()) -> DataFrame:
     """Replace ``html`` by ``has_html``, ``title``, ``title_ok``, ``pager_max``, ``names`` and ``rank_texts``.
 
-    ``names`` is null for a page without the listing table.
+    ``names`` is null for a page without the listing table. Only pages of an unusual form reach Python.
     """
-    carried = captures.drop("html").schema
-    carried_names = carried.names
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pages = [read_page(html.as_py(), layout) for html in batch["html"]]
-            yield pa.record_batch(
-                {name: batch[name] for name in carried_names}
-                | {"has_html": batch["html"].is_valid()}
-                | {"title": pa.array([page.title for page in pages], pa.string())}
-                | {part: pa.array([getattr(p, part) for p in pages], pa.list_(pa.string())) for part in _LIST_PARTS}
-            )
-
-    schema = StructType(list(carried)).add("has_html", "boolean").add("title", "string")
-    schema = StructType([*schema, *(StructField(part, ArrayType(StringType())) for part in _LIST_PARTS)])
-    parsed = use_all_cores(captures).mapInArrow(parse, schema)
+    regular = RegularPages(layout)
+    outline, carried = F.col("_outline"), captures.drop("html").columns
+
+    @F.arrow_udf(_PARTS_TYPE)
+    def read_pages(pages: pa.Array) -> pa.Array:
+        parts = [None if html is None else tuple(read_page(html, layout)) for html in pages.to_pylist()]
+        return pa.array(parts, to_arrow_type(_PARTS_TYPE))
+
+    outlined = use_all_cores(captures).withColumn("_outline", regular.outline(F.col("html")))
+    sorted_out = outlined.select(
+        *carried,
+        F.isnotnull("html").alias("has_html"),
+        F.when(~regular.is_regular(outline), F.col("html")).alias("_irregular"),
+        *(F.when(regular.is_regular(outline), part).alias(name) for name, part in regular.parts(outline).items()),
+    )
+    # Marked as nondeterministic, the call is never repeated in a filter, and no filter repeats the work below it.
+    read = sorted_out.withColumn("_irregular", read_pages.asNondeterministic()("_irregular"))
+    parsed = read.withColumns({part: F.coalesce(part, f"_irregular.{part}") for part in _PARTS_TYPE.names})
     return parsed.withColumns(
         {
             "title_ok": F.col("title").eqNullSafe(layout.expected_title),
             "pager_max": F.array_max(F.transform("pager_items", page_number)),
         }
-    ).drop("pager_items")
+    ).drop("_irregular", "pager_items")
 
 
 def page_parts(parsed: DataFrame) -> DataFrame:

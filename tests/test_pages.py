@@ -1,21 +1,20 @@
 """Reading one page. All markup here is made up for the tests, and much of it is untidy on purpose."""
 
+import random
+import re
 import time
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dropsift.functions.pages import PageLayout, PageParts, read_page
-from tests.builders import LAYOUT, listing_page
+from dropsift.functions.regular_pages import RegularPages
+from dropsift.sources.inputs import read_table
+from tests.builders import LAYOUT, listing_page, tuples
 
 LINK = 'class="exp-domain-link"'
 
 
-class LayoutWithoutShortcut(PageLayout):
-    simple_row = None
-
-
 def in_wrapper(markup: str) -> str:
     return f'<div id="{LAYOUT.listing_id}">{markup}</div>'
 
@@ -116,22 +115,48 @@ def test_long_runs_of_broken_markup_take_little_time(piece):
     assert time.perf_counter() - started < 10
 
 
-_PIECES = [
-    *"<table> </table> <tbody> </tbody> <tr> </tr> <td> </td> <b> </b> </a> </div> <ul> <li> <!-- --> x &amp;".split(),
-    " ",
-    f"<a {LINK}>",
-    f"<tr {LINK}>",
-    f"<td {LINK}>",
-    f"<h2 id={LAYOUT.title_id}>",
-    f"<div id={LAYOUT.pager_id}><ul>",
-    f"<td><a {LINK}>a.com</a><td>7",
-    f"<tr><td><a {LINK}>b.com</a></td><td>8</td></tr>",
-    f"<tr><td><span id={LAYOUT.title_id}>c.com</span><td>9",
-]
-
-
-@settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(_PIECES), max_size=25))
-def test_shortcut_for_simple_rows_changes_nothing(pieces):
-    html = f'<div id="{LAYOUT.listing_id}"><table><tbody>' + "".join(pieces)
-    assert read_page(html) == read_page(html, LayoutWithoutShortcut())
+def assert_jvm_agrees_with_python(pages) -> float:
+    """Compare both readers on the pages that the JVM takes, and return the share that it takes."""
+    regular, outline = RegularPages(LAYOUT), F.col("outline")
+    taken = pages.select("html", regular.outline(F.col("html")).alias("outline")).filter(regular.is_regular(outline))
+    rows = taken.select("html", *regular.parts(outline).values()).collect()
+    for html, *parts in rows:
+        expected = read_page(html)
+        numbers = [item for item in expected.pager_items if re.fullmatch(r"\+?[0-9]+", item)]
+        assert PageParts(*parts) == expected._replace(pager_items=numbers), html
+    return len(rows) / pages.count()
+
+
+def test_nearly_all_captured_pages_stay_in_the_jvm(spark, data_root):
+    assert assert_jvm_agrees_with_python(read_table(spark, str(data_root / "sf0.01"), "listing_pages")) > 0.9
+
+
+def test_jvm_takes_a_very_long_page(spark):
+    page = f"<script>{'a<b;' * 100_000}</script>" + listing_page(["x&amp;" * 20_000, *map(str, range(20_000))]) + "🌿"
+    assert assert_jvm_agrees_with_python(tuples(spark, "html string", [(page,)])) == 1
+
+
+def test_jvm_never_misreads_a_damaged_page(spark):
+    tags = "a b i span div p h2 ul li table tbody thead tr td th caption select script title wbr body".split()
+    ids = (LAYOUT.title_id, LAYOUT.listing_id, LAYOUT.pager_id)
+    damage = [
+        *(f"<{slash}{tag}>" for tag in [*tags, "TD", "B"] for slash in ("", "/")),
+        *(f"<{tag} {LINK}>" for tag in ("a", "span", "tr", "td")),
+        *(f"<{tag} id={quote}{value}{quote}>" for value in ids for tag in ("div", "td") for quote in ("", "'")),
+        *(f" id={value}" for value in ids),
+        *"<!-- --> <!--> <!--<tr>--> < > <1 <2> <4 / = ' 7 + é &amp; &GT; &gt; &#55; &nbsp; &plus; &".split(),
+        *[" ", "\n", "\r", "\t", "\xa0", '"', " class=x", f" {LINK}", " title='<a>'", " title='1>2'"],
+    ]
+    page = "<head><title>x</title></head><nav><ul><li>9</ul></nav>" + listing_page(
+        ["a.com", "<b>b</b>.com", ""], title="A <small>&gt; 0</small>", ranks=["1", "<b>2</b>", ""]
+    ).replace("<table>", "<div><label><input></label></div><table>")
+    pieces = re.findall(r"</?\w+|>|[^<>]+", page.replace("2024-01-01", "<table><tr><td>x<br></table>", 1))
+
+    draw, pages = random.Random(10), []
+    for _ in range(20_000):
+        damaged = list(pieces)
+        for _ in range(draw.randint(1, 3)):
+            start = draw.randrange(len(damaged) + 1)
+            damaged[start : start + draw.choice([0, 0, 0, 1, 2, 3])] = draw.choices(damage, k=draw.randint(0, 2))
+        pages.append(("".join(damaged),))
+    assert 0.1 < assert_jvm_agrees_with_python(tuples(spark, "html string", pages)) < 0.9
