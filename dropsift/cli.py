@@ -16,6 +16,7 @@ from dropsift.errors import DropsiftError
 from dropsift.plans import backups, checker, crawls, imports, learning, namespaces, shortlists, summaries, upkeep
 from dropsift.queries.catalog import run_query
 from dropsift.session import build_session
+from dropsift.sources.scratch import clear_scratch
 from dropsift.sources.store import Store
 from dropsift.streaming import checks, loads
 
@@ -36,6 +37,7 @@ JOBS: Sequence[Callable] = (
     upkeep.flag_censored,
     upkeep.promote_to_prod,
     upkeep.compact_store,
+    upkeep.list_unused_folders,
     shortlists.valid_domains,
     shortlists.lookup_domain,
     shortlists.query_views,
@@ -74,6 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (DropsiftError, AnalysisException, ValueError) as error:
         print(f"dropsift: {error}", file=sys.stderr)
         return 1
+    finally:
+        clear_scratch(spark)
     return 0
 
 

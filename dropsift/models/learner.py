@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropsift.operators.skew import use_all_cores
+
 # The weight of the blank example that each label gets, so that a model can be fitted to any table.
 _BLANK_WEIGHT = 1e-6
 
@@ -41,21 +43,24 @@ class Learner(ABC):
 
     def train(self, examples: DataFrame, path: str) -> Model:
         """Fit a model to the ``train`` split and save it to a new folder."""
-        rows = self.featurize(with_split(examples).filter(F.col("split") == "train"))
+        rows = self.featurize(use_all_cores(with_split(examples).filter(F.col("split") == "train")))
         blanks = examples.sparkSession.range(1, numPartitions=1).select(
             F.explode(F.lit(list(self.labels))), array_to_vector(F.array_repeat(F.lit(0.0), self.feature_count))
         )
         weighted = rows.select("label", "features", F.lit(1.0).alias("weight")).union(
             blanks.withColumn("weight", F.lit(_BLANK_WEIGHT))
         )
-        model = self.estimator().setWeightCol("weight").fit(weighted)
+        # Each task sends a whole vector of sums to be merged, so there are no more tasks than cores.
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        model = self.estimator().setWeightCol("weight").fit(weighted.coalesce(cores + 1))
         model.save(path)
         return model
 
     def score(self, rows: DataFrame, model: Model | str) -> DataFrame:
         """Add the output of a model, or of the one saved at a path."""
         fitted = self.model_class.load(model) if isinstance(model, str) else model
-        return fitted.transform(self.featurize(rows)).select(*rows.columns, self.prediction().alias(self.output))
+        scored = fitted.transform(self.featurize(use_all_cores(rows)))
+        return scored.select(*rows.columns, self.prediction().alias(self.output))
 
     def learn(self, examples: DataFrame, path: str) -> DataFrame:
         """Train and save a model, and return every name with its split and the model's output."""

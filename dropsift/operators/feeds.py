@@ -65,19 +65,16 @@ def facet_counts(scans: DataFrame, as_of: date, days: int = RECENT_DAYS) -> Data
 
 def feed_accuracy(scans: DataFrame, checks: DataFrame) -> DataFrame:
     """How often each feed's claims agreed with the last answered check made before them."""
-    claims = scans.select("scan_id", "name", "scanned_at", "feed", "available").dropna()
+    claims = scans.select("scan_id", "name", "scanned_at", "feed", "available").dropna().distinct()
+    judged = with_nearest_answer(claims, answers(checks).distinct(), row_estimate=scans.count() + checks.count())
     claimed, found = F.col("available"), F.col("check.available")
     compared, agreed = F.count(found), F.count_if(claimed == found)
-    return (
-        with_nearest_check(claims, checks, after=False)
-        .groupBy("feed")
-        .agg(
-            F.count("*").alias("claims"),
-            compared.alias("compared"),
-            agreed.alias("agreed"),
-            F.count_if(claimed & ~found).alias("false_free"),
-            F.try_divide(agreed, compared).alias("agreement"),
-        )
+    return judged.groupBy("feed").agg(
+        F.count("*").alias("claims"),
+        compared.alias("compared"),
+        agreed.alias("agreed"),
+        F.count_if(claimed & ~found).alias("false_free"),
+        F.try_divide(agreed, compared).alias("agreement"),
     )
 
 
@@ -86,23 +83,25 @@ def offers(scans: DataFrame) -> DataFrame:
     return filter_available(scans).select("scan_id", "name", "scanned_at").dropna()
 
 
-def confirm_offers(offered: DataFrame, checks: DataFrame, within_hours: int = 24) -> DataFrame:
-    """The ``outcome`` of each offer by the first answered check in the hours after it, and that check's id."""
+def confirm_offers(offered: DataFrame, answered: DataFrame, within_hours: int = 24) -> DataFrame:
+    """The ``outcome`` of each offer by the first answer in the hours after it. Neither input may hold repeats."""
     in_time = F.col("check.checked_at") <= F.col("scanned_at") + hours(within_hours)
     answer = F.when(in_time, F.col("check"))
     outcome = F.when(answer["available"], "confirmed").when(~answer["available"], "refuted").otherwise("unchecked")
-    return with_nearest_check(offered, checks, after=True).select(
+    return with_nearest_answer(offered, answered, after=True).select(
         "scan_id", "name", outcome.alias("outcome"), answer["check_id"].alias("check_id")
     )
 
 
-def with_nearest_check(scans: DataFrame, checks: DataFrame, *, after: bool) -> DataFrame:
-    """Each different scan with a ``check``: the last answer for its name up to the scan, or the first from it on.
+def with_nearest_answer(
+    scans: DataFrame, answered: DataFrame, *, after: bool = False, row_estimate: int | None = None
+) -> DataFrame:
+    """Each scan with a ``check``: the last answer for its name up to the scan or, ``after``, the first from it on.
 
     This as-of join puts scans and checks on one timeline per name, so it never pairs all scans of a name with
-    all its checks.
+    all its checks. Neither input may hold repeats.
     """
-    events = answers(checks).select(
+    events = answered.select(
         "name",
         F.col("checked_at").alias("scanned_at"),
         F.col("check_id").alias("_check_id"),
@@ -113,13 +112,8 @@ def with_nearest_check(scans: DataFrame, checks: DataFrame, *, after: bool) -> D
     # Checks have no scan id, which sorts them in front of the scans of the same instant.
     order = [time_reversed(time), "scan_id", F.bitwise_not(check_id)] if after else [time, "scan_id", check_id]
     check = F.struct(check_id.alias("check_id"), time.alias("checked_at"), F.col("_answer").alias("available"))
-    placed = scan_in_order(
-        timeline.distinct(),
-        ["name"],
-        order,
-        previous={"check": F.when(check_id.isNotNull(), check)},
-        row_estimate=timeline.count(),
-    )
+    previous = {"check": F.when(check_id.isNotNull(), check)}
+    placed = scan_in_order(timeline, ["name"], order, previous=previous, row_estimate=row_estimate)
     return placed.filter(check_id.isNull()).select(*scans.columns, "check")
 
 

@@ -18,7 +18,7 @@ MAX_TASK_EDGES = 2_000_000
 # The links of a node are split into shards of about this many.
 SHARD_LINKS = 500_000
 
-_ITERATIONS_PER_WRITE = 10
+_ITERATIONS_PER_WRITE = 5
 _IDLE = -1
 
 

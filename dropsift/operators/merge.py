@@ -27,19 +27,22 @@ def latest_per_name(writes: DataFrame, order: Sequence[str]) -> DataFrame:
 def upsert(stored: DataFrame, incoming: DataFrame, key: str = "name") -> DataFrame:
     """Add the incoming rows, which are unique on the key, in place of whole stored rows with the same key.
 
-    If the incoming rows are few, Spark broadcasts their keys and the stored table is not shuffled.
+    Each side is computed and shuffled once.
     """
-    untouched = stored.join(incoming.select(key), key, "left_anti")
-    return untouched.select(*stored.columns).unionByName(incoming)
+    return _overwrite(stored, incoming.select(*stored.columns), key, "full")
+
+
+def upsert_few(stored: DataFrame, incoming: DataFrame, key: str = "name") -> DataFrame:
+    """The same as ``upsert``, for incoming rows that are cheap to read twice.
+
+    Filters on the result reach both sides. If Spark can broadcast the incoming keys, nothing is shuffled.
+    """
+    return stored.join(incoming.select(key), key, "left_anti").select(*stored.columns).unionByName(incoming)
 
 
 def update(stored: DataFrame, changes: DataFrame, key: str = "name") -> DataFrame:
     """Overwrite the columns that ``changes`` has, with nulls too. It is unique on the key and adds no row."""
-    columns = [column for column in changes.columns if column != key]
-    joined = stored.join(changes.select(key, F.struct(*columns).alias("_change")), key, "left")
-    change = F.col("_change")
-    values = {column: F.when(change.isNotNull(), change[column]).otherwise(F.col(column)) for column in columns}
-    return joined.withColumns(values).select(*stored.columns)
+    return _overwrite(stored, changes, key, "left")
 
 
 def lookup_domain(domains: DataFrame, name: str) -> DataFrame:
@@ -53,3 +56,10 @@ def lookup_domains(domains: DataFrame, wanted: DataFrame) -> DataFrame:
     joined = names.join(domains.withColumn("found", F.lit(True)), "name", "left")
     values = [column for column in domains.columns if column != "name"]
     return joined.select("name", F.col("found").isNotNull().alias("found"), *values)
+
+
+def _overwrite(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:
+    columns, change = changes.drop(key).columns, F.col("_change")
+    joined = stored.join(changes.select(key, F.struct(*columns).alias("_change")), key, how)
+    values = {column: F.when(change.isNotNull(), change[column]).otherwise(F.col(column)) for column in columns}
+    return joined.withColumns(values).select(*stored.columns)

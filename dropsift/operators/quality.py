@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropsift.functions.names import canonical_name
-from dropsift.operators.records import refused_scans, require_none, to_prod
+from dropsift.operators.records import refused_records, refused_scans, require_none, to_prod
 from dropsift.operators.skew import lookup_join
 from dropsift.schemas import LANGUAGES, WANTED_ENDINGS
 
@@ -19,6 +19,14 @@ def check_records(scans: DataFrame, strict: bool = False) -> DataFrame:
     return refused
 
 
+def check_edits(edits: DataFrame, strict: bool = False) -> DataFrame:
+    """The edits that the store must refuse, with the reason. If ``strict``, any such edit is an error."""
+    refused = refused_records(edits, "edit_id", "name")
+    if strict:
+        require_none(refused, "edits that cannot be stored")
+    return refused
+
+
 def check_enums(details: DataFrame, strict: bool = False) -> DataFrame:
     """Each non-null language or ending that is not on its list. If ``strict``, any such value is an error."""
     candidates = F.array(

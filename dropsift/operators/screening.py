@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropsift.functions.names import fingerprint, screened_text
 from dropsift.functions.patterns import any_term
+from dropsift.operators.skew import lookup_join
 
 MODES = ("substring", "token")
 
@@ -19,7 +20,7 @@ _SEPARATORS = ("-", ".")
 
 def load_blocklist(lines: DataFrame) -> DataFrame:
     """The different terms on the lines of a blocklist: trimmed of spaces, in lower case and not empty."""
-    return lines.select(F.lower(F.trim("line_text")).alias("term")).filter(F.col("term") != "").distinct()
+    return _cleaned(lines).distinct()
 
 
 class Blocklist:
@@ -31,6 +32,7 @@ class Blocklist:
 
     def __init__(self, lines: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
         self.terms = load_blocklist(lines)
+        self._lines = lines
         self._max_inline_terms = max_inline_terms
 
     def flag(
@@ -60,7 +62,7 @@ class Blocklist:
         if mode == "token":
             matches = matches.filter("is_token")
         flagged = matches.select("_key", F.lit(True).alias("_flagged")).distinct()
-        joined = rows.join(flagged, fingerprint(text) == F.col("_key"), "left")
+        joined = lookup_join(rows.withColumn("_key", fingerprint(text)), flagged, ["_key"], "left")
         return joined.withColumn(column, F.isnotnull("_flagged")).drop("_key", "_flagged")
 
     def term_hits(self, domains: DataFrame) -> DataFrame:
@@ -92,13 +94,13 @@ class Blocklist:
             .withColumn("term", F.substring(window, 2, length))
         )
         is_token = _is_separator(window, F.lit(1)) & _is_separator(window, length + 2)
-        return pieces.join(self.terms, "term", "left_semi").select("_key", "term", is_token.alias("is_token"))
+        return lookup_join(pieces.select("_key", "term", is_token.alias("is_token")), self.terms, ["term"])
 
     @cached_property
     def _inline_terms(self) -> list[str] | None:
         """All terms, if the list is within the bounds."""
         short_term = F.when(F.length("term") <= MAX_INLINE_LENGTH, F.col("term"))
-        terms = [row[0] for row in self.terms.select(short_term).take(self._max_inline_terms + 1)]
+        terms = [row[0] for row in _cleaned(self._lines).select(short_term).take(self._max_inline_terms + 1)]
         return None if len(terms) > self._max_inline_terms or None in terms else terms
 
     @cached_property
@@ -108,5 +110,9 @@ class Blocklist:
         return self.terms.agg(F.collect_set(F.length("term"))).first()[0]
 
 
+def _cleaned(lines: DataFrame) -> DataFrame:
+    return lines.select(F.lower(F.trim("line_text")).alias("term")).filter(F.col("term") != "")
+
+
 def _is_separator(text: Column, position: Column) -> Column:
     return F.substring(text, position, 1).isin(*_SEPARATORS)

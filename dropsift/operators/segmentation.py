@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dropsift.functions.names import screened_text
 from dropsift.functions.words import MAX_WORD_LENGTH, split_words
 from dropsift.operators.screening import Blocklist
+from dropsift.operators.skew import use_all_cores
 
 # The size of the word model, which bounds what is sent to the executors. Rarer words are read as unknown ones.
 VOCABULARY_SIZE = 200_000
@@ -45,7 +46,7 @@ def segment_name_words(domains: DataFrame, blocklist: Blocklist, long_term: int
         words = {label: label_words(label) for label in labels}
         return pa.array([".".join(map(words.get, text.split("."))) for text in texts.to_pylist()], pa.string())
 
-    names = domains.select("name", hyphenated(screened_text("name")).alias("words"))
+    names = use_all_cores(domains.select("name")).select("name", hyphenated(screened_text("name")).alias("words"))
     names = blocklist.flag(names, "by_substring")
     names = blocklist.flag(names, "by_long_term", min_length=long_term)
     names = blocklist.flag(names, "by_word", mode="token", text=F.col("words"))

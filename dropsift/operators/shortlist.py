@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropsift.functions.names import ending_of, has_ending
+from dropsift.functions.names import ending_of, has_ending, screened_text
 from dropsift.operators.availability import refresh_validity
 from dropsift.operators.details import newest_details
 from dropsift.operators.screening import Blocklist
@@ -14,6 +14,8 @@ from dropsift.schemas import WANTED_ENDINGS
 
 BUYER_DETAILS = ("domain_status", "domain_language", "whois_birth", "backlink_count", "traffic_rank")
 
+_SPLIT_GROUPS = 1024
+
 
 def shortlist_rules() -> dict[str, Column]:
     """What a dev row must meet, in the order in which reports apply the rules. A rule is null if undecided."""
@@ -41,8 +43,10 @@ def with_current_flags(domains: DataFrame, checks: DataFrame, blocklist: Blockli
 
 
 def approved_domains(domains: DataFrame, checks: DataFrame, blocklist: Blocklist) -> DataFrame:
-    """The shortlist under current flags. Spark applies every rule but ``valid`` before the join with the checks."""
-    return valid_domains(with_current_flags(domains, checks, blocklist))
+    """The shortlist under the newest checks and the given blocklist."""
+    # Screening only valid names also keeps Spark from copying the costly test to every row of the checks.
+    text = F.when(F.col("valid"), screened_text("name"))
+    return valid_domains(blocklist.flag(refresh_validity(domains, checks), text=text))
 
 
 def shortlist_changes(domains: DataFrame, checks: DataFrame, blocklist: Blocklist) -> DataFrame:
@@ -83,18 +87,17 @@ def shortlist_funnel(domains: DataFrame) -> DataFrame:
 def top_domains_per_tld(domains: DataFrame, places: int = 100) -> DataFrame:
     """The best-ranked shortlisted domains under each wanted ending; names break ties.
 
-    The best of each input split are picked first, so that an ending is never sorted whole in one task.
+    The best of each group of input splits are picked first, so that an ending is never sorted whole in one task.
     """
 
     def best(rows: DataFrame, *groups: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("page_rank"), "name"))
         return rows.withColumn("place", place).filter(F.col("place") <= places)
 
-    listed = valid_domains(domains).withColumns({"tld": ending_of(F.col("name")), "split": F.spark_partition_id()})
-    # Up to its threshold, Spark does this first step by itself.
-    if places > int(domains.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        listed = best(listed, "tld", "split")
-    return best(listed, "tld").select("tld", "place", "name", "page_rank")
+    listed = valid_domains(domains).withColumns(
+        {"tld": ending_of(F.col("name")), "splits": F.spark_partition_id() % _SPLIT_GROUPS}
+    )
+    return best(best(listed, "tld", "splits"), "tld").select("tld", "place", "name", "page_rank")
 
 
 def enrich_shortlist(domains: DataFrame, details: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def _grams(label: str) -> Column:
 
 def _buckets(gram_hashes: Column, label_count: int, threshold: float) -> Column:
     """One key per band of MinHash values. Bands lengthen with the table, which keeps chance meetings rare."""
-    band_length = max(4, math.ceil(math.log10(max(label_count, 1))) + 1)
+    band_length = max(4, round(math.log10(max(label_count, 1))) - 1)
     band_count = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**band_length)))
     seeds = np.random.default_rng(0).integers(2**64, size=(band_count, band_length, 2), dtype=np.uint64)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # An ordered scan aims at chunks of this many rows. MAX_CUTS bounds what it broadcasts.
@@ -10,6 +10,8 @@ CHUNK_ROWS = 1_000_000
 CHUNKS_PER_CORE = 8
 MAX_CUTS = 65_535
 
+_SMALL_SPLIT_BYTES = 3 * 2**20
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on a key to a table with one row per key. Null keys match each other.
@@ -18,14 +20,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     lookup that was just aggregated by the key does not. Joining on a struct of the keys gives it a shuffle of its
     own. Spark then broadcasts the lookup if it measures small, and else splits the hot partitions.
     """
-    key = F.struct(*keys)
-    return rows.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+    rows, lookup = (side.withColumn("_join_key", F.struct(*keys)) for side in (rows, lookup))
+    return rows.join(lookup.drop(*keys), "_join_key", how).drop("_join_key")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of the rows. It costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores before costly per-row work. Large scans stay as they are."""
+    """Spread a scan that is too small to be split among the cores, before costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
 
 
 def scan_in_order(
@@ -47,61 +54,67 @@ def scan_in_order(
     materialize them if they are costly. ``row_estimate`` spares counting them.
     """
     totals, previous = totals or {}, previous or {}
-    placed = rows.withColumns(
-        {"_sequence": F.struct(*keys or [F.lit(0)]), "_place": F.struct(*order), **totals, **previous}
-    )
-    chunked = _with_chunks(placed, rows.count() if row_estimate is None else row_estimate)
-
-    def before_each_row(frame: DataFrame, partition: list[str], place: str) -> DataFrame:
-        earlier = Window.partitionBy(*partition).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns(
-            {name: F.sum(name).over(earlier) for name in totals}
-            | {name: F.last(name, ignorenulls=True).over(earlier) for name in previous}
-        )
+    chunked = _with_chunks(rows, keys, order, rows.count() if row_estimate is None else row_estimate)
+    group, place = F.struct("_chunk", *keys), F.struct(*order)
 
     summaries = (
-        chunked.filter("_is_cut")
-        .groupBy("_sequence", "_chunk")
+        chunked.filter(F.isnotnull("_cuts"))
+        .groupBy("_sequence", "_chunk_no", "_chunk", *keys)
         .agg(
-            *(F.sum(name).alias(name) for name in totals),
-            *(F.max_by(name, F.when(F.isnotnull(name), F.col("_place"))).alias(name) for name in previous),
+            *(F.sum(value).alias(name) for name, value in totals.items()),
+            *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in previous.items()),
         )
     )
-    carried = before_each_row(summaries, ["_sequence"], "_chunk").select(
-        "_sequence", "_chunk", F.struct(*totals, *previous).alias("_carried")
+    earlier_chunks = _before(["_sequence", *keys], ["_chunk_no"])
+    carried = summaries.select(
+        group.alias("_group"),
+        *(F.sum(name).over(earlier_chunks).alias(f"_carried_{name}") for name in totals),
+        *(F.last(name, ignorenulls=True).over(earlier_chunks).alias(f"_carried_{name}") for name in previous),
     )
-    return (
-        before_each_row(chunked.drop("_is_cut"), ["_sequence", "_chunk"], "_place")
-        .join(F.broadcast(carried), ["_sequence", "_chunk"], "left")
-        .select(
-            *rows.columns,
-            *((F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}")).alias(name) for name in totals),
-            *(F.coalesce(name, f"_carried.{name}").alias(name) for name in previous),
+
+    earlier_rows = _before(["_chunk", *keys], order)
+    within_chunks = (
+        chunked.select(*rows.columns, "_chunk")
+        .repartition("_chunk")
+        .withColumns(
+            {name: F.sum(value).over(earlier_rows) for name, value in totals.items()}
+            | {name: F.last(value, ignorenulls=True).over(earlier_rows) for name, value in previous.items()}
         )
     )
+    return within_chunks.join(F.broadcast(carried), group == F.col("_group"), "left").select(
+        *rows.columns,
+        *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in totals),
+        *(F.coalesce(name, f"_carried_{name}").alias(name) for name in previous),
+    )
+
 
+def _before(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-def _with_chunks(placed: DataFrame, row_count: int) -> DataFrame:
-    """Add ``_chunk``, the number of cuts at or before each row, and ``_is_cut``, whether its sequence has any.
+
+def _with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], row_count: int) -> DataFrame:
+    """Add each row's ``_sequence``, any ``_cuts`` of it, the ``_chunk_no`` within it and an id for the ``_chunk``.
 
     The cuts are the rows with the lowest hashes. Each sequence thus gets cuts in proportion to its length, and
     every evaluation, such as a retry, finds the same ones.
     """
-    cores = placed.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     wanted = min(max(row_count // CHUNK_ROWS, cores * CHUNKS_PER_CORE - 1), MAX_CUTS)
-    lot = F.xxhash64("_sequence", "_place")
+    lot = F.xxhash64(*keys, *order)
+    # Without keys the sequence is 0, in a form that Spark does not fold into a constant and a nested loop join.
+    sequence = F.xxhash64(*keys) if keys else lot.bitwiseAND(0)
+    placed = rows.withColumns({"_sequence": sequence, "_place": F.struct(*order)})
     cuts = (
-        placed.select("_sequence", "_place")
-        .filter(lot / 2.0**64 + 0.5 < 2 * wanted / max(row_count, 1))
-        .orderBy(lot, "_sequence", "_place")
+        placed.select("_sequence", "_place", lot.alias("lot"))
+        .filter(F.col("lot") / 2.0**64 + 0.5 < 2 * wanted / max(row_count, 1))
+        .orderBy("lot", "_sequence", "_place")
         .limit(wanted)
         .groupBy("_sequence")
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
-    chunked = placed.join(F.broadcast(cuts), "_sequence", "left").withColumn("_chunk", F.lit(0))
-    chunk = F.col("_chunk")
+    chunked = placed.join(F.broadcast(cuts), "_sequence", "left").withColumn("_chunk_no", F.lit(0))
     # A binary search among the cuts, unrolled so that it stays in generated code.
     for step in (1 << bit for bit in reversed(range(wanted.bit_length()))):
-        is_past_cut = F.get("_cuts", chunk + (step - 1)) <= F.col("_place")
-        chunked = chunked.withColumn("_chunk", F.when(is_past_cut, chunk + step).otherwise(chunk))
-    return chunked.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+        is_past_cut = f"get(_cuts, _chunk_no + {step - 1}) <= _place"
+        chunked = chunked.withColumn("_chunk_no", F.expr(f"if({is_past_cut}, _chunk_no + {step}, _chunk_no)"))
+    return chunked.withColumn("_chunk", F.col("_sequence").bitwiseXOR(F.zeroifnull("_chunk_no")))

@@ -24,5 +24,5 @@ def import_database(spark: SparkSession, store: str, source: str) -> Store:
             raise ExportError(f"The store at {store} has these tables already: {', '.join(taken)}")
         for name, table in tables.items():
             transaction.create(name, table.rows.schema, table.key)
-            transaction.replace(name, table.rows)
+        transaction.replace_all({name: table.rows for name, table in tables.items()})
     return opened

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from dropsift.concurrency import in_parallel
 from dropsift.functions.pages import PageLayout
 from dropsift.operators import listings
 from dropsift.operators.merge import update
@@ -49,9 +50,12 @@ def ingest_listings_quarantine(
     parsed = listings.parse_captures(read_parquet(spark, pages, LISTING_PAGES), layout).drop("title", "rank_texts")
     with cached(parsed), opened.transaction() as transaction:
         usable = listings.usable_captures(parsed)
-        transaction.replace("set_aside_captures", listings.set_aside_captures(parsed))
-        transaction.replace("set_aside_names", listings.set_aside_names(usable))
-        target.upsert(transaction, listings.listed_domains(usable))
+        in_parallel(
+            spark,
+            lambda: target.upsert(transaction, listings.listed_domains(usable)),
+            lambda: transaction.replace("set_aside_captures", listings.set_aside_captures(parsed)),
+            lambda: transaction.replace("set_aside_names", listings.set_aside_names(usable)),
+        )
     return opened
 
 
@@ -60,8 +64,12 @@ def extract_domain_links(spark: SparkSession, store: str, pages: str, *, layout:
     opened = Store(spark, store)
     parsed = listings.parse_captures(read_parquet(spark, pages, LISTING_PAGES), layout).drop("title", "rank_texts")
     with cached(parsed), opened.transaction() as transaction:
-        transaction.replace("domain_links", listings.domain_links(parsed))
-        transaction.replace("captures_without_listing", listings.captures_without_listing(parsed))
+        transaction.replace_all(
+            {
+                "domain_links": listings.domain_links(parsed),
+                "captures_without_listing": listings.captures_without_listing(parsed),
+            }
+        )
     return opened
 
 

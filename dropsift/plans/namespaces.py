@@ -26,7 +26,7 @@ class Namespace:
     def upsert(self, transaction: Transaction, domains: DataFrame) -> None:
         """Add dev rows with different names, in place of whole stored rows with those names."""
         self.create(transaction)
-        transaction.add(self.table, self.shape(domains))
+        transaction.upsert(self.table, self.shape(domains))
 
 
 DEV = Namespace("dev_domains", schemas.DEV_DOMAINS, lambda domains: domains.select(*schemas.DEV_DOMAINS.names))

@@ -64,8 +64,8 @@ def nightly_shortlist(spark: SparkSession, store: str, scans: str, checks: str,
     terms = Blocklist(read_blocklist_lines(spark, blocklist))
     with opened.transaction() as transaction:
         DEV.create(transaction)
-        transaction.replace("refused_scans", records.refused_scans(incoming))
-        merged = merge.upsert(transaction.read(DEV.table), DEV.shape(records.scanned_domains(incoming)))
-        domains = transaction.replace(DEV.table, shortlist.with_current_flags(merged, log, terms))
-        transaction.replace("shortlist", shortlist.valid_domains(domains))
+        merged = merge.upsert_few(transaction.read(DEV.table), DEV.shape(records.scanned_domains(incoming)))
+        flagged = shortlist.with_current_flags(merged, log, terms)
+        transaction.replace_all({DEV.table: flagged, "refused_scans": records.refused_scans(incoming)})
+        transaction.replace("shortlist", shortlist.valid_domains(transaction.read(DEV.table)))
     return opened

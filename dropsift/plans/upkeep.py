@@ -1,10 +1,11 @@
 """Jobs that keep the stored domains current."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropsift import schemas
-from dropsift.operators import availability, records
+from dropsift.concurrency import in_parallel
+from dropsift.operators import availability, quality, records
 from dropsift.operators.merge import update, upsert
 from dropsift.operators.screening import Blocklist
 from dropsift.operators.skew import lookup_join
@@ -23,24 +24,28 @@ def upsert_domains(
     """
     target, opened = namespace_named(namespace), Store(spark, store)
     incoming = read_parquet(spark, scans, schemas.DOMAIN_SCANS)
+    refused = quality.check_records(incoming, strict)
     with opened.transaction() as transaction:
-        refused = transaction.replace("refused_scans", records.refused_scans(incoming))
-        if strict:
-            records.require_none(refused, "scans that cannot be stored")
-        target.upsert(transaction, records.scanned_domains(incoming))
+        in_parallel(
+            spark,
+            lambda: target.upsert(transaction, records.scanned_domains(incoming)),
+            lambda: transaction.replace("refused_scans", refused),
+        )
     return opened
 
 
 def load_scan_batches(spark: SparkSession, store: str, scans: str, *, namespace: str = "dev") -> Store:
     """Add or replace domains from deliveries of scans, each wholly or not at all.
 
-    The table ``scan_batches`` tells which deliveries were loaded and which rolled back.
+    The table ``scan_batches`` tells for each delivery whether its last attempt was loaded or rolled back.
     """
     target, opened = namespace_named(namespace), Store(spark, store)
     incoming = read_parquet(spark, scans, schemas.DOMAIN_SCANS)
     with opened.transaction() as transaction:
-        outcomes = transaction.replace("scan_batches", records.batch_outcomes(incoming))
-        rolled_back = outcomes.filter(F.col("status") == "rolled_back").select("batch_id")
+        outcomes = records.batch_outcomes(incoming)
+        transaction.create("scan_batches", outcomes.schema, key="batch_id")
+        recorded = transaction.append("scan_batches", outcomes)
+        rolled_back = recorded.filter(F.col("status") == "rolled_back").select("batch_id")
         loaded = lookup_join(incoming, rolled_back, ["batch_id"], "left_anti")
         target.upsert(transaction, records.scanned_domains(loaded))
     return opened
@@ -53,12 +58,10 @@ def update_domains(spark: SparkSession, store: str, edits: str, *, strict: bool
     """
     opened = Store.open(spark, store)
     requests = read_parquet(spark, edits, schemas.DOMAIN_EDITS)
+    refused = quality.check_edits(requests, strict)
     with opened.transaction() as transaction:
-        domains = transaction.read(DEV.table)
-        refused = transaction.replace("refused_edits", records.refused_records(requests, "edit_id", "name"))
-        if strict:
-            records.require_none(refused, "edits that cannot be stored")
-        transaction.replace(DEV.table, update(domains, records.edited_values(requests)))
+        updated = update(transaction.read(DEV.table), records.edited_values(requests))
+        transaction.replace_all({DEV.table: updated, "refused_edits": refused})
     return opened
 
 
@@ -79,8 +82,8 @@ def trim_domains(spark: SparkSession, store: str, checks: str) -> Store:
         refreshed = availability.apply_verdicts(transaction.read(DEV.table), availability.verdicts(log))
         with cached(refreshed):
             removed = availability.taken_domains(refreshed).select("name", "id", "page_rank", "checked_at")
-            transaction.replace("removed_domains", removed)
-            transaction.replace(DEV.table, availability.trim_domains(refreshed).drop("checked_at"))
+            kept = availability.trim_domains(refreshed).drop("checked_at")
+            transaction.replace_all({DEV.table: kept, "removed_domains": removed})
     return opened
 
 
@@ -112,3 +115,10 @@ def compact_store(spark: SparkSession, store: str) -> Store:
         for table in list(transaction.tables):
             transaction.compact(table)
     return opened
+
+
+def list_unused_folders(spark: SparkSession, store: str, *, keep_versions: int = 10) -> DataFrame:
+    """The folders of older versions and failed runs. Jobs never delete from a store; these are safe to remove."""
+    if keep_versions < 1:
+        raise ValueError("At least the newest version must be kept")
+    return spark.createDataFrame(zip(Store.open(spark, store).unused_folders(keep_versions)), "folder string")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropsift.operators import quality, records
+from dropsift.operators import quality
 from dropsift.queries.common import RECORD_PROBLEM
 from dropsift.sources.inputs import read_table
 
@@ -20,7 +20,7 @@ CHECK_EDITS_SQL = f"SELECT DISTINCT edit_id, name, {RECORD_PROBLEM} AS reason FR
 
 def check_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edit requests that the store must refuse, with the reason."""
-    return records.refused_records(read_table(spark, data_dir, "domain_edits"), "edit_id", "name")
+    return quality.check_edits(read_table(spark, data_dir, "domain_edits"))
 
 
 CHECK_KEYS_SQL = """

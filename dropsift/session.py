@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column would take longer than many small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on hot keys rely on adaptive execution to split oversized partitions.
@@ -21,11 +27,7 @@ SQL_DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. ``settings`` and values given to ``spark-submit`` win over ``SQL_DEFAULTS``."""
-    spark = (
-        SparkSession.builder.appName("dropsift")
-        .config(map={"spark.ui.enabled": "false", **(settings or {})})
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName("dropsift").config(map={**START_DEFAULTS, **(settings or {})}).getOrCreate()
     chosen = spark.conf.getAll
     for key, value in SQL_DEFAULTS.items():
         if key not in chosen:

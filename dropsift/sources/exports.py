@@ -3,11 +3,13 @@
 import json
 import uuid
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from dropsift.concurrency import in_parallel
 from dropsift.errors import ExportError
 from dropsift.sources.location import Location
 
@@ -45,20 +47,20 @@ def write_export(tables: Mapping[str, ExportedTable], target: Location, file_for
         raise ValueError(f"The format is one of {', '.join(WRITE_OPTIONS)}, not {file_format!r}")
     if (target / MANIFEST).exists():
         raise ExportError(f"{target} holds an export already")
-    entries = []
-    for name, (rows, key) in tables.items():
-        folder = target.new_child(name)
+
+    def write(name: str) -> dict:
+        (rows, key), folder = tables[name], target.new_child(name)
         rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(folder.path)
-        entries.append(
-            {
-                "name": name,
-                "format": file_format,
-                "folder": folder.name,
-                "bytes": folder.data_size(),
-                "key": key,
-                "schema": rows.schema.jsonValue(),
-            }
-        )
+        return {
+            "name": name,
+            "format": file_format,
+            "folder": folder.name,
+            "bytes": folder.data_size(),
+            "key": key,
+            "schema": rows.schema.jsonValue(),
+        }
+
+    entries = in_parallel(target.spark, *(partial(write, name) for name in tables))
     if not (target / MANIFEST).publish_text(json.dumps({"tables": entries}, indent=2)):
         raise ExportError(f"Another job exported to {target} at the same time")
 

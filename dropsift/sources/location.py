@@ -74,17 +74,21 @@ class Location:
 
     def publish_text(self, text: str) -> bool:
         """Create this file so that it appears whole or not at all. False if the name is taken."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft", self.options)._hadoop_path
-        stream = self._file_system.create(draft, False)
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft", self.options)
+        stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        published = not self.exists() and self._file_system.rename(draft, self._hadoop_path)
+        published = not self.exists() and self._file_system.rename(draft._hadoop_path, self._hadoop_path)
         if not published:
-            self._file_system.delete(draft, False)
+            draft.remove()
         return published
 
+    def remove(self) -> None:
+        """Delete this location. It is meant only for drafts and scratch folders that this run made."""
+        self._file_system.delete(self._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

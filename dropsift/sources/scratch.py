@@ -13,11 +13,21 @@ from dropsift.sources.location import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_this_run: list[str] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    return Location(spark, shared or _own_checkpoint_dir(spark)).new_child(f"dropsift-{purpose}")
+    folder = Location(spark, shared or _own_checkpoint_dir(spark)).new_child(f"dropsift-{purpose}")
+    _made_in_this_run.append(folder.path)
+    return folder
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that were not written elsewhere go with them."""
+    while _made_in_this_run:
+        Location(spark, _made_in_this_run.pop()).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,9 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost partitions are computed again."""
+    """Compute rows once and keep them on the executors for a block. Lost partitions are computed again."""
     rows.persist()
     try:
+        rows.select().write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

@@ -8,17 +8,19 @@ job that failed or is still running. Nothing is overwritten or deleted.
 import json
 import re
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dropsift.concurrency import in_parallel
 from dropsift.errors import MissingInputError, SchemaMismatchError, WriteConflictError
-from dropsift.operators.merge import latest_per_key, upsert
+from dropsift.operators.merge import latest_per_key, upsert, upsert_few
+from dropsift.operators.skew import estimated_bytes
 from dropsift.sources.location import Location
 
 # A table is compacted when it has this many additions, or when its upserts reach this share of its size.
@@ -26,6 +28,7 @@ MAX_ADDITIONS = 24
 FOLD_SHARE = 0.25
 
 _VERSION_FILE = re.compile(r"(\d{12})\.json")
+_DATA_FOLDER = re.compile(r"[a-z]\w*/v(\d+)-[0-9a-f]{16}")
 _PUBLISHING = threading.Lock()
 
 # The session setting that lists which temporary view shows which table of which store.
@@ -58,7 +61,7 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         files = self._files(table)
         if files.key and files.additions:
-            return upsert(self._scan(table, files.base), self._added_rows(table), files.key)
+            return upsert_few(self._scan(table, files.base), self._added_rows(table), files.key)
         return self._scan(table, files.base + files.additions)
 
     def schema(self, table: str) -> StructType:
@@ -108,11 +111,12 @@ class Transaction(Snapshot):
         self._set(table, base=[folder], additions=[])
         return self._scan(table, [folder])
 
-    def add(self, table: str, rows: DataFrame) -> DataFrame:
-        """Append rows or, if the table has a key, upsert rows that are unique on it. Returns them as written.
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
+        in_parallel(self.root.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-        Only the new rows are written, so a small batch costs little however large the table is.
-        """
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write rows beside those of a table, and return them as written. With a key, they hide older rows."""
         folder = self._write(table, rows)
         files = self.tables[table]
         if files.base:
@@ -122,6 +126,20 @@ class Transaction(Snapshot):
             self._set(table, base=[folder])
         return self._scan(table, [folder])
 
+    def upsert(self, table: str, rows: DataFrame) -> None:
+        """Add rows that are unique on a table's key, in place of the rows with those keys.
+
+        A batch that is small next to the table is only written beside it, so its cost does not grow with the
+        table. A large one is merged in at once.
+        """
+        files = self._files(table)
+        if not files.key:
+            raise ValueError(f"The table {table} has no key to upsert by")
+        if files.base and estimated_bytes(rows) >= FOLD_SHARE * self._size(files.base):
+            self.replace(table, upsert(self.read(table), rows, files.key))
+        else:
+            self.append(table, rows)
+
     def compact(self, table: str) -> None:
         """Rewrite a table as one folder of plain Parquet."""
         if self._files(table).additions:
@@ -183,6 +201,16 @@ class Store:
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that none of the newest versions needs, and that no job started since can be writing."""
+        newest = self.version()
+        kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
+        tables = [files for version in kept for files in self.snapshot(version).tables.values()]
+        needed = {folder for files in tables for folder in files.base + files.additions}
+        folders = (f"{table}/{name}" for table in self.root.names() for name in (self.root / table).names())
+        written = filter(None, map(_DATA_FOLDER.fullmatch, folders))
+        return [(self.root / match[0]).path for match in written if int(match[1]) <= kept[0] and match[0] not in needed]
+
     def expose(self, table: str, view: str) -> None:
         """Show a table to SQL as a temporary view that follows every change made to it in this session."""
         self.read(table).createOrReplaceTempView(view)

@@ -1,11 +1,13 @@
 """Streams over the log of availability checks."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropsift import schemas
+from dropsift.concurrency import in_parallel
 from dropsift.operators import availability, feeds, history
 from dropsift.operators.availability import CHECK_ORDER
 from dropsift.operators.merge import latest_per_key
@@ -36,8 +38,8 @@ def daily_refresh(spark: SparkSession, store: str, checks: str, *, pace: Pace =
             known = known.union(transaction.read(VERDICTS))
         newest = transaction.replace(VERDICTS, availability.verdicts(known))
         with cached(availability.apply_verdicts(transaction.read(DEV.table), newest)) as refreshed:
-            transaction.replace(DEV.table, refreshed.drop("checked_at"))
-            transaction.replace(TRIMMED, availability.trim_domains(refreshed))
+            trimmed = availability.trim_domains(refreshed)
+            transaction.replace_all({DEV.table: refreshed.drop("checked_at"), TRIMMED: trimmed})
 
     return run_stream(_arriving_checks(spark, checks, pace), Store.open(spark, store), "daily_refresh", step, pace)
 
@@ -73,7 +75,7 @@ def stream_availability_flips(spark: SparkSession, store: str, checks: str, *, p
             timeline = timeline.unionByName(_neighbours(known, new).withColumn("is_new", F.lit(False)))
         with cached(timeline):
             revision = F.lit(transaction.version + 1).cast("bigint")
-            transaction.add(FLIP_FEED, _revised_flips(timeline).withColumn("revision", revision))
+            transaction.append(FLIP_FEED, _revised_flips(timeline).withColumn("revision", revision))
 
     return run_stream(_arriving_checks(spark, checks, pace), Store(spark, store), "availability_flips", step, pace)
 
@@ -95,8 +97,11 @@ def stream_confirm_scans(spark: SparkSession, store: str, scans: str, checks: st
         # Spark pushes filters on dates down to Parquet, but not those on timestamps without a zone.
         offered = feeds.offers(batch.filter(is_scan)).withColumn("day", F.to_date("scanned_at"))
         answered = availability.answers(batch.filter(~is_scan)).withColumn("day", F.to_date("checked_at"))
-        offered = append_unseen(transaction, offer_ledger, offered, "scan_id")
-        answered = append_unseen(transaction, answer_ledger, answered, "check_id")
+        offered, answered = in_parallel(
+            spark,
+            partial(append_unseen, transaction, offer_ledger, offered, "scan_id"),
+            partial(append_unseen, transaction, answer_ledger, answered, "check_id"),
+        )
         if OUTCOMES in transaction:
             touched = offered.select("name", "day").union(answered.select("name", "day"))
             first, last = touched.agg(F.min("day"), F.max("day")).first()
@@ -108,7 +113,7 @@ def stream_confirm_scans(spark: SparkSession, store: str, scans: str, checks: st
             answered = _of_names(answered, names)
         outcomes = feeds.confirm_offers(offered.drop("day"), answered)
         transaction.create(OUTCOMES, outcomes.schema, key="scan_id")
-        transaction.add(OUTCOMES, outcomes)
+        transaction.append(OUTCOMES, outcomes)
 
     arriving_scans = stream_parquet(spark, scans, schemas.DOMAIN_SCANS, pace.max_files)
     both = arriving_scans.select("scan_id", "name", "available", "scanned_at").unionByName(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropsift import schemas
+from dropsift.concurrency import in_parallel
 from dropsift.functions.pages import PageLayout
 from dropsift.operators import feeds, listings, records
 from dropsift.operators.screening import Blocklist
@@ -31,9 +32,13 @@ def stream_ingest_listings(
     def step(transaction: Transaction, captures: DataFrame) -> None:
         with cached(listings.parse_captures(captures, layout).drop("title", "rank_texts")) as parsed:
             usable = listings.usable_captures(parsed)
-            append_unseen(transaction, "streamed_set_aside_captures", listings.set_aside_captures(parsed), "capture_id")
-            append_unseen(transaction, "streamed_set_aside_names", listings.set_aside_names(usable), "capture_id")
-            DEV.upsert(transaction, listings.listed_domains(usable))
+            bad_captures, bad_names = listings.set_aside_captures(parsed), listings.set_aside_names(usable)
+            in_parallel(
+                spark,
+                lambda: DEV.upsert(transaction, listings.listed_domains(usable)),
+                lambda: append_unseen(transaction, "streamed_set_aside_captures", bad_captures, "capture_id"),
+                lambda: append_unseen(transaction, "streamed_set_aside_names", bad_names, "capture_id"),
+            )
 
     arriving = stream_parquet(spark, pages, schemas.LISTING_PAGES, pace.max_files)
     return run_stream(arriving, Store(spark, store), "ingest_listings", step, pace)
@@ -46,7 +51,6 @@ def stream_upsert_scans(spark: SparkSession, store: str, scans: str, *, pace: Pa
     """
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        append_unseen(transaction, "streamed_refused_scans", records.refused_scans(batch), "scan_id")
         winners = records.scanned_domains(batch)
         if APPLIED_SCANS in transaction:
             rivals = from_lowest(transaction.read(APPLIED_SCANS), batch, "scan_id")
@@ -54,8 +58,12 @@ def stream_upsert_scans(spark: SparkSession, store: str, scans: str, *, pace: Pa
             is_newer = F.isnull("best_id") | (F.col("scan_id") > F.col("best_id"))
             winners = winners.join(best, "name", "left").filter(is_newer)
         with cached(winners):
-            transaction.add(APPLIED_SCANS, winners.select("scan_id", "name"))
-            DEV.upsert(transaction, winners)
+            in_parallel(
+                spark,
+                lambda: DEV.upsert(transaction, winners),
+                lambda: transaction.append(APPLIED_SCANS, winners.select("scan_id", "name")),
+                lambda: append_unseen(transaction, "streamed_refused_scans", records.refused_scans(batch), "scan_id"),
+            )
 
     arriving = stream_parquet(spark, scans, schemas.DOMAIN_SCANS, pace.max_files)
     return run_stream(arriving, Store(spark, store), "upsert_scans", step, pace)
@@ -76,11 +84,10 @@ def stream_candidate_alerts(
     terms = Blocklist(read_blocklist_lines(spark, blocklist))
 
     def step(transaction: Transaction, first_offers: DataFrame) -> None:
+        # Caching runs every partition exactly once, which the saving of the stream's state depends on.
         with cached(first_offers):
-            # Every partition has to run for the state to be saved, even if the joins below turn out not to need it.
-            first_offers.count()
             clean = terms.flag(first_offers).filter(~F.col("censored")).drop("censored")
-            transaction.add(ALERTS, clean.join(transaction.read(DEV.table), "name", "left_anti"))
+            transaction.append(ALERTS, clean.join(transaction.read(DEV.table), "name", "left_anti"))
 
     arriving = stream_parquet(spark, scans, schemas.DOMAIN_SCANS, pace.max_files)
     offered = feeds.filter_tld(feeds.filter_ranked(feeds.filter_available(arriving)))

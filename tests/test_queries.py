@@ -1,4 +1,4 @@
-"""Every query against its SQL, on the sample tables and on empty ones."""
+"""Every query against its SQL, on the sample tables, on tables full of odd rows and on empty ones."""
 
 import pytest
 
@@ -6,6 +6,7 @@ from dropsift.queries.catalog import all_queries, sql_of
 from dropsift.schemas import BY_TABLE
 from tests.builders import save
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import write_odd_tables
 
 QUERIES = all_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_of(query))
@@ -19,6 +20,20 @@ def empty_tables(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def odd_tables(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_handles_odd_rows(spark, odd_tables, name):
+    result = QUERIES[name](spark, str(odd_tables))
+    if name in WITH_SQL:
+        assert_matches_sql(result, sql_of(QUERIES[name]), odd_tables)
+    else:
+        assert result.collect()
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, data_root, name):
     data_dir = data_root / "sf0.01"
