@@ -52,7 +52,7 @@ def _first(page: Page, parent_id: str, tag: str) -> Element | None:
 def _innermost(page: Page, parent: Element) -> list[Element]:
     """The elements that hold no other. Only those can be page numbers."""
     elements = page.elements(parent)
-    return [one for one, following in zip_longest(elements, elements[1:]) if not following or following.first > one.last]
+    return [one for one, after in zip_longest(elements, elements[1:]) if not after or after.first > one.last]
 
 
 def _links(page: Page, table: Element, link_class: str) -> list[Element]:

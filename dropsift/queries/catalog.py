@@ -22,7 +22,19 @@ from dropsift.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (crawls, upkeep, quality, screening, shortlists, feeds, availability, relations, estimates, transfers, streams)
+_MODULES = (
+    crawls,
+    upkeep,
+    quality,
+    screening,
+    shortlists,
+    feeds,
+    availability,
+    relations,
+    estimates,
+    transfers,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

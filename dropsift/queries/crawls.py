@@ -20,7 +20,7 @@ table_pieces AS (
               regexp_extract(page, '(?s)id="tileTableTILE_NS11_wrapper".*?((?i)<table.*)', 1),
               '(?i)(</?table)', chr(1) || '\1', 'g'), chr(1))[2:] AS pieces FROM captures)),
 nested_pieces AS (
-    SELECT *, sum(CASE WHEN piece LIKE '</%' THEN -1 ELSE 1 END) OVER (PARTITION BY capture_id ORDER BY piece_no) AS depth
+    SELECT *, sum(if(piece LIKE '</%', -1, 1)) OVER (PARTITION BY capture_id ORDER BY piece_no) AS depth
     FROM table_pieces),
 listing_tables AS (
     SELECT capture_id, string_agg(piece, '' ORDER BY piece_no) AS listing
@@ -36,8 +36,8 @@ pages AS (
                regexp_extract(page, '(?s)id="tileTableTILE_NS11_paginate">(<ul.*?</ul>)', 1), '>\+?([0-9]+)<', 1)
                IF item::BIGINT <= 65535])::INT AS pager_max,
            string_split(regexp_replace(listing,
-               '(?i)<\w+(\s[^<]*?)?\sclass=(exp-domain-link|["'']([^"'']*\s)?exp-domain-link(\s[^"'']*)?["''])(\s[^<>]*)?>',
-               chr(1), 'g'), chr(1))[2:] AS after_links
+               '(?i)<\w+(\s[^<]*?)?\sclass=(exp-domain-link|["'']([^"'']*\s)?exp-domain-link(\s[^"'']*)?["''])'
+               || '(\s[^<>]*)?>', chr(1), 'g'), chr(1))[2:] AS after_links
     FROM captures LEFT JOIN listing_tables USING (capture_id)),
 links AS (
     SELECT * EXCLUDE (after_link), regexp_extract(after_link, '(?is)^(.*?)</(a|span)>', 1) AS name,
@@ -57,7 +57,8 @@ crawls AS (
 _LISTED_ROW = f"""{NAME_ID} AS id, name, true AS available, NULL::BOOLEAN AS valid,
     NULL::DECIMAL(18, 3) AS page_rank, NULL::BOOLEAN AS censored"""
 
-_FROM_ACCEPTED_CRAWLS = f"({_PAGES} SELECT DISTINCT {_LISTED_ROW} FROM links JOIN crawls USING (crawl_id) WHERE accepted)"
+_FROM_ACCEPTED_CRAWLS = f"""({_PAGES}
+    SELECT DISTINCT {_LISTED_ROW} FROM links JOIN crawls USING (crawl_id) WHERE accepted)"""
 FROM_USABLE_PAGES = f"({_PAGES} SELECT DISTINCT {_LISTED_ROW} FROM links WHERE title_ok AND NOT contains(name, ' '))"
 
 
@@ -129,7 +130,8 @@ def concat_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAST_PAGE_SQL = f"""{_PAGES}
-SELECT crawl_id, max(pager_max) AS last_page, count(*) - count(pager_max) AS bad_captures FROM pages GROUP BY crawl_id"""
+SELECT crawl_id, max(pager_max) AS last_page, count(*) - count(pager_max) AS bad_captures
+FROM pages GROUP BY crawl_id"""
 
 
 def last_page(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def check_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_records(read_table(spark, data_dir, "domain_scans"))
 
 
-CHECK_EDITS_SQL = f"SELECT DISTINCT edit_id, name, {RECORD_PROBLEM} AS reason FROM domain_edits WHERE reason IS NOT NULL"
+CHECK_EDITS_SQL = f"""
+SELECT DISTINCT edit_id, name, {RECORD_PROBLEM} AS reason FROM domain_edits WHERE reason IS NOT NULL"""
 
 
 def check_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ WITH records AS (SELECT DISTINCT edit_id, id, name FROM domain_edits)
 SELECT 'id' AS key_column, id::VARCHAR AS key_value, count(*) AS records, count(DISTINCT name) AS distinct_others
 FROM records GROUP BY id HAVING count(*) > 1 OR id IS NULL
 UNION ALL
-SELECT 'name', name, count(*), count(DISTINCT id) FROM records WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1"""
+SELECT 'name', name, count(*), count(DISTINCT id)
+FROM records WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1"""
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:

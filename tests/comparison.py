@@ -25,9 +25,10 @@ def assert_matches_sql(result, sql: str, data_dir) -> int:
     columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
     assert result.dtypes == columns
     expected, actual = _bag(cursor.fetchall()), _bag(result.collect())
-    assert (list(expected - actual)[:5], list(actual - expected)[:5]) == ([], []), "missing and surplus rows"
+    assert actual == expected, f"missing {list(expected - actual)[:3]}, surplus {list(actual - expected)[:3]}"
     return actual.total()
 
 
 def _bag(rows) -> Counter:
-    return Counter(tuple(f"{value:.10g}" if isinstance(value, float) else value for value in row) for row in rows)
+    """The rows with floats cut to ten digits. Zero equals negative zero, as it does among numbers."""
+    return Counter(tuple(f"{value:z.10g}" if isinstance(value, float) else value for value in row) for row in rows)

@@ -9,14 +9,16 @@ from pathlib import Path
 
 from tests.builders import listing_page, save
 
-_LABELS = ["", "a", "ab", "abc", "abcd", "Abc", "É🌿", "é🌿", "a b", "a|\"b\\", "NULL", "www.a", "x-old", "cold", "y" * 300]
+_LABELS = ["", "a", "ab", "abc", "abcd", "Abc", "É🌿", "é🌿", "a b", "a|\"b\\", "NULL"]
+_LABELS += ["www.a", "x-old", "cold", "yyy", "y" * 300]
 NAMES = [label + ending for label in _LABELS for ending in ("", ".com", ".net", ".x.org", ".COM", ".com.", ".com\n")]
 
 _FLAGS = [True, True, False, None]
 _INTS = [None, -1, 0, 7, 2**31 - 1, -(2**31)]
+_PAGE_NUMBERS = [1, 2, 3, *_INTS[1:]]
 _STORED_RANKS = [None, *map(Decimal, ["-1", "-0.001", "0", "0.001", "2.5", "2.5", "999999999999999.999"])]
 _RANKS = [None, nan, inf, -inf, 1e15, -0.0, 5e-324, 0.0005, -2.0005, 2.5, 2.5, 999999999999999.9]
-_DATES = [None, date(1, 1, 1), date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 31), date(2024, 4, 1), date(9999, 12, 31)]
+_DATES = [None, date.min, date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 31), date(2024, 4, 1), date.max]
 
 # The first of these is an hour that clocks skip in much of North America.
 _TIMES = [
@@ -60,7 +62,7 @@ def write_odd_tables(folder: Path, seed: int) -> Path:
         "dev_domains": stored([0, *range(2**64 - 80, 2**64)], available=_FLAGS, censored=[True, False, False, None]),
         "prod_domains": stored([None, "", "NULL", "0", str(2**64 - 1)] * 16),
         "listing_pages": resent(
-            rows(70, "capture_id", crawl_id=range(-5, 25), page_no=[1, 2, 3, *_INTS[1:]], captured_at=_TIMES, html=pages)
+            rows(70, "capture_id", crawl_id=range(-5, 25), page_no=_PAGE_NUMBERS, captured_at=_TIMES, html=pages)
         ),
         "domain_scans": resent(
             rows(600, "scan_id", batch_id=range(300), feed=["", "all"], dropped_on=_DATES, scanned_at=_TIMES, **record)
@@ -93,7 +95,9 @@ def write_odd_tables(folder: Path, seed: int) -> Path:
                 **dict.fromkeys(["whois_birth", "archive_years", "backlink_count", "traffic_rank"], _INTS),
             )
         ),
-        "backlinks": resent(rows(300, None, source_name=names, target_name=[*names, None], nofollow=_FLAGS, seen_on=_DATES[1:])),
+        "backlinks": resent(
+            rows(300, None, source_name=names, target_name=[*names, None], nofollow=_FLAGS, seen_on=_DATES[1:])
+        ),
     }
     for table, table_rows in tables.items():
         save(folder, table, table_rows)

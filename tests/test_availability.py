@@ -46,7 +46,8 @@ def test_newest_answer_sets_the_flag(spark, store_path, checks):
 
 def test_trimming_splits_the_table(spark, store_path, checks):
     store = upkeep.trim_domains(spark, store_path, checks)
-    assert rows_of(store.read("dev_domains"), "name", "valid") == [("failed", True), ("late", True), ("unchecked", None)]
+    kept = rows_of(store.read("dev_domains"), "name", "valid")
+    assert kept == [("failed", True), ("late", True), ("unchecked", None)]
     assert rows_of(store.read("removed_domains"), "name", "checked_at") == [("stale", None), ("tied", at(72))]
 
 

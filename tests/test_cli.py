@@ -16,8 +16,9 @@ def test_every_job_has_a_command_with_help(job, capsys):
 
 
 def test_from_pages_to_a_restored_shortlist(spark, tmp_path, store_path, capsys):
-    pages = save(tmp_path, "listing_pages", [{"html": listing_page(["cold.com", "old.com", "gone.com"], title="Lapsed")}])
-    checks = save(tmp_path, "availability_checks", [{"name": name, "available": True} for name in ("cold.com", "old.com")])
+    free = ["cold.com", "old.com"]
+    pages = save(tmp_path, "listing_pages", [{"html": listing_page([*free, "gone.com"], title="Lapsed")}])
+    checks = save(tmp_path, "availability_checks", [{"name": name, "available": True} for name in free])
     (tmp_path / "terms.txt").write_text("old")
     export, restored, result = (str(tmp_path / name) for name in ("export", "restored", "result"))
     for command in (
@@ -36,8 +37,8 @@ def test_from_pages_to_a_restored_shortlist(spark, tmp_path, store_path, capsys)
 
 
 def test_query_with_a_date(spark, data_root, tmp_path):
-    output = str(tmp_path / "result")
-    assert main(["run-query", "filter_recent", str(data_root / "sf0.01"), "--as-of", "2024-02-10", "--output", output]) == 0
+    data_dir, output = str(data_root / "sf0.01"), str(tmp_path / "result")
+    assert main(["run-query", "filter_recent", data_dir, "--as-of", "2024-02-10", "--output", output]) == 0
     assert str(spark.read.parquet(output).agg({"dropped_on": "max"}).first()[0]) == "2024-02-10"
 
 

@@ -13,11 +13,12 @@ from tests.comparison import connect
 
 LABELS = {
     "page_rank": "SELECT name, page_rank::DOUBLE AS label FROM dev_domains SEMI JOIN domain_details USING (name)",
-    "name_language": f"SELECT name, if(domain_language IN {LANGUAGES}, domain_language, NULL) AS label FROM {NEWEST_DETAILS}",
+    "name_language": f"""
+        SELECT name, if(domain_language IN {LANGUAGES}, domain_language, NULL) AS label FROM {NEWEST_DETAILS}""",
     "taken_risk": f"SELECT name, (NOT verdict)::DOUBLE AS label FROM dev_domains LEFT JOIN {VERDICTS} USING (name)",
     "censor_score": "SELECT name, censored::DOUBLE AS label FROM dev_domains",
 }
-SPLIT = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN md5(name)[1] IN ('0', '1', '2', '3') THEN 'test' ELSE 'train' END"
+SPLIT = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN md5(name)[1] IN '0123' THEN 'test' ELSE 'train' END"
 
 
 @pytest.fixture
@@ -26,10 +27,10 @@ def learn(spark, data_root, tmp_path):
 
     def run(kind):
         data_dir = data_root / "sf0.01"
-        result = train_model(spark, kind, str(data_dir), str(tmp_path / "model")).toDF("name", "split", "output").toPandas()
+        result = train_model(spark, kind, str(data_dir), str(tmp_path / "model")).toDF("name", "split", "output")
         labels = connect(data_dir).execute(f"SELECT *, {SPLIT} AS split FROM ({LABELS[kind]})").df()
-        rows = result.merge(labels, on=["name", "split"], validate="one_to_one")
-        assert len(rows) == len(result) == len(labels) and rows.output.notna().all()
+        rows = result.toPandas().merge(labels, on=["name", "split"], validate="one_to_one")
+        assert len(rows) == result.count() == len(labels) and rows.output.notna().all()
         return rows[rows.split == "train"], rows[rows.split == "test"]
 
     return run

@@ -104,7 +104,7 @@ def test_only_the_first_list_of_the_pager_counts():
 
 def test_other_layout():
     layout = PageLayout(title_id="t", pager_id="p", listing_id="l", link_class="Name#1")
-    page = "<b id=t>Hi</b><nav id=p><ul><li>3</ul></nav><main id=l><table><tbody><tr><td><a class=name#1>x</a><td>4</tr>"
+    page = "<b id=t>Hi</b><nav id=p><ul><li>3</ul></nav><main id=l><table><tr><td><a class=name#1>x</a><td>4"
     assert read_page(page, layout) == PageParts("Hi", ["3"], ["x"], ["4"])
 
 

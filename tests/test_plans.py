@@ -53,7 +53,7 @@ def test_queue_is_numbered_without_a_global_window(spark, data_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["ingest_listings", "import_json", "time_to_taken", "daily_free_stock", "stream_check_health", "stream_confirm_scans"],
+    "ingest_listings import_json time_to_taken daily_free_stock stream_check_health stream_confirm_scans".split(),
 )
 def test_result_does_not_depend_on_session_settings(spark, data_dir, settings, name):
     settings(

@@ -65,14 +65,17 @@ def test_defaults_apply_to_absent_columns_only(spark):
     ]
 
 
-@pytest.mark.parametrize("columns", ["title string", "name int", "name string, valid int", "name string, page_rank string"])
+@pytest.mark.parametrize(
+    "columns", ["title string", "name int", "name string, valid int", "name string, page_rank string"]
+)
 def test_source_with_wrong_columns_is_refused(spark, columns):
     with pytest.raises(SchemaMismatchError):
         records.apply_defaults(tuples(spark, columns, []))
 
 
 def test_last_write_wins_as_a_whole_row(spark):
-    writes = tuples(spark, "name string, n int, t int, v string", [("a", 1, 9, "x"), ("a", 2, 1, None), ("a", 2, 1, None)])
+    rows = [("a", 1, 9, "x"), ("a", 2, 1, None), ("a", 2, 1, None)]
+    writes = tuples(spark, "name string, n int, t int, v string", rows)
     assert rows_of(merge.latest_per_name(writes, ["n"])) == [("a", 2, 1, None, 2)]
     assert rows_of(merge.latest_per_name(writes, ["t", "n"])) == [("a", 1, 9, "x", 2)]
 
@@ -101,7 +104,8 @@ def test_upsert_resets_flags_and_skips_refused_scans(spark, tmp_path, store_path
     scans = save(tmp_path, "domain_scans", [{"name": "a", "available": True, "page_rank": rank} for rank in ranks])
     for _ in range(2):
         store = upkeep.upsert_domains(spark, store_path, scans)
-        assert rows_of(store.read("dev_domains").drop("id")) == [("a", True, None, 2, None), ("b", False, True, 5, False)]
+        domains = rows_of(store.read("dev_domains").drop("id"))
+        assert domains == [("a", True, None, 2, None), ("b", False, True, 5, False)]
         assert rows_of(store.read("refused_scans")) == [(3, 1, "a", "rank_not_a_number")]
 
 

@@ -40,15 +40,18 @@ def small_tasks(monkeypatch):
 @pytest.fixture(scope="module")
 def names():
     draw = random.Random(3)
-    drawn = {"".join(draw.choices("abcÉé🌿", k=draw.randint(4, 7))) + draw.choice([".com", ".x.org"]) for _ in range(400)}
-    odd = {"", ".com", "q.com", "qr.com", "rq.com", "\n.com", "z" * 3000, "z" * 3001 + ".com", "z" * 1500 + "y" + "z" * 1499}
+    labels = ("".join(draw.choices("abcÉé🌿", k=draw.randint(4, 7))) for _ in range(400))
+    drawn = {label + draw.choice([".com", ".x.org"]) for label in labels}
+    odd = {"", ".com", "q.com", "qr.com", "rq.com", "\n.com"}
+    odd |= {"z" * 3000, "z" * 3001 + ".com", "z" * 1500 + "y" + "z" * 1499}
     return sorted(drawn | odd | {"w" * length + ".com" for length in (62, 63, 64, 65)})
 
 
 def test_components_of_long_chains_and_hubs(spark, small_tasks):
     draw = random.Random(4)
     chain = [f"c{n}" for n in draw.sample(range(700), 700)]
-    edges = list(itertools.pairwise(chain)) + [("hub", f"s{n}") for n in range(600)] + [("", ""), ("x", "y"), ("y", "x")]
+    edges = list(itertools.pairwise(chain)) + [("hub", f"s{n}") for n in range(600)]
+    edges += [("", ""), ("x", "y"), ("y", "x")]
     edges += [(f"r{draw.randrange(500)}", f"r{draw.randrange(500)}") for _ in range(260)]
     nodes = {node for edge in edges for node in edge} | {"alone"}
     found = graph.with_components(tuples(spark, "node string", zip(nodes)), tuples(spark, "a string, b string", edges))
@@ -111,12 +114,10 @@ def page_rank_of(edges, iterations):
 
 def test_page_rank_with_hubs_and_odd_links(spark, small_tasks):
     draw = random.Random(5)
-    sightings = [
-        (draw.choice(["hub", f"n{draw.randrange(60)}"]), draw.choice(["sink", None, "", *[f"n{draw.randrange(90)}"] * 4]))
-        for _ in range(500)
-    ]
-    sightings = [(source, target, draw.choice([True, False, None])) for source, target in sightings]
-    edges = {(source, target) for source, target, nofollow in sightings if target not in (None, source) and not nofollow}
+    sources = ["hub"] * 60 + [f"n{n}" for n in range(60)]
+    targets = ["sink", None, ""] * 20 + [f"n{n}" for n in range(90)]
+    sightings = [(draw.choice(sources), draw.choice(targets), draw.choice([True, False, None])) for _ in range(500)]
+    edges = {(a, b) for a, b, nofollow in sightings if b not in (None, a) and not nofollow}
     backlinks = tuples(spark, "source_name string, target_name string, nofollow boolean", sightings)
     assert dict(links.link_page_rank(backlinks).collect()) == pytest.approx(page_rank_of(edges, 20), rel=1e-12)
 

@@ -39,7 +39,8 @@ def test_frequent_names_among_many_rare_ones(spark):
 
 
 def test_name_summary_is_small_and_never_misses(spark, tmp_path, store_path):
-    stored = spark.range(200_000).select(F.when(F.col("id") > 0, F.format_string("n%d", "id")).otherwise("").alias("name"))
+    name = F.when(F.col("id") > 0, F.format_string("n%d", "id")).otherwise("")
+    stored = spark.range(200_000).select(name.alias("name"))
     with Store(spark, store_path).transaction() as transaction:
         DEV.upsert(transaction, records.make_domains(stored))
     summaries.summarise_names(spark, store_path, str(tmp_path / "summary"))

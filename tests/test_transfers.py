@@ -186,7 +186,8 @@ def test_parquet_export_has_small_zstd_row_groups(spark, tmp_path, store_path):
 
 
 def test_csv_export_is_pipe_delimited_with_a_header(spark, tmp_path, store_path):
-    create_domains(spark, store_path, namespace="prod", adopt=save(tmp_path, "prod_domains", [{"id": "", "name": "a|b"}]))
+    prod = save(tmp_path, "prod_domains", [{"id": "", "name": "a|b"}])
+    create_domains(spark, store_path, namespace="prod", adopt=prod)
     backups.export_database(spark, store_path, str(tmp_path / "export"), file_format="csv")
     (file,) = (tmp_path / "export").glob("*/*.csv")
     assert file.read_text() == 'id|name|valid|page_rank\n""|"a|b"||\n'
