@@ -13,7 +13,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from dropsift.errors import DropsiftError
-from dropsift.plans import backups, checker, crawls, imports, learning, namespaces, shortlists, summaries, upkeep
+from dropsift.plans import (
+    backups,
+    checker,
+    crawls,
+    imports,
+    learning,
+    namespaces,
+    shortlists,
+    sql_access,
+    summaries,
+    upkeep,
+)
 from dropsift.queries.catalog import run_query
 from dropsift.session import build_session
 from dropsift.sources.scratch import clear_scratch
@@ -40,9 +51,10 @@ JOBS: Sequence[Callable] = (
     upkeep.list_unused_folders,
     shortlists.valid_domains,
     shortlists.lookup_domain,
-    shortlists.query_views,
     shortlists.approved_domains,
     shortlists.nightly_shortlist,
+    sql_access.query_views,
+    sql_access.publish_to_catalog,
     checker.recheck_queue,
     checker.check_availability_live,
     imports.import_files,

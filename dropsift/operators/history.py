@@ -103,6 +103,20 @@ def time_to_taken(domains: DataFrame, checks: DataFrame) -> DataFrame:
     return lookup_join(names, taken, groups, "left").fillna(0, "taken")
 
 
+def provider_outages(checks: DataFrame, min_failures: int = 5) -> DataFrame:
+    """The stretches in which at least ``min_failures`` lookups of a provider failed in a row.
+
+    Names that were checked only then kept stale flags, so these are the times to check again.
+    """
+    log = checks.select("provider", *CHECK_ORDER, F.isnull("available").alias("failed")).distinct()
+    answered = (~F.col("failed")).cast("int")
+    placed = scan_in_order(log, ["provider"], CHECK_ORDER, totals={"run": answered}, row_estimate=checks.count())
+    runs = placed.filter("failed").groupBy("provider", "run").agg(
+        F.min("checked_at").alias("started_at"), F.max("checked_at").alias("ended_at"), F.count("*").alias("failures")
+    )
+    return runs.filter(F.col("failures") >= min_failures).drop("run")
+
+
 def hourly_check_totals(checks: DataFrame) -> DataFrame:
     """Counts and sums per provider and clock hour over checks without repeats. Totals of batches add up."""
     return checks.groupBy(hour_start(F.col("checked_at")).alias("hour_start"), "provider").agg(

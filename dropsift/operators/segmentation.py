@@ -3,13 +3,14 @@
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropsift.functions.names import screened_text
 from dropsift.functions.words import MAX_WORD_LENGTH, split_words
 from dropsift.operators.screening import Blocklist
 from dropsift.operators.skew import use_all_cores
+from dropsift.sources.scratch import materialize
 
 # The size of the word model, which bounds what is sent to the executors. Rarer words are read as unknown ones.
 VOCABULARY_SIZE = 200_000
@@ -33,9 +34,7 @@ def segment_name_words(domains: DataFrame, blocklist: Blocklist, long_term: int
     Terms of ``long_term`` characters or more are seldom there by chance and count anywhere. Shorter ones count
     only as whole words.
     """
-    commonest = learn_vocabulary(domains, blocklist).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    total = sum(count for _, count in commonest)
-    costs = domains.sparkSession.sparkContext.broadcast({word: math.log(total / count) for word, count in commonest})
+    costs = domains.sparkSession.sparkContext.broadcast(_word_costs(learn_vocabulary(domains, blocklist)))
 
     @F.arrow_udf("string")
     def hyphenated(texts: pa.Array) -> pa.Array:
@@ -56,3 +55,15 @@ def segment_name_words(domains: DataFrame, blocklist: Blocklist, long_term: int
         "by_substring",
         (F.col("by_long_term") | (F.col("by_word") & F.col("by_substring"))).alias("censored"),
     )
+
+
+def _word_costs(vocabulary: DataFrame) -> dict[str, float]:
+    """The negative log frequency of the commonest words, down to the lowest count at which they still fit."""
+    vocabulary = materialize(vocabulary)
+    # N words in all have fewer than the square root of 2N different counts, so this window stays small.
+    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
+    at_least = histogram.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    lowest = at_least.filter(F.col("words") <= VOCABULARY_SIZE).agg(F.min("count")).scalar()
+    commonest = vocabulary.filter(F.col("count") >= lowest).collect()
+    total = sum(count for _, count in commonest)
+    return {word: math.log(total / count) for word, count in commonest}

@@ -68,6 +68,18 @@ def shortlist_changes(domains: DataFrame, checks: DataFrame, blocklist: Blocklis
     )
 
 
+def audit_stored_flags(domains: DataFrame, checks: DataFrame, blocklist: Blocklist) -> DataFrame:
+    """For ``valid`` and ``censored``, how many names have each pair of a stored and a current value."""
+    flags = ("valid", "censored")
+    current = with_current_flags(domains.withColumn("stored", F.struct(*flags)), checks, blocklist)
+    pairs = (
+        F.struct(F.lit(flag).alias("flag"), F.col("stored")[flag].alias("stored"), F.col(flag).alias("current"))
+        for flag in flags
+    )
+    values = current.select(F.inline(F.array(*pairs)))
+    return values.groupBy("flag", "stored", "current").agg(F.count("*").alias("names"))
+
+
 def shortlist_funnel(domains: DataFrame) -> DataFrame:
     """For each rule, how many rows reach it and how many of those pass, are undecided or fail. One scan."""
     steps, reached = [], F.lit(True)

@@ -11,6 +11,7 @@ _REGISTER_BITS = 14
 # Four names in each 64-bit word, with six bits set for each, give about 0.4% false alarms.
 _NAMES_PER_WORD = 4
 _BITS_PER_NAME = 6
+_MIN_WORDS_PER_FILE = 20_000
 
 # A frequent-items sketch errs by at most 3.5 times the rows divided by the items that it tracks.
 _TRACKED_PER_FREQUENT_NAME = 10
@@ -63,7 +64,8 @@ def summarise_names(domains: DataFrame) -> DataFrame:
     """
     word_count = domains.count() // _NAMES_PER_WORD + 1
     words = domains.groupBy(_word(word_count)).agg(F.bit_or(_bits()).alias("bits"))
-    return words.withColumn("word_count", F.lit(word_count).cast("bigint")).sortWithinPartitions("word")
+    words = words.withColumn("word_count", F.lit(word_count).cast("bigint"))
+    return words.coalesce(word_count // _MIN_WORDS_PER_FILE + 1).sortWithinPartitions("word")
 
 
 def probe_names(rows: DataFrame, summary: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ class Namespace:
     schema: StructType
     shape: Callable[[DataFrame], DataFrame]
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows and without a store, for working with the operators in memory."""
+        return spark.createDataFrame([], self.schema)
+
     def create(self, transaction: Transaction) -> None:
         """Declare the table with its column comments, unless the store has it."""
         transaction.create(self.table, self.schema, key="name")

@@ -9,16 +9,6 @@ from dropsift.plans.namespaces import DEV, open_domains
 from dropsift.sources.inputs import read_blocklist_lines, read_parquet
 from dropsift.sources.store import Store
 
-STORED_DOMAINS_VIEW = "stored_domains"
-
-_CREATE_SHORTLIST_VIEW = f"""
-CREATE OR REPLACE TEMPORARY VIEW valid_domains AS
-SELECT name
-FROM {STORED_DOMAINS_VIEW}
-WHERE valid AND page_rank > 0 AND NOT censored
-  AND name LIKE ANY ({", ".join(f"'%{ending}'" for ending in schemas.WANTED_ENDINGS)})
-"""
-
 
 def valid_domains(spark: SparkSession, store: str) -> DataFrame:
     """The stored names that are still free, ranked, uncensored and under a wanted ending."""
@@ -30,21 +20,6 @@ def lookup_domain(spark: SparkSession, store: str, name: str, *, namespace: str
     return merge.lookup_domain(open_domains(spark, store, namespace=namespace), name)
 
 
-def register_views(spark: SparkSession, store: str) -> None:
-    """Offer the dev table to SQL as ``stored_domains`` and the shortlist as ``valid_domains``.
-
-    Both follow the changes that this session makes. Call again to see those of other sessions.
-    """
-    Store.open(spark, store).expose(DEV.table, STORED_DOMAINS_VIEW)
-    spark.sql(_CREATE_SHORTLIST_VIEW)
-
-
-def query_views(spark: SparkSession, store: str, sql: str) -> DataFrame:
-    """Answer a SQL query on the views ``stored_domains`` and ``valid_domains``."""
-    register_views(spark, store)
-    return spark.sql(sql)
-
-
 def approved_domains(spark: SparkSession, store: str, checks: str, blocklist: str, output: str) -> None:
     """Write the shortlist under the newest checks and the given blocklist to a new folder. The store stays."""
     domains = open_domains(spark, store)

@@ -72,6 +72,18 @@ def time_to_taken(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.time_to_taken(domains, checks)
 
 
+PROVIDER_OUTAGES_SQL = """
+SELECT provider, min(checked_at) AS started_at, max(checked_at) AS ended_at, count(*) AS failures
+FROM (SELECT *, count(available) OVER (PARTITION BY provider ORDER BY checked_at, check_id) AS run
+      FROM (SELECT DISTINCT * FROM availability_checks))
+WHERE available IS NULL GROUP BY provider, run HAVING failures >= 5"""
+
+
+def provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which five or more lookups of a provider failed in a row."""
+    return history.provider_outages(read_table(spark, data_dir, "availability_checks"))
+
+
 def approx_frequent_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that use up a thousandth of the lookups or more."""
     return sketches.frequent_checks(read_table(spark, data_dir, "availability_checks"))

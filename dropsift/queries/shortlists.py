@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dropsift.operators import shortlist
-from dropsift.plans import shortlists, upkeep
+from dropsift.plans import shortlists, sql_access, upkeep
 from dropsift.plans.namespaces import DEV
 from dropsift.queries.common import (
     EDITED,
@@ -36,7 +36,7 @@ VALID_DOMAINS_VIEW_SQL = f"SELECT name FROM {EDITED} WHERE {SHORTLISTED}"
 def valid_domains_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the SQL view of the shortlist shows after the edits have changed the table below it."""
     store = trial_store(spark, data_dir, DEV)
-    shortlists.register_views(spark, store)
+    sql_access.register_views(spark, store)
     upkeep.update_domains(spark, store, table_path(data_dir, "domain_edits"))
     return spark.sql("SELECT name FROM valid_domains")
 
@@ -81,6 +81,20 @@ def shortlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlist.shortlist_changes(domains, checks, blocklist_of(spark, data_dir))
 
 
+AUDIT_STORED_FLAGS_SQL = f"""
+SELECT *, count(*) AS names
+FROM (SELECT 'valid' AS flag, valid AS stored, coalesce(verdict, valid) AS current
+      FROM dev_domains LEFT JOIN {VERDICTS} USING (name)
+      UNION ALL SELECT 'censored', censored, {HOLDS_TERM} FROM dev_domains)
+GROUP BY ALL"""
+
+
+def audit_stored_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored flags have drifted from what the checks and the blocklist say now."""
+    domains, checks = read_table(spark, data_dir, "dev_domains"), read_table(spark, data_dir, "availability_checks")
+    return shortlist.audit_stored_flags(domains, checks, blocklist_of(spark, data_dir))
+
+
 SHORTLIST_FUNNEL_SQL = f"""
 WITH rules(step, rule_name) AS (VALUES (1, 'valid'), (2, 'ranked'), (3, 'ending'), (4, 'uncensored')),
 tested AS (

@@ -8,6 +8,7 @@ job that failed or is still running. Nothing is overwritten or deleted.
 import json
 import re
 import threading
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -27,7 +28,6 @@ from dropsift.sources.location import Location
 MAX_ADDITIONS = 24
 FOLD_SHARE = 0.25
 
-_VERSION_FILE = re.compile(r"(\d{12})\.json")
 _DATA_FOLDER = re.compile(r"[a-z]\w*/v(\d+)-[0-9a-f]{16}")
 _PUBLISHING = threading.Lock()
 
@@ -67,6 +67,11 @@ class Snapshot:
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._files(table).schema)
 
+    def folder(self, table: str) -> str | None:
+        """Where any Parquet reader finds a table, if it lies in one place. It does after compaction."""
+        files = self._files(table)
+        return self._locate(files.base[0]).uri if files.base and not files.additions else None
+
     def _files(self, table: str) -> TableFiles:
         if table not in self.tables:
             raise MissingInputError(f"The store at {self.root} has no table {table}")
@@ -190,9 +195,15 @@ class Store:
         return store
 
     def version(self) -> int:
-        """The number of the newest version."""
-        matches = map(_VERSION_FILE.fullmatch, (self.root / "_versions").names())
-        return max((int(match[1]) for match in matches if match), default=0)
+        """The number of the newest version. They have no gaps, so a few probes find it without a long listing."""
+
+        def is_missing(version: int) -> bool:
+            return not _version_file(self.root, version).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as they are now, or as they were at an earlier version."""

@@ -96,6 +96,14 @@ def test_lookups_are_logged_under_new_ids(spark, checks):
     assert log.filter("provider = 'test' AND received_at >= checked_at").count() == 5
 
 
+def test_live_check_takes_the_head_of_the_queue(spark, store_path, checks, monkeypatch):
+    monkeypatch.setattr(checker, "RdapLookup", lambda url: lambda name: True)
+    checker.recheck_queue(spark, store_path, checks)
+    checker.check_availability_live(spark, store_path, checks, "https://rdap.example", queued=1)
+    log = read_parquet(spark, checks, AVAILABILITY_CHECKS)
+    assert column_of(log.filter("provider = 'https://rdap.example'"), "name") == ["unchecked"]
+
+
 def test_all_connections_together_keep_to_the_rate(spark):
     answers = ask_registrar(named(spark, map(str, range(42))), lambda name: True, per_second=40, connections=2)
     times = column_of(answers, "checked_at")

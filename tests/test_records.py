@@ -10,7 +10,7 @@ from dropsift.errors import InvalidDataError, MissingInputError, SchemaMismatchE
 from dropsift.functions.names import name_id
 from dropsift.operators import merge, quality, records
 from dropsift.plans import shortlists, upkeep
-from dropsift.plans.namespaces import create_domains
+from dropsift.plans.namespaces import DEV, create_domains
 from dropsift.sources.store import Store
 from tests.builders import column_of, frame, named, rows_of, save, tuples
 
@@ -80,6 +80,15 @@ def test_last_write_wins_as_a_whole_row(spark):
     assert rows_of(merge.latest_per_name(writes, ["t", "n"])) == [("a", 1, 9, "x", 2)]
 
 
+@pytest.mark.parametrize("upsert", [merge.upsert, merge.upsert_few])
+def test_two_batches_in_memory_equal_their_concatenation(spark, upsert):
+    scans = frame(spark, "domain_scans", [{"name": f"n{n % 7}", "page_rank": n % 3 or None} for n in range(12)])
+    table = DEV.empty(spark)
+    for batch in (scans.filter("scan_id <= 8"), scans.filter("scan_id > 8")):
+        table = upsert(table, DEV.shape(records.scanned_domains(batch)))
+    assert rows_of(table) == rows_of(DEV.shape(records.scanned_domains(scans)))
+
+
 @pytest.mark.parametrize("copies", [1, 2])
 def test_inserted_domain_is_found_once(spark, tmp_path, store_path, copies):
     scans = save(tmp_path, "domain_scans", [{"name": "test.com", "available": True}] * copies)

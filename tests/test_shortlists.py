@@ -7,7 +7,7 @@ from math import inf, nan
 import pytest
 
 from dropsift.operators import feeds, shortlist
-from dropsift.plans import shortlists, upkeep
+from dropsift.plans import shortlists, sql_access, upkeep
 from dropsift.plans.namespaces import create_domains
 from tests.builders import column_of, frame, rows_of, save
 
@@ -35,12 +35,30 @@ def test_any_wanted_ending_is_enough_and_nulls_fail(spark, store, store_path):
 
 
 def test_view_follows_the_table(spark, tmp_path, store, store_path):
-    assert rows_of(shortlists.query_views(spark, store_path, "SELECT * FROM valid_domains")) == [(n,) for n in LISTED]
+    assert rows_of(sql_access.query_views(spark, store_path, "SELECT * FROM valid_domains")) == [(n,) for n in LISTED]
     edits = [{"name": "a.com"}, {"name": "taken.com", "valid": True, "page_rank": 0.0005, "censored": False}]
     upkeep.update_domains(spark, store_path, save(tmp_path, "domain_edits", edits))
     assert set(column_of(spark.table("valid_domains"), "name")) ^ set(LISTED) == {"a.com", "taken.com"}
 
 
+def test_catalog_shows_the_table_as_last_published(spark, tmp_path, store_path):
+    create_domains(spark, store_path)
+    sql_access.publish_to_catalog(spark, store_path)
+    assert spark.table("dev.valid_domains").isEmpty()
+
+    upkeep.upsert_domains(spark, store_path, save(tmp_path, "domain_scans", [{"name": "a.com"}, {"name": "b.com"}]))
+    edits = save(tmp_path, "domain_edits", [{**GOOD, "name": "a.com", "page_rank": 1}])
+    upkeep.update_domains(spark, store_path, edits)
+    sql_access.publish_to_catalog(spark, store_path)
+    assert rows_of(spark.table("dev.valid_domains")) == [("a.com",)]
+    assert rows_of(spark.sql("SELECT name FROM dev.domains WHERE name = ?", args=["b.com"])) == [("b.com",)]
+    assert all(column.description for column in spark.catalog.listColumns("dev.domains"))
+
+    upkeep.promote_to_prod(spark, store_path)
+    sql_access.publish_to_catalog(spark, store_path, namespace="prod")
+    assert column_of(spark.table("prod.domains"), "name") == ["a.com", "b.com"]
+
+
 def test_funnel(spark):
     assert rows_of(shortlist.shortlist_funnel(frame(spark, "dev_domains", DOMAINS))) == [
         (1, "valid", 15, 13, 1, 1),
