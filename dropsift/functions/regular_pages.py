@@ -49,10 +49,14 @@ class RegularPages:
         self._plain = _rest_of_tag_without(f"{self._link_class}|{self._part_id}")
 
     def outline(self, html: Column) -> Column:
-        """A short text with the sources of all parts, found in one pass. Each match goes on where the last ended."""
+        """A short text with the sources of all parts, found in one pass.
+
+        The first match takes the head of the page, each further one a row, and the last the tail. If anything does
+        not fit, ``.+`` swallows the rest and the last entry is not marked ``complete``.
+        """
         other = self._other_markup
         head = rf"\A{other('A')}(?:{self._title()}{other('B')})?{self._start_of_listing()}"
-        tail = rf"</table>{other('C')}(?:{self._pager()}.*)?\z(?<=(?<complete>.))"
+        tail = rf"</table>{other('C')}(?:{self._pager()}{other('D')})?\z(?<=(?<complete>.))"
         row = rf"{self._row_with_name()}|<tr{self._plain}"
         pattern = rf"(?is)(?:(?!\A)|{head}){self._up_to_next_row()}(?:{row}|{tail})|.+"
         return F.regexp_replace(html, pattern, _ENTRY)
@@ -110,7 +114,7 @@ class RegularPages:
         plain = self._plain
         before_class = rf"(?:\s++(?!class\b|{self._part_id}){_ATTRIBUTE})*+"
         link = rf"<(?<link>a|span){before_class}\s+(?={self._link_class}){_ATTRIBUTE}{plain}"
-        rank = rf"(?<rank>>(?:[^<&\r]+|<(?!/?t)/?(?:{_INLINE}){plain})*+)(?=</?t[abdr])"
+        rank = rf"(?<rank>>(?:[^<&\r]+|</?(?:{_INLINE}){plain})*+)(?=</?t[abdr])"
         cell = plain.removesuffix(">")
         return rf"<tr{plain}\s*<td{plain}\s*{link}(?<name>{_NAME})</\k<link>>\s*(?:</td>\s*)?<td{cell}{rank}"
 
@@ -118,7 +122,7 @@ class RegularPages:
         """Cells without a name, and what stands between cells. Only tags of tables can end a cell."""
         plain = self._plain
         between = rf"</t[dhr]>|\s+|</?(?:tbody|tfoot|thead){plain}"
-        content = rf"[^<]+|<(?!/?(?:t[dr]|table|{_TABLE_PARTS}|{_RAW})\b)/?{_TAG_NAME}{plain}|{_COMMENT}"
+        content = rf"[^<]+|<(?!/?(?:{_TABLE_PARTS}|table|{_RAW})\b)/?{_TAG_NAME}{plain}|{_COMMENT}"
         inner_table = rf"<table{plain}(?:{between}|<tr{plain}|<t[dh]{plain}(?:{content})*+)*+</table>"
         return rf"(?:{between}|<t[dh]{plain}(?:{content}|{inner_table})*+)*+"
 
@@ -134,10 +138,12 @@ def _id_among(*ids: str) -> str:
 
 
 def _rest_of_tag_without(unwanted: str) -> str:
+    """What follows the name in a tag, if none of its attributes matches ``unwanted``."""
     return rf"(?>(?=>)|(?:\s++(?!{unwanted}){_ATTRIBUTE})*+\s*/?)>"
 
 
 def _rest_of_tag_with_id(element_id: str) -> str:
+    """What follows the name in a tag whose only id is the given one."""
     others = rf"(?:\s++(?!id\b){_ATTRIBUTE})*+"
     return rf"{others}\s+(?={_id_among(element_id)}){_ATTRIBUTE}{others}\s*>"
 

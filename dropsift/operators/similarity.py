@@ -18,6 +18,7 @@ MISS_RATE = 0.03
 
 # Labels of a bucket up to this size are all compared. Larger buckets are split first, without losing a pair.
 MAX_BUCKET = 32
+SLICE_LABELS = 2000
 
 
 def similar_labels(domains: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -35,17 +36,9 @@ def similar_labels(domains: DataFrame, threshold: float = 0.7) -> DataFrame:
     sizes = members.groupBy("bucket").count().filter(F.col("count") > 1)
     members = materialize(lookup_join(members, sizes, ["bucket"]))
     is_crowded = F.col("count") > MAX_BUCKET
-    parts = members.filter(~is_crowded).select("bucket", F.lit("").alias("gram"), "label")
-    parts = parts.union(_split_by_rare_grams(members.filter(is_crowded), threshold))
-
-    candidates = (
-        parts.withColumnRenamed("label", "label_a")
-        .join(parts.withColumnRenamed("label", "label_b"), ["bucket", "gram"])
-        .filter(F.col("label_a") < F.col("label_b"))
-        .select("label_a", "label_b")
-        .distinct()
-    )
-    return _verified(candidates, threshold)
+    parts = members.filter(~is_crowded).withColumn("gram", F.lit(""))
+    parts = parts.unionByName(_split_by_rare_grams(members.filter(is_crowded), threshold))
+    return _verified(_candidates(materialize(parts)), threshold)
 
 
 def _grams(label: str) -> Column:
@@ -83,7 +76,16 @@ def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
     rarity = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("count", "gram"))
     spare = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9)
     rare = counted.withColumn("rarity", rarity).filter((F.col("rarity") <= spare + 1) & (F.col("count") > 1))
-    return rare.join(keyed, ["bucket", "key"]).select("bucket", "gram", "label")
+    return rare.join(keyed, ["bucket", "key"]).select("bucket", "gram", "label", "count")
+
+
+def _candidates(parts: DataFrame) -> DataFrame:
+    """The pairs of labels that meet in some part. A part that may still be large is shared out among tasks."""
+    slices = F.ceil(F.col("count") / SLICE_LABELS)
+    first = parts.withColumn("slice", F.pmod(F.xxhash64("label"), slices)).withColumnRenamed("label", "label_a")
+    second = parts.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    pairs = first.join(second.withColumnRenamed("label", "label_b"), ["bucket", "gram", "slice"])
+    return pairs.filter(F.col("label_a") < F.col("label_b")).select("label_a", "label_b").distinct()
 
 
 def _verified(candidates: DataFrame, threshold: float) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from dropsift import schemas
 from dropsift.operators.records import to_prod
+from dropsift.sources.inputs import require_columns
 from dropsift.sources.store import Store, Transaction
 
 
@@ -55,7 +56,7 @@ def create_domains(spark: SparkSession, store: str, *, namespace: str = "dev", a
         if target.table not in transaction:
             target.create(transaction)
             if adopt:
-                transaction.attach(target.table, adopt)
+                transaction.attach(target.table, require_columns(spark, adopt, target.schema).path)
     return opened
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dropsift.plans.namespaces import DEV, namespace_named
 from dropsift.schemas import WANTED_ENDINGS
 from dropsift.sources.store import Store
+from dropsift.sources.views import follow
 
 _SHORTLIST = f"""
 SELECT name
@@ -19,7 +20,8 @@ def register_views(spark: SparkSession, store: str) -> None:
 
     Both follow the changes that this session makes. Call again to see those of other sessions.
     """
-    Store.open(spark, store).expose(DEV.table, "stored_domains")
+    opened = Store.open(spark, store)
+    follow("stored_domains", opened.root, DEV.table, opened.read)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW valid_domains AS {_SHORTLIST.format(domains='stored_domains')}")
 
 

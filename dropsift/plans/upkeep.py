@@ -118,7 +118,10 @@ def compact_store(spark: SparkSession, store: str) -> Store:
 
 
 def list_unused_folders(spark: SparkSession, store: str, *, keep_versions: int = 10) -> DataFrame:
-    """The folders of older versions and failed runs. Jobs never delete from a store; these are safe to remove."""
+    """The folders of older versions and failed runs, for a retention policy to remove. No job deletes them.
+
+    Keep enough versions to reach back before the oldest running job and the last publication to a catalog.
+    """
     if keep_versions < 1:
         raise ValueError("At least the newest version must be kept")
     return spark.createDataFrame(zip(Store.open(spark, store).unused_folders(keep_versions)), "folder string")

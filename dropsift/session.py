@@ -15,6 +15,8 @@ SQL_DEFAULTS = {
     # Joins on hot keys rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     # The JVM lower-cases non-ASCII letters too, and spares every executor the seconds that ICU takes to load.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Streaming state holds one entry per name, which is too much for the heap.

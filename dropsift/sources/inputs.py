@@ -1,20 +1,22 @@
 """Readers for input files. Each declares its schema and fails before any work if the input is missing."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dropsift import schemas
+from dropsift.errors import SchemaMismatchError
 from dropsift.sources.location import Location
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder. Folders partitioned by further columns keep them, so filters on them prune."""
-    return spark.read.schema(schema).parquet(Location(spark, path).require().pattern)
+    return spark.read.schema(schema).parquet(require_columns(spark, path, schema).pattern)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, at most ``max_files`` of them in one micro-batch."""
-    source = Location(spark, path).require()
+    source = require_columns(spark, path, schema)
     pattern = source.pattern
     if source.is_file():
         # File streams take folders and patterns, but not the plain name of one file.
@@ -38,4 +40,22 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the input tables of a data folder."""
-    return read_parquet(spark, table_path(data_dir, table), schemas.BY_TABLE[table])
+    source = Location(spark, table_path(data_dir, table)).require()
+    return spark.read.schema(schemas.BY_TABLE[table]).parquet(source.pattern)
+
+
+def require_columns(spark: SparkSession, path: str, schema: StructType) -> Location:
+    """The location of Parquet data, after making sure by one of its files that it has the schema's columns.
+
+    Spark reads a missing column as nulls, so a job that was given the wrong folder would store those.
+    """
+    source = Location(spark, path).require()
+    try:
+        present = {column.lower() for column in spark.read.parquet(source.pattern).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return source
+    if missing := [column for column in schema.names if column not in present]:
+        raise SchemaMismatchError(f"{path} lacks the columns {', '.join(missing)}")
+    return source

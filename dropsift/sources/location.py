@@ -24,7 +24,7 @@ class Location:
         return self.path
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self.options)
+        return self._beside(f"{self.path.rstrip('/')}/{name}")
 
     @property
     def name(self) -> str:
@@ -74,7 +74,7 @@ class Location:
 
     def publish_text(self, text: str) -> bool:
         """Create this file so that it appears whole or not at all. False if the name is taken."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft", self.options)
+        draft = self._beside(f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
@@ -89,6 +89,12 @@ class Location:
         """Delete this location. It is meant only for drafts and scratch folders that this run made."""
         self._file_system.delete(self._hadoop_path, True)
 
+    def _beside(self, path: str) -> "Location":
+        """Another location on the same file system."""
+        other = Location(self.spark, path, self.options)
+        other._file_system = self._file_system
+        return other
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

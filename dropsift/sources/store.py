@@ -23,6 +23,7 @@ from dropsift.errors import MissingInputError, SchemaMismatchError, WriteConflic
 from dropsift.operators.merge import latest_per_key, upsert, upsert_few
 from dropsift.operators.skew import estimated_bytes
 from dropsift.sources.location import Location
+from dropsift.sources.views import refresh_views
 
 # A table is compacted when it has this many additions, or when its upserts reach this share of its size.
 MAX_ADDITIONS = 24
@@ -31,9 +32,6 @@ FOLD_SHARE = 0.25
 _DATA_FOLDER = re.compile(r"[a-z]\w*/v(\d+)-[0-9a-f]{16}")
 _PUBLISHING = threading.Lock()
 
-# The session setting that lists which temporary view shows which table of which store.
-_VIEWS = "spark.dropsift.views"
-
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -213,7 +211,7 @@ class Store:
         return self.snapshot().read(table)
 
     def unused_folders(self, keep_versions: int) -> list[str]:
-        """The folders that none of the newest versions needs, and that no job started since can be writing."""
+        """The folders of jobs that started before the newest ``keep_versions``, if none of those reads them."""
         newest = self.version()
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
         tables = [files for version in kept for files in self.snapshot(version).tables.values()]
@@ -222,11 +220,6 @@ class Store:
         written = filter(None, map(_DATA_FOLDER.fullmatch, folders))
         return [(self.root / match[0]).path for match in written if int(match[1]) <= kept[0] and match[0] not in needed]
 
-    def expose(self, table: str, view: str) -> None:
-        """Show a table to SQL as a temporary view that follows every change made to it in this session."""
-        self.read(table).createOrReplaceTempView(view)
-        self.spark.conf.set(_VIEWS, json.dumps(self._views() | {view: [self.root.uri, table]}))
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the changes of a block as one new version, or none of them if the block raises."""
@@ -246,12 +239,7 @@ class Store:
             overtaken = any(newest.tables.get(name) != tables.get(name) for name in changed)
             if overtaken or not _version_file(self.root, newest.version + 1).publish_text(json.dumps(state)):
                 raise WriteConflictError(f"Another job changed the store at {self.root}; run this one again")
-        for view, (uri, table) in self._views().items():
-            if uri == self.root.uri and table in changed:
-                self.read(table).createOrReplaceTempView(view)
-
-    def _views(self) -> dict[str, list[str]]:
-        return json.loads(self.spark.conf.get(_VIEWS, "{}"))
+        refresh_views(self.root, changed, self.read)
 
 
 def _version_file(root: Location, version: int) -> Location:

@@ -136,6 +136,11 @@ def test_jvm_takes_a_very_long_page(spark):
     assert assert_jvm_agrees_with_python(tuples(spark, "html string", [(page,)])) == 1
 
 
+def test_jvm_leaves_a_page_with_its_parts_in_another_order(spark):
+    page = listing_page(["a.com"]).replace(LAYOUT.title_id, "other") + f"<h2 id={LAYOUT.title_id}>Last</h2>"
+    assert assert_jvm_agrees_with_python(tuples(spark, "html string", [(page,)])) == 0
+
+
 def test_jvm_never_misreads_a_damaged_page(spark):
     tags = "a b i span div p h2 ul li table tbody thead tr td th caption select script title wbr body".split()
     ids = (LAYOUT.title_id, LAYOUT.listing_id, LAYOUT.pager_id)

@@ -138,6 +138,13 @@ def test_update_writes_nulls_keeps_ids_and_adds_nothing(spark, tmp_path, store_p
     assert rows_of(store.read("refused_edits")) == [(4, "b", "rank_out_of_range")]
 
 
+def test_wrong_input_folder_changes_nothing(spark, tmp_path, store_path):
+    store = create_domains(spark, store_path, adopt=save(tmp_path, "dev_domains", [{"name": "a", **FULL_ROW}]))
+    with pytest.raises(SchemaMismatchError, match="lacks the columns edit_id, id, valid, censored, edited_at"):
+        upkeep.update_domains(spark, store_path, save(tmp_path, "domain_scans", [{"name": "a"}]))
+    assert store.version() == 1
+
+
 def test_update_needs_a_store(spark, tmp_path, store_path):
     with pytest.raises(MissingInputError, match="no store"):
         upkeep.update_domains(spark, store_path, save(tmp_path, "domain_edits", []))

@@ -129,7 +129,8 @@ def test_page_rank_of_tiny_graphs(spark, edges, iterations):
     assert dict(scores.collect()) == pytest.approx(page_rank_of(edges, iterations), rel=1e-12)
 
 
-def test_similar_labels_with_a_stem_that_many_share(spark):
+def test_similar_labels_with_a_stem_that_many_share(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SLICE_LABELS", 20)
     draw = random.Random(6)
 
     def word(length):
