@@ -53,11 +53,19 @@ def lookup_domain(domains: DataFrame, name: str) -> DataFrame:
 def lookup_domains(domains: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each different name in ``wanted``, whether it was ``found`` and what is stored for it."""
     names = wanted.select("name").dropna().distinct()
-    joined = names.join(domains.withColumn("found", F.lit(True)), "name", "left")
+    joined = names.join(stored_among(domains, names).withColumn("found", F.lit(True)), "name", "left")
     values = [column for column in domains.columns if column != "name"]
     return joined.select("name", F.col("found").isNotNull().alias("found"), *values)
 
 
+def stored_among(domains: DataFrame, names: DataFrame) -> DataFrame:
+    """The stored rows with any of these different names.
+
+    An outer or anti join from a few names would shuffle the whole table. This narrows it first, by broadcast.
+    """
+    return domains.join(names.select("name"), "name", "left_semi")
+
+
 def _overwrite(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:
     columns, change = changes.drop(key).columns, F.col("_change")
     joined = stored.join(changes.select(key, F.struct(*columns).alias("_change")), key, how)

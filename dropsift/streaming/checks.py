@@ -1,6 +1,6 @@
 """Streams over the log of availability checks."""
 
-from datetime import timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,11 @@ HEALTH = "check_health"
 FLIP_FEED = "flip_feed"
 OUTCOMES = "offer_outcomes"
 
+_HEALTH_CHECKS_SEEN = "health_checks_seen"
+_FLIP_ANSWERS_SEEN = "flip_answers_seen"
+_OFFERS_SEEN = "offers_seen"
+_OFFER_ANSWERS_SEEN = "offer_answers_seen"
+
 
 def daily_refresh(spark: SparkSession, store: str, checks: str, *, pace: Pace = Pace()) -> Store:
     """Apply the checks that arrived since the last run to the dev table, and write ``trimmed_domains`` from it.
@@ -48,7 +53,7 @@ def stream_check_health(spark: SparkSession, store: str, checks: str, *, pace: P
     """Keep ``check_health`` current: checks, failures, delays and latency of each provider in each hour."""
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        new = append_unseen(transaction, "health_checks_seen", batch.drop("name", "error_text"), "check_id")
+        new = append_unseen(transaction, _HEALTH_CHECKS_SEEN, batch.drop("name", "error_text"), "check_id")
         totals = history.hourly_check_totals(new)
         if HEALTH in transaction:
             groups, counters = totals.columns[:2], totals.columns[2:]
@@ -65,11 +70,10 @@ def stream_availability_flips(spark: SparkSession, store: str, checks: str, *, p
     A late check can change what the check after it means. That check then gets another entry, with a higher
     ``revision`` and a null ``change`` if it is no flip any more. ``current_flips`` reads the net result.
     """
-    ledger = "flip_answers_seen"
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        known = transaction.read(ledger) if ledger in transaction else None
-        new = append_unseen(transaction, ledger, availability.answers(batch), "check_id")
+        known = transaction.read(_FLIP_ANSWERS_SEEN) if _FLIP_ANSWERS_SEEN in transaction else None
+        new = append_unseen(transaction, _FLIP_ANSWERS_SEEN, availability.answers(batch), "check_id")
         timeline = new.withColumn("is_new", F.lit(True))
         if known is not None:
             timeline = timeline.unionByName(_neighbours(known, new).withColumn("is_new", F.lit(False)))
@@ -90,7 +94,6 @@ def stream_confirm_scans(spark: SparkSession, store: str, scans: str, checks: st
 
     An offer is ``unchecked`` until such a check arrives, and is judged again if an earlier one arrives late.
     """
-    offer_ledger, answer_ledger = "offers_seen", "offer_answers_seen"
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
         is_scan = F.isnotnull("scan_id")
@@ -99,18 +102,12 @@ def stream_confirm_scans(spark: SparkSession, store: str, scans: str, checks: st
         answered = availability.answers(batch.filter(~is_scan)).withColumn("day", F.to_date("checked_at"))
         offered, answered = in_parallel(
             spark,
-            partial(append_unseen, transaction, offer_ledger, offered, "scan_id"),
-            partial(append_unseen, transaction, answer_ledger, answered, "check_id"),
+            partial(append_unseen, transaction, _OFFERS_SEEN, offered, "scan_id"),
+            partial(append_unseen, transaction, _OFFER_ANSWERS_SEEN, answered, "check_id"),
         )
         if OUTCOMES in transaction:
-            touched = offered.select("name", "day").union(answered.select("name", "day"))
-            first, last = touched.agg(F.min("day"), F.max("day")).first()
-            if first is None:
-                return
-            names, day = touched.select("name").distinct(), timedelta(days=1)
-            offered = _of_names(transaction.read(offer_ledger).filter(F.col("day").between(first - day, last)), names)
-            answered = transaction.read(answer_ledger).filter(F.col("day").between(first - day, last + day))
-            answered = _of_names(answered, names)
+            news = offered.select("name", "day").union(answered.select("name", "day"))
+            offered, answered = _affected_offers_and_answers(transaction, news)
         outcomes = feeds.confirm_offers(offered.drop("day"), answered)
         transaction.create(OUTCOMES, outcomes.schema, key="scan_id")
         transaction.append(OUTCOMES, outcomes)
@@ -126,8 +123,15 @@ def _arriving_checks(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return stream_parquet(spark, path, schemas.AVAILABILITY_CHECKS, pace.max_files)
 
 
-def _of_names(rows: DataFrame, names: DataFrame) -> DataFrame:
-    return lookup_join(rows, names, ["name"], "left_semi")
+def _affected_offers_and_answers(transaction: Transaction, news: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offers whose outcome may change with news about a ``name`` on a ``day``, and the answers they need."""
+    first, last, after = news.agg(F.date_sub(F.min("day"), 1), F.max("day"), F.date_add(F.max("day"), 1)).first()
+    names = news.select("name").distinct()
+
+    def part(ledger: str, until: date) -> DataFrame:
+        return lookup_join(transaction.read(ledger).filter(F.col("day").between(first, until)), names, ["name"])
+
+    return part(_OFFERS_SEEN, last), part(_OFFER_ANSWERS_SEEN, after)
 
 
 def _neighbours(known: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from dropsift import schemas
 from dropsift.concurrency import in_parallel
 from dropsift.functions.pages import PageLayout
 from dropsift.operators import feeds, listings, records
+from dropsift.operators.merge import stored_among
 from dropsift.operators.screening import Blocklist
+from dropsift.operators.skew import estimated_bytes
 from dropsift.plans.namespaces import DEV
 from dropsift.sources.inputs import read_blocklist_lines, stream_parquet
 from dropsift.sources.scratch import cached
@@ -19,6 +21,7 @@ ALERTS = "candidate_alerts"
 
 # The scans of one name are first thinned out in up to this many tasks.
 _ALERT_SALTS = 64
+_ALERT_FILE_BYTES = 16 * 2**20
 
 
 def stream_ingest_listings(
@@ -50,20 +53,22 @@ def stream_upsert_scans(spark: SparkSession, store: str, scans: str, *, pace: Pa
     Scans that cannot be stored go to the table ``streamed_refused_scans``.
     """
 
-    def step(transaction: Transaction, batch: DataFrame) -> None:
+    def apply_newer(transaction: Transaction, batch: DataFrame) -> None:
         winners = records.scanned_domains(batch)
         if APPLIED_SCANS in transaction:
             rivals = from_lowest(transaction.read(APPLIED_SCANS), batch, "scan_id")
             best = rivals.groupBy("name").agg(F.max("scan_id").alias("best_id"))
             is_newer = F.isnull("best_id") | (F.col("scan_id") > F.col("best_id"))
             winners = winners.join(best, "name", "left").filter(is_newer)
-        with cached(winners):
-            in_parallel(
-                spark,
-                lambda: DEV.upsert(transaction, winners),
-                lambda: transaction.append(APPLIED_SCANS, winners.select("scan_id", "name")),
-                lambda: append_unseen(transaction, "streamed_refused_scans", records.refused_scans(batch), "scan_id"),
-            )
+        applied = transaction.append(APPLIED_SCANS, winners.select("scan_id", "name", "available", "page_rank"))
+        DEV.upsert(transaction, records.make_domains(applied))
+
+    def step(transaction: Transaction, batch: DataFrame) -> None:
+        in_parallel(
+            spark,
+            lambda: apply_newer(transaction, batch),
+            lambda: append_unseen(transaction, "streamed_refused_scans", records.refused_scans(batch), "scan_id"),
+        )
 
     arriving = stream_parquet(spark, scans, schemas.DOMAIN_SCANS, pace.max_files)
     return run_stream(arriving, Store(spark, store), "upsert_scans", step, pace)
@@ -87,7 +92,8 @@ def stream_candidate_alerts(
         # Caching runs every partition exactly once, which the saving of the stream's state depends on.
         with cached(first_offers):
             clean = terms.flag(first_offers).filter(~F.col("censored")).drop("censored")
-            transaction.append(ALERTS, clean.join(transaction.read(DEV.table), "name", "left_anti"))
+            alerts = clean.join(stored_among(transaction.read(DEV.table), first_offers), "name", "left_anti")
+            transaction.append(ALERTS, alerts.repartition(estimated_bytes(first_offers) // _ALERT_FILE_BYTES + 1))
 
     arriving = stream_parquet(spark, scans, schemas.DOMAIN_SCANS, pace.max_files)
     offered = feeds.filter_tld(feeds.filter_ranked(feeds.filter_available(arriving)))

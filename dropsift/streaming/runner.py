@@ -64,4 +64,4 @@ def append_unseen(transaction: Transaction, table: str, rows: DataFrame, id_colu
     if table in transaction:
         seen = from_lowest(transaction.read(table), rows, id_column)
         unseen = unseen.join(seen, id_column, "left_anti").select(*rows.columns)
-    return transaction.append(table, unseen)
+    return transaction.append(table, unseen.sortWithinPartitions(id_column))

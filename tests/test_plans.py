@@ -8,7 +8,7 @@ from dropsift.operators import availability, merge, shortlist
 from dropsift.queries.catalog import all_queries, sql_of
 from dropsift.queries.common import blocklist_of
 from dropsift.sources.inputs import read_table
-from tests.builders import final_plan
+from tests.builders import final_plan, named
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
@@ -31,6 +31,13 @@ def test_lookup_of_one_name_is_pushed_down(spark, data_dir):
     assert "EqualTo(name,a.com)" in final_plan(merge.lookup_domain(read_table(spark, data_dir, "dev_domains"), "a.com"))
 
 
+def test_lookup_of_a_few_names_does_not_shuffle_the_table(spark, data_root, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    domains = read_table(spark, str(data_root / "sf0.01"), "dev_domains")
+    found = merge.lookup_domains(domains, named(spark, [domains.first().name]))
+    assert re.search("BroadcastHashJoin .* LeftSemi", final_plan(found))
+
+
 def test_approval_shuffles_each_table_once_and_screens_once(spark, data_dir):
     domains, checks = read_table(spark, data_dir, "dev_domains"), read_table(spark, data_dir, "availability_checks")
     plan = final_plan(shortlist.approved_domains(domains, checks, blocklist_of(spark, data_dir)))

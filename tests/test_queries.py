@@ -1,4 +1,6 @@
-"""Every query against its SQL, on the sample tables, on tables full of odd rows and on empty ones."""
+"""Every query against its SQL: on the sample tables, on tables full of odd rows and on empty ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,41 +11,34 @@ from tests.comparison import assert_matches_sql
 from tests.odd_tables import write_odd_tables
 
 QUERIES = all_queries()
-WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_of(query))
 
 
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for table in BY_TABLE:
-        save(folder, table, [])
-    return folder
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def tables(request) -> str:
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def odd_tables(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_handles_odd_rows(spark, odd_tables, name):
-    result = QUERIES[name](spark, str(odd_tables))
-    if name in WITH_SQL:
-        assert_matches_sql(result, sql_of(QUERIES[name]), odd_tables)
-    else:
-        assert result.collect()
+def row_counts(request, spark, data_root, tmp_path_factory, tables):
+    """For each selected query, the future number of its rows once they match its SQL. Queries run side by side."""
+    data_dir = data_root / "sf0.01" if tables == "sample" else tmp_path_factory.mktemp(tables)
+    if tables == "odd":
+        write_odd_tables(data_dir, seed=1)
+    elif tables == "empty":
+        for table in BY_TABLE:
+            save(data_dir, table, [])
 
+    def run(name: str) -> int:
+        result, sql = QUERIES[name](spark, str(data_dir)), sql_of(QUERIES[name])
+        return assert_matches_sql(result, sql, data_dir) if sql else len(result.collect())
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert assert_matches_sql(QUERIES[name](spark, str(data_dir)), sql_of(QUERIES[name]), data_dir) > 0
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_handles_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, str(empty_tables))
-    if name in WITH_SQL:
-        assert_matches_sql(result, sql_of(QUERIES[name]), empty_tables)
-    else:
-        assert result.collect() == []
+def test_query(row_counts, tables, name):
+    rows, has_sql = row_counts[name].result(), sql_of(QUERIES[name]) is not None
+    if tables == "sample" or not has_sql:
+        assert (rows == 0) == (tables == "empty")

@@ -2,9 +2,10 @@
 
 import itertools
 import json
+import random
 import shutil
 import uuid
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -74,6 +75,39 @@ def test_lines_are_parsed_strictly(spark, file_format, cases):
     assert {line: reason or tuple(values) for line, reason, *values in parsed.collect()} == cases
 
 
+def json_record(line: str) -> tuple | None:
+    try:
+        record = json.loads(line, parse_int=Decimal, parse_float=Decimal)
+    except ValueError:
+        return None
+    if not isinstance(record, dict) or not isinstance(record.get("name"), str) or " " in record["name"]:
+        return None
+    name, available, valid, rank, censored = map(({"page_rank": Decimal(0)} | record).get, FIELDS)
+    if not all(isinstance(flag, bool | None) for flag in (available, valid, censored)):
+        return None
+    if rank is not None and not (isinstance(rank, Decimal) and abs(rank) < Decimal("999999999999999.9995")):
+        return None
+    return name, available, valid, rank and rank.quantize(Decimal("0.001"), ROUND_HALF_UP), censored
+
+
+def test_damaged_json_is_judged_as_python_judges_it(spark):
+    draw = random.Random(11)
+    pieces = '{ "name" : " a " , "valid" : true , "x" : [ { "y" : 1 } ] , "page_rank" : 2 .5 }'.split()
+    damage = [*pieces, "null", "tru", "[tru]", '{"k":1,"k":2}', '"\\q"', "\\", "\\u00"]
+    damage += ["-", "0", "e2", " ", "\t", "/**/"]
+    lines = set()
+    for _ in range(30_000):
+        damaged = list(pieces)
+        for _ in range(draw.randint(1, 2)):
+            start = draw.randrange(len(damaged) + 1)
+            damaged[start : start + draw.randint(0, 2)] = draw.choices(damage, k=draw.randint(0, 2))
+        lines.add("".join(damaged))
+    accepted = LINE_PARSERS["json"](tuples(spark, "line_text string", zip(lines))).filter("reason IS NULL")
+    assert {line: tuple(values) for line, *values in accepted.select("line_text", *FIELDS).collect()} == {
+        line: record for line in lines if (record := json_record(line))
+    }
+
+
 def test_last_line_wins_across_splits_files_and_sources(spark, tmp_path, store_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
     (tmp_path / "in").mkdir()
