@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropsift.operators.skew import use_all_cores
+from dropsift.operators.planning import use_all_cores
 
 # The weight of the blank example that each label gets, so that a model can be fitted to any table.
 _BLANK_WEIGHT = 1e-6

@@ -14,8 +14,9 @@ from dropsift.functions.numbers import MAX_PAGE_NUMBER, page_number, shown_rank
 from dropsift.functions.pages import PageLayout, PageParts, read_page
 from dropsift.functions.regular_pages import RegularPages
 from dropsift.operators.merge import latest_per_key
+from dropsift.operators.planning import use_all_cores
 from dropsift.operators.records import make_domains, name_problem
-from dropsift.operators.skew import lookup_join, scan_in_order, use_all_cores
+from dropsift.operators.skew import lookup_join, scan_in_order
 from dropsift.sources.scratch import materialize
 
 _PARTS_TYPE = StructType(

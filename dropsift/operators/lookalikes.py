@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from dropsift.functions.names import fingerprint, first_label
 from dropsift.operators.availability import taken_domains
 from dropsift.operators.graph import with_components
+from dropsift.operators.planning import use_all_cores
 from dropsift.operators.shortlist import valid_domains
-from dropsift.operators.skew import lookup_join, use_all_cores
+from dropsift.operators.skew import lookup_join
 from dropsift.sources.scratch import materialize
 
 # Stand-ins for the position when only one of two labels loses a code point.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropsift.functions.names import fingerprint, screened_text
 from dropsift.functions.patterns import any_term
+from dropsift.operators.planning import use_all_cores
 from dropsift.operators.skew import lookup_join
 
 MODES = ("substring", "token")
@@ -67,7 +68,8 @@ class Blocklist:
 
     def term_hits(self, domains: DataFrame) -> DataFrame:
         """For each term, how many names hold it at all, as a whole token, and as their only term."""
-        per_name = self._matches(domains, F.col("name"), screened_text("name")).groupBy("_key").agg(
+        names = use_all_cores(domains.select("name"))
+        per_name = self._matches(names, F.col("name"), screened_text("name")).groupBy("_key").agg(
             F.collect_set("term").alias("terms"),
             F.collect_set(F.when(F.col("is_token"), F.col("term"))).alias("tokens"),
         )
@@ -80,21 +82,30 @@ class Blocklist:
 
     def _matches(self, rows: DataFrame, key: Column, text: Column) -> DataFrame:
         """One row for each place where a text holds a term, under the fingerprint of ``key``."""
-        lengths = self._term_lengths or [1]
-        # Each window is the text from one position on, with the character before it and room for the one after.
-        starts_term = "" if self._inline_terms is None else f"(?=.{any_term(self._inline_terms)})"
-        pattern = f"(?s){starts_term}(?=(.{{3,{max(lengths) + 2}}}))."
-        padded = F.concat(F.lit("-"), text, F.lit("-"))
-        named = rows.select(fingerprint(key).alias("_key"), padded.alias("padded"))
-        windows = named.select("_key", F.explode(F.regexp_extract_all("padded", F.lit(pattern))).alias("window"))
         window, length = F.col("window"), F.col("length")
-        pieces = (
-            windows.withColumn("length", F.explode(F.lit(lengths)))
-            .filter(length + 2 <= F.length(window))
-            .withColumn("term", F.substring(window, 2, length))
+        # A term is first found by its anchor, its longest beginning whose length is a power of two. That takes a
+        # handful of lookups at each position, however many different lengths the terms have.
+        anchor_length = F.pow(F.lit(2), F.length(F.bin(F.length("term"))) - 1).cast("int")
+        anchors = self.terms.groupBy(F.left("term", anchor_length).alias("anchor")).agg(
+            F.collect_set(F.length("term")).alias("lengths")
         )
+        widths = F.lit([1 << bit for bit in range(self._longest_term.bit_length())])
+
+        def pieces(windows: DataFrame, lengths: Column, name: str) -> DataFrame:
+            fitting = windows.withColumn("length", F.explode(lengths)).filter(length + 2 <= F.length(window))
+            return fitting.withColumn(name, F.substring(window, 2, length))
+
+        anchored = lookup_join(pieces(self._windows(rows, key, text), widths, "anchor"), anchors, ["anchor"])
         is_token = _is_separator(window, F.lit(1)) & _is_separator(window, length + 2)
-        return lookup_join(pieces.select("_key", "term", is_token.alias("is_token")), self.terms, ["term"])
+        candidates = pieces(anchored, F.col("lengths"), "term").select("_key", "term", is_token.alias("is_token"))
+        return lookup_join(candidates, self.terms, ["term"])
+
+    def _windows(self, rows: DataFrame, key: Column, text: Column) -> DataFrame:
+        """For each place where a term may start, the character before it and enough to hold a term and one more."""
+        starts_term = "" if self._inline_terms is None else f"(?=.{any_term(self._inline_terms)})"
+        pattern = f"(?s){starts_term}(?=(.{{3,{self._longest_term + 2}}}))."
+        padded = rows.select(fingerprint(key).alias("_key"), F.concat(F.lit("-"), text, F.lit("-")).alias("text"))
+        return padded.select("_key", F.explode(F.regexp_extract_all("text", F.lit(pattern))).alias("window"))
 
     @cached_property
     def _inline_terms(self) -> list[str] | None:
@@ -104,10 +115,10 @@ class Blocklist:
         return None if len(terms) > self._max_inline_terms or None in terms else terms
 
     @cached_property
-    def _term_lengths(self) -> list[int]:
+    def _longest_term(self) -> int:
         if self._inline_terms is not None:
-            return sorted({len(term) for term in self._inline_terms})
-        return self.terms.agg(F.collect_set(F.length("term"))).first()[0]
+            return max(map(len, self._inline_terms), default=1)
+        return self.terms.agg(F.max(F.length("term"))).first()[0]
 
 
 def _cleaned(lines: DataFrame) -> DataFrame:

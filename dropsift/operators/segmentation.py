@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from dropsift.functions.names import screened_text
 from dropsift.functions.words import MAX_WORD_LENGTH, split_words
+from dropsift.operators.planning import use_all_cores
 from dropsift.operators.screening import Blocklist
-from dropsift.operators.skew import use_all_cores
 from dropsift.sources.scratch import materialize
 
 # The size of the word model, which bounds what is sent to the executors. Rarer words are read as unknown ones.

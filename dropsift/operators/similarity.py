@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropsift.functions.names import character_grams, fingerprint, first_label
-from dropsift.operators.skew import lookup_join, use_all_cores
+from dropsift.operators.planning import use_all_cores, with_computed_once
+from dropsift.operators.skew import lookup_join
 from dropsift.sources.scratch import materialize
 
 GRAM_LENGTH = 3
@@ -18,11 +19,13 @@ MISS_RATE = 0.03
 
 # Labels of a bucket up to this size are all compared. Larger buckets are split first, without losing a pair.
 MAX_BUCKET = 32
+
+# A task compares about this many labels of a part with all the others of that part.
 SLICE_LABELS = 2000
 
 
 def similar_labels(domains: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Pairs of first labels, in code point order, whose sets of trigrams have a Jaccard index of ``threshold``.
+    """Pairs of first labels, in code point order, whose trigrams have a Jaccard index of ``threshold`` or more.
 
     Each pair comes with its exact ``similarity``. A small share of the pairs may be missing.
     """
@@ -89,8 +92,7 @@ def _candidates(parts: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
-    # The generator computes each set once. As plain columns they would be inlined at every use.
-    sets = candidates.select("*", F.inline(F.array(F.struct(_grams("label_a"), _grams("label_b")))).alias("a", "b"))
+    sets = with_computed_once(candidates, a=_grams("label_a"), b=_grams("label_b"))
     shared = F.size(F.array_intersect("a", "b"))
     similarity = shared / (F.size("a") + F.size("b") - shared)
     return sets.select("label_a", "label_b", similarity.alias("similarity")).filter(F.col("similarity") >= threshold)

@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dropsift.operators.planning import with_computed_once
+
 # An ordered scan aims at chunks of this many rows. MAX_CUTS bounds what it broadcasts.
 CHUNK_ROWS = 1_000_000
 CHUNKS_PER_CORE = 8
 MAX_CUTS = 65_535
 
-_SMALL_SPLIT_BYTES = 3 * 2**20
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on a key to a table with one row per key. Null keys match each other.
@@ -24,17 +24,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.drop(*keys), "_join_key", how).drop("_join_key")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of the rows. It costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to be split among the cores, before costly work on each row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
-
-
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -96,7 +85,7 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """Add each row's ``_sequence``, any ``_cuts`` of it, the ``_chunk_no`` within it and an id for the ``_chunk``.
 
     The cuts are the rows with the lowest hashes. Each sequence thus gets cuts in proportion to its length, and
-    every evaluation, such as a retry, finds the same ones.
+    every evaluation, such as a retry, finds the same ones. They only mark boundaries; every row is kept.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     wanted = min(max(row_count // CHUNK_ROWS, cores * CHUNKS_PER_CORE - 1), MAX_CUTS)
@@ -112,9 +101,11 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         .groupBy("_sequence")
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
-    chunked = placed.join(F.broadcast(cuts), "_sequence", "left").withColumn("_chunk_no", F.lit(0))
-    # A binary search among the cuts, unrolled so that it stays in generated code.
+    searched = placed.join(F.broadcast(cuts), "_sequence", "left").withColumn("_passed", F.lit(0))
+    # A binary search among the cuts, unrolled so that it stays in generated code. Inlined into a later join key or
+    # filter, it would triple in size with every step.
     for step in (1 << bit for bit in reversed(range(wanted.bit_length()))):
-        is_past_cut = f"get(_cuts, _chunk_no + {step - 1}) <= _place"
-        chunked = chunked.withColumn("_chunk_no", F.expr(f"if({is_past_cut}, _chunk_no + {step}, _chunk_no)"))
-    return chunked.withColumn("_chunk", F.col("_sequence").bitwiseXOR(F.zeroifnull("_chunk_no")))
+        is_past_cut = f"get(_cuts, _passed + {step - 1}) <= _place"
+        searched = searched.withColumn("_passed", F.expr(f"if({is_past_cut}, _passed + {step}, _passed)"))
+    chunked = with_computed_once(searched, _chunk_no=F.col("_passed"))
+    return chunked.withColumn("_chunk", F.col("_sequence").bitwiseXOR(F.col("_chunk_no")))

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from dropsift.concurrency import in_parallel
 from dropsift.errors import MissingInputError, SchemaMismatchError, WriteConflictError
 from dropsift.operators.merge import latest_per_key, upsert, upsert_few
-from dropsift.operators.skew import estimated_bytes
+from dropsift.operators.planning import estimated_bytes
 from dropsift.sources.location import Location
 from dropsift.sources.views import refresh_views
 

@@ -8,8 +8,8 @@ from dropsift.concurrency import in_parallel
 from dropsift.functions.pages import PageLayout
 from dropsift.operators import feeds, listings, records
 from dropsift.operators.merge import stored_among
+from dropsift.operators.planning import estimated_bytes
 from dropsift.operators.screening import Blocklist
-from dropsift.operators.skew import estimated_bytes
 from dropsift.plans.namespaces import DEV
 from dropsift.sources.inputs import read_blocklist_lines, stream_parquet
 from dropsift.sources.scratch import cached

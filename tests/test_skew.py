@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropsift.operators import quantiles, skew
+from dropsift.sources.scratch import materialize
 from tests.builders import final_plan, in_order, rows_of, tuples
 
 
@@ -41,6 +42,13 @@ def test_scan_equals_a_loop_wherever_the_cuts_fall(spark, rows, keys, row_estima
     assert rows_of(scanned) == in_order(expected)
 
 
+def test_scan_of_files_with_the_most_cuts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "CHUNK_ROWS", 1)
+    rows = materialize(spark.range(2 * skew.MAX_CUTS).withColumn("key", F.lit("hot")))
+    scanned = skew.scan_in_order(rows, ["key"], ["id"], totals={"before": F.lit(1)})
+    assert scanned.filter("before = id").count() == 2 * skew.MAX_CUTS
+
+
 def test_scan_spreads_a_single_key_over_the_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(200_000).withColumn("key", F.lit("hot"))
