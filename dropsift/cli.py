@@ -29,7 +29,7 @@ from dropsift.queries.catalog import run_query
 from dropsift.session import build_session
 from dropsift.sources.scratch import clear_scratch
 from dropsift.sources.store import Store
-from dropsift.streaming import checks, loads
+from dropsift.streaming import checks, flips, loads
 
 JOBS: Sequence[Callable] = (
     namespaces.create_domains,
@@ -71,8 +71,8 @@ JOBS: Sequence[Callable] = (
     loads.stream_candidate_alerts,
     checks.daily_refresh,
     checks.stream_check_health,
-    checks.stream_availability_flips,
     checks.stream_confirm_scans,
+    flips.stream_availability_flips,
     run_query,
 )
 

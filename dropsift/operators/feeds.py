@@ -66,10 +66,10 @@ def facet_counts(scans: DataFrame, as_of: date, days: int = RECENT_DAYS) -> Data
 def feed_accuracy(scans: DataFrame, checks: DataFrame) -> DataFrame:
     """How often each feed's claims agreed with the last answered check made before them."""
     claims = scans.select("scan_id", "name", "scanned_at", "feed", "available").dropna().distinct()
-    judged = with_nearest_answer(claims, answers(checks).distinct(), row_estimate=scans.count() + checks.count())
+    matched = with_nearest_answer(claims, answers(checks).distinct(), row_estimate=scans.count() + checks.count())
     claimed, found = F.col("available"), F.col("check.available")
     compared, agreed = F.count(found), F.count_if(claimed == found)
-    return judged.groupBy("feed").agg(
+    return matched.groupBy("feed").agg(
         F.count("*").alias("claims"),
         compared.alias("compared"),
         agreed.alias("agreed"),

@@ -73,13 +73,13 @@ def facet_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 FEED_ACCURACY_SQL = f"""
 WITH claims AS (SELECT DISTINCT * FROM domain_scans WHERE name IS NOT NULL AND available IS NOT NULL),
-judged AS (
+compared_claims AS (
     SELECT feed, claims.available AS claimed, checks.available AS found
     FROM claims LEFT JOIN {ANSWERS} checks ON checks.name = claims.name AND checked_at <= scanned_at
     QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY checked_at DESC, check_id DESC) = 1)
 SELECT feed, count(*) AS claims, count(found) AS compared, count(*) FILTER (claimed = found) AS agreed,
        count(*) FILTER (claimed AND NOT found) AS false_free, agreed / nullif(compared, 0) AS agreement
-FROM judged GROUP BY feed"""
+FROM compared_claims GROUP BY feed"""
 
 
 def feed_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dropsift.queries.common import (
 )
 from dropsift.queries.crawls import FROM_USABLE_PAGES
 from dropsift.sources.inputs import table_path
-from dropsift.streaming import checks, loads
+from dropsift.streaming import checks, flips, loads
 
 DAILY_REFRESH_SQL = f"SELECT {DEV_COLUMNS}, checked_at FROM {REFRESHED} WHERE valid IS NOT false"
 
@@ -73,7 +73,7 @@ QUALIFY available <> lag(available) OVER in_order"""
 def stream_availability_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks at which a name was taken or became free again."""
     store, log = trial_store(spark, data_dir), table_path(data_dir, "availability_checks")
-    return checks.current_flips(checks.stream_availability_flips(spark, store, log))
+    return flips.current_flips(flips.stream_availability_flips(spark, store, log))
 
 
 STREAM_CONFIRM_SCANS_SQL = f"""

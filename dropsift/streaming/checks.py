@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from dropsift import schemas
 from dropsift.concurrency import in_parallel
 from dropsift.operators import availability, feeds, history
-from dropsift.operators.availability import CHECK_ORDER
-from dropsift.operators.merge import latest_per_key
-from dropsift.operators.skew import lookup_join, scan_in_order
+from dropsift.operators.skew import lookup_join
 from dropsift.plans.namespaces import DEV
 from dropsift.sources.inputs import stream_parquet
 from dropsift.sources.scratch import cached
@@ -21,11 +19,9 @@ from dropsift.streaming.runner import Pace, append_unseen, run_stream
 VERDICTS = "verdicts"
 TRIMMED = "trimmed_domains"
 HEALTH = "check_health"
-FLIP_FEED = "flip_feed"
 OUTCOMES = "offer_outcomes"
 
 _HEALTH_CHECKS_SEEN = "health_checks_seen"
-_FLIP_ANSWERS_SEEN = "flip_answers_seen"
 _OFFERS_SEEN = "offers_seen"
 _OFFER_ANSWERS_SEEN = "offer_answers_seen"
 
@@ -64,35 +60,10 @@ def stream_check_health(spark: SparkSession, store: str, checks: str, *, pace: P
     return run_stream(_arriving_checks(spark, checks, pace), Store(spark, store), "check_health", step, pace)
 
 
-def stream_availability_flips(spark: SparkSession, store: str, checks: str, *, pace: Pace = Pace()) -> Store:
-    """Append to ``flip_feed`` each check at which a name was ``taken`` or ``freed``.
-
-    A late check can change what the check after it means. That check then gets another entry, with a higher
-    ``revision`` and a null ``change`` if it is no flip any more. ``current_flips`` reads the net result.
-    """
-
-    def step(transaction: Transaction, batch: DataFrame) -> None:
-        known = transaction.read(_FLIP_ANSWERS_SEEN) if _FLIP_ANSWERS_SEEN in transaction else None
-        new = append_unseen(transaction, _FLIP_ANSWERS_SEEN, availability.answers(batch), "check_id")
-        timeline = new.withColumn("is_new", F.lit(True))
-        if known is not None:
-            timeline = timeline.unionByName(_neighbours(known, new).withColumn("is_new", F.lit(False)))
-        with cached(timeline):
-            revision = F.lit(transaction.version + 1).cast("bigint")
-            transaction.append(FLIP_FEED, _revised_flips(timeline).withColumn("revision", revision))
-
-    return run_stream(_arriving_checks(spark, checks, pace), Store(spark, store), "availability_flips", step, pace)
-
-
-def current_flips(store: Store) -> DataFrame:
-    """The entries of the flip feed that no later revision has replaced or withdrawn."""
-    return latest_per_key(store.read(FLIP_FEED), ["check_id"], ["revision"]).drop("revision").dropna(subset="change")
-
-
 def stream_confirm_scans(spark: SparkSession, store: str, scans: str, checks: str, *, pace: Pace = Pace()) -> Store:
     """Keep ``offer_outcomes`` current: whether the first check within a day confirmed each offer of a free name.
 
-    An offer is ``unchecked`` until such a check arrives, and is judged again if an earlier one arrives late.
+    An offer is ``unchecked`` until such a check arrives, and is decided again if an earlier one arrives late.
     """
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
@@ -132,22 +103,3 @@ def _affected_offers_and_answers(transaction: Transaction, news: DataFrame) -> t
         return lookup_join(transaction.read(ledger).filter(F.col("day").between(first, until)), names, ["name"])
 
     return part(_OFFERS_SEEN, last), part(_OFFER_ANSWERS_SEEN, after)
-
-
-def _neighbours(known: DataFrame, new: DataFrame) -> DataFrame:
-    """The known answers that can stand next to new ones: those from a name's first new one on, and one before."""
-    earliest = new.groupBy("name").agg(F.min("checked_at").alias("since"))
-    slot = F.when(F.col("checked_at") >= F.col("since"), F.col("check_id"))
-    slotted = lookup_join(known, earliest, ["name"]).withColumn("slot", slot).drop("since")
-    return latest_per_key(slotted, ["name", "slot"], CHECK_ORDER).drop("slot")
-
-
-def _revised_flips(timeline: DataFrame) -> DataFrame:
-    """The checks whose flip, or lack of one, differs from what was known without the new checks."""
-    answer, is_known = F.struct("available", "checked_at"), ~F.col("is_new")
-    placed = scan_in_order(
-        timeline, ["name"], CHECK_ORDER, previous={"before": answer, "known_before": F.when(is_known, answer)}
-    )
-    now, earlier = history.flip(F.col("before")), F.when(is_known, history.flip(F.col("known_before")))
-    revised = placed.filter(~now.eqNullSafe(earlier)).withColumn("flip", now)
-    return revised.select("check_id", "name", "checked_at", "flip.change", "flip.previous_at")

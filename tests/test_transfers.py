@@ -90,7 +90,7 @@ def json_record(line: str) -> tuple | None:
     return name, available, valid, rank and rank.quantize(Decimal("0.001"), ROUND_HALF_UP), censored
 
 
-def test_damaged_json_is_judged_as_python_judges_it(spark):
+def test_damaged_json_is_read_as_python_reads_it(spark):
     draw = random.Random(11)
     pieces = '{ "name" : " a " , "valid" : true , "x" : [ { "y" : 1 } ] , "page_rank" : 2 .5 }'.split()
     damage = [*pieces, "null", "tru", "[tru]", '{"k":1,"k":2}', '"\\q"', "\\", "\\u00"]
