@@ -58,12 +58,12 @@ def lookup_domains(domains: DataFrame, wanted: DataFrame) -> DataFrame:
     return joined.select("name", F.col("found").isNotNull().alias("found"), *values)
 
 
-def stored_among(domains: DataFrame, names: DataFrame) -> DataFrame:
-    """The stored rows with any of these different names.
+def stored_among(stored: DataFrame, wanted: DataFrame, key: str = "name") -> DataFrame:
+    """The stored rows with any of the wanted keys, which are all different.
 
-    An outer or anti join from a few names would shuffle the whole table. This narrows it first, by broadcast.
+    An outer or anti join from a few keys would shuffle the whole table. This narrows it first, by broadcast.
     """
-    return domains.join(names.select("name"), "name", "left_semi")
+    return stored.join(wanted.select(key), key, "left_semi").select(*stored.columns)
 
 
 def _overwrite(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import SparkSession
 from dropsift.concurrency import in_parallel
 from dropsift.functions.pages import PageLayout
 from dropsift.operators import listings
-from dropsift.operators.merge import update
 from dropsift.operators.records import require_none
 from dropsift.plans.namespaces import DEV, namespace_named
 from dropsift.schemas import LISTING_PAGES
@@ -80,9 +79,8 @@ def backfill_listing_ranks(
     opened = Store.open(spark, store)
     parsed = listings.parse_captures(read_parquet(spark, pages, LISTING_PAGES), layout)
     with opened.transaction() as transaction:
-        domains = transaction.read(DEV.table)
-        ranks = transaction.replace("backfilled_ranks", listings.missing_ranks(parsed, domains))
-        transaction.replace(DEV.table, update(domains, ranks.select("name", "page_rank")))
+        ranks = transaction.replace("backfilled_ranks", listings.missing_ranks(parsed, transaction.read(DEV.table)))
+        transaction.update(DEV.table, ranks.select("name", "page_rank"))
     return opened
 
 

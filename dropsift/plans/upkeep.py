@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dropsift import schemas
 from dropsift.concurrency import in_parallel
 from dropsift.operators import availability, quality, records
-from dropsift.operators.merge import update, upsert
 from dropsift.operators.screening import Blocklist
 from dropsift.operators.skew import lookup_join
 from dropsift.plans.namespaces import DEV, PROD, namespace_named
@@ -60,8 +59,11 @@ def update_domains(spark: SparkSession, store: str, edits: str, *, strict: bool
     requests = read_parquet(spark, edits, schemas.DOMAIN_EDITS)
     refused = quality.check_edits(requests, strict)
     with opened.transaction() as transaction:
-        updated = update(transaction.read(DEV.table), records.edited_values(requests))
-        transaction.replace_all({DEV.table: updated, "refused_edits": refused})
+        in_parallel(
+            spark,
+            lambda: transaction.update(DEV.table, records.edited_values(requests)),
+            lambda: transaction.replace("refused_edits", refused),
+        )
     return opened
 
 
@@ -70,7 +72,7 @@ def refresh_validity(spark: SparkSession, store: str, checks: str) -> Store:
     opened = Store.open(spark, store)
     log = read_parquet(spark, checks, schemas.AVAILABILITY_CHECKS)
     with opened.transaction() as transaction:
-        transaction.replace(DEV.table, availability.refresh_validity(transaction.read(DEV.table), log))
+        transaction.update(DEV.table, availability.verdicts(log).select("name", F.col("available").alias("valid")))
     return opened
 
 
@@ -102,9 +104,7 @@ def promote_to_prod(spark: SparkSession, store: str) -> Store:
     """Merge every dev row into the production table, in place of the row with its name."""
     opened = Store.open(spark, store)
     with opened.transaction() as transaction:
-        PROD.create(transaction)
-        promoted = PROD.shape(transaction.read(DEV.table))
-        transaction.replace(PROD.table, upsert(transaction.read(PROD.table), promoted))
+        PROD.upsert(transaction, transaction.read(DEV.table))
     return opened
 
 

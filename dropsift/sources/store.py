@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from dropsift.concurrency import in_parallel
 from dropsift.errors import MissingInputError, SchemaMismatchError, WriteConflictError
-from dropsift.operators.merge import latest_per_key, upsert, upsert_few
+from dropsift.operators import merge
 from dropsift.operators.planning import estimated_bytes
 from dropsift.sources.location import Location
 from dropsift.sources.views import refresh_views
@@ -29,6 +29,9 @@ from dropsift.sources.views import refresh_views
 MAX_ADDITIONS = 24
 FOLD_SHARE = 0.25
 
+# Below this size, a table is simply written anew on every change.
+SMALL_TABLE_BYTES = 32 * 2**20
+
 _DATA_FOLDER = re.compile(r"[a-z]\w*/v(\d+)-[0-9a-f]{16}")
 _PUBLISHING = threading.Lock()
 
@@ -59,7 +62,7 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         files = self._files(table)
         if files.key and files.additions:
-            return upsert_few(self._scan(table, files.base), self._added_rows(table), files.key)
+            return merge.upsert_few(self._scan(table, files.base), self._added_rows(table), files.key)
         return self._scan(table, files.base + files.additions)
 
     def schema(self, table: str) -> StructType:
@@ -92,7 +95,7 @@ class Snapshot:
             self._scan(table, [folder]).withColumn("_addition", F.lit(number))
             for number, folder in enumerate(files.additions)
         )
-        return latest_per_key(reduce(DataFrame.union, numbered), [files.key], ["_addition"]).drop("_addition")
+        return merge.latest_per_key(reduce(DataFrame.union, numbered), [files.key], ["_addition"]).drop("_addition")
 
 
 class Transaction(Snapshot):
@@ -130,24 +133,36 @@ class Transaction(Snapshot):
         return self._scan(table, [folder])
 
     def upsert(self, table: str, rows: DataFrame) -> None:
-        """Add rows that are unique on a table's key, in place of the rows with those keys.
+        """Add rows that are unique on a table's key, in place of the rows with those keys."""
+        key = self._key(table)
+        if self._are_few(table, rows):
+            self.append(table, rows)
+        else:
+            self.replace(table, merge.upsert(self.read(table), rows, key))
 
-        A batch that is small next to the table is only written beside it, so its cost does not grow with the
-        table. A large one is merged in at once.
-        """
-        files = self._files(table)
-        if not files.key:
-            raise ValueError(f"The table {table} has no key to upsert by")
-        if files.base and estimated_bytes(rows) >= FOLD_SHARE * self._size(files.base):
-            self.replace(table, upsert(self.read(table), rows, files.key))
+    def update(self, table: str, changes: DataFrame) -> None:
+        """Overwrite some columns of stored rows. The changes are unique on the table's key, and add no row."""
+        key, stored = self._key(table), self.read(table)
+        if self._are_few(table, changes):
+            self.append(table, merge.update(merge.stored_among(stored, changes, key), changes, key))
         else:
-            self.append(table, rows)
+            self.replace(table, merge.update(stored, changes, key))
 
     def compact(self, table: str) -> None:
         """Rewrite a table as one folder of plain Parquet."""
         if self._files(table).additions:
             self.replace(table, self.read(table))
 
+    def _key(self, table: str) -> str:
+        if not (key := self._files(table).key):
+            raise ValueError(f"The table {table} has no key")
+        return key
+
+    def _are_few(self, table: str, rows: DataFrame) -> bool:
+        """Whether a change is so small next to a large table that it is better written beside it than merged in."""
+        size = self._size(self.tables[table].base)
+        return size >= SMALL_TABLE_BYTES and estimated_bytes(rows) < FOLD_SHARE * size
+
     def _compact_if_due(self, table: str) -> None:
         files = self.tables[table]
         crowded = len(files.additions) >= MAX_ADDITIONS
