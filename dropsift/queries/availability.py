@@ -27,7 +27,7 @@ WITH marked AS (
     SELECT *, available IS DISTINCT FROM lag(available) OVER (PARTITION BY name ORDER BY checked_at, check_id) AS opens
     FROM {ANSWERS}),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY name ORDER BY checked_at, check_id) AS period_no FROM marked)
+    SELECT *, (sum(opens::INT) OVER (PARTITION BY name ORDER BY checked_at, check_id))::BIGINT AS period_no FROM marked)
 SELECT name, period_no, available, min(checked_at) AS valid_from,
        lead(min(checked_at)) OVER (PARTITION BY name ORDER BY period_no) AS valid_to, count(*) AS checks
 FROM numbered GROUP BY name, period_no, available"""
