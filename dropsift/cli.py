@@ -47,8 +47,6 @@ JOBS: Sequence[Callable] = (
     upkeep.trim_domains,
     upkeep.flag_censored,
     upkeep.promote_to_prod,
-    upkeep.compact_store,
-    upkeep.list_unused_folders,
     shortlists.valid_domains,
     shortlists.lookup_domain,
     shortlists.approved_domains,

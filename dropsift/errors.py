@@ -26,4 +26,4 @@ class ExportError(DropsiftError):
 
 
 class WriteConflictError(DropsiftError):
-    """Another job changed a table while this one was working on it."""
+    """Another job changed the store while this one was working on it."""

@@ -1,10 +1,10 @@
 """Reports on rows that break the store's rules or disagree with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropsift.functions.names import canonical_name
-from dropsift.operators.records import refused_records, refused_scans, require_none, to_prod
+from dropsift.operators.records import name_problem, refused_records, refused_scans, require_none, to_prod
 from dropsift.operators.skew import lookup_join
 from dropsift.schemas import LANGUAGES, WANTED_ENDINGS
 
@@ -65,6 +65,24 @@ def check_keys(records: DataFrame, record_id: str) -> DataFrame:
     return counts.filter((F.col("records") > 1) | F.isnull("key_value"))
 
 
+def dev_violations(domains: DataFrame) -> DataFrame:
+    """Each dev row once for every ``rule`` that it breaks: ids and names are unique and not null, names lack spaces."""
+    return _violations(domains, ("id", "name"), name_problem(F.col("name")), F.when(F.isnull("id"), "null_id"))
+
+
+def prod_violations(domains: DataFrame) -> DataFrame:
+    """Each production row with the ``rule`` that it breaks, if any: names are unique and not null."""
+    return _violations(domains, ("name",), F.when(F.isnull("name"), "null_name"))
+
+
+def _violations(rows: DataFrame, unique: tuple[str, ...], *problems: Column) -> DataFrame:
+    found = rows.withColumn("rule", F.explode(F.array(*problems))).dropna(subset="rule")
+    for key in unique:
+        repeated = rows.dropna(subset=key).groupBy(key).count().filter("count > 1").select(key)
+        found = found.unionByName(lookup_join(rows, repeated, [key]).withColumn("rule", F.lit(f"repeated_{key}")))
+    return found
+
+
 def reconcile(dev: DataFrame, prod: DataFrame) -> DataFrame:
     """The names that only one of the two tables has, or for which they differ, and in what."""
     compared = {"id": "id_differs", "valid": "valid_differs", "page_rank": "rank_differs"}

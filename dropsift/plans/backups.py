@@ -1,9 +1,13 @@
 """Jobs that export a store and restore it."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from dropsift.concurrency import in_parallel
 from dropsift.errors import ExportError
-from dropsift.sources.exports import ExportedTable, read_export, write_export
+from dropsift.plans.namespaces import NAMESPACES
+from dropsift.sources.exports import Export, ExportedTable, read_export, write_export
 from dropsift.sources.location import Location
 from dropsift.sources.store import Store
 
@@ -11,18 +15,27 @@ from dropsift.sources.store import Store
 def export_database(spark: SparkSession, store: str, target: str, *, file_format: str = "parquet") -> None:
     """Export all tables of a store, as of one version, as ZSTD Parquet or pipe-delimited CSV."""
     snapshot = Store.open(spark, store).snapshot()
-    tables = {name: ExportedTable(snapshot.read(name), files.key) for name, files in snapshot.tables.items()}
-    write_export(tables, Location(spark, target), file_format)
+    tables = {name: ExportedTable(snapshot.read(name), table.comment) for name, table in snapshot.tables.items()}
+    write_export(Export(tables, snapshot.counters), Location(spark, target), file_format)
+
 
+def import_database(
+    spark: SparkSession, store: str, source: str, *, unchecked: bool = False, report: str | None = None
+) -> Store:
+    """Restore all tables of an export, or none, into a store that has none of them.
 
-def import_database(spark: SparkSession, store: str, source: str) -> Store:
-    """Restore all tables of an export, or none, into a store that has none of them."""
+    Unless ``unchecked``, one row of a domain table that breaks a name or key rule restores nothing. ``report`` is a
+    folder for those rows.
+    """
     opened = Store(spark, store)
-    tables = read_export(Location(spark, source))
+    tables, counters = read_export(Location(spark, source))
     with opened.transaction() as transaction:
         if taken := sorted(name for name in tables if name in transaction):
             raise ExportError(f"The store at {store} has these tables already: {', '.join(taken)}")
         for name, table in tables.items():
-            transaction.create(name, table.rows.schema, table.key)
+            transaction.create(name, table.rows.schema, table.comment)
         transaction.replace_all({name: table.rows for name, table in tables.items()})
+        transaction.counters |= counters
+        checked = [] if unchecked else [namespace for namespace in NAMESPACES.values() if namespace.table in tables]
+        in_parallel(spark, *(partial(each.enforce, transaction.read(each.table), report) for each in checked))
     return opened

@@ -10,7 +10,7 @@ from dropsift.plans.namespaces import DEV, namespace_named
 from dropsift.schemas import LISTING_PAGES
 from dropsift.sources.inputs import read_parquet
 from dropsift.sources.page_files import scan_pages
-from dropsift.sources.scratch import cached
+from dropsift.sources.scratch import cached, materialize
 from dropsift.sources.store import Store
 
 
@@ -34,7 +34,8 @@ def ingest_listings(
         failed = transaction.replace("failed_crawls", listings.failed_crawls(parsed))
         if strict:
             require_none(failed, "crawls that fail their checks")
-        target.upsert(transaction, listings.listed_domains(listings.without_crawls(parsed, failed)))
+        listed = materialize(listings.listed_domains(listings.without_crawls(parsed, failed)))
+        target.upsert_written(transaction, listed)
     return opened
 
 
@@ -80,7 +81,7 @@ def backfill_listing_ranks(
     parsed = listings.parse_captures(read_parquet(spark, pages, LISTING_PAGES), layout)
     with opened.transaction() as transaction:
         ranks = transaction.replace("backfilled_ranks", listings.missing_ranks(parsed, transaction.read(DEV.table)))
-        transaction.update(DEV.table, ranks.select("name", "page_rank"))
+        DEV.update(transaction, ranks.select("name", "page_rank"))
     return opened
 
 

@@ -7,35 +7,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dropsift import schemas
-from dropsift.operators.records import to_prod
+from dropsift.operators import merge, quality
+from dropsift.operators.records import require_none, to_prod
 from dropsift.sources.inputs import require_columns
+from dropsift.sources.location import Location
 from dropsift.sources.store import Store, Transaction
 
 
 @dataclass(frozen=True)
 class Namespace:
-    """A domain table, and how dev rows are shaped to fit it."""
+    """A domain table: its definition, how dev rows are shaped to fit it, and how to find rows that break its rules."""
 
     table: str
+    comment: str
     schema: StructType
     shape: Callable[[DataFrame], DataFrame]
+    violations: Callable[[DataFrame], DataFrame]
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows and without a store, for working with the operators in memory."""
         return spark.createDataFrame([], self.schema)
 
     def create(self, transaction: Transaction) -> None:
-        """Declare the table with its column comments, unless the store has it."""
-        transaction.create(self.table, self.schema, key="name")
+        """Declare the table with its comments, unless the store has it."""
+        transaction.create(self.table, self.schema, self.comment)
+
+    def replace(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Write the table anew. Files sorted by name let a lookup skip most row groups and pages."""
+        self.create(transaction)
+        transaction.replace(self.table, rows.sortWithinPartitions("name"))
 
     def upsert(self, transaction: Transaction, domains: DataFrame) -> None:
         """Add dev rows with different names, in place of whole stored rows with those names."""
         self.create(transaction)
-        transaction.upsert(self.table, self.shape(domains))
+        self.replace(transaction, merge.upsert(transaction.read(self.table), self.shape(domains)))
 
-
-DEV = Namespace("dev_domains", schemas.DEV_DOMAINS, lambda domains: domains.select(*schemas.DEV_DOMAINS.names))
-PROD = Namespace("prod_domains", schemas.PROD_DOMAINS, to_prod)
+    def upsert_written(self, transaction: Transaction, domains: DataFrame) -> None:
+        """``upsert`` for rows that come straight from files. If those are small, the table is not shuffled."""
+        self.create(transaction)
+        self.replace(transaction, merge.upsert_few(transaction.read(self.table), self.shape(domains)))
+
+    def update(self, transaction: Transaction, changes: DataFrame) -> None:
+        """Overwrite some columns of stored rows. The changes have different names, and add no row."""
+        self.replace(transaction, merge.update(transaction.read(self.table), changes))
+
+    def enforce(self, rows: DataFrame, report: str | None = None) -> None:
+        """Raise if any row breaks a rule, after writing all such rows to this table's folder under ``report``."""
+        violations = self.violations(rows)
+        if report:
+            folder = Location(rows.sparkSession, report) / self.table
+            violations.write.parquet(folder.path)
+            violations = rows.sparkSession.read.schema(violations.schema).parquet(folder.pattern)
+        require_none(violations, f"rows that break the rules of {self.table}")
+
+
+DEV = Namespace(
+    "dev_domains",
+    "Every dropped domain that was found, one row per name",
+    schemas.DEV_DOMAINS,
+    lambda domains: domains.select(*schemas.DEV_DOMAINS.names),
+    quality.dev_violations,
+)
+PROD = Namespace(
+    "prod_domains",
+    "The dropped domains released to buyers, one row per name",
+    schemas.PROD_DOMAINS,
+    to_prod,
+    quality.prod_violations,
+)
 NAMESPACES = {"dev": DEV, "prod": PROD}
 
 
@@ -45,11 +84,19 @@ def namespace_named(name: str) -> Namespace:
     return NAMESPACES[name]
 
 
-def create_domains(spark: SparkSession, store: str, *, namespace: str = "dev", adopt: str | None = None) -> Store:
+def create_domains(
+    spark: SparkSession,
+    store: str,
+    *,
+    namespace: str = "dev",
+    adopt: str | None = None,
+    unchecked: bool = False,
+    report: str | None = None,
+) -> Store:
     """Create a store's domain table. Doing so again is harmless.
 
-    With ``adopt``, a new table starts from existing Parquet files that hold one row per name. They are neither
-    copied nor ever changed.
+    With ``adopt``, a new table starts from existing Parquet files, which are neither copied nor ever changed. Unless
+    ``unchecked``, one row that breaks a name or key rule publishes nothing. ``report`` is a folder for those rows.
     """
     target, opened = namespace_named(namespace), Store(spark, store)
     with opened.transaction() as transaction:
@@ -57,6 +104,8 @@ def create_domains(spark: SparkSession, store: str, *, namespace: str = "dev", a
             target.create(transaction)
             if adopt:
                 transaction.attach(target.table, require_columns(spark, adopt, target.schema).path)
+            if adopt and not unchecked:
+                target.enforce(transaction.read(target.table), report)
     return opened
 
 
@@ -65,6 +114,6 @@ def open_domains(spark: SparkSession, store: str, *, namespace: str = "dev") ->
     return Store.open(spark, store).read(namespace_named(namespace).table)
 
 
-def read_stored_table(spark: SparkSession, store: str, table: str, *, version: int | None = None) -> DataFrame:
-    """Any table of a store, such as a job's report, as it is now or at an earlier version."""
-    return Store.open(spark, store).snapshot(version).read(table)
+def read_stored_table(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """Any table of a store, such as a job's report."""
+    return Store.open(spark, store).read(table)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dropsift import schemas
+from dropsift.concurrency import in_parallel
 from dropsift.operators import merge, records, shortlist
 from dropsift.operators.screening import Blocklist
 from dropsift.plans.namespaces import DEV, open_domains
@@ -39,8 +40,11 @@ def nightly_shortlist(spark: SparkSession, store: str, scans: str, checks: str,
     terms = Blocklist(read_blocklist_lines(spark, blocklist))
     with opened.transaction() as transaction:
         DEV.create(transaction)
-        merged = merge.upsert_few(transaction.read(DEV.table), DEV.shape(records.scanned_domains(incoming)))
-        flagged = shortlist.with_current_flags(merged, log, terms)
-        transaction.replace_all({DEV.table: flagged, "refused_scans": records.refused_scans(incoming)})
+        merged = merge.upsert(transaction.read(DEV.table), DEV.shape(records.scanned_domains(incoming)))
+        in_parallel(
+            spark,
+            lambda: DEV.replace(transaction, shortlist.with_current_flags(merged, log, terms)),
+            lambda: transaction.replace("refused_scans", records.refused_scans(incoming)),
+        )
         transaction.replace("shortlist", shortlist.valid_domains(transaction.read(DEV.table)))
     return opened

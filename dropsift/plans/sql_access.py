@@ -38,15 +38,15 @@ def publish_to_catalog(spark: SparkSession, store: str, *, namespace: str = "dev
     """
     target, opened = namespace_named(namespace), Store.open(spark, store)
     with opened.transaction() as transaction:
-        if not transaction.folder(target.table):
-            transaction.replace(target.table, transaction.read(target.table))
-    folder, table = transaction.folder(target.table), f"{namespace}.domains"
+        if not transaction.folders(target.table):
+            target.replace(transaction, transaction.read(target.table))
+    (folder,), table = transaction.folders(target.table), f"{namespace}.domains"
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION ?", args=[folder])
     else:
-        spark.catalog.createTable(table, folder, "parquet", target.schema, description="Dropped domains, one per name")
+        spark.catalog.createTable(table, folder, "parquet", target.schema, description=target.comment)
     if target is DEV:
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.valid_domains AS {_SHORTLIST.format(domains=table)}")
     return opened

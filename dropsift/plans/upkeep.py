@@ -1,11 +1,11 @@
 """Jobs that keep the stored domains current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from dropsift import schemas
 from dropsift.concurrency import in_parallel
-from dropsift.operators import availability, quality, records
+from dropsift.operators import availability, merge, quality, records
 from dropsift.operators.screening import Blocklist
 from dropsift.operators.skew import lookup_join
 from dropsift.plans.namespaces import DEV, PROD, namespace_named
@@ -13,6 +13,8 @@ from dropsift.sources.inputs import read_blocklist_lines, read_parquet
 from dropsift.sources.scratch import cached
 from dropsift.sources.store import Store
 
+BATCHES = "scan_batches"
+
 
 def upsert_domains(
     spark: SparkSession, store: str, scans: str, *, namespace: str = "dev", strict: bool = False
@@ -42,8 +44,8 @@ def load_scan_batches(spark: SparkSession, store: str, scans: str, *, namespace:
     incoming = read_parquet(spark, scans, schemas.DOMAIN_SCANS)
     with opened.transaction() as transaction:
         outcomes = records.batch_outcomes(incoming)
-        transaction.create("scan_batches", outcomes.schema, key="batch_id")
-        recorded = transaction.append("scan_batches", outcomes)
+        transaction.create(BATCHES, outcomes.schema)
+        recorded = transaction.replace(BATCHES, merge.upsert(transaction.read(BATCHES), outcomes, "batch_id"))
         rolled_back = recorded.filter(F.col("status") == "rolled_back").select("batch_id")
         loaded = lookup_join(incoming, rolled_back, ["batch_id"], "left_anti")
         target.upsert(transaction, records.scanned_domains(loaded))
@@ -61,7 +63,7 @@ def update_domains(spark: SparkSession, store: str, edits: str, *, strict: bool
     with opened.transaction() as transaction:
         in_parallel(
             spark,
-            lambda: transaction.update(DEV.table, records.edited_values(requests)),
+            lambda: DEV.update(transaction, records.edited_values(requests)),
             lambda: transaction.replace("refused_edits", refused),
         )
     return opened
@@ -72,7 +74,7 @@ def refresh_validity(spark: SparkSession, store: str, checks: str) -> Store:
     opened = Store.open(spark, store)
     log = read_parquet(spark, checks, schemas.AVAILABILITY_CHECKS)
     with opened.transaction() as transaction:
-        transaction.update(DEV.table, availability.verdicts(log).select("name", F.col("available").alias("valid")))
+        DEV.update(transaction, availability.verdicts(log).select("name", F.col("available").alias("valid")))
     return opened
 
 
@@ -85,7 +87,9 @@ def trim_domains(spark: SparkSession, store: str, checks: str) -> Store:
         with cached(refreshed):
             removed = availability.taken_domains(refreshed).select("name", "id", "page_rank", "checked_at")
             kept = availability.trim_domains(refreshed).drop("checked_at")
-            transaction.replace_all({DEV.table: kept, "removed_domains": removed})
+            in_parallel(
+                spark, lambda: DEV.replace(transaction, kept), lambda: transaction.replace("removed_domains", removed)
+            )
     return opened
 
 
@@ -96,7 +100,7 @@ def flag_censored(
     opened = Store.open(spark, store)
     terms = Blocklist(read_blocklist_lines(spark, blocklist))
     with opened.transaction() as transaction:
-        transaction.replace(DEV.table, terms.flag(transaction.read(DEV.table), mode=mode, min_length=min_length))
+        DEV.replace(transaction, terms.flag(transaction.read(DEV.table), mode=mode, min_length=min_length))
     return opened
 
 
@@ -106,22 +110,3 @@ def promote_to_prod(spark: SparkSession, store: str) -> Store:
     with opened.transaction() as transaction:
         PROD.upsert(transaction, transaction.read(DEV.table))
     return opened
-
-
-def compact_store(spark: SparkSession, store: str) -> Store:
-    """Rewrite each table that has had small additions as one folder, which any Parquet reader can open."""
-    opened = Store.open(spark, store)
-    with opened.transaction() as transaction:
-        for table in list(transaction.tables):
-            transaction.compact(table)
-    return opened
-
-
-def list_unused_folders(spark: SparkSession, store: str, *, keep_versions: int = 10) -> DataFrame:
-    """The folders of older versions and failed runs, for a retention policy to remove. No job deletes them.
-
-    Keep enough versions to reach back before the oldest running job and the last publication to a catalog.
-    """
-    if keep_versions < 1:
-        raise ValueError("At least the newest version must be kept")
-    return spark.createDataFrame(zip(Store.open(spark, store).unused_folders(keep_versions)), "folder string")

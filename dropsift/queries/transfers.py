@@ -100,5 +100,5 @@ def _import_lines(spark: SparkSession, data_dir: str, file_format: str) -> DataF
 def _export(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     target = scratch_folder(spark, "export")
     backups.export_database(spark, trial_store(spark, data_dir, DEV, PROD), target.path, file_format=file_format)
-    tables = read_export(target)
+    tables = read_export(target).tables
     return stacked(tables[DEV.table].rows, tables[PROD.table].rows)

@@ -25,7 +25,7 @@ OPEN_DOMAINS_SQL = f"SELECT {DEV_COLUMNS} FROM dev_domains"
 def open_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dev table of a store that was created from existing files and then opened again."""
     store = trial_store(spark, data_dir)
-    namespaces.create_domains(spark, store, adopt=table_path(data_dir, DEV.table))
+    namespaces.create_domains(spark, store, adopt=table_path(data_dir, DEV.table), unchecked=True)
     return with_text_id(namespaces.open_domains(spark, store))
 
 

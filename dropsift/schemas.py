@@ -25,7 +25,7 @@ DEV_DOMAINS = T.StructType(
     [
         _described("id", ID_TYPE, "First 64 bits of the MD5 of the name, unless the row came with its own id"),
         _described("name", _TEXT, "The domain exactly as received; unique and free of spaces"),
-        _described("available", _BOOL, "Whether the name was free when it was first seen"),
+        _described("available", _BOOL, "Whether the name was free at its latest scan"),
         _described("valid", _BOOL, "Whether the latest check found the name still free"),
         _described("page_rank", RANK_TYPE, "Score that the listing site gave the name"),
         _described("censored", _BOOL, "Whether the name holds a blocklist term"),

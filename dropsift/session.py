@@ -19,11 +19,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     # The JVM lower-cases non-ASCII letters too, and spares every executor the seconds that ICU takes to load.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Streaming state holds one entry per name, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -25,6 +25,9 @@ _CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # Spark's own formats stop at milliseconds, but microseconds decide which of two checks is newer.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
 WRITE_OPTIONS = {
@@ -35,13 +38,18 @@ WRITE_OPTIONS = {
 
 
 class ExportedTable(NamedTuple):
-    """The rows of a table, and the column on which they are unique, if any."""
-
     rows: DataFrame
-    key: str | None
+    comment: str | None
+
+
+class Export(NamedTuple):
+    """A store's tables, and the counters from which its streams go on numbering their entries."""
+
+    tables: Mapping[str, ExportedTable]
+    counters: Mapping[str, int]
 
 
-def write_export(tables: Mapping[str, ExportedTable], target: Location, file_format: str) -> None:
+def write_export(export: Export, target: Location, file_format: str) -> None:
     """Write each table to a folder of its own, and last the manifest that makes the export complete."""
     if file_format not in WRITE_OPTIONS:
         raise ValueError(f"The format is one of {', '.join(WRITE_OPTIONS)}, not {file_format!r}")
@@ -49,28 +57,28 @@ def write_export(tables: Mapping[str, ExportedTable], target: Location, file_for
         raise ExportError(f"{target} holds an export already")
 
     def write(name: str) -> dict:
-        (rows, key), folder = tables[name], target.new_child(name)
+        (rows, comment), folder = export.tables[name], target.new_child(name)
         rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(folder.path)
         return {
             "name": name,
             "format": file_format,
             "folder": folder.name,
             "bytes": folder.data_size(),
-            "key": key,
+            "comment": comment,
             "schema": rows.schema.jsonValue(),
         }
 
-    entries = in_parallel(target.spark, *(partial(write, name) for name in tables))
-    if not (target / MANIFEST).publish_text(json.dumps({"tables": entries}, indent=2)):
+    entries = in_parallel(target.spark, *(partial(write, name) for name in export.tables))
+    if not (target / MANIFEST).publish_text(json.dumps({"tables": entries, "counters": export.counters}, indent=2)):
         raise ExportError(f"Another job exported to {target} at the same time")
 
 
-def read_export(source: Location) -> dict[str, ExportedTable]:
+def read_export(source: Location) -> Export:
     """The tables of an export with their original types, after making sure that all their files are there."""
     if not (source.require() / MANIFEST).exists():
         raise ExportError(f"{source} is not a complete export: it has no {MANIFEST}")
-    tables = {}
-    for entry in json.loads((source / MANIFEST).read_text())["tables"]:
+    manifest, tables = json.loads((source / MANIFEST).read_text()), {}
+    for entry in manifest["tables"]:
         folder = source / entry["folder"]
         if not folder.exists() or folder.data_size() != entry["bytes"]:
             raise ExportError(f"{source} is not a complete export: files of {entry['name']} are missing or changed")
@@ -78,5 +86,5 @@ def read_export(source: Location) -> dict[str, ExportedTable]:
         if entry["format"] == "csv":
             # Spark reads quoted empty strings as null too, unless null has a spelling that no value has.
             reader = reader.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-        tables[entry["name"]] = ExportedTable(reader.load(folder.pattern), entry["key"])
-    return tables
+        tables[entry["name"]] = ExportedTable(reader.load(folder.pattern), entry.get("comment"))
+    return Export(tables, manifest.get("counters", {}))

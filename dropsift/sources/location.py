@@ -73,7 +73,10 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> bool:
-        """Create this file so that it appears whole or not at all. False if the name is taken."""
+        """Create this file so that it appears whole or not at all. False if the name is taken.
+
+        Not every file system refuses to rename onto a file, so this is no lock between processes.
+        """
         draft = self._beside(f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:

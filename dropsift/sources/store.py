@@ -2,78 +2,59 @@
 
 Spark cannot change Parquet files in place, so a job writes new folders and then publishes one small version
 file that lists the folders of every table. Readers follow the newest version file and never see the work of a
-job that failed or is still running. Nothing is overwritten or deleted.
+job that failed or is still running. Nothing is overwritten or deleted. A store takes one writer at a time.
 """
 
 import json
 import re
-import threading
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dropsift.concurrency import in_parallel
 from dropsift.errors import MissingInputError, SchemaMismatchError, WriteConflictError
-from dropsift.operators import merge
-from dropsift.operators.planning import estimated_bytes
 from dropsift.sources.location import Location
 from dropsift.sources.views import refresh_views
 
-# A table is compacted when it has this many additions, or when its upserts reach this share of its size.
-MAX_ADDITIONS = 24
-FOLD_SHARE = 0.25
-
-# Below this size, a table is simply written anew on every change.
-SMALL_TABLE_BYTES = 32 * 2**20
-
-_DATA_FOLDER = re.compile(r"[a-z]\w*/v(\d+)-[0-9a-f]{16}")
-_PUBLISHING = threading.Lock()
-
 
 @dataclass(frozen=True)
-class TableFiles:
-    """The folders of a table. If it has a ``key``, rows of later additions replace earlier rows with that key."""
+class StoredTable:
+    """A table is all rows of its folders."""
 
     schema: dict
-    key: str | None = None
-    base: list[str] = field(default_factory=list)
-    additions: list[str] = field(default_factory=list)
+    comment: str | None
+    folders: list[str]
 
 
 class Snapshot:
-    """The tables of a store at one version. Version 0 is the store before its first change."""
+    """The tables of a store at one version, and the ``counters`` in which streams note how far they are."""
 
     def __init__(self, root: Location, version: int):
-        state = json.loads(_version_file(root, version).require().read_text()) if version else {}
+        state = json.loads(_version_file(root, version).read_text()) if version else {}
         self.root = root
         self.version = version
-        self.tables = {name: TableFiles(**files) for name, files in state.get("tables", {}).items()}
-        self.stream_batches: dict[str, int] = state.get("stream_batches", {})
+        self.tables = {name: StoredTable(**table) for name, table in state.get("tables", {}).items()}
+        self.counters: dict[str, int] = state.get("counters", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
     def read(self, table: str) -> DataFrame:
-        files = self._files(table)
-        if files.key and files.additions:
-            return merge.upsert_few(self._scan(table, files.base), self._added_rows(table), files.key)
-        return self._scan(table, files.base + files.additions)
+        return self._scan(table, self._table(table).folders)
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._files(table).schema)
+        return StructType.fromJson(self._table(table).schema)
 
-    def folder(self, table: str) -> str | None:
-        """Where any Parquet reader finds a table, if it lies in one place. It does after compaction."""
-        files = self._files(table)
-        return self._locate(files.base[0]).uri if files.base and not files.additions else None
+    def folders(self, table: str) -> list[str]:
+        """Where any Parquet reader finds a table."""
+        return [self._locate(folder).uri for folder in self._table(table).folders]
 
-    def _files(self, table: str) -> TableFiles:
+    def _table(self, table: str) -> StoredTable:
         if table not in self.tables:
             raise MissingInputError(f"The store at {self.root} has no table {table}")
         return self.tables[table]
@@ -87,104 +68,43 @@ class Snapshot:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*(self._locate(folder).pattern for folder in folders))
 
-    def _added_rows(self, table: str) -> DataFrame:
-        files = self._files(table)
-        if not files.key or len(files.additions) == 1:
-            return self._scan(table, files.additions)
-        numbered = (
-            self._scan(table, [folder]).withColumn("_addition", F.lit(number))
-            for number, folder in enumerate(files.additions)
-        )
-        return merge.latest_per_key(reduce(DataFrame.union, numbered), [files.key], ["_addition"]).drop("_addition")
-
 
 class Transaction(Snapshot):
     """Changes to a store. They show in this object's ``read`` at once, and to others when published."""
 
-    def create(self, table: str, schema: StructType, key: str | None = None) -> None:
+    def create(self, table: str, schema: StructType, comment: str | None = None) -> None:
         """Declare an empty table, unless the store has it already."""
         if not re.fullmatch(r"[a-z][a-z0-9_]*", table):
             raise ValueError(f"Table names hold lower-case letters, digits and underscores, unlike {table!r}")
-        self.tables.setdefault(table, TableFiles(schema.toNullable().jsonValue(), key))
+        self.tables.setdefault(table, StoredTable(schema.toNullable().jsonValue(), comment, []))
 
     def attach(self, table: str, path: str) -> None:
         """Make existing Parquet files the content of a table, without copying or ever changing them."""
-        self._set(table, base=[Location(self.root.spark, path).require().uri], additions=[])
+        self._set_folders(table, [Location(self.root.spark, path).require().uri])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, and return them as written."""
-        folder = self._write(table, rows)
-        self._set(table, base=[folder], additions=[])
-        return self._scan(table, [folder])
+        self._set_folders(table, [self._write(table, rows)])
+        return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         in_parallel(self.root.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write rows beside those of a table, and return them as written. With a key, they hide older rows."""
+        """Write rows beside those of a table, and return them as written."""
         folder = self._write(table, rows)
-        files = self.tables[table]
-        if files.base:
-            self._set(table, additions=[*files.additions, folder])
-            self._compact_if_due(table)
-        else:
-            self._set(table, base=[folder])
+        self._set_folders(table, [*self.tables[table].folders, folder])
         return self._scan(table, [folder])
 
-    def upsert(self, table: str, rows: DataFrame) -> None:
-        """Add rows that are unique on a table's key, in place of the rows with those keys."""
-        key = self._key(table)
-        if self._are_few(table, rows):
-            self.append(table, rows)
-        else:
-            self.replace(table, merge.upsert(self.read(table), rows, key))
-
-    def update(self, table: str, changes: DataFrame) -> None:
-        """Overwrite some columns of stored rows. The changes are unique on the table's key, and add no row."""
-        key, stored = self._key(table), self.read(table)
-        if self._are_few(table, changes):
-            self.append(table, merge.update(merge.stored_among(stored, changes, key), changes, key))
-        else:
-            self.replace(table, merge.update(stored, changes, key))
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table as one folder of plain Parquet."""
-        if self._files(table).additions:
-            self.replace(table, self.read(table))
-
-    def _key(self, table: str) -> str:
-        if not (key := self._files(table).key):
-            raise ValueError(f"The table {table} has no key")
-        return key
-
-    def _are_few(self, table: str, rows: DataFrame) -> bool:
-        """Whether a change is so small next to a large table that it is better written beside it than merged in."""
-        size = self._size(self.tables[table].base)
-        return size >= SMALL_TABLE_BYTES and estimated_bytes(rows) < FOLD_SHARE * size
-
-    def _compact_if_due(self, table: str) -> None:
-        files = self.tables[table]
-        crowded = len(files.additions) >= MAX_ADDITIONS
-        if (crowded or files.key) and self._size(files.additions) >= FOLD_SHARE * self._size(files.base):
-            self.compact(table)
-        elif crowded:
-            self._set(table, additions=[self._write(table, self._added_rows(table))])
-
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(self._locate(folder).data_size() for folder in folders)
-
-    def _set(self, table: str, **changes: list[str]) -> None:
-        self.tables[table] = replace(self._files(table), **changes)
+    def _set_folders(self, table: str, folders: list[str]) -> None:
+        self.tables[table] = replace(self._table(table), folders=folders)
 
     def _write(self, table: str, rows: DataFrame) -> str:
         self.create(table, rows.schema)
         wanted, given = self.schema(table).simpleString(), rows.schema.simpleString()
         if wanted != given:
             raise SchemaMismatchError(f"The table {table} holds {wanted}, not {given}")
-        if key := self.tables[table].key:
-            # Sorted files let a lookup by key skip most row groups and pages.
-            rows = rows.sortWithinPartitions(key)
         folder = (self.root / table).new_child(f"v{self.version + 1}")
         rows.write.parquet(folder.path, compression="zstd")
         return f"{table}/{folder.name}"
@@ -218,48 +138,27 @@ class Store:
             beyond *= 2
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables as they are now, or as they were at an earlier version."""
-        return Snapshot(self.root, self.version() if version is None else version)
+    def snapshot(self) -> Snapshot:
+        return Snapshot(self.root, self.version())
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The folders of jobs that started before the newest ``keep_versions``, if none of those reads them."""
-        newest = self.version()
-        kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
-        tables = [files for version in kept for files in self.snapshot(version).tables.values()]
-        needed = {folder for files in tables for folder in files.base + files.additions}
-        folders = (f"{table}/{name}" for table in self.root.names() for name in (self.root / table).names())
-        written = filter(None, map(_DATA_FOLDER.fullmatch, folders))
-        return [(self.root / match[0]).path for match in written if int(match[1]) <= kept[0] and match[0] not in needed]
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the changes of a block as one new version, or none of them if the block raises."""
         transaction = Transaction(self.root, self.version())
-        tables, stream_batches = dict(transaction.tables), dict(transaction.stream_batches)
+        tables, counters = dict(transaction.tables), dict(transaction.counters)
         yield transaction
-        changed = _changes(tables, transaction.tables)
-        advanced = _changes(stream_batches, transaction.stream_batches)
-        if not changed and not advanced:
+        if (tables, counters) == (transaction.tables, transaction.counters):
             return
-        with _PUBLISHING:
-            newest = self.snapshot()
-            state = {
-                "tables": {name: asdict(files) for name, files in (newest.tables | changed).items()},
-                "stream_batches": newest.stream_batches | advanced,
-            }
-            overtaken = any(newest.tables.get(name) != tables.get(name) for name in changed)
-            if overtaken or not _version_file(self.root, newest.version + 1).publish_text(json.dumps(state)):
-                raise WriteConflictError(f"Another job changed the store at {self.root}; run this one again")
-        refresh_views(self.root, changed, self.read)
+        described = {name: asdict(table) for name, table in transaction.tables.items()}
+        state = json.dumps({"tables": described, "counters": transaction.counters})
+        if not _version_file(self.root, transaction.version + 1).publish_text(state):
+            raise WriteConflictError(f"Another job changed the store at {self.root}; run this one again")
+        changed = {name for name, table in transaction.tables.items() if tables.get(name) != table}
+        refresh_views(self.root, changed, transaction.read)
 
 
 def _version_file(root: Location, version: int) -> Location:
     return root / "_versions" / f"{version:012d}.json"
-
-
-def _changes(before: dict, after: dict) -> dict:
-    return {name: value for name, value in after.items() if before.get(name) != value}

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from dropsift import schemas
 from dropsift.concurrency import in_parallel
 from dropsift.operators import availability, feeds, history
+from dropsift.operators.merge import latest_per_key, stored_among
 from dropsift.operators.skew import lookup_join
 from dropsift.plans.namespaces import DEV
 from dropsift.sources.inputs import stream_parquet
-from dropsift.sources.scratch import cached
 from dropsift.sources.store import Store, Transaction
-from dropsift.streaming.runner import Pace, append_unseen, run_stream
+from dropsift.streaming.runner import Pace, append_unseen, next_revision, run_stream, take_pending
 
 VERDICTS = "verdicts"
 TRIMMED = "trimmed_domains"
 HEALTH = "check_health"
 OUTCOMES = "offer_outcomes"
 
+_PENDING_VERDICTS = "pending_verdicts"
 _HEALTH_CHECKS_SEEN = "health_checks_seen"
 _OFFERS_SEEN = "offers_seen"
 _OFFER_ANSWERS_SEEN = "offer_answers_seen"
@@ -30,19 +31,15 @@ def daily_refresh(spark: SparkSession, store: str, checks: str, *, pace: Pace =
     """Apply the checks that arrived since the last run to the dev table, and write ``trimmed_domains`` from it.
 
     The table ``verdicts`` keeps the newest answer per name, so a late check cannot undo a newer one. Taken names
-    stay in the dev table, so they return to the trimmed one when they are free again.
+    stay in the dev table, so they return to the trimmed one when they are free again. Both tables are written once
+    per run, and only if a stored name has a new verdict.
     """
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
-        known = availability.answers(batch)
-        if VERDICTS in transaction:
-            known = known.union(transaction.read(VERDICTS))
-        newest = transaction.replace(VERDICTS, availability.verdicts(known))
-        with cached(availability.apply_verdicts(transaction.read(DEV.table), newest)) as refreshed:
-            trimmed = availability.trim_domains(refreshed)
-            transaction.replace_all({DEV.table: refreshed.drop("checked_at"), TRIMMED: trimmed})
+        transaction.append(_PENDING_VERDICTS if VERDICTS in transaction else VERDICTS, availability.verdicts(batch))
 
-    return run_stream(_arriving_checks(spark, checks, pace), Store.open(spark, store), "daily_refresh", step, pace)
+    arriving = _arriving_checks(spark, checks, pace)
+    return run_stream(arriving, Store.open(spark, store), "daily_refresh", step, pace, _settle_verdicts)
 
 
 def stream_check_health(spark: SparkSession, store: str, checks: str, *, pace: Pace = Pace()) -> Store:
@@ -61,9 +58,10 @@ def stream_check_health(spark: SparkSession, store: str, checks: str, *, pace: P
 
 
 def stream_confirm_scans(spark: SparkSession, store: str, scans: str, checks: str, *, pace: Pace = Pace()) -> Store:
-    """Keep ``offer_outcomes`` current: whether the first check within a day confirmed each offer of a free name.
+    """Append to ``offer_outcomes`` whether the first check within a day confirmed each offer of a free name.
 
-    An offer is ``unchecked`` until such a check arrives, and is decided again if an earlier one arrives late.
+    An offer is ``unchecked`` until such a check arrives, and is decided again, under a higher ``revision``, if an
+    earlier one arrives late. ``current_outcomes`` reads the net result.
     """
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
@@ -80,8 +78,7 @@ def stream_confirm_scans(spark: SparkSession, store: str, scans: str, checks: st
             news = offered.select("name", "day").union(answered.select("name", "day"))
             offered, answered = _affected_offers_and_answers(transaction, news)
         outcomes = feeds.confirm_offers(offered.drop("day"), answered)
-        transaction.create(OUTCOMES, outcomes.schema, key="scan_id")
-        transaction.append(OUTCOMES, outcomes)
+        transaction.append(OUTCOMES, outcomes.withColumn("revision", next_revision(transaction, OUTCOMES)))
 
     arriving_scans = stream_parquet(spark, scans, schemas.DOMAIN_SCANS, pace.max_files)
     both = arriving_scans.select("scan_id", "name", "available", "scanned_at").unionByName(
@@ -90,6 +87,28 @@ def stream_confirm_scans(spark: SparkSession, store: str, scans: str, checks: st
     return run_stream(both, Store(spark, store), "confirm_scans", step, pace)
 
 
+def current_outcomes(store: Store) -> DataFrame:
+    """The latest decision on each offer in ``offer_outcomes``."""
+    return latest_per_key(store.read(OUTCOMES), ["scan_id"], ["revision"]).drop("revision")
+
+
+def _settle_verdicts(transaction: Transaction) -> None:
+    """Fold the pending verdicts into the stored ones, and apply those if a stored name has a new one."""
+    is_due = VERDICTS in transaction and TRIMMED not in transaction
+    if (pending := take_pending(transaction, _PENDING_VERDICTS)) is not None:
+        known = transaction.read(VERDICTS)
+        newest = transaction.replace(VERDICTS, availability.verdicts(known.union(pending)))
+        news = newest.join(known, ["name", "check_id"], "left_anti")
+        is_due = is_due or not stored_among(transaction.read(DEV.table), news).isEmpty()
+    if is_due:
+        refreshed = availability.apply_verdicts(transaction.read(DEV.table), transaction.read(VERDICTS))
+        in_parallel(
+            refreshed.sparkSession,
+            lambda: DEV.replace(transaction, refreshed.drop("checked_at")),
+            lambda: transaction.replace(TRIMMED, availability.trim_domains(refreshed)),
+        )
+
+
 def _arriving_checks(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return stream_parquet(spark, path, schemas.AVAILABILITY_CHECKS, pace.max_files)
 

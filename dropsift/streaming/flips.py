@@ -17,12 +17,13 @@ from dropsift.schemas import AVAILABILITY_CHECKS
 from dropsift.sources.inputs import stream_parquet
 from dropsift.sources.scratch import cached
 from dropsift.sources.store import Store, Transaction
-from dropsift.streaming.runner import Pace, run_stream
+from dropsift.streaming.runner import Pace, next_revision, run_stream
 
 FLIP_FEED = "flip_feed"
 
 _LEDGER = "flip_answers_seen"
 _NEWEST = "flip_newest_answers"
+_ANSWER = (*CHECK_ORDER, "available")
 
 
 def stream_availability_flips(spark: SparkSession, store: str, checks: str, *, pace: Pace = Pace()) -> Store:
@@ -35,11 +36,14 @@ def stream_availability_flips(spark: SparkSession, store: str, checks: str, *, p
     def step(transaction: Transaction, batch: DataFrame) -> None:
         with cached(_timeline(transaction, answers(batch))) as timeline:
             newest = verdicts(timeline)
-            transaction.create(_NEWEST, newest.schema, key="name")
             in_parallel(spark, lambda: _record(transaction, timeline), lambda: transaction.append(_NEWEST, newest))
 
+    def settle(transaction: Transaction) -> None:
+        if _NEWEST in transaction and len(transaction.tables[_NEWEST].folders) > 1:
+            transaction.replace(_NEWEST, verdicts(transaction.read(_NEWEST)))
+
     arriving = stream_parquet(spark, checks, AVAILABILITY_CHECKS, pace.max_files)
-    return run_stream(arriving, Store(spark, store), "availability_flips", step, pace)
+    return run_stream(arriving, Store(spark, store), "availability_flips", step, pace, settle)
 
 
 def current_flips(store: Store) -> DataFrame:
@@ -56,7 +60,8 @@ def _timeline(transaction: Transaction, arrived: DataFrame) -> DataFrame:
     # Spark pushes filters on dates down to Parquet, but not those on timestamps without a zone.
     first_day = arrived.agg(F.min(F.to_date("checked_at"))).first()[0]
     recent = transaction.read(_LEDGER).filter(F.col("day") >= first_day)
-    known = answers(recent).union(answers(recent.select("before.*"))).union(transaction.read(_NEWEST))
+    before = recent.select("name", *(F.col(f"before_{column}").alias(column) for column in _ANSWER))
+    known = answers(recent).union(answers(before)).union(transaction.read(_NEWEST))
     timeline = timeline.union(known.withColumn("is_known", F.lit(True)))
 
     # Answers before a name's first arrived one share one slot, in which only the last of them stays.
@@ -75,9 +80,12 @@ def _record(transaction: Transaction, timeline: DataFrame) -> None:
     now, earlier = flip(F.col("before")), F.when(is_known, flip(F.col("known_before")))
     entries = placed.filter(~is_known | ~F.equal_null("before", "known_before")).withColumns(
         {"day": F.to_date("checked_at"), "changes_feed": ~now.eqNullSafe(earlier)}
+        | {f"before_{column}": F.col("before")[column] for column in _ANSWER}
     )
-    written = transaction.append(_LEDGER, entries.drop("is_known", "known_before").sortWithinPartitions("day"))
+    entries = entries.drop("is_known", "before", "known_before")
+    written = transaction.append(_LEDGER, entries.sortWithinPartitions("day"))
 
-    revision = F.lit(transaction.version + 1).cast("bigint")
-    revised = written.filter("changes_feed").withColumns({"flip": now, "revision": revision})
+    before = F.struct(*(F.col(f"before_{column}").alias(column) for column in _ANSWER))
+    revision = next_revision(transaction, FLIP_FEED)
+    revised = written.filter("changes_feed").withColumns({"flip": flip(before), "revision": revision})
     transaction.append(FLIP_FEED, revised.select("check_id", "name", "checked_at", "flip.*", "revision"))

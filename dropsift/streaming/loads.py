@@ -7,21 +7,19 @@ from dropsift import schemas
 from dropsift.concurrency import in_parallel
 from dropsift.functions.pages import PageLayout
 from dropsift.operators import feeds, listings, records
-from dropsift.operators.merge import stored_among
-from dropsift.operators.planning import estimated_bytes
+from dropsift.operators.merge import latest_per_key, stored_among
 from dropsift.operators.screening import Blocklist
 from dropsift.plans.namespaces import DEV
 from dropsift.sources.inputs import read_blocklist_lines, stream_parquet
 from dropsift.sources.scratch import cached
 from dropsift.sources.store import Store, Transaction
-from dropsift.streaming.runner import Pace, append_unseen, from_lowest, run_stream
+from dropsift.streaming.runner import Pace, append_unseen, from_lowest, run_stream, take_pending
 
 APPLIED_SCANS = "applied_scans"
 ALERTS = "candidate_alerts"
 
-# The scans of one name are first thinned out in up to this many tasks.
-_ALERT_SALTS = 64
-_ALERT_FILE_BYTES = 16 * 2**20
+_PENDING_LISTED = "pending_listed_domains"
+_PENDING_SCANS = "pending_scans"
 
 
 def stream_ingest_listings(
@@ -38,13 +36,18 @@ def stream_ingest_listings(
             bad_captures, bad_names = listings.set_aside_captures(parsed), listings.set_aside_names(usable)
             in_parallel(
                 spark,
-                lambda: DEV.upsert(transaction, listings.listed_domains(usable)),
+                lambda: transaction.append(_PENDING_LISTED, listings.listed_domains(usable)),
                 lambda: append_unseen(transaction, "streamed_set_aside_captures", bad_captures, "capture_id"),
                 lambda: append_unseen(transaction, "streamed_set_aside_names", bad_names, "capture_id"),
             )
 
+    def settle(transaction: Transaction) -> None:
+        DEV.create(transaction)
+        if (listed := take_pending(transaction, _PENDING_LISTED)) is not None:
+            DEV.upsert_written(transaction, listed.distinct())
+
     arriving = stream_parquet(spark, pages, schemas.LISTING_PAGES, pace.max_files)
-    return run_stream(arriving, Store(spark, store), "ingest_listings", step, pace)
+    return run_stream(arriving, Store(spark, store), "ingest_listings", step, pace, settle)
 
 
 def stream_upsert_scans(spark: SparkSession, store: str, scans: str, *, pace: Pace = Pace()) -> Store:
@@ -61,7 +64,7 @@ def stream_upsert_scans(spark: SparkSession, store: str, scans: str, *, pace: Pa
             is_newer = F.isnull("best_id") | (F.col("scan_id") > F.col("best_id"))
             winners = winners.join(best, "name", "left").filter(is_newer)
         applied = transaction.append(APPLIED_SCANS, winners.select("scan_id", "name", "available", "page_rank"))
-        DEV.upsert(transaction, records.make_domains(applied))
+        transaction.append(_PENDING_SCANS, applied)
 
     def step(transaction: Transaction, batch: DataFrame) -> None:
         in_parallel(
@@ -70,8 +73,13 @@ def stream_upsert_scans(spark: SparkSession, store: str, scans: str, *, pace: Pa
             lambda: append_unseen(transaction, "streamed_refused_scans", records.refused_scans(batch), "scan_id"),
         )
 
+    def settle(transaction: Transaction) -> None:
+        DEV.create(transaction)
+        if (applied := take_pending(transaction, _PENDING_SCANS)) is not None:
+            DEV.upsert_written(transaction, records.make_domains(latest_per_key(applied, ["name"], ["scan_id"])))
+
     arriving = stream_parquet(spark, scans, schemas.DOMAIN_SCANS, pace.max_files)
-    return run_stream(arriving, Store(spark, store), "upsert_scans", step, pace)
+    return run_stream(arriving, Store(spark, store), "upsert_scans", step, pace, settle)
 
 
 def domains_with_scan_ids(store: Store) -> DataFrame:
@@ -84,24 +92,21 @@ def domains_with_scan_ids(store: Store) -> DataFrame:
 def stream_candidate_alerts(
     spark: SparkSession, store: str, scans: str, blocklist: str, *, pace: Pace = Pace()
 ) -> Store:
-    """Append to ``candidate_alerts``, once per name, each free, ranked and clean name that is not stored yet."""
+    """Append to ``candidate_alerts``, once per name, each free, ranked and clean name that is not stored yet.
+
+    The alerts themselves are all that the stream remembers, so a restored store raises none of them again.
+    """
     opened = Store.open(spark, store)
     terms = Blocklist(read_blocklist_lines(spark, blocklist))
 
-    def step(transaction: Transaction, first_offers: DataFrame) -> None:
-        # Caching runs every partition exactly once, which the saving of the stream's state depends on.
-        with cached(first_offers):
-            clean = terms.flag(first_offers).filter(~F.col("censored")).drop("censored")
-            alerts = clean.join(stored_among(transaction.read(DEV.table), first_offers), "name", "left_anti")
-            transaction.append(ALERTS, alerts.repartition(estimated_bytes(first_offers) // _ALERT_FILE_BYTES + 1))
+    def step(transaction: Transaction, offers: DataFrame) -> None:
+        clean = terms.flag(offers).filter(~F.col("censored")).drop("censored")
+        transaction.create(ALERTS, clean.schema)
+        known = transaction.read(DEV.table).select("name").union(transaction.read(ALERTS).select("name"))
+        with cached(latest_per_key(clean, ["name"], ["scan_id"])) as candidates:
+            transaction.append(ALERTS, candidates.join(stored_among(known, candidates), "name", "left_anti"))
 
     arriving = stream_parquet(spark, scans, schemas.DOMAIN_SCANS, pace.max_files)
     offered = feeds.filter_tld(feeds.filter_ranked(feeds.filter_available(arriving)))
-    first_offers = (
-        offered.filter(records.name_problem(F.col("name")).isNull())
-        .select("name", "scan_id", "page_rank", (F.spark_partition_id() % _ALERT_SALTS).alias("salt"))
-        .dropDuplicates(["name", "salt"])
-        .drop("salt")
-        .dropDuplicates(["name"])
-    )
-    return run_stream(first_offers, opened, "candidate_alerts", step, pace)
+    storable = offered.filter(records.name_problem(F.col("name")).isNull()).select("name", "scan_id", "page_rank")
+    return run_stream(storable, opened, "candidate_alerts", step, pace)

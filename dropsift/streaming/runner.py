@@ -7,7 +7,7 @@ what they have seen in tables of the store, and look only at the part that a mic
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropsift.sources.store import Store, Transaction
@@ -22,23 +22,31 @@ class Pace:
 
 
 def run_stream(
-    rows: DataFrame, store: Store, name: str, step: Callable[[Transaction, DataFrame], None], pace: Pace
+    rows: DataFrame,
+    store: Store,
+    name: str,
+    step: Callable[[Transaction, DataFrame], None],
+    pace: Pace,
+    settle: Callable[[Transaction], None] = lambda transaction: None,
 ) -> Store:
     """Call ``step`` with each micro-batch inside a transaction, and wait until the stream ends.
 
     The batch number is published together with the step's changes. A batch that Spark offers again after a stop
     is thus either applied for the first time or recognised and skipped.
+
+    A step only appends. ``settle`` rewrites whole tables from what the steps left pending, and does nothing if they
+    left nothing. A backlog that is read in several batches is settled once, at its end or else by the next run.
     """
+    is_backlog = pace.max_files and not pace.every
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with store.transaction() as transaction:
-            if batch_no > transaction.stream_batches.get(stream_id, -1):
+            if batch_no > transaction.counters.get(stream_id, -1):
                 step(transaction, batch)
-                transaction.stream_batches[stream_id] = batch_no
-            else:
-                # A stream with state has to see the rows again to rebuild it.
-                batch.write.save(format="noop", mode="append")
+                transaction.counters[stream_id] = batch_no
+            if not is_backlog:
+                settle(transaction)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
@@ -47,9 +55,26 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    with store.transaction() as transaction:
+        settle(transaction)
     return store
 
 
+def take_pending(transaction: Transaction, table: str) -> DataFrame | None:
+    """The rows that steps appended to a table, if there are any. The store forgets the table."""
+    if table not in transaction:
+        return None
+    rows = transaction.read(table)
+    del transaction.tables[table]
+    return None if rows.isEmpty() else rows
+
+
+def next_revision(transaction: Transaction, table: str) -> Column:
+    """A number above those of all entries in a ledger, for the entries that are appended next."""
+    transaction.counters[table] = transaction.counters.get(table, 0) + 1
+    return F.lit(transaction.counters[table]).cast("bigint")
+
+
 def from_lowest(ledger: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
     """The part of a ledger from the lowest id among the rows on.
 

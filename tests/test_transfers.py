@@ -203,7 +203,7 @@ def test_restore_gives_back_every_value_and_type(spark, tmp_path, odd_store, sto
         assert restored.read(table).schema == odd_store.read(table).schema
         assert set(rows_of(restored.read(table))) ^ set(rows_of(odd_store.read(table))) == set()
         assert restored.read(table).count() == odd_store.read(table).count()
-        assert restored.snapshot().tables[table].key == "name"
+        assert restored.snapshot().tables[table].comment == odd_store.snapshot().tables[table].comment is not None
 
 
 def test_parquet_export_has_small_zstd_row_groups(spark, tmp_path, store_path):
