@@ -38,7 +38,7 @@ _STATES = np.array([(_ALPHABET + chr(byte)).index(chr(byte)) for byte in range(2
 _COUNTS_SHAPE = (2, _START + 1, _START + 1)
 
 # A transition's probability mixes its own frequency, that between the two character classes, and an even share.
-_BY_CHARACTER, _BY_CLASS, _EVEN = 0.6, 0.35, 0.05
+_BY_CHARACTER, _BY_CLASS, _EVEN = 0.7, 0.29, 0.01
 
 
 class Finding(NamedTuple):
@@ -49,11 +49,11 @@ class Finding(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Flags tokens of ``min_length`` or more that are likelier as random strings by ``min_bits`` per character."""
+    """Flags tokens of ``min_length`` or more that are ``2 ** min_bits`` times likelier as random strings."""
 
     log_ratios: np.ndarray
     min_length: int = 16
-    min_bits: float = 1.0
+    min_bits: float = 10.0
 
     def findings(self, text: Column | str) -> Column:
         """The ``kind``, ``start`` and ``end`` of each secret, in code points, ordered by start and then as ``KINDS``.
@@ -86,14 +86,14 @@ class SecretScanner:
     def scan(self, text: str) -> list[Finding]:
         found = rule_findings(text)
         for token in _free_tokens(text, found, self.min_length):
-            if self.bits_per_character(token[0]) >= self.min_bits:
+            if self.log_likelihood_ratio(token[0]) >= self.min_bits:
                 found.append(Finding(RANDOM_KIND, *token.span()))
         return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
-    def bits_per_character(self, token: str) -> float:
-        """The mean log-likelihood ratio of the token's transitions; positive where it looks random."""
+    def log_likelihood_ratio(self, token: str) -> float:
+        """In bits; positive where the token looks random."""
         states = _STATES[np.frombuffer(token.encode(), np.uint8)]
-        return float(self.log_ratios[np.append(_START, states[:-1]), states].mean())
+        return float(self.log_ratios[np.append(_START, states[:-1]), states].sum())
 
 
 def train_scanner(samples: DataFrame, **thresholds: float) -> SecretScanner:
@@ -112,13 +112,13 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
     """Samples for ``train_scanner`` from a corpus that nobody labelled by hand.
 
     What a rule finds is a secret, and every other long token is ordinary. As the rules know few alphabets, each
-    secret also adds its SHA-256 in Base64, which is as random and has both cases.
+    secret also adds its SHA-256 in Base64, as it is and in upper case.
     """
     arrow_type = pa.list_(pa.struct({"sample": pa.string(), "is_secret": pa.bool_()}))
     label = _on_suspects(_samples, MIN_SAMPLE_LENGTH, [], arrow_type)
     samples = text_function(label, "array<struct<sample: string, is_secret: boolean>>")
     in_base64 = F.base64(F.unhex(F.sha2("sample", 256)))
-    variants = F.when(F.col("is_secret"), F.array("sample", in_base64)).otherwise(F.array("sample"))
+    variants = F.when(F.col("is_secret"), F.array("sample", in_base64, F.upper(in_base64))).otherwise(F.array("sample"))
     found = use_all_cores(docs.select("text")).select(F.inline(samples("text")))
     return found.select(F.explode(variants).alias("sample"), "is_secret")
 
