@@ -112,7 +112,8 @@ class AttentionModel:
         keys = part["embedding"].take(inputs, axis=0)
         current = keys[:, -stride:].reshape(-1, width)
         queries = (current @ part["query_key"]).reshape(-1, stride, width)
-        attention = queries @ np.ascontiguousarray(keys.mT)
+        key_columns = np.ascontiguousarray(keys.mT)
+        attention = queries @ key_columns
         np.exp(np.clip(attention, -_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
         attention *= np.exp(part["distance"])[self._distance] * (self._distance >= 0)
         attention *= (1 / (attention.reshape(-1, len(ones)) @ ones)).reshape(-1, stride, 1)
@@ -128,7 +129,7 @@ class AttentionModel:
             d_hidden *= 1 - hidden * hidden
             slope["value"][:] = attended.T @ d_hidden
             d_attended = (d_hidden @ part["value"].T).reshape(-1, stride, width)
-            d_affinity = d_attended @ np.ascontiguousarray(keys.mT)
+            d_affinity = d_attended @ key_columns
             d_affinity -= ((d_affinity * attention).reshape(-1, len(ones)) @ ones).reshape(-1, stride, 1)
             d_affinity *= attention
             np.add.at(slope["distance"], self._distance, d_affinity.sum(axis=0))
@@ -151,39 +152,34 @@ class AttentionModel:
         """
         classes = self._class.take(targets)
         order = np.argsort(classes, kind="stable")
-        classes = classes.take(order)
-        rows = np.searchsorted(classes, np.arange(len(self._class_bounds), dtype=np.uint8)).tolist()
-        order, classes = order[: rows[-1]], classes[: rows[-1]].astype(np.intp)
-        states, members = hidden.take(order, axis=0), targets.take(order) - self._class_bounds.take(classes)
-        chances = np.ones(len(states), states.dtype)
-        d_states = None if slope is None else np.zeros_like(states)
-        columns, bounds = np.arange(len(states)), self._class_bounds.tolist()
-
-        levels = [("classes", slice(None), slice(None), classes)]
-        levels += [
+        classes, states = classes.take(order).astype(np.intp), hidden.take(order, axis=0)
+        members, columns = targets.take(order) - self._class_bounds.take(classes), np.arange(len(order))
+        rows, bounds = np.searchsorted(classes, range(len(self._class_bounds))).tolist(), self._class_bounds.tolist()
+        levels = [("classes", slice(None), slice(rows[-1]), classes)] + [
             ("symbols", slice(bounds[at], bounds[at + 1]), slice(rows[at], rows[at + 1]), members)
             for at in range(len(rows) - 1)
             if rows[at] < rows[at + 1]
         ]
+
+        chances, ones = np.ones(len(states), states.dtype), np.ones(bounds[-1], states.dtype)
+        state_columns, d_states = np.ascontiguousarray(states.T), None if slope is None else np.zeros_like(states)
         for name, outputs, span, wanted in levels:
-            weights, inputs = part[name][outputs], states[span]
-            odds = weights @ inputs.T
+            weights = part[name][outputs]
+            odds = weights @ state_columns[:, span]
             np.exp(odds, out=odds)
-            scale, picked = 1 / odds.sum(axis=0), wanted[span] * len(inputs) + columns[: len(inputs)]
-            chances[span] *= odds.take(picked) * scale
+            scale, picked = 1 / (ones[: len(odds)] @ odds), wanted[span] * odds.shape[1] + columns[: odds.shape[1]]
+            chance = odds.take(picked) * scale
+            chances[span] *= chance
             if slope is not None:
                 odds *= scale
-                odds.ravel()[picked] -= 1
-                np.matmul(odds, inputs, out=slope[name][outputs])
+                odds.put(picked, chance - 1)
+                np.matmul(odds, states[span], out=slope[name][outputs])
                 d_states[span] += odds.T @ weights
 
-        scores = np.zeros(len(hidden), hidden.dtype)
-        scores[order] = np.log(np.maximum(chances, np.finfo(chances.dtype).tiny))
-        if slope is None:
-            return scores, None
-        d_hidden = np.zeros_like(hidden)
-        d_hidden[order] = d_states
-        return scores, d_hidden
+        back = np.empty_like(order)
+        back[order] = columns
+        scores = np.log(np.maximum(chances, np.finfo(chances.dtype).tiny)).take(back)
+        return scores, None if slope is None else d_states.take(back, axis=0)
 
     def _parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a flat vector as the model's matrices."""
