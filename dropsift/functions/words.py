@@ -3,8 +3,6 @@
 import math
 from collections.abc import Mapping
 
-MAX_WORD_LENGTH = 20
-
 # Costs are negative log probabilities. An unknown word pays once for being new and then for each character.
 _NEW_WORD_COST = 5.0
 _LETTER_COST = 2.8
@@ -12,8 +10,8 @@ _NUMBER_COST = 1.0
 
 
 def split_words(text: str, costs: Mapping[str, float]) -> list[str]:
-    """The cheapest way to read the text as known words, numbers and unknown words. Linear in its length."""
-    best = [(0.0, 0)]
+    """The cheapest way to read the text as known words, numbers and unknown words."""
+    best, lengths = [(0.0, 0)], {len(word) for word in costs}
     unknown, number_start = (math.inf, 0), 0
     for end, character in enumerate(text, start=1):
         cost, start = min(unknown, (best[-1][0] + _NEW_WORD_COST, end - 1))
@@ -22,7 +20,7 @@ def split_words(text: str, costs: Mapping[str, float]) -> list[str]:
             choice = min(choice, (best[number_start][0] + _NUMBER_COST, number_start))
         else:
             number_start = end
-        for start in range(max(0, end - MAX_WORD_LENGTH), end):
+        for start in (end - length for length in lengths if length <= end):
             if (cost := costs.get(text[start:end])) is not None:
                 choice = min(choice, (best[start][0] + cost, start))
         best.append(choice)

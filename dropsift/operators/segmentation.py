@@ -1,51 +1,57 @@
-"""Split names into words, so that a short term inside a harmless word no longer censors the name."""
+"""Split names into words, so that a short term inside a harmless word no longer censors the name.
 
-import math
+The vocabulary stays a table of any size. Each distinct label is joined to it piece by piece, and the splitter sees
+only the words that this label holds.
+"""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropsift.functions.names import screened_text
-from dropsift.functions.words import MAX_WORD_LENGTH, split_words
-from dropsift.operators.planning import use_all_cores
+from dropsift.functions.names import fingerprint, screened_text
+from dropsift.functions.words import split_words
+from dropsift.operators.planning import use_all_cores, with_computed_once
 from dropsift.operators.screening import Blocklist
+from dropsift.operators.skew import lookup_join
 from dropsift.sources.scratch import materialize
 
-# The size of the word model, which bounds what is sent to the executors. Rarer words are read as unknown ones.
-VOCABULARY_SIZE = 200_000
 
-
-def learn_vocabulary(domains: DataFrame, blocklist: Blocklist) -> DataFrame:
+def learn_vocabulary(domains: DataFrame, blocklist: Blocklist, dictionary: DataFrame | None = None) -> DataFrame:
     """Each ``word`` with its ``count``, from what stands between the hyphens and dots of names and terms.
 
-    A name without a hyphen does not show where its words end, so only its later labels count.
+    A name without a hyphen does not show where its words end, so only its later labels count. A ``dictionary`` adds
+    the positive ``occurrences`` of each ``word``, trimmed and in lower case. A single character is no word.
     """
     text = screened_text("name")
     spelled_out = F.when(text.contains("-"), text).otherwise(F.regexp_replace(text, r"\A[^.]*", ""))
     in_names = domains.select(F.explode(F.array_distinct(F.split(spelled_out, r"[-.0-9]+"))).alias("word"))
     in_terms = blocklist.terms.select(F.explode(F.split("term", r"[-.]")))
-    return in_names.union(in_terms).filter(F.length("word").between(2, MAX_WORD_LENGTH)).groupBy("word").count()
+    entries = in_names.union(in_terms).withColumn("count", F.lit(1))
+    if dictionary is not None:
+        entries = entries.union(dictionary.select(F.lower(F.trim("word")), "occurrences").filter("occurrences > 0"))
+    return entries.filter(F.length("word") > 1).groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def segment_name_words(domains: DataFrame, blocklist: Blocklist, long_term: int = 4) -> DataFrame:
+def segment_name_words(
+    domains: DataFrame, blocklist: Blocklist, dictionary: DataFrame | None = None, long_term: int = 4
+) -> DataFrame:
     """Each name's ``words``, whether it holds a term anywhere, and whether it is ``censored`` word by word.
 
     Terms of ``long_term`` characters or more are seldom there by chance and count anywhere. Shorter ones count
     only as whole words.
     """
-    costs = domains.sparkSession.sparkContext.broadcast(_word_costs(learn_vocabulary(domains, blocklist)))
-
-    @F.arrow_udf("string")
-    def hyphenated(texts: pa.Array) -> pa.Array:
-        def label_words(label: str) -> str:
-            return "-".join("-".join(split_words(part, costs.value)) for part in label.split("-"))
-
-        labels = {label for text in texts.to_pylist() for label in text.split(".")}
-        words = {label: label_words(label) for label in labels}
-        return pa.array([".".join(map(words.get, text.split("."))) for text in texts.to_pylist()], pa.string())
+    # A name is taken apart into labels and the separators between them, and put together again with split labels.
+    parts = F.posexplode_outer(F.regexp_extract_all(screened_text("name"), F.lit("[^-.]+|[-.]"), 0))
+    labels = (
+        with_computed_once(domains.select("name"), name_key=fingerprint(F.col("name")))
+        .select("*", parts.alias("place", "label"))
+        .withColumn("name", F.when(F.zeroifnull("place") == 0, F.col("name")))
+    )
+    split = split_labels(labels.select("label").dropna(), learn_vocabulary(domains, blocklist, dictionary))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "words")))["words"]
+    names = lookup_join(labels, split, ["label"], "left").groupBy("name_key")
+    names = materialize(names.agg(F.max("name").alias("name"), F.array_join(in_order, "").alias("words")))
 
-    names = use_all_cores(domains.select("name")).select("name", hyphenated(screened_text("name")).alias("words"))
     names = blocklist.flag(names, "by_substring")
     names = blocklist.flag(names, "by_long_term", min_length=long_term)
     names = blocklist.flag(names, "by_word", mode="token", text=F.col("words"))
@@ -57,13 +63,37 @@ def segment_name_words(domains: DataFrame, blocklist: Blocklist, long_term: int
     )
 
 
-def _word_costs(vocabulary: DataFrame) -> dict[str, float]:
-    """The negative log frequency of the commonest words, down to the lowest count at which they still fit."""
-    vocabulary = materialize(vocabulary)
-    # N words in all have fewer than the square root of 2N different counts, so this window stays small.
-    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
-    at_least = histogram.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
-    lowest = at_least.filter(F.col("words") <= VOCABULARY_SIZE).agg(F.min("count")).scalar()
-    commonest = vocabulary.filter(F.col("count") >= lowest).collect()
-    total = sum(count for _, count in commonest)
-    return {word: math.log(total / count) for word, count in commonest}
+def split_labels(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each distinct ``label`` with its likeliest ``words``, joined by hyphens."""
+    labels = materialize(labels.distinct().withColumn("key", fingerprint(F.col("label"))))
+    known = _words_within(labels, materialize(vocabulary)).groupBy("key")
+    known = known.agg(F.collect_set(F.struct("word", "cost")).alias("known"))
+
+    @F.arrow_udf("string")
+    def hyphenated(texts: pa.Array, words: pa.Array, costs: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), words.to_pylist(), costs.to_pylist())
+        splits = (split_words(text, dict(zip(own or (), prices or ()))) for text, own, prices in rows)
+        return pa.array(["-".join(split) for split in splits], pa.string())
+
+    words = hyphenated("label", "known.word", "known.cost")
+    return labels.join(known, "key", "left").select("label", words.alias("words"))
+
+
+def _words_within(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``word`` and ``cost``, its negative log frequency, of every piece of a label that the vocabulary has.
+
+    Pieces are cut at each byte length that some word has, and meet the words by hash. A chance meeting does no harm,
+    since the splitter looks for the word itself.
+    """
+    size = F.octet_length("word")
+    sizes, total = vocabulary.agg(F.collect_set(size)).scalar(), vocabulary.agg(F.sum("count")).scalar()
+    words = vocabulary.select(F.xxhash64("word").alias("piece"), "word", F.log(total / F.col("count")).alias("cost"))
+    pieces = (
+        with_computed_once(use_all_cores(labels), data=F.col("label").cast("binary"))
+        .withColumn("sizes", sizes)
+        .withColumn("size", F.explode("sizes"))
+        .filter(F.col("size") <= F.length("data"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("data") - F.col("size") + 1)))
+        .select("key", F.xxhash64(F.substring("data", "start", "size")).alias("piece"))
+    )
+    return pieces.join(words, "piece")

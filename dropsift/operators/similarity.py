@@ -24,16 +24,18 @@ MAX_BUCKET = 32
 SLICE_LABELS = 2000
 
 
-def similar_labels(domains: DataFrame, threshold: float = 0.7) -> DataFrame:
+def similar_labels(domains: DataFrame, threshold: float = 0.7, band_length: int = 4) -> DataFrame:
     """Pairs of first labels, in code point order, whose trigrams have a Jaccard index of ``threshold`` or more.
 
-    Each pair comes with its exact ``similarity``. A small share of the pairs may be missing.
+    Each pair comes with its exact ``similarity``. A small share of the pairs may be missing, and whether one is does
+    not depend on the other names. A larger ``band_length`` takes more bands for the same share, but lets fewer
+    labels meet by chance, which pays off from millions of labels on.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("The threshold lies between 0 and 1")
+    if not 0 < threshold < 1 or band_length < 1:
+        raise ValueError("The threshold lies between 0 and 1, and a band holds at least one value")
     labels = domains.select(first_label("name").alias("label")).filter(F.length("label") >= GRAM_LENGTH).distinct()
     labels = materialize(labels)
-    buckets = _buckets(F.transform(_grams("label"), lambda gram: F.xxhash64(gram)), labels.count(), threshold)
+    buckets = _buckets(F.transform(_grams("label"), lambda gram: F.xxhash64(gram)), band_length, threshold)
     members = materialize(use_all_cores(labels).withColumn("bucket", F.explode(buckets)))
 
     sizes = members.groupBy("bucket").count().filter(F.col("count") > 1)
@@ -48,9 +50,8 @@ def _grams(label: str) -> Column:
     return F.array_distinct(character_grams(F.col(label), GRAM_LENGTH))
 
 
-def _buckets(gram_hashes: Column, label_count: int, threshold: float) -> Column:
-    """One key per band of MinHash values. Bands lengthen with the table, which keeps chance meetings rare."""
-    band_length = max(4, round(math.log10(max(label_count, 1))) - 1)
+def _buckets(gram_hashes: Column, band_length: int, threshold: float) -> Column:
+    """One key per band of MinHash values."""
     band_count = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**band_length)))
     seeds = np.random.default_rng(0).integers(2**64, size=(band_count, band_length, 2), dtype=np.uint64)
 

@@ -7,6 +7,7 @@ from dropsift.plans import upkeep
 from dropsift.plans.namespaces import DEV
 from dropsift.queries.common import HOLDS_TERM, SCREENED_TEXT, TERMS, blocklist_of, trial_store, with_text_id
 from dropsift.sources.inputs import read_table, table_path
+from dropsift.sources.location import Location
 
 _HITS = f"""(
     SELECT name, term, count(*) OVER (PARTITION BY name) AS terms,
@@ -54,5 +55,8 @@ def blocklist_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_name_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored name split into words, and screened word by word."""
-    return segmentation.segment_name_words(read_table(spark, data_dir, "dev_domains"), blocklist_of(spark, data_dir))
+    """Each stored name split into words, with the help of ``word_counts`` if present, and screened word by word."""
+    has_dictionary = Location(spark, table_path(data_dir, "word_counts")).exists()
+    dictionary = read_table(spark, data_dir, "word_counts") if has_dictionary else None
+    domains = read_table(spark, data_dir, "dev_domains")
+    return segmentation.segment_name_words(domains, blocklist_of(spark, data_dir), dictionary)

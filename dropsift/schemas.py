@@ -104,6 +104,8 @@ DOMAIN_DETAILS = _plain(
 
 BACKLINKS = _plain(source_name=_TEXT, target_name=_TEXT, nofollow=_BOOL, seen_on=_DATE)
 
+WORD_COUNTS = _plain(entry_id=_LONG, word=_TEXT, occurrences=_INT)
+
 BY_TABLE = {
     "dev_domains": DEV_DOMAINS,
     "prod_domains": PROD_DOMAINS,
@@ -115,4 +117,5 @@ BY_TABLE = {
     "blocklist_lines": BLOCKLIST_LINES,
     "domain_details": DOMAIN_DETAILS,
     "backlinks": BACKLINKS,
+    "word_counts": WORD_COUNTS,
 }

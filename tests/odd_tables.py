@@ -98,6 +98,7 @@ def write_odd_tables(folder: Path, seed: int) -> Path:
         "backlinks": resent(
             rows(300, None, source_name=names, target_name=[*names, None], nofollow=_FLAGS, seen_on=_DATES[1:])
         ),
+        "word_counts": rows(30, "entry_id", word=[None, " ", " AB ", *_LABELS], occurrences=_INTS),
     }
     for table, table_rows in tables.items():
         save(folder, table, table_rows)

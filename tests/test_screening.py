@@ -108,3 +108,21 @@ def test_short_term_counts_only_as_a_word(spark):
     assert words["hogear.com"] == ["ho gear", True, True]
     assert words["xvlorkx.com"][1:] == [True, True]
     assert words[""] == words["-.-"] == ["", False, False]
+
+
+def test_no_word_is_too_rare_or_too_long(spark):
+    long_word = "abcdefghijklmnopqrstuvwxy"
+    rare = spark.range(200_001).selectExpr("concat('q', translate(id, '0123456789', 'bcdfgjklmn'), '-.com') AS name")
+    names = named(spark, ["gear-shop.com", f"{long_word}-7.com", "gearshop.com", f"{long_word}{long_word}gear.com"])
+    result = segment_name_words(rare.union(names.select("name")), blocklist(spark, ["ho"]))
+    assert rows_of(result.filter("name NOT LIKE '%-%'"), "words", "censored") == [
+        (f"{long_word} {long_word} gear", False),
+        ("gear shop", False),
+    ]
+
+
+def test_a_dictionary_decides_between_splits(spark):
+    entries = [(" Car", 40), ("car", 40), ("petshop ", 50), ("carpet", 1), ("shop", 9), ("öl", 5), ("carpetshop", -1)]
+    dictionary = frame(spark, "word_counts", [{"word": word, "occurrences": count} for word, count in entries])
+    result = segment_name_words(named(spark, ["CarPetshopÖl.com"]), blocklist(spark, ["ho"]), dictionary)
+    assert rows_of(result) == [("CarPetshopÖl.com", "car petshop öl", True, False)]
