@@ -1,7 +1,7 @@
 """Per-page helper that pairs up the tags of untidy HTML, which no Spark function can do.
 
-It knows omitted end tags and void and raw-text elements. It does not reopen formatting elements that overlap,
-as in ``<b><i></b></i>``.
+It knows omitted end tags, void, raw-text and self-closing elements, and links that end inside a block. It does not
+reopen formatting elements that overlap, as in ``<b><i></b></i>``.
 """
 
 import re
@@ -17,6 +17,8 @@ _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hr li main menu nav ol p pre section summary table ul".split()
 )
+_FOREIGN = ("math", "svg")
+_HTML_WITHIN_FOREIGN = ("desc", "foreignobject", "mi", "mn", "mo", "ms", "mtext")
 _CELLS = {"td", "th"}
 _SECTIONS = {"tbody", "tfoot", "thead"}
 TABLE_PARTS = _CELLS | _SECTIONS | {"caption", "col", "colgroup", "tr"}
@@ -24,7 +26,7 @@ TABLE_PARTS = _CELLS | _SECTIONS | {"caption", "col", "colgroup", "tr"}
 # The open elements that a search for the element to close does not look past.
 _SCOPE = _CELLS | {"caption", "table"}
 _INLINE_SCOPE = _SCOPE | _BLOCKS
-_CLOSES_ITS_OWN_KIND = {"a": _INLINE_SCOPE, "li": _INLINE_SCOPE - {"address", "div", "p"}, "table": _SCOPE}
+_CLOSES_ITS_OWN_KIND = {"li": _INLINE_SCOPE - {"address", "div", "p"}, "table": _SCOPE}
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
 _TOKEN = re.compile(
@@ -44,12 +46,15 @@ class Markup(str):
 
 
 class Element:
-    """A start tag. ``first:last`` is its content among the page's nodes, and ``cells`` are those of its row."""
+    """A start tag. ``first:last`` is its content among the page's nodes, and ``cells`` are those of its row.
 
-    __slots__ = ("tag", "attributes", "first", "last", "scope", "cells")
+    Where several elements end in the node at ``last``, the first ``closes`` characters of that are content too.
+    """
+
+    __slots__ = ("tag", "attributes", "first", "last", "closes", "scope", "cells")
 
     def __init__(self, tag: str, attributes: dict[str, str], first: int, parent: "Element | None"):
-        self.tag, self.attributes, self.first, self.last = tag, attributes, first, first
+        self.tag, self.attributes, self.first, self.last, self.closes = tag, attributes, first, first, 0
         self.scope = parent and (parent if parent.tag in _SCOPE else parent.scope)
         self.cells = parent.cells if parent and tag != "tr" else []
         if tag in _CELLS:
@@ -80,7 +85,8 @@ class Page:
 
     def inner_html(self, element: Element) -> str:
         """The content of an element as a browser writes it."""
-        return "".join(map(_written, self.nodes[element.first : element.last]))
+        end_tags = self.nodes[element.last][: element.closes] if element.closes else ""
+        return "".join(map(_written, self.nodes[element.first : element.last])) + end_tags
 
     def _read_token(self, html: str, position: int) -> int:
         token = _TOKEN.match(html, position)
@@ -93,8 +99,11 @@ class Page:
         elif closed and slash:
             self._end(tag.lower())
         elif closed:
-            self._start(tag := tag.lower(), attributes)
-            if tag in RAW_TEXT:
+            is_foreign = (tag := tag.lower()) in _FOREIGN or self._depth(_FOREIGN, _HTML_WITHIN_FOREIGN)
+            self._start(tag, attributes)
+            if is_foreign and self._open[-1].tag == tag and _ATTRIBUTE.sub("", attributes).endswith("/"):
+                self._close_from(len(self._open) - 1)
+            elif tag in RAW_TEXT:
                 end = _RAW_TEXT_END[tag].search(html, position)
                 position = end.start() if end else len(html)
                 self.nodes.append(Markup(html[token.end() : position]))
@@ -103,16 +112,47 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in TABLE_PARTS and not self._return_to_table(tag):
             return
+        if tag == "a":
+            self._end_link()
         if tag in _CLOSES_ITS_OWN_KIND:
             self._close_from(self._depth((tag,), _CLOSES_ITS_OWN_KIND[tag]))
         if tag in _BLOCKS:
             self._close_from(self._depth(("p",), _SCOPE))
             if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
                 self._close_from(len(self._open) - 1)
+        # A block in a link gets a free place on either side of its start tag, in case the link ends inside it.
+        places = [Markup()] if tag in _BLOCKS and self._depths["a"][-1] else []
+        self.nodes += places
         self._insert(tag, attributes)
+        self.nodes += places
+
+    def _end_link(self) -> None:
+        """Close the open link. It ends before any block that is open in it, and goes on as a copy in that block."""
+        if not (depth := self._depth(("a",), _SCOPE)):
+            return
+        link, waiting, blocks = self._open[depth], [], []
+        for element in self._open[depth:]:
+            self._depths[element.tag].pop()
+            if element.tag in _BLOCKS:
+                end_tags = ""
+                for inline in reversed(waiting):
+                    inline.last, inline.closes = element.first - 2, len(end_tags)
+                    end_tags += f"</{inline.tag}>"
+                self.nodes[element.first - 2] = Markup(end_tags)
+                self.nodes[element.first] = Element("a", link.attributes, element.first + 1, element)
+                waiting = [self.nodes[element.first]]
+                blocks.append(element)
+            else:
+                waiting.append(element)
+        self._open[depth:] = blocks + waiting
+        for place, element in enumerate(self._open[depth:], start=depth):
+            self._depths[element.tag].append(place)
+        self._close_from(depth + len(blocks))
 
     def _end(self, tag: str) -> None:
-        if tag in ("body", "html"):
+        if tag == "a":
+            self._end_link()
+        if tag in ("a", "body", "html"):
             return
         scope = ("table",) if tag in TABLE_PARTS or tag == "table" else _SCOPE if tag in _BLOCKS else _INLINE_SCOPE
         self._close_from(self._depth(_HEADINGS if tag in _HEADINGS else (tag,), scope))

@@ -52,6 +52,13 @@ def test_page_without_parts(html):
         (f"<i {LINK}>a<i {LINK}>b</i></i>", [f"a<i {LINK}>b</i>", "b"]),
         (f"<table><tr><td><a {LINK}>in.com</a></table><a {LINK}>after.com</a>", ["in.com", "after.com"]),
         (f"</div><a {LINK}>a.com</a>", ["a.com"]),
+        (f"<a {LINK}><svg/>a.com</a>", ["<svg></svg>a.com"]),
+        (f"<a {LINK}><svg><title/><g x='1'/></svg>a.com</a>", ['<svg><title></title><g x="1"></g></svg>a.com']),
+        (f"<a {LINK}><math x=1/>a</math><b/>.com</a>", ['<math x="1/">a</math><b>.com</b>']),
+        (f"<a {LINK}><p>a.com</a> sold", ["", "a.com"]),
+        (f"<a {LINK}><p>a.com</p></a> sold", ["<p>a.com</p>"]),
+        (f"<a {LINK}><b>x<div>y<p><i>a.com</a> sold", ["<b>x</b>", "y", "<i>a.com</i>"]),
+        (f"<a {LINK}><div>a.com<a {LINK}>b.com", ["", "a.com", "b.com"]),
         ('<a class="exp-domain-links">a.com</a>', []),
         ('<a data-class="exp-domain-link" class="not-exp-domain-link">a.com</a>', []),
         ('<a class="x\xa0exp-domain-link">a.com</a>', []),
@@ -108,7 +115,7 @@ def test_other_layout():
     assert read_page(page, layout) == PageParts("Hi", ["3"], ["x"], ["4"])
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", "<b>", '<i x="', "<", "&", "<div>", "</i>", "<tr><td>"])
+@pytest.mark.parametrize("piece", ["<a ", "<!--", "<b>", '<i x="', "<", "&", "<div>", "</i>", "<tr><td>", "<a><div>"])
 def test_long_runs_of_broken_markup_take_little_time(piece):
     started = time.perf_counter()
     read_page(in_cell(f"<a {LINK}>" + piece * 50_000))

@@ -55,6 +55,16 @@ JSON_LINES = {
     '{"x": {"name": 1}, "Valid": 1, "seal": 1, "name": "a", "censored": true}': ("a", None, None, 0, True),
     '{"name": "a", "page_rank": -25e-4, "available": false}': ("a", False, None, Decimal("-0.003"), None),
     '{"name": "a", "page_rank": 999999999999999.999}': ("a", None, None, Decimal("999999999999999.999"), None),
+    **{
+        f'{{"name": "a", "page_rank": {given}}}': ("a", None, None, Decimal(stored), None)
+        for given, stored in {
+            "9.99999999999999999e14": "999999999999999.999",
+            "1.23456789012345678e14": "123456789012345.678",
+            "0.0004" + "9" * 60: "0",
+            "-1e-999999999": "0",
+        }.items()
+    },
+    '{"name": "a", "page_rank": 9.999999999999999995e14}': "rank_out_of_range",
     **dict.fromkeys(['{"name": "a"', '[{"name": "a"}]', "null", '"a"', " ", "{'name': 'a'}"], "not_an_object"),
     **{'{"name": "a"}' + rest: "not_an_object" for rest in (" x", "{}", ",{}", ',{"seal": 1}]', "]", ",")},
     '{"name": "a", "page_rank": NaN}': "not_an_object",
@@ -185,20 +195,44 @@ def test_missing_connectors_are_named(spark, store_path):
         imports.import_files(spark, store_path, "csv", ["s3a://bucket/drop"], endpoint="https://objects.example")
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_endpoint_reaches_the_tasks_that_read_a_bucket(spark, tmp_path, store_path, file_format):
+    # In place of an S3 connector, Hadoop's mount table serves the bucket. The endpoint setting is made to complete
+    # the name of that class, so whatever opens the bucket without the setting fails.
+    (tmp_path / "drop.csv").write_text("from-the-endpoint,,,,")
+    pq.write_table(pa.table({"name": ["from-the-endpoint"]}), tmp_path / "drop.parquet")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    mount = {
+        "fs.s3a.impl": "org.apache.hadoop.fs.${fs.s3a.bucket.drops.endpoint}.ViewFileSystemOverloadScheme",
+        "fs.s3a.impl.disable.cache": "true",
+        "fs.viewfs.mounttable.drops.link./in": tmp_path.as_uri(),
+    }
+    earlier = {key: hadoop.getRaw(key) for key in mount}
+    try:
+        for key, value in mount.items():
+            hadoop.set(key, value)
+        sources = [f"s3a://drops/in/drop.{file_format}"]
+        store = imports.import_files(spark, store_path, file_format, sources, endpoint="viewfs")
+    finally:
+        for key, value in earlier.items():
+            hadoop.unset(key) if value is None else hadoop.set(key, value)
+    assert column_of(store.read("dev_domains"), "name") == ["from-the-endpoint"]
+
+
 @pytest.fixture
 def odd_store(spark, tmp_path, store_path):
     pieces = ["", "a", "|", '"', "\\", "\t", "\n", "\r", " ", "#", ",", "\ufeff", "\0", "🌿"]
     names = {"".join(parts) for parts in itertools.product(pieces, repeat=3)} | {"NULL", "\\N", "name", "x" * 70_000}
     dev = [{"id": 2**64 - n, "name": name, "page_rank": Decimal("-0.001")} for n, name in enumerate(names, start=1)]
     prod = [{"id": name, "name": name, "valid": True} for name in names] + [{"id": None, "name": "no id"}]
-    create_domains(spark, store_path, adopt=save(tmp_path, "dev_domains", dev))
+    create_domains(spark, store_path, adopt=save(tmp_path, "dev_domains", dev), unchecked=True)
     return create_domains(spark, store_path, namespace="prod", adopt=save(tmp_path, "prod_domains", prod))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_restore_gives_back_every_value_and_type(spark, tmp_path, odd_store, store_path, file_format):
     backups.export_database(spark, store_path, str(tmp_path / "export"), file_format=file_format)
-    restored = backups.import_database(spark, str(tmp_path / "restored"), str(tmp_path / "export"))
+    restored = backups.import_database(spark, str(tmp_path / "restored"), str(tmp_path / "export"), unchecked=True)
     for table in ("dev_domains", "prod_domains"):
         assert restored.read(table).schema == odd_store.read(table).schema
         assert set(rows_of(restored.read(table))) ^ set(rows_of(odd_store.read(table))) == set()
@@ -257,5 +291,5 @@ def test_cut_off_export_restores_no_table(spark, tmp_path, odd_store, store_path
 def test_export_survives_a_copy_without_hidden_files(spark, tmp_path, odd_store, store_path):
     backups.export_database(spark, store_path, str(tmp_path / "export"))
     shutil.copytree(tmp_path / "export", tmp_path / "copy", ignore=shutil.ignore_patterns(".*", "_*"))
-    restored = backups.import_database(spark, str(tmp_path / "restored"), str(tmp_path / "copy"))
+    restored = backups.import_database(spark, str(tmp_path / "restored"), str(tmp_path / "copy"), unchecked=True)
     assert restored.read("dev_domains").count() == odd_store.read("dev_domains").count()
