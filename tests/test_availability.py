@@ -3,7 +3,7 @@
 import io
 from contextlib import nullcontext
 from decimal import Decimal
-from urllib import error, request
+from urllib import error
 
 import pytest
 
@@ -12,9 +12,12 @@ from dropsift.plans import checker, upkeep
 from dropsift.plans.namespaces import create_domains
 from dropsift.schemas import AVAILABILITY_CHECKS
 from dropsift.sources.inputs import read_parquet
-from dropsift.sources.registrar import RdapLookup, SlowDown, ask_registrar
+from dropsift.sources.registrar import RateLimit, RdapLookup, SlowDown, ask_registrar
 from tests.builders import at, column_of, frame, named, rows_of, save
 
+# These addresses are made up, and no test opens them.
+REGISTRIES = {"com": "https://com.example/", ".co.uk": "https://uk.example/v1"}
+
 DOMAINS = [
     {"name": "late", "valid": False, "page_rank": Decimal(1)},
     {"name": "tied", "valid": True, "page_rank": Decimal(2)},
@@ -83,7 +86,7 @@ def test_lookups_are_logged_under_new_ids(spark, checks):
         return name != "taken"
 
     names = named(spark, ["free", "taken", "broken", "once-busy", "always-busy"])
-    checker.log_lookups(names, checks, lookup, provider="test", per_second=1000)
+    checker.log_lookups(names, checks, lookup, provider="test", limit=RateLimit(1000))
     log = read_parquet(spark, checks, AVAILABILITY_CHECKS)
     assert len(set(column_of(log, "check_id"))) == len(CHECKS) + 5
     assert rows_of(log.filter(f"check_id > {len(CHECKS)}"), "name", "available", "error_text") == [
@@ -96,21 +99,20 @@ def test_lookups_are_logged_under_new_ids(spark, checks):
     assert log.filter("provider = 'test' AND received_at >= checked_at").count() == 5
 
 
-def test_live_check_takes_the_head_of_the_queue(spark, store_path, checks, monkeypatch):
-    monkeypatch.setattr(checker, "RdapLookup", lambda url: lambda name: True)
+def test_live_check_takes_the_head_of_the_queue(spark, store_path, checks):
     checker.recheck_queue(spark, store_path, checks)
-    checker.check_availability_live(spark, store_path, checks, "https://rdap.example", queued=1)
+    checker.check_availability_live(spark, store_path, checks, REGISTRIES, queued=1)
     log = read_parquet(spark, checks, AVAILABILITY_CHECKS)
-    assert column_of(log.filter("provider = 'https://rdap.example'"), "name") == ["unchecked"]
+    assert column_of(log.filter("provider = 'rdap'"), "name") == ["unchecked"]
 
 
 def test_all_connections_together_keep_to_the_rate(spark):
-    answers = ask_registrar(named(spark, map(str, range(42))), lambda name: True, per_second=40, connections=2)
+    answers = ask_registrar(named(spark, map(str, range(42))), lambda name: True, RateLimit(40, connections=2))
     times = column_of(answers, "checked_at")
     assert (times[-1] - times[0]).total_seconds() >= 0.99
 
 
-def test_rdap_replies(monkeypatch):
+def test_rdap_replies():
     urls, codes = [], iter([200, 404, 429, 500])
 
     def reply(url, timeout):
@@ -119,12 +121,44 @@ def test_rdap_replies(monkeypatch):
             raise error.HTTPError(url, code, "", {"Retry-After": "7"}, io.BytesIO())
         return nullcontext()
 
-    monkeypatch.setattr(request, "urlopen", reply)
-    lookup = RdapLookup("https://rdap.example/")
-    assert (lookup("bücher.com"), lookup("free.com")) == (False, True)
-    assert urls[0] == "https://rdap.example/domain/xn--bcher-kva.com"
+    lookup = RdapLookup(REGISTRIES, open_url=reply)
+    assert (lookup("Bücher.com"), lookup("free.co.uk")) == (False, True)
+    assert urls == ["https://com.example/domain/xn--bcher-kva.com", "https://uk.example/v1/domain/free.co.uk"]
     with pytest.raises(SlowDown) as pause:
         lookup("a.com")
     assert pause.value.seconds == 7
     with pytest.raises(OSError):
         lookup("a.com")
+
+
+def test_names_that_no_registry_holds_are_never_logged_as_free(spark, tmp_path):
+    def not_found(url, timeout):
+        raise error.HTTPError(url, 404, "", {}, io.BytesIO())
+
+    log, names = str(tmp_path / "log"), named(spark, ["a.com", "www.a.com", "a.io", "a.uk", "com", "a_b.com", ""])
+    checker.log_lookups(names, log, RdapLookup(REGISTRIES, open_url=not_found), provider="p", limit=RateLimit(1000))
+    assert rows_of(spark.read.parquet(log), "name", "available", "error_text") == [
+        ("", None, "not asked: malformed name"),
+        ("a.com", True, None),
+        ("a.io", None, "not asked: no registry for its ending"),
+        ("a.uk", None, "not asked: no registry for its ending"),
+        ("a_b.com", None, "not asked: malformed name"),
+        ("com", None, "not asked: no registry for its ending"),
+        ("www.a.com", None, "not asked: subdomain"),
+    ]
+
+
+def test_a_restart_asks_only_about_names_that_were_not_committed(spark, tmp_path, monkeypatch):
+    log, names = str(tmp_path / "log"), sorted(f"n{number}.com" for number in range(40))
+    options = {"provider": "p", "limit": RateLimit(1000, connections=2, commit_seconds=0.01)}
+    askers = iter([ask_registrar, ask_registrar])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(checker, "ask_registrar", lambda *arguments: next(askers)(*arguments))
+        checker.log_lookups(named(spark, names), log, lambda name: True, **options)
+    committed = column_of(spark.read.parquet(log), "name")
+    assert 0 < len(committed) < len(names)
+
+    checker.log_lookups(named(spark, names), log, lambda name: False, **options)
+    assert rows_of(spark.read.parquet(log), "name", "available") == [(name, name in committed) for name in names]
+    checker.log_lookups(named(spark, names[:3]), log, lambda name: False, fresh_hours=0, **options)
+    assert len(set(column_of(spark.read.parquet(log), "check_id"))) == len(names) + 3
