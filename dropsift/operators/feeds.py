@@ -13,6 +13,7 @@ from dropsift.operators.availability import answers
 from dropsift.operators.merge import latest_per_key
 from dropsift.operators.skew import scan_in_order
 from dropsift.schemas import WANTED_ENDINGS
+from dropsift.sources.scratch import materialize
 
 RECENT_DAYS = 31
 
@@ -66,7 +67,7 @@ def facet_counts(scans: DataFrame, as_of: date, days: int = RECENT_DAYS) -> Data
 def feed_accuracy(scans: DataFrame, checks: DataFrame) -> DataFrame:
     """How often each feed's claims agreed with the last answered check made before them."""
     claims = scans.select("scan_id", "name", "scanned_at", "feed", "available").dropna().distinct()
-    matched = with_nearest_answer(claims, answers(checks).distinct(), row_estimate=scans.count() + checks.count())
+    matched = with_nearest_answer(claims, answers(checks).distinct())
     claimed, found = F.col("available"), F.col("check.available")
     compared, agreed = F.count(found), F.count_if(claimed == found)
     return matched.groupBy("feed").agg(
@@ -93,9 +94,7 @@ def confirm_offers(offered: DataFrame, answered: DataFrame, within_hours: int =
     )
 
 
-def with_nearest_answer(
-    scans: DataFrame, answered: DataFrame, *, after: bool = False, row_estimate: int | None = None
-) -> DataFrame:
+def with_nearest_answer(scans: DataFrame, answered: DataFrame, *, after: bool = False) -> DataFrame:
     """Each scan with a ``check``: the last answer for its name up to the scan or, ``after``, the first from it on.
 
     This as-of join puts scans and checks on one timeline per name, so it never pairs all scans of a name with
@@ -107,13 +106,13 @@ def with_nearest_answer(
         F.col("check_id").alias("_check_id"),
         F.col("available").alias("_answer"),
     )
-    timeline = scans.unionByName(events, allowMissingColumns=True)
+    timeline = materialize(scans.unionByName(events, allowMissingColumns=True))
     time, check_id = F.col("scanned_at"), F.col("_check_id")
     # Checks have no scan id, which sorts them in front of the scans of the same instant.
     order = [time_reversed(time), "scan_id", F.bitwise_not(check_id)] if after else [time, "scan_id", check_id]
     check = F.struct(check_id.alias("check_id"), time.alias("checked_at"), F.col("_answer").alias("available"))
     previous = {"check": F.when(check_id.isNotNull(), check)}
-    placed = scan_in_order(timeline, ["name"], order, previous=previous, row_estimate=row_estimate)
+    placed = scan_in_order(timeline, ["name"], order, previous=previous)
     return placed.filter(check_id.isNull()).select(*scans.columns, "check")
 
 

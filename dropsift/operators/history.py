@@ -14,14 +14,9 @@ from dropsift.sources.scratch import materialize
 
 def availability_periods(checks: DataFrame) -> DataFrame:
     """The runs of equal answers of each name, numbered from 1. A period lasts until the next one starts."""
-    log = answers(checks).distinct()
+    log = materialize(answers(checks).distinct())
     placed = scan_in_order(
-        log,
-        ["name"],
-        CHECK_ORDER,
-        totals={"position": F.lit(1)},
-        previous={"was_available": F.col("available")},
-        row_estimate=checks.count(),
+        log, ["name"], CHECK_ORDER, totals={"position": F.lit(1)}, previous={"was_available": F.col("available")}
     )
     starts = placed.filter(~F.equal_null("available", "was_available")).select(
         "name", "position", "available", "checked_at"

@@ -8,6 +8,7 @@ from dropsift.operators import availability, merge, shortlist
 from dropsift.queries.catalog import all_queries, sql_of
 from dropsift.queries.common import blocklist_of
 from dropsift.sources.inputs import read_table
+from dropsift.sources.store import Transaction
 from tests.builders import final_plan, named
 from tests.comparison import assert_matches_sql
 
@@ -45,6 +46,19 @@ def test_approval_shuffles_each_table_once_and_screens_once(spark, data_dir):
     assert "partial_max" in plan and "error_text" not in plan
 
 
+def test_nightly_run_aggregates_the_scans_once(spark, data_dir, monkeypatch):
+    plans, replace = {}, Transaction.replace
+
+    def recording(transaction, table, rows):
+        plans[table] = final_plan(rows)
+        return replace(transaction, table, rows)
+
+    monkeypatch.setattr(Transaction, "replace", recording)
+    QUERIES["nightly_shortlist"](spark, data_dir)
+    assert len(re.findall(r"FileScan parquet \[scan_id", plans["dev_domains"])) == 1
+    assert len(re.findall(r"partial_max\(struct\(scan_id", plans["dev_domains"])) == 1
+
+
 @pytest.mark.parametrize("name", ["check_title", "check_crawls", "crawl_completeness", "listing_history"])
 def test_pages_are_read_once(spark, data_dir, name):
     plan = final_plan(QUERIES[name](spark, data_dir))
