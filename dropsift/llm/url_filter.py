@@ -51,8 +51,8 @@ def train_url_model(labelled: DataFrame, **boosting: float) -> UrlModel:
     overall = examples.agg((F.count_if("blocked") + 1) / (F.count("*") + 2)).first()[0]
     suffixes = examples.select("blocked", F.posexplode(F.array(*_suffixes().values())).alias("kind", "suffix"))
     counts = suffixes.groupBy("kind", "suffix").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
-    share = (F.col("blocked") + overall) / (F.col("urls") + 1)
-    shares = materialize(counts.filter(F.col("urls") >= _MIN_SUFFIX_URLS).select("kind", "suffix", share.alias("share")))
+    share = ((F.col("blocked") + overall) / (F.col("urls") + 1)).alias("share")
+    shares = materialize(counts.filter(F.col("urls") >= _MIN_SUFFIX_URLS).select("kind", "suffix", share))
     featured = _with_features(examples, shares, overall)
     trees = fit_boosted_trees(featured, [*_suffixes(), *_lexical_features()], F.col("blocked"), **boosting)
     return UrlModel(shares, overall, trees)

@@ -50,7 +50,8 @@ def test_the_prefix_filter_misses_nothing(spark, containment):
     for key in range(80):
         passage = draw.choice(items)[1].split()[draw.randrange(2) :]
         around = [draw.choices("abcdÉ", k=draw.choice([0, 1, 9, 40])) for _ in range(2)]
-        rows.append((key, " ".join(around[0] + [word if draw.random() > 0.04 else "z" for word in passage] + around[1])))
+        passage = [word if draw.random() > 0.04 else "z" for word in passage]
+        rows.append((key, " ".join(around[0] + passage + around[1])))
     assert found(spark, rows, items, containment=containment) == bag(brute_force(rows, items, containment))
 
 

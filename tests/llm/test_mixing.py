@@ -58,7 +58,7 @@ def test_odd_rows(spark):
 
 def test_the_query_meets_the_targets_that_sql_states(spark, sample_dir):
     plan = queries.source_mix(spark, sample_dir).collect()
-    expected = sql_rows(queries.SOURCE_TARGETS_SQL, sample_dir)
-    assert bag((*row[:3], round(row.target, 5)) for row in plan) == bag((*row[:3], round(row[3], 5)) for row in expected)
+    stated = sql_rows(queries.SOURCE_TARGETS_SQL, sample_dir)
+    assert bag((*row[:3], round(row.target, 5)) for row in plan) == bag((*row[:3], round(row[3], 5)) for row in stated)
     assert all(row.taken == row.size * row.copies <= 2 * row.size for row in plan)
     assert_near_targets(plan)

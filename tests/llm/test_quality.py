@@ -66,4 +66,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir, sample_t
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
     rows = queries.quality_scores(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {key: zlib.crc32(b"%d" % key) % 5 == 0 for key in sample_texts}
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.92
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.92
