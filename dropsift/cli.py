@@ -7,7 +7,7 @@ import sys
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -47,10 +47,12 @@ JOBS: Sequence[Callable] = (
     upkeep.trim_domains,
     upkeep.flag_censored,
     upkeep.promote_to_prod,
+    upkeep.migrate_wide_domains,
     shortlists.valid_domains,
     shortlists.lookup_domain,
     shortlists.approved_domains,
     shortlists.nightly_shortlist,
+    shortlists.purchase_orders,
     sql_access.query_views,
     sql_access.publish_to_catalog,
     checker.recheck_queue,
@@ -60,6 +62,7 @@ JOBS: Sequence[Callable] = (
     imports.import_lakehouse,
     backups.export_database,
     backups.import_database,
+    backups.replay_store,
     summaries.summarise_names,
     summaries.probe_names,
     learning.train_model,
@@ -126,7 +129,7 @@ def _add_argument(command: argparse.ArgumentParser, name: str, kind: type, defau
     elif typing.get_origin(kind) is Mapping:
         settings = {"nargs": "+", "type": _pair, "metavar": "KEY=VALUE"}
     else:
-        settings = {"type": date.fromisoformat if kind is date else kind}
+        settings = {"type": kind.fromisoformat if kind in (date, datetime) else kind}
     if default is inspect.Parameter.empty:
         command.add_argument(name, **settings)
     else:

@@ -1,14 +1,17 @@
 """Registration and traffic details of domains."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropsift.operators.graph import with_components
 from dropsift.operators.merge import latest_per_key
+from dropsift.operators.quality import ALLOWED_VALUES
 from dropsift.operators.skew import lookup_join
 from dropsift.sources.scratch import materialize
 
 _ORDER = ("updated_at", "detail_id")
+_FIGURES = ("whois_birth", "archive_years", "backlink_count", "traffic_rank")
+_OWNER = ("whois_country", "whois_org", "whois_email", "whois_phone")
 
 
 def newest_details(details: DataFrame, *columns: str) -> DataFrame:
@@ -17,6 +20,44 @@ def newest_details(details: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(details.select(*needed), ["name"], _ORDER).select("name", *columns)
 
 
+def widen_domains(domains: DataFrame, details: DataFrame, scans: DataFrame) -> DataFrame:
+    """Each dev row with its name's length, first scan, latest drop date and ``known_details``."""
+    seen = scans.groupBy("name").agg(F.min("scanned_at").alias("created_at"), F.max("dropped_on").alias("dropped_on"))
+    wide = domains.withColumn("name_length", F.length("name"))
+    wide = wide.join(seen, "name", "left").join(known_details(details), "name", "left")
+    return wide.select(*dict.fromkeys([*domains.columns, *wide.columns]))
+
+
+def known_details(details: DataFrame) -> DataFrame:
+    """Each name's last status, its reason and since when it has held, and the last usable value of all else.
+
+    Nulls, negative figures, and endings or languages that are not on their lists are unusable.
+    """
+    place, has_status = F.struct(*_ORDER), F.isnotnull("domain_status")
+
+    def last(column: str, is_usable: Column) -> Column:
+        return F.max_by(column, F.when(is_usable, place)).alias(column)
+
+    # The present status has held since the last snapshot of the status that ended second to last.
+    ends = details.filter(has_status).groupBy("name", "domain_status").agg(F.max(place).alias("changed_after"))
+    recency = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("changed_after")))
+    changes = ends.withColumn("recency", recency).filter("recency = 2").select("name", "changed_after")
+    in_last_run = has_status & (F.isnull("changed_after") | (place > F.col("changed_after")))
+    return (
+        lookup_join(details, changes, ["name"], "left")
+        .groupBy("name")
+        .agg(
+            last("domain_status", has_status),
+            last("status_reason", has_status),
+            F.min(F.when(in_last_run, F.col("updated_at"))).alias("status_updated_at"),
+            F.max("updated_at").alias("updated_at"),
+            *(last(column, F.col(column).isin(*ALLOWED_VALUES[column])) for column in ("tld", "domain_language")),
+            *(last(column, F.col(column) >= 0) for column in _FIGURES),
+            *(last(column, F.isnotnull(column)) for column in _OWNER),
+        )
+    )
+
+
 def owner_clusters(details: DataFrame) -> DataFrame:
     """Group names whose last owners share an e-mail address or a phone number, through chains of any length.
 

@@ -1,16 +1,26 @@
-"""Jobs that export a store and restore it."""
+"""Jobs that export a store, restore it, and recover its dev table from logs."""
 
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dropsift import schemas
 from dropsift.concurrency import in_parallel
 from dropsift.errors import ExportError
-from dropsift.plans.namespaces import NAMESPACES
+from dropsift.functions.times import utc_literal
+from dropsift.operators import quality
+from dropsift.operators.replay import replay
+from dropsift.plans.namespaces import DEV, NAMESPACES
 from dropsift.sources.exports import Export, ExportedTable, read_export, write_export
+from dropsift.sources.inputs import read_parquet
 from dropsift.sources.location import Location
 from dropsift.sources.store import Store
 
+REPLAYED = "replayed_domains"
+
 
 def export_database(spark: SparkSession, store: str, target: str, *, file_format: str = "parquet") -> None:
     """Export all tables of a store, as of one version, as ZSTD Parquet or pipe-delimited CSV."""
@@ -39,3 +49,26 @@ def import_database(
         checked = [] if unchecked else [namespace for namespace in NAMESPACES.values() if namespace.table in tables]
         in_parallel(spark, *(partial(each.enforce, transaction.read(each.table), report) for each in checked))
     return opened
+
+
+def replay_store(
+    spark: SparkSession, store: str, old: str, scans: str, edits: str, checks: str, *, until: datetime | None = None
+) -> Store:
+    """Recover the dev table from the Parquet files of an ``old`` copy, by replaying the logs up to ``until`` in UTC.
+
+    ``replayed_domains`` has the same rows with the time of their last write. What cannot be stored goes to
+    ``refused_scans`` and ``refused_edits``. All four tables are published together.
+    """
+
+    def log(path: str, schema: StructType, time: str) -> DataFrame:
+        rows = read_parquet(spark, path, schema)
+        return rows.filter(F.col(time) <= utc_literal(until)) if until else rows
+
+    opened, stored = Store(spark, store), read_parquet(spark, old, DEV.schema)
+    scanned, edited = log(scans, schemas.DOMAIN_SCANS, "scanned_at"), log(edits, schemas.DOMAIN_EDITS, "edited_at")
+    recovered = replay(stored, scanned, edited, log(checks, schemas.AVAILABILITY_CHECKS, "checked_at"))
+    refused = {"refused_scans": quality.check_records(scanned), "refused_edits": quality.check_edits(edited)}
+    with opened.transaction() as transaction:
+        transaction.replace_all({REPLAYED: recovered, **refused})
+        DEV.replace(transaction, DEV.shape(transaction.read(REPLAYED)))
+    return opened

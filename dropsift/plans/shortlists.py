@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dropsift import schemas
 from dropsift.concurrency import in_parallel
 from dropsift.operators import merge, records, shortlist
+from dropsift.operators.orders import order_outcomes
 from dropsift.operators.screening import Blocklist
 from dropsift.plans.namespaces import DEV, open_domains
 from dropsift.sources.inputs import read_blocklist_lines, read_parquet
 from dropsift.sources.store import Store
 
+HELD_BACK = "held_back_names"
+
 
 def valid_domains(spark: SparkSession, store: str) -> DataFrame:
     """The stored names that are still free, ranked, uncensored and under a wanted ending."""
@@ -48,3 +51,19 @@ def nightly_shortlist(spark: SparkSession, store: str, scans: str, checks: str,
         )
         transaction.replace("shortlist", shortlist.valid_domains(transaction.read(DEV.table)))
     return opened
+
+
+def purchase_orders(spark: SparkSession, store: str, checks: str, orders: str) -> Store:
+    """Append an order to the store's table ``orders`` for each shortlisted domain that is free and has none yet.
+
+    No registrar is contacted. The names that cannot be ordered go to ``held_back_names`` with the outcome.
+    """
+    opened = Store.open(spark, store)
+    log = read_parquet(spark, checks, schemas.AVAILABILITY_CHECKS)
+    with opened.transaction() as transaction:
+        outcomes = order_outcomes(transaction.read(DEV.table), log)
+        wanted = outcomes.filter("outcome = 'ordered'").select("ascii_name", "name")
+        transaction.create(orders, wanted.schema)
+        transaction.append(orders, wanted.join(transaction.read(orders), "ascii_name", "left_anti"))
+        transaction.replace(HELD_BACK, outcomes.filter("outcome <> 'ordered'"))
+    return opened

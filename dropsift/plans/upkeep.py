@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dropsift import schemas
 from dropsift.concurrency import in_parallel
 from dropsift.operators import availability, merge, quality, records
+from dropsift.operators.details import widen_domains
 from dropsift.operators.screening import Blocklist
 from dropsift.operators.skew import lookup_join
 from dropsift.plans.namespaces import DEV, PROD, namespace_named
@@ -14,6 +15,7 @@ from dropsift.sources.scratch import cached
 from dropsift.sources.store import Store
 
 BATCHES = "scan_batches"
+WIDE = "wide_domains"
 
 
 def upsert_domains(
@@ -110,3 +112,18 @@ def promote_to_prod(spark: SparkSession, store: str) -> Store:
     with opened.transaction() as transaction:
         PROD.upsert(transaction, transaction.read(DEV.table))
     return opened
+
+
+def migrate_wide_domains(spark: SparkSession, store: str, details: str, scans: str) -> Store:
+    """Write the dev table, with columns from its scans and registration history, to ``wide_domains``.
+
+    The wide table takes over the dev table's comments. The dev table itself stays, so its readers notice nothing.
+    """
+    opened = Store.open(spark, store)
+    history = read_parquet(spark, details, schemas.DOMAIN_DETAILS)
+    sightings = read_parquet(spark, scans, schemas.DOMAIN_SCANS)
+    with opened.transaction() as transaction:
+        wide = widen_domains(transaction.read(DEV.table), history, sightings)
+        transaction.create(WIDE, wide.schema, transaction.tables[DEV.table].comment)
+        transaction.replace(WIDE, wide)
+    return opened

@@ -148,3 +148,11 @@ WHERE {WANTED_ENDING} GROUP BY stem"""
 def tld_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each stem under the three wanted endings, side by side."""
     return shortlist.tld_siblings(read_table(spark, data_dir, "dev_domains"))
+
+
+def purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shortlisted name in its ASCII form, and whether it was ordered or why it was held back."""
+    store, checks = trial_store(spark, data_dir, DEV), table_path(data_dir, "availability_checks")
+    tables = shortlists.purchase_orders(spark, store, checks, "orders").snapshot()
+    ordered = tables.read("orders").selectExpr("name", "ascii_name", "'ordered' AS outcome")
+    return ordered.union(tables.read(shortlists.HELD_BACK))

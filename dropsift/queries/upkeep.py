@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dropsift.operators import merge, records
-from dropsift.plans import namespaces, upkeep
+from dropsift.plans import backups, namespaces, upkeep
 from dropsift.plans.namespaces import DEV, PROD
 from dropsift.queries.common import (
+    ANSWERS,
     DEV_COLUMNS,
     EDITED,
     NAME_ID,
@@ -144,3 +145,63 @@ def latest_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check log compacted to the last written row of each name."""
     checks = read_table(spark, data_dir, "availability_checks")
     return merge.latest_per_name(checks.select("name", "check_id", "available", "checked_at", "provider"), ["check_id"])
+
+
+def _last_usable(columns: str, condition: str) -> str:
+    """SQL for each column's last value among the rows that meet a condition, in which ``{0}`` is the column."""
+    newest = "first({0} ORDER BY place DESC) FILTER (" + condition + ") AS {0}"
+    return ", ".join(newest.format(column) for column in columns.split())
+
+
+MIGRATE_WIDE_DOMAINS_SQL = f"""
+WITH placed AS (
+    SELECT *, (updated_at, detail_id) AS place,
+           lag(domain_status IGNORE NULLS) OVER (PARTITION BY name ORDER BY updated_at, detail_id) AS status_before
+    FROM (SELECT DISTINCT * FROM domain_details)),
+known AS (
+    SELECT name, {_last_usable("domain_status status_reason", "domain_status IS NOT NULL")},
+           max(updated_at) FILTER (domain_status IS NOT NULL AND domain_status IS DISTINCT FROM status_before)
+               AS status_updated_at,
+           max(updated_at) AS updated_at, {_last_usable("tld", "{0} IN ('.com', '.net', '.org')")},
+           {_last_usable("domain_language", "{0} IN ('en', 'se', 'de', 'fr', 'es')")},
+           {_last_usable("whois_birth archive_years backlink_count traffic_rank", "{0} >= 0")},
+           {_last_usable("whois_country whois_org whois_email whois_phone", "{0} IS NOT NULL")}
+    FROM placed GROUP BY name),
+seen AS (SELECT name, min(scanned_at) AS created_at, max(dropped_on) AS dropped_on FROM domain_scans GROUP BY name)
+SELECT {DEV_COLUMNS}, length(name)::INT AS name_length, created_at, dropped_on, known.* EXCLUDE (name)
+FROM dev_domains LEFT JOIN seen USING (name) LEFT JOIN known USING (name)"""
+
+
+def migrate_wide_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dev table in the wide layout, with what scans and registration history know about each name."""
+    sources = (table_path(data_dir, table) for table in ("domain_details", "domain_scans"))
+    store = upkeep.migrate_wide_domains(spark, trial_store(spark, data_dir, DEV), *sources)
+    return with_text_id(store.read(upkeep.WIDE))
+
+
+REPLAY_STORE_SQL = f"""
+WITH writes AS (
+    SELECT {DEV_COLUMNS}, NULL::TIMESTAMP AS time, 0 AS kind, 0 AS number FROM dev_domains
+    UNION ALL BY NAME
+    SELECT {NAME_ID} AS id, name, available, {STORED_RANK} AS page_rank, scanned_at AS time, 1 AS kind,
+           scan_id AS number
+    FROM domain_scans WHERE {RECORD_PROBLEM} IS NULL
+    UNION ALL BY NAME
+    SELECT name, available, valid, {STORED_RANK} AS page_rank, censored, edited_at AS time, 2 AS kind, edit_id AS number
+    FROM domain_edits WHERE {RECORD_PROBLEM} IS NULL
+    UNION ALL BY NAME
+    SELECT name, available AS valid, checked_at AS time, 3 AS kind, check_id AS number FROM {ANSWERS}),
+applied AS (
+    SELECT *, row_number() OVER in_order AS place FROM writes
+    WINDOW in_order AS (PARTITION BY name ORDER BY time NULLS FIRST, kind, number)
+    QUALIFY min(kind) OVER in_order <= 1)
+SELECT {_last_usable("id", "kind <= 1")}, name, {_last_usable("available", "kind <= 2")},
+       {_last_usable("valid", "true")}, {_last_usable("page_rank censored", "kind <= 2")}, max(time) AS written_at
+FROM applied GROUP BY name"""
+
+
+def replay_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dev table after all scans, edits and checks took effect in the order in which they happened."""
+    tables = (DEV.table, "domain_scans", "domain_edits", "availability_checks")
+    store = backups.replay_store(spark, trial_store(spark, data_dir), *(table_path(data_dir, name) for name in tables))
+    return with_text_id(store.read(backups.REPLAYED))

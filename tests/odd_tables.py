@@ -90,6 +90,8 @@ def write_odd_tables(folder: Path, seed: int) -> Path:
                 updated_at=_TIMES,
                 tld=[None, "", ".com", "com"],
                 domain_language=[None, "", "en", "se", "EN"],
+                domain_status=[None, "", "active", "active"],
+                status_reason=[None, "paid"],
                 whois_email=[None, "", " ", "a@mail.example", "A@mail.example "],
                 whois_phone=[None, "n/a", "+999 1"],
                 **dict.fromkeys(["whois_birth", "archive_years", "backlink_count", "traffic_rank"], _INTS),

@@ -179,7 +179,8 @@ def test_facet_counts(run):
 
 
 def test_time_to_taken(run):
-    ranks = {"a.com": ONE, "b.com": Decimal("1.999"), "c.com": ONE, "d.io": Decimal("-0.5"), "e.net": None, "f.org": ONE}
+    ranks = dict.fromkeys(["a.com", "c.com", "f.org"], ONE)
+    ranks |= {"b.com": Decimal("1.999"), "d.io": Decimal("-0.5"), "e.net": None}
     log = checks(
         *((1, "a.com", False, 0), (2, "a.com", True, 1), (3, "a.com", False, 2.5), (4, "a.com", False, 9)),
         *((5, "b.com", True, 0), (6, "b.com", True, 3), (7, "b.com", False, 4)),
