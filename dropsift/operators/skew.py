@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from dropsift.operators.planning import with_computed_once
 
-# An ordered scan aims at chunks of this many rows. MAX_CUTS bounds what it broadcasts.
+# An ordered scan aims at chunks of this many rows. It broadcasts up to MAX_CUTS rows, of CUT_BYTES each on average.
 CHUNK_ROWS = 1_000_000
 CHUNKS_PER_CORE = 8
 MAX_CUTS = 65_535
+CUT_BYTES = 512
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -93,9 +94,12 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     # Without keys the sequence is 0, in a form that Spark does not fold into a constant and a nested loop join.
     sequence = F.xxhash64(*keys) if keys else lot.bitwiseAND(0)
     placed = rows.withColumns({"_sequence": sequence, "_place": F.struct(*order)})
+    # A row with longer keys than CUT_BYTES is that much less likely to become a cut.
+    draw, chance = lot / 2.0**64 + 0.5, 2 * wanted / max(row_count, 1)
+    size = F.octet_length(F.struct(*keys, *order).cast("string"))
     cuts = (
-        placed.select("_sequence", "_place", lot.alias("lot"))
-        .filter(F.col("lot") / 2.0**64 + 0.5 < 2 * wanted / max(row_count, 1))
+        placed.filter((draw < chance) & (draw * size < chance * CUT_BYTES))
+        .select("_sequence", "_place", lot.alias("lot"))
         .orderBy("lot", "_sequence", "_place")
         .limit(wanted)
         .groupBy("_sequence")

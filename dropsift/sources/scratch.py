@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +30,14 @@ def clear_scratch(spark: SparkSession) -> None:
         Location(spark, _made_in_this_run.pop()).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, lets several readers share one computation, and tells the planner the true size.
+    Columns in ``partition_by`` come last, and a filter on them skips the other rows unread.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
 
