@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_PORTION = 2**16
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -49,6 +51,14 @@ def with_results(rows: DataFrame, given: dict[str, Column], results: dict[str, C
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as a positive column says. Two steps keep the arrays short even for billions."""
+    done, copy = unused_name(rows, "done"), unused_name(rows, "copy")
+    portions = rows.withColumn(done, F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(_PORTION))))
+    size = F.least(F.col(count) - F.col(done), F.lit(_PORTION))
+    return portions.withColumn(copy, F.explode(F.sequence(F.lit(1), size))).drop(done, copy)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropsift.llm.columns import WORD, or_empty, row_key, unused_name
+from dropsift.llm.columns import WORD, or_empty, repeat_rows, row_key, unused_name
 from dropsift.operators.planning import use_all_cores
 from dropsift.operators.skew import lookup_join, scan_in_order
 from dropsift.sources.scratch import materialize
@@ -56,8 +56,8 @@ def plan_mix(
     )
     start = F.col("before") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**_FRACTION_BITS))
     copies = F.shiftright(start + F.col("expected"), _FRACTION_BITS) - F.shiftright(start, _FRACTION_BITS)
-    for_each_row = F.explode(F.array_repeat(copies, F.col("rows").cast("int")))
-    return lined_up.select("key", "key.doc_id", "source", "size", "source_size", "target", for_each_row.alias("copies"))
+    planned = repeat_rows(lined_up, "rows")
+    return planned.select("key", "key.doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options: float) -> DataFrame:

@@ -19,7 +19,7 @@ from dropsift.llm.simhash import near_duplicate_groups
 from dropsift.llm.suffix_dedup import remove_repeated_windows
 from dropsift.llm.url_filter import Rule
 from dropsift.operators.planning import use_all_cores
-from dropsift.sources.inputs import read_parquet, table_path
+from dropsift.sources.inputs import require_columns, table_path
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -44,7 +44,10 @@ NEAR_DUPLICATES = {"shingle_words": 4, "max_distance": 4}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, table), StructType.fromDDL(TABLES[table]))
+    """The columns in ``TABLES``, cast to their types. Benchmarks name their items in many ways, so those ids stay."""
+    schema = StructType.fromDDL(TABLES[table])
+    rows = spark.read.parquet(require_columns(spark, table_path(data_dir, table), schema).pattern).select(schema.names)
+    return rows.withColumns({one.name: F.col(one.name).cast(one.dataType) for one in schema if one.name != "item_id"})
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropsift.llm.batches import binary_array, flat_bytes, owners, ranges, run_starts, sliding
+from dropsift.llm.columns import repeat_rows, row_key
 from dropsift.llm.spans import REMOVAL_FIELDS, merge_spans, remove_spans
 
 BLOCK_BYTES = 3 * 2**20
@@ -60,10 +61,13 @@ def remove_repeated_windows(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    volume = texts.agg(F.sum(F.zeroifnull(F.length("text")) + min_bytes)).first()[0] or 0
+    sizes = texts.groupBy(row_key(texts), F.zeroifnull(F.length("text")).alias("size")).count()
+    volume, has_repeats = sizes.agg(F.zeroifnull(F.sum(F.col("size") + min_bytes)), F.max("count") > 1).first()
     parts = max(math.ceil(volume / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(min_bytes, parts, crowded_anchor)
 
+    # All repeats of a row would fall into one block, so where there are any, they travel as one row with a count.
+    texts = texts.groupBy("doc_id", "text").count() if has_repeats else texts.selectExpr("*", "1L AS count")
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
 
     def in_buckets(step: Callable, parcels: DataFrame) -> DataFrame:
@@ -77,7 +81,8 @@ def remove_repeated_windows(
     shared = in_buckets(steps.find_shared_anchors, anchors)
     verdicts = in_buckets(steps.sort_bucket, in_blocks(steps.send_pieces, shared, _PARCEL))
     replies = shared.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
-    return in_blocks(steps.cut, replies, f"doc_id long, {REMOVAL_FIELDS}")
+    removals = in_blocks(steps.cut, replies, f"doc_id long, {REMOVAL_FIELDS}, count long")
+    return repeat_rows(removals, "count").drop("count")
 
 
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +154,8 @@ class _Steps:
         pieces = _Pieces(block, replies.filter(pc.invert(replies["is_verdict"])), self)
         starts = pieces.repeated_windows(_unpack(replies.filter(replies["is_verdict"]), _VERDICT)[0])
         removal = remove_spans(block.data, block.bounds, *merge_spans(starts, starts + self.min_bytes, block.bounds))
-        return pa.Table.from_struct_array(removal).add_column(0, "doc_id", block.doc_ids)
+        table = pa.Table.from_struct_array(removal)
+        return table.add_column(0, "doc_id", block.doc_ids).append_column("count", block.counts)
 
 
 class _Block:
@@ -160,7 +166,7 @@ class _Block:
 
     def __init__(self, docs: pa.Table, steps: _Steps):
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.doc_ids = docs["doc_id"]
+        self.doc_ids, self.counts = docs["doc_id"], docs["count"]
         self.data, self.bounds = flat_bytes(docs["text"])
         self._eights, self._parts = _numbers_at_each_byte(self.data, "<u8"), steps.parts
 
