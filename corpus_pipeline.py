@@ -11,13 +11,12 @@ from dropsift.llm.mixing import mix_sources, repeating_weights
 from dropsift.llm.queries import MIN_QUALITY, MIX, NEAR_DUPLICATES, SOURCE_WEIGHTS, quality_model, read_corpus_table
 from dropsift.llm.secret_scan import label_by_rules, train_scanner
 from dropsift.llm.simhash import drop_near_duplicates
-from dropsift.operators.planning import use_all_cores
 from dropsift.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the classifier rejects. Only the text counts, null as empty, so repeated rows fare alike."""
-    return use_all_cores(docs).filter(quality_model(docs, sf_dir).score("text") >= MIN_QUALITY)
+    return docs.filter(quality_model(docs, sf_dir).score("text") >= MIN_QUALITY)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
