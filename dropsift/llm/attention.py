@@ -6,22 +6,29 @@ two-level softmax, a class of symbols and then a symbol in it, which costs about
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import astuple, dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from dropsift.llm.batches import bounds_of, ranges, run_starts, sums_between
 
-# So many windows are computed at once. Their arrays about fill a core's cache.
-BATCH_WINDOWS = 768
+# The most windows in one step of training, and in one batch of scoring.
+STEP_WINDOWS = 768
+_SCORING_WINDOWS = 3_200
+
+# A batch is computed in tiles whose arrays stay in a core's cache, where matrix products are twice as fast.
+_TILE_WINDOWS = 256
+_TILE_LOGITS = 60_000
 
 _MAX_AFFINITY = 30.0
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """Vectors of ``width``, and windows of ``context`` tokens that advance by ``stride``.
+    """Vectors of an even ``width``, and windows of ``context`` tokens that advance by ``stride``.
 
     The most frequent subwords, at most ``symbols``, have vectors of their own. The others share one symbol and
     divide its probability by their counts, so every subword can be predicted.
@@ -34,7 +41,7 @@ class Architecture:
     classes: int = 32
 
     def __post_init__(self):
-        if not (0 < self.stride <= self.context and self.width > 1 and self.symbols > 0 and 0 < self.classes < 255):
+        if min(astuple(self)) < 1 or self.stride > self.context or self.width % 2 or self.classes > 254:
             raise ValueError(f"{self} is not a possible model")
 
 
@@ -66,16 +73,15 @@ class AttentionModel:
             "query_key": (shape.width, shape.width),
             "value": (shape.width, shape.width),
             "distance": (shape.context,),
-            "classes": (len(starts), shape.width),
-            "symbols": (len(mass), shape.width),
+            "output": (len(mass) + len(starts), shape.width),
         }
+        self._pair_places = np.arange((len(mass) + 1) * shape.width // 2).reshape(len(mass) + 1, -1)
         size = sum(map(math.prod, self._shapes.values()))
         self.weights = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
         part, class_mass = self._parts(self.weights), np.add.reduceat(mass, starts)
         part["distance"][:] = -0.5 * abs(np.arange(shape.context) - 1)
-        part["classes"][:], part["symbols"][:] = 0, 0
-        part["classes"][:, -1] = np.log(class_mass / mass.sum())
-        part["symbols"][:, -1] = np.log(mass / class_mass[self._class[:-1]])
+        part["output"][:] = 0
+        part["output"][:, -1] = np.log(np.append(mass / class_mass[self._class[:-1]], class_mass / mass.sum()))
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``context + 1`` symbols for texts that lie in a row, and the bounds between the texts' rows.
@@ -86,7 +92,8 @@ class AttentionModel:
         counts = lengths // stride + 1
         origins = bounds_of(counts * stride + lead)
         stream = np.full(origins[-1], self._padding, self._symbol.dtype)
-        stream[ranges(origins[:-1] + lead, lengths)] = self._symbol.take(ids)
+        stretches = np.column_stack([np.full_like(lengths, lead), lengths, counts * stride - lengths])
+        stream[np.repeat(np.tile([False, True, False], len(lengths)), stretches.ravel())] = self._symbol.take(ids)
         stream[origins[:-1, None] + np.arange(lead)] = stream[origins[:-1] + lead + lengths] = self._symbol[-1]
         starts = np.repeat(origins[:-1], counts) + ranges(0, counts) * stride
         return sliding_window_view(stream, self.shape.context + 1)[starts], bounds_of(counts)
@@ -94,92 +101,40 @@ class AttentionModel:
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability, its end included."""
         windows, window_bounds = self.windows(ids, bounds)
-        batches = (windows[start : start + BATCH_WINDOWS] for start in range(0, len(windows), BATCH_WINDOWS))
+        batches = (windows[start : start + _SCORING_WINDOWS] for start in range(0, len(windows), _SCORING_WINDOWS))
         of_windows = np.concatenate([self.evaluate(batch).sum(axis=1, dtype=np.float64) for batch in batches])
         shares = sums_between(self._log_share.take(ids), bounds) + self._log_share[-1]
         return sums_between(of_windows, window_bounds) + shares
 
-    def evaluate(self, windows: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
-        """The log probability of the last ``stride`` symbols of each window, 0 for padding.
-
-        If a ``gradient`` of zeros is given, it receives that of minus their sum with respect to the weights.
-        """
-        part, stride, width = self._parts(self.weights), self.shape.stride, self.shape.width
-        slope = None if gradient is None else self._parts(gradient)
-        inputs, ones = windows[:, :-1], np.ones(self.shape.context, self.weights.dtype)
-
-        # With one head, the query and key matrices act only as their product, and values can be projected last.
-        keys = part["embedding"].take(inputs, axis=0)
-        current = keys[:, -stride:].reshape(-1, width)
-        queries = (current @ part["query_key"]).reshape(-1, stride, width)
-        key_columns = np.ascontiguousarray(keys.mT)
-        attention = queries @ key_columns
-        np.exp(np.clip(attention, -_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
-        attention *= np.exp(part["distance"])[self._distance] * (self._distance >= 0)
-        attention *= (1 / (attention.reshape(-1, len(ones)) @ ones)).reshape(-1, stride, 1)
-        attended = (attention @ keys).reshape(-1, width)
-        hidden = attended @ part["value"]
-        hidden += current
-        np.tanh(hidden, out=hidden)
-        # A constant last unit makes the last output weights biases.
-        hidden[:, -1] = 1
-
-        scores, d_hidden = self._predict(hidden, windows[:, -stride:].ravel(), part, slope)
-        if slope is not None:
-            d_hidden *= 1 - hidden * hidden
-            slope["value"][:] = attended.T @ d_hidden
-            d_attended = (d_hidden @ part["value"].T).reshape(-1, stride, width)
-            d_affinity = d_attended @ key_columns
-            d_affinity -= ((d_affinity * attention).reshape(-1, len(ones)) @ ones).reshape(-1, stride, 1)
-            d_affinity *= attention
-            np.add.at(slope["distance"], self._distance, d_affinity.sum(axis=0))
-            d_queries = (d_affinity @ keys).reshape(-1, width)
-            slope["query_key"][:] = current.T @ d_queries
-            d_keys = attention.mT @ d_attended
-            d_keys += d_affinity.mT @ queries
-            d_hidden += d_queries @ part["query_key"].T
-            d_keys[:, -stride:] += d_hidden.reshape(-1, stride, width)
-            places = np.arange(slope["embedding"].size).reshape(-1, width).take(inputs, axis=0)
-            np.add.at(slope["embedding"].ravel(), places.ravel(), d_keys.ravel())
-        return scores.reshape(-1, stride)
-
-    def _predict(
-        self, hidden: np.ndarray, targets: np.ndarray, part: dict, slope: dict | None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities and, in training, the gradient for the hidden states.
-
-        Sorting the targets by class lets each class's softmax work on one stretch of rows.
-        """
-        classes = self._class.take(targets)
-        order = np.argsort(classes, kind="stable")
-        classes, states = classes.take(order).astype(np.intp), hidden.take(order, axis=0)
-        members, columns = targets.take(order) - self._class_bounds.take(classes), np.arange(len(order))
-        rows, bounds = np.searchsorted(classes, range(len(self._class_bounds))).tolist(), self._class_bounds.tolist()
-        levels = [("classes", slice(None), slice(rows[-1]), classes)] + [
-            ("symbols", slice(bounds[at], bounds[at + 1]), slice(rows[at], rows[at + 1]), members)
-            for at in range(len(rows) - 1)
-            if rows[at] < rows[at + 1]
-        ]
-
-        chances, ones = np.ones(len(states), states.dtype), np.ones(bounds[-1], states.dtype)
-        state_columns, d_states = np.ascontiguousarray(states.T), None if slope is None else np.zeros_like(states)
-        for name, outputs, span, wanted in levels:
-            weights = part[name][outputs]
-            odds = weights @ state_columns[:, span]
-            np.exp(odds, out=odds)
-            scale, picked = 1 / (ones[: len(odds)] @ odds), wanted[span] * odds.shape[1] + columns[: odds.shape[1]]
-            chance = odds.take(picked) * scale
-            chances[span] *= chance
-            if slope is not None:
-                odds *= scale
-                odds.put(picked, chance - 1)
-                np.matmul(odds, states[span], out=slope[name][outputs])
-                d_states[span] += odds.T @ weights
-
-        back = np.empty_like(order)
-        back[order] = columns
-        scores = np.log(np.maximum(chances, np.finfo(chances.dtype).tiny)).take(back)
-        return scores, None if slope is None else d_states.take(back, axis=0)
+    def evaluate(self, windows: np.ndarray) -> np.ndarray:
+        """The log probability of the last ``stride`` symbols of each window, 0 for padding."""
+        return self._forward(windows).log_probabilities().reshape(len(windows), -1)
+
+    def gradient(self, windows: np.ndarray) -> np.ndarray:
+        """The gradient of minus the sum of ``evaluate`` with respect to the weights."""
+        gradient, ways_back = np.zeros_like(self.weights), []
+        slope = self._parts(gradient)
+        d_hidden = self._forward(windows, ways_back).gradient(slope["output"])
+        # Read as complex numbers, two columns of the embedding are added in one pass.
+        pairs = np.result_type(gradient, np.complex64)
+        for inputs, rows, way_back in reversed(ways_back):
+            d_inputs, d_mask = way_back(d_hidden(rows), slope)
+            places = self._pair_places.take(inputs, axis=0)
+            np.add.at(slope["embedding"].view(pairs).ravel(), places.ravel(), d_inputs.view(pairs).ravel())
+            np.add.at(slope["distance"], self._distance.ravel(), d_mask)
+        return gradient
+
+    def _forward(self, windows: np.ndarray, ways_back: list | None = None) -> "_OutputLayer":
+        part, stride = self._parts(self.weights), self.shape.stride
+        mask = np.exp(part["distance"])[self._distance] * (self._distance >= 0)
+        inputs, targets = windows[:, :-1].astype(np.intp), windows[:, -stride:].astype(np.intp).ravel()
+        hidden = np.empty((len(targets), self.shape.width), self.weights.dtype)
+        for start in range(0, len(windows), _TILE_WINDOWS):
+            tile, rows = inputs[start : start + _TILE_WINDOWS], slice(start * stride, (start + _TILE_WINDOWS) * stride)
+            way_back = _attend(tile, part, mask, hidden[rows])
+            if ways_back is not None:
+                ways_back.append((tile, rows, way_back))
+        return _OutputLayer(part["output"], self._class_bounds, hidden, targets, self._class.take(targets))
 
     def _parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a flat vector as the model's matrices."""
@@ -190,6 +145,115 @@ class AttentionModel:
         return parts
 
 
+class _OutputLayer:
+    """The two softmaxes of each target. ``weights`` has a row for each symbol, and then one for each class.
+
+    Targets are sorted by class, padding last. Each softmax is then a *block*: some rows of the weights against one
+    stretch of the states. At level 0 those are the classes, and at level 1 the symbols of one class.
+    """
+
+    def __init__(
+        self, weights: np.ndarray, bounds: np.ndarray, states: np.ndarray, targets: np.ndarray, classes: np.ndarray
+    ):
+        order = np.argsort(classes, kind="stable")
+        self._weights, self._states, self._back = weights, states.take(order, axis=0), np.empty_like(order)
+        self._back[order] = np.arange(len(order))
+        classes = classes.take(order)
+        rows = np.searchsorted(classes, np.arange(len(bounds), dtype=classes.dtype)).tolist()
+        self._count, bounds = rows[-1], bounds.tolist()
+
+        softmaxes = [(0, (bounds[-1], len(weights)), (0, self._count))]
+        softmaxes += [(1, *own) for own in zip(pairwise(bounds), pairwise(rows))]
+        self._blocks = [
+            (level, low, high, start, min(start + most, last))
+            for level, (low, high), (first, last) in softmaxes
+            for most in [max(_TILE_LOGITS // (high - low), 1)]
+            for start in range(first, last, most)
+        ]
+        # Where each target stands among the odds of its block, at either level.
+        _, _, _, start, end = np.array(self._blocks).T
+        classes = classes[: self._count].astype(np.intp)
+        wanted = np.concatenate([classes, targets.take(order[: self._count]) - np.take(bounds, classes)])
+        self._picked = (wanted * np.repeat(end - start, end - start) + ranges(0, end - start)).reshape(2, -1)
+
+    def log_probabilities(self) -> np.ndarray:
+        odds_of_target, totals = np.ones((2, 2, len(self._states)), self._states.dtype)
+        for level, _, span, odds, total in self._softmaxes():
+            odds_of_target[level, span], totals[level, span] = odds.take(self._picked[level, span]), total
+        chances = (odds_of_target / totals).prod(axis=0)
+        return np.log(np.maximum(chances, np.finfo(chances.dtype).tiny)).take(self._back)
+
+    def gradient(self, d_weights: np.ndarray) -> Callable[[slice], np.ndarray]:
+        """Add to the gradient of the weights, and return a function that gives the gradient of some states."""
+        d_states = np.empty_like(self._states)
+        d_states[self._count :] = 0
+        for level, outputs, span, odds, total in self._softmaxes():
+            odds /= total
+            odds.ravel()[self._picked[level, span]] -= 1
+            d_weights[outputs] += odds @ self._states[span]
+            if level == 0:
+                np.matmul(odds.T, self._weights[outputs], out=d_states[span])
+            else:
+                d_states[span] += odds.T @ self._weights[outputs]
+        return lambda rows: d_states.take(self._back[rows], axis=0)
+
+    def _softmaxes(self) -> Iterator[tuple[int, slice, slice, np.ndarray, np.ndarray]]:
+        """Each block's level, rows of the weights and stretch of the states, its odds, and their sum by state."""
+        in_bits, ones = self._weights * math.log2(math.e), np.ones(len(self._weights), self._weights.dtype)
+        columns = np.empty(self._states.shape[::-1], self._states.dtype)
+        for level, low, high, start, end in self._blocks:
+            if level == 0:
+                columns[:, start:end] = self._states[start:end].T
+            odds = in_bits[low:high] @ columns[:, start:end]
+            np.exp2(odds, out=odds)
+            yield level, slice(low, high), slice(start, end), odds, ones[low:high].dot(odds)
+
+
+def _attend(inputs: np.ndarray, part: dict, mask: np.ndarray, hidden: np.ndarray) -> Callable:
+    """Write the ``hidden`` states of the last positions of some windows. ``mask`` weighs what each may attend to.
+
+    Returns the way back, which can be taken once: given the states' gradient, it adds to that of the layer's matrices
+    and returns those of the embedded inputs and of the mask's logarithm.
+
+    With one head, the query and key matrices act only as their product, and values can be projected last.
+    """
+    (count, context), tokens = inputs.shape, len(hidden)
+    by_window, by_token = (count, len(mask), -1), (tokens, -1)
+    # A product with ones gives each entry its row's sum faster than a reduction and a broadcast would.
+    ones = np.ones((context, context), hidden.dtype)
+
+    keys = part["embedding"].take(inputs, axis=0)
+    key_columns, current = keys.mT.copy(), keys[:, -len(mask) :].reshape(by_token)
+    queries = (current @ part["query_key"]).reshape(by_window)
+    attention = queries @ key_columns
+    np.exp(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
+    attention *= mask
+    attention /= (attention.reshape(by_token) @ ones).reshape(by_window)
+    attended = (attention @ keys).reshape(by_token)
+    np.matmul(attended, part["value"], out=hidden)
+    hidden += current
+    np.tanh(hidden, out=hidden)
+    # A constant last unit makes the last output weights biases.
+    hidden[:, -1] = 1
+
+    def way_back(d_hidden: np.ndarray, slope: dict) -> tuple[np.ndarray, np.ndarray]:
+        d_hidden *= 1 - hidden * hidden
+        slope["value"] += attended.T @ d_hidden
+        d_attended = (d_hidden @ part["value"].T.copy()).reshape(by_window)
+        d_affinity = d_attended @ key_columns
+        d_keys = np.matmul(attention.mT, d_attended, out=key_columns.reshape(keys.shape))
+        d_affinity -= ((d_affinity * attention).reshape(by_token) @ ones).reshape(by_window)
+        d_affinity *= attention
+        d_queries = np.matmul(d_affinity, keys, out=d_attended).reshape(by_token)
+        slope["query_key"] += current.T @ d_queries
+        d_hidden += d_queries @ part["query_key"].T.copy()
+        d_keys += np.matmul(d_affinity.mT, queries, out=keys)
+        d_keys[:, -len(mask) :] += d_hidden.reshape(by_window)
+        return d_keys, np.ones(count, hidden.dtype) @ d_affinity.reshape(count, -1)
+
+    return way_back
+
+
 class Trainer:
     """Changes a model's weights by RMSProp. Batches grow and steps shrink with the windows ``seen`` so far."""
 
@@ -199,19 +263,21 @@ class Trainer:
 
     def learn(self, windows: np.ndarray) -> None:
         """Take each window once, in shuffled order."""
-        windows = windows[np.random.default_rng(self.seen).permutation(len(windows))]
+        windows = windows.take(np.random.default_rng(self.seen).permutation(len(windows)), axis=0)
         while len(windows):
-            size = min(32 + self.seen // 128, BATCH_WINDOWS)
+            size = min(32 + self.seen // 128, STEP_WINDOWS)
             batch, windows = windows[:size], windows[size:]
-            gradient = np.zeros_like(self.model.weights)
-            self.model.evaluate(batch, gradient)
-            self._step(gradient)
+            self._step(self.model.gradient(batch))
             self.seen += len(batch)
 
     def _step(self, gradient: np.ndarray) -> None:
         self._steps += 1
         newest = max(1 / self._steps, 0.01)
-        self._squares += newest * (gradient * gradient + 1e-2 - self._squares)
-        gradient /= np.sqrt(self._squares)
+        scratch = gradient * gradient
+        scratch += 1e-2
+        scratch -= self._squares
+        scratch *= newest
+        self._squares += scratch
+        gradient /= np.sqrt(self._squares, out=scratch)
         gradient *= self.rate / math.sqrt(1 + self.seen / 20_000)
         self.model.weights -= gradient
