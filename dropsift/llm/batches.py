@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,17 @@ from pyspark.sql import functions as F
 # Working arrays are many times the size of their texts, so Spark's batches are handled in slices of this size.
 SLICE_BYTES = 2**21
 
-VECTOR_SCHEMA = "slot int, value double"
+# A vector travels as rows of _VECTOR_ROW entries each.
+VECTOR_SCHEMA = "row int, entries array<double>"
+_VECTOR_ROW = 16
+
+
+class IndexedWords(NamedTuple):
+    """The ``distinct`` words of some texts, each word's ``index`` among those, and the ``bounds`` between the texts."""
+
+    distinct: pa.Array
+    index: np.ndarray
+    bounds: np.ndarray
 
 
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -58,7 +69,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     pieces = pc.ascii_split_whitespace(texts)
     words, bounds = pieces.flatten(), pieces.offsets.to_numpy()
     is_word = pc.binary_length(words).to_numpy() > 0
-    return words.filter(is_word), bounds - np.searchsorted(np.flatnonzero(~is_word), bounds)
+    return words if is_word.all() else words.filter(is_word), bounds - np.searchsorted(np.flatnonzero(~is_word), bounds)
+
+
+def index_words(texts: pa.Array) -> IndexedWords:
+    words, bounds = split_words(texts)
+    encoded = words.dictionary_encode()
+    return IndexedWords(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), bounds)
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -103,14 +120,17 @@ def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def vector_rows(vector: np.ndarray) -> pa.RecordBatch:
-    """The non-zero entries of a vector, as rows of ``VECTOR_SCHEMA``."""
-    slots = np.flatnonzero(vector)
-    return pa.record_batch({"slot": slots.astype(np.int32), "value": vector[slots].astype(np.float64)})
+    """A vector as rows of ``VECTOR_SCHEMA``, without those that hold only zeros."""
+    matrix = np.pad(vector.astype(np.float64), (0, -len(vector) % _VECTOR_ROW)).reshape(-1, _VECTOR_ROW)
+    rows = np.flatnonzero(matrix.any(axis=1)).astype(np.int32)
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * _VECTOR_ROW
+    return pa.record_batch({"row": rows, "entries": pa.ListArray.from_arrays(offsets, matrix[rows].ravel())})
 
 
 def sum_vectors(rows: DataFrame, size: int) -> np.ndarray:
-    """Add up the ``vector_rows`` of any number of tasks. Spark sums them, so at most ``size`` rows are fetched."""
-    sums = rows.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    vector = np.zeros(size)
-    vector[sums["slot"].to_numpy()] = sums["value"].to_numpy()
-    return vector
+    """Add up the ``vector_rows`` of any number of tasks. Spark sums them, so only one vector is fetched."""
+    entries = F.array(*(F.sum(F.col("entries")[at]) for at in range(_VECTOR_ROW)))
+    sums = rows.groupBy("row").agg(entries.alias("entries")).toArrow()
+    matrix = np.zeros((size // _VECTOR_ROW + 1, _VECTOR_ROW))
+    matrix[sums["row"].to_numpy()] = pc.list_flatten(sums["entries"]).to_numpy().reshape(-1, _VECTOR_ROW)
+    return matrix.ravel()[:size]

@@ -6,19 +6,19 @@ phases: each task continues from the shared weights on its own documents, and th
 
 import copy
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropsift.llm.attention import Architecture, AttentionModel, Trainer
-from dropsift.llm.batches import SLICE_BYTES, VECTOR_SCHEMA, flat_bytes, slices, sum_vectors, text_function, vector_rows
+from dropsift.llm.batches import VECTOR_SCHEMA, flat_bytes, index_words, slices, sum_vectors, text_function, vector_rows
 from dropsift.llm.subwords import Subwords
-from dropsift.llm.unigrams import COMMON_WORDS, UnigramModel
+from dropsift.llm.unigrams import COMMON_WORDS, TALLY, WORD_SLICE_BYTES, UnigramModel, tally
 from dropsift.operators.planning import use_all_cores
 from dropsift.sources.scratch import materialize
 
@@ -51,15 +51,12 @@ def score_documents(
     subwords = Subwords(ranks_path)
     texts = use_all_cores(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out")))
     unigrams = UnigramModel(texts.filter("NOT held_out"), common_words)
-    encoded = materialize(
-        texts.select(
-            "doc_id",
-            "held_out",
-            F.pmod(F.xxhash64("doc_id", "text"), F.lit(100)).alias("lot"),
-            text_function(subwords.encode, "binary", 4 * SLICE_BYTES)("text").alias("ids"),
-            unigrams.tally("text").alias("tally"),
-        ).withColumn("row_no", F.monotonically_increasing_id())
-    )
+    prepared = texts.withColumn("prepared", _preparer(subwords, unigrams.common)("text"))
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(100))
+    phase = sum((lot >= end).cast("int") for end in PHASE_ENDS)
+    row_no = F.monotonically_increasing_id()
+    encoded = prepared.select("doc_id", "held_out", "prepared.*", row_no.alias("row_no"), phase.alias("phase"))
+    encoded = materialize(encoded, partition_by=["phase"])
     model = train_attention_model(encoded.filter("NOT held_out"), subwords.size, architecture)
 
     dtype = subwords.dtype
@@ -85,20 +82,37 @@ def score_documents(
 
 
 def train_attention_model(encoded: DataFrame, vocabulary_size: int, architecture: Architecture) -> AttentionModel:
-    """A model of all packed ``ids``. A row's ``lot``, from 0 to 99, decides in which phase it is learned."""
+    """A model of all packed ``ids``. Each row is learned in its ``phase``."""
     count = partial(_count_subwords, vocabulary_size=vocabulary_size)
     counts = sum_vectors(encoded.select("ids").mapInArrow(count, VECTOR_SCHEMA), vocabulary_size)
     model, seen = AttentionModel(counts, architecture), 0
-    for start, end in pairwise((0, *PHASE_ENDS)):
+    for phase in range(len(PHASE_ENDS)):
         learn = partial(_learn, shared=model, seen=seen, dtype=np.min_scalar_type(vocabulary_size))
-        phase = encoded.filter(F.col("lot").between(start, end - 1)).select("ids")
-        sums = sum_vectors(phase.mapInArrow(learn, VECTOR_SCHEMA), len(model.weights) + 2)
+        own = encoded.filter(F.col("phase") == phase).select("ids")
+        sums = sum_vectors(own.mapInArrow(learn, VECTOR_SCHEMA), len(model.weights) + 2)
         windows, tasks = sums[-2:]
         if windows:
             model.weights, seen = (sums[:-2] / windows).astype(np.float32), seen + int(windows / tasks)
     return model
 
 
+def _preparer(subwords: Subwords, common: pa.Table) -> Callable[[str], Column]:
+    """A function from a text to its packed ``ids`` and its ``tally``. The common words are encoded once for all."""
+    spellings, counts = common["word"].combine_chunks(), common["count"].combine_chunks()
+    ids = subwords.encode_words(spellings)
+
+    def prepare(texts: pa.Array) -> pa.Array:
+        words = index_words(pc.ascii_lower(texts))
+        # The batch has the fewer words, so the hash table is built on those and the answer turned around.
+        places = np.full(len(words.distinct) + 1, -1)
+        places[pc.index_in(spellings, words.distinct).fill_null(-1).to_numpy()] = np.arange(len(spellings))
+        places = pa.array(places[:-1], mask=places[:-1] < 0)
+        fields = {"ids": subwords.encode(words, ids.take(places)), "tally": tally(words, counts.take(places))}
+        return pa.record_batch(fields).to_struct_array()
+
+    return text_function(prepare, f"ids binary, tally {TALLY}", WORD_SLICE_BYTES)
+
+
 def _unpacked(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(packed)
     return data.view(dtype), bounds // dtype.itemsize

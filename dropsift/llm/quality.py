@@ -22,9 +22,9 @@ from dropsift.llm.batches import (
     VECTOR_SCHEMA,
     binary_array,
     flat_bytes,
+    index_words,
     owners,
     run_starts,
-    split_words,
     sum_vectors,
     sums_between,
     text_function,
@@ -150,12 +150,11 @@ def dual_coordinate_descent(
 
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct slots of each text in a row, and the bounds between the texts."""
-    words, bounds = split_words(texts)
-    encoded = words.dictionary_encode()
-    word, text = encoded.indices.to_numpy(), owners(np.diff(bounds))
-    spellings = pc.ascii_lower(encoded.dictionary).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    distinct, word, bounds = index_words(texts)
+    text = owners(np.diff(bounds))
+    spellings = pc.ascii_lower(distinct).cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh32_intdigest, spellings), np.uint32, len(spellings))[word]
-    shapes = _shapes(encoded.dictionary)[word]
+    shapes = _shapes(distinct)[word]
     shapes[1:] |= (word[1:] == word[:-1]) & (text[1:] == text[:-1])
 
     found = [

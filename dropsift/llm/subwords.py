@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 import tiktoken
 
 from dropsift.errors import MissingInputError
-from dropsift.llm.batches import binary_array, bounds_of, flat_bytes, ranges, split_words
+from dropsift.llm.batches import IndexedWords, binary_array, flat_bytes
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # Merging takes quadratic time in the length of a piece, so a very long word is encoded in several.
-_PIECE = " ?[^ ]{1,64}"
+_PIECE = " ?[^ ]{1,64}| "
 
 
 class Subwords:
@@ -30,32 +30,36 @@ class Subwords:
         self._ranks = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes()
         self.size = max(self._parsed().values()) + 2
         self.dtype = np.min_scalar_type(self.size)
-        self._encoding = self._opens_word = None
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ids as packed binary. Words get A to Z in lower case and one space before them.
-
-        Each distinct word of the batch is encoded once.
-        """
-        if self._encoding is None:
-            self._load()
-        words, text_bounds = split_words(pc.ascii_lower(texts))
-        encoded = words.dictionary_encode()
-        space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
-        line = flat_bytes(pc.binary_join_element_wise(nothing, encoded.dictionary, space))[0].tobytes()
-        ids = self._encoding.encode_to_numpy(line.decode(errors="replace"), disallowed_special=()).astype(self.dtype)
-        starts = np.flatnonzero(self._opens_word[ids])
-
-        word = encoded.indices.to_numpy()
-        sizes = np.diff(starts, append=len(ids))[word]
-        return binary_array(ids[ranges(starts[word], sizes)], bounds_of(sizes)[text_bounds])
+        self._loaded = None
+
+    def encode(self, words: IndexedWords, known: pa.Array) -> pa.Array:
+        """Each text's ids as packed binary. ``known`` has the ids of some distinct words, and null for the others."""
+        is_new = known.is_null()
+        of_distinct = pc.replace_with_mask(known, is_new, self.encode_words(words.distinct.filter(is_new)))
+        packed, word_bounds = flat_bytes(of_distinct.take(words.index))
+        return binary_array(packed, word_bounds[words.bounds])
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, with a space before it, as packed binary."""
+        encoding, opens_word = self._tables
+        line = flat_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))[0].tobytes()
+        ids = encoding.encode_to_numpy(line.decode(errors="replace"), disallowed_special=()).astype(self.dtype)
+        return binary_array(ids, np.append(np.flatnonzero(opens_word[ids]), len(ids)))
+
+    def __getstate__(self) -> dict:
+        """Each task builds the tables itself, which is faster than receiving them."""
+        return vars(self) | {"_loaded": None}
 
     def _parsed(self) -> dict[bytes, int]:
         lines = (line.rpartition(b" ") for line in self._ranks.splitlines() if line)
         return {base64.b64decode(piece): int(rank) for piece, _, rank in lines}
 
-    def _load(self) -> None:
-        ranks = self._parsed()
-        self._encoding = tiktoken.Encoding("subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
-        self._opens_word = np.zeros(self.size, bool)
-        self._opens_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
+    @property
+    def _tables(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        """The encoding, and for each id whether it opens a word."""
+        if self._loaded is None:
+            ranks, opens_word = self._parsed(), np.zeros(self.size, bool)
+            opens_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
+            encoding = tiktoken.Encoding("subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+            self._loaded = encoding, opens_word
+        return self._loaded

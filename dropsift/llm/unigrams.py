@@ -3,41 +3,46 @@
 Tokens are the words of a text, with A to Z in lower case, and then one end, which is counted as the empty word.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropsift.llm.batches import SLICE_BYTES, slices, split_words, sums_between, text_function
+from dropsift.llm.batches import SLICE_BYTES, IndexedWords, index_words, slices, sums_between
 from dropsift.sources.scratch import materialize
 
 SMOOTHING = 0.1
 
 # So many of the commonest words, of at most _COMMON_BYTES each, go to every task. All others are found by a join.
-COMMON_WORDS = 2**17
-_COMMON_BYTES = 32
+COMMON_WORDS = 2**19
+_COMMON_BYTES = 24
+
+# Work on distinct words is cheaper in larger slices, where each recurs more often.
+WORD_SLICE_BYTES = 4 * SLICE_BYTES
+
+TALLY = "struct<n_words: long, n_common: long, common_sum: double, other_words: array<string>>"
 
 _END = ""
-_TALLY = "struct<n_tokens: long, n_common: long, common_sum: double, other_words: array<string>>"
 
 
 class UnigramModel:
-    """The counts of all tokens in the ``text`` of some rows. They stay in a table, since they grow with the corpus."""
+    """The counts of all tokens in the ``text`` of some rows. They stay in a table, since they grow with the corpus.
+
+    ``common`` is the bounded part of it that tasks carry with them.
+    """
 
     def __init__(self, training: DataFrame, common_words: int = COMMON_WORDS):
         partial_counts = training.select("text").mapInArrow(_count_tokens, "word string, count long")
         self.counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        self.distinct, self.total = self.counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        short = self.counts.filter(F.octet_length("word") <= _COMMON_BYTES)
-        self._common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow().combine_chunks()
-
-    def tally(self, text: Column | str) -> Column:
-        """The part of a text's score that the common words give, and the other words for ``finish`` to look up."""
-        common = self._common
-        return text_function(lambda texts: _tally(texts, common), _TALLY, 4 * SLICE_BYTES)(text)
+        sums = (F.zeroifnull(F.sum(count)) for count in ("count", F.when(F.col("word") == _END, F.col("count"))))
+        self.distinct, self.total, self._ends = self.counts.agg(F.count("*"), *sums).first()
+        # A word that is in a single place is cheaper to join than to send everywhere.
+        candidates = self.counts.filter((F.octet_length("word") <= _COMMON_BYTES) & (F.col("count") > 1))
+        self.common = candidates.orderBy(F.desc("count")).limit(common_words).toArrow()
 
     def finish(self, tallies: DataFrame) -> DataFrame:
         """For rows of a unique ``row_no`` and a ``tally``: ``n_tokens``, ``n_known`` and the log10 ``base_score``."""
@@ -47,39 +52,36 @@ class UnigramModel:
             .groupBy("row_no")
             .agg(F.count("*").alias("n_other"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("other_sum"))
         )
+        n_tokens = F.col("tally.n_words") + 1
+        n_known = F.col("tally.n_common") + F.zeroifnull("n_other") + int(self._ends > 0)
         # Every token scores as an unknown one would, and the known ones add to that.
-        unknown = float(np.log10(SMOOTHING / (self.total + SMOOTHING * (self.distinct + 1))))
-        score = F.col("tally.n_tokens") * unknown + F.col("tally.common_sum") + F.zeroifnull("other_sum")
-        n_known = F.col("tally.n_common") + F.zeroifnull("n_other")
-        return tallies.join(looked_up, "row_no", "left").select(
-            "row_no", "tally.n_tokens", n_known.alias("n_known"), score.alias("base_score")
-        )
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of some texts, the index of each token among those, and the bounds between the texts."""
-    words, bounds = split_words(pc.ascii_lower(texts))
-    encoded = words.dictionary_encode()
-    distinct = pa.concat_arrays([encoded.dictionary.cast(pa.string()), pa.array([_END])])
-    return distinct, np.insert(encoded.indices.to_numpy(), bounds[1:], len(distinct) - 1), bounds + range(len(bounds))
+        unknown = math.log10(SMOOTHING / (self.total + SMOOTHING * (self.distinct + 1)))
+        known = F.col("tally.common_sum") + F.zeroifnull("other_sum") + math.log10(self._ends / SMOOTHING + 1)
+        results = {"n_tokens": n_tokens, "n_known": n_known, "base_score": n_tokens * unknown + known}
+        return tallies.join(looked_up, "row_no", "left").withColumns(results).select("row_no", *results)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch["text"], 4 * SLICE_BYTES):
-            distinct, tokens, _ = _tokens(texts)
-            yield pa.record_batch({"word": distinct, "count": np.bincount(tokens)})
+def tally(words: IndexedWords, common_counts: pa.Array) -> pa.Array:
+    """Each text's ``TALLY``: what its common words add to its score, and the other words for ``finish`` to look up.
 
-
-def _tally(texts: pa.Array, common: pa.Table) -> pa.Array:
-    distinct, tokens, bounds = _tokens(texts)
-    counts = common["count"].take(pc.index_in(distinct, common["word"])).fill_null(0).to_numpy()
-    others = np.flatnonzero((counts == 0)[tokens])
-    other_bounds = np.searchsorted(others, bounds)
+    ``common_counts`` has the count of each distinct word that is common, and null for the others.
+    """
+    counts = common_counts.fill_null(0).to_numpy()
+    others = np.flatnonzero((counts == 0).take(words.index))
+    other_bounds = np.searchsorted(others, words.bounds)
+    other_words = pa.ListArray.from_arrays(pa.array(other_bounds, pa.int32()), words.distinct.take(words.index[others]))
     fields = {
-        "n_tokens": np.diff(bounds),
-        "n_common": np.diff(bounds - other_bounds),
-        "common_sum": sums_between(np.log10(counts / SMOOTHING + 1)[tokens], bounds),
-        "other_words": pa.ListArray.from_arrays(pa.array(other_bounds, pa.int32()), distinct.take(tokens[others])),
+        "n_words": np.diff(words.bounds),
+        "n_common": np.diff(words.bounds - other_bounds),
+        "common_sum": sums_between(np.log10(counts / SMOOTHING + 1).take(words.index), words.bounds),
+        "other_words": other_words,
     }
     return pa.record_batch(fields).to_struct_array()
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"word": [_END], "count": [len(batch)]})
+        for texts in slices(batch["text"], WORD_SLICE_BYTES):
+            words = index_words(pc.ascii_lower(texts))
+            yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
