@@ -89,4 +89,4 @@ QUALIFY row_number() OVER (PARTITION BY scan_id ORDER BY checked_at, check_id) =
 def stream_confirm_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer of a free name, confirmed or refuted by the first check within a day."""
     scans, log = table_path(data_dir, "domain_scans"), table_path(data_dir, "availability_checks")
-    return checks.stream_confirm_scans(spark, trial_store(spark, data_dir), scans, log).read(checks.OUTCOMES)
+    return checks.current_outcomes(checks.stream_confirm_scans(spark, trial_store(spark, data_dir), scans, log))
