@@ -81,13 +81,11 @@ def train_quality_model(
     Labels with a null id or another quality are ignored, and an id with both qualities counts as bad. Repeated rows
     count once. Without any labelled text, every score is 0.5. Only ``doc_id`` and ``text`` are read of the documents.
     """
-    chosen = (
-        labels.filter(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg((F.min("quality") == 1).alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    usable = labels.filter(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
+    verdicts, lot = usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")), F.xxhash64("doc_id")
+    # Lots that are far too high go first, so that the tasks together offer few more rows than are wanted.
+    likely = verdicts.filter((lot / 2.0**64 + 0.5) * verdicts.count() <= 2 * max_rows + 100)
+    chosen = likely.orderBy(lot, "doc_id").limit(max_rows)
     packed_slots = text_function(lambda texts: binary_array(*_indicators(texts)), "binary", SLICE_BYTES // 2)
     examples = materialize(
         use_all_cores(docs.select("doc_id", "text"))
