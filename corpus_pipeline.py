@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with the ``labels`` and
 ``benchmark`` tables. Stages keep all columns that they are given, whatever their names, and no rows give no rows.
+
+From a shell: ``spark-submit corpus_pipeline.py <data folder> <new folder for the mix>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dropsift.llm.decontamination import drop_contaminated
@@ -11,7 +15,8 @@ from dropsift.llm.mixing import mix_sources, repeating_weights
 from dropsift.llm.queries import MIN_QUALITY, MIX, NEAR_DUPLICATES, SOURCE_WEIGHTS, quality_model, read_corpus_table
 from dropsift.llm.secret_scan import label_by_rules, train_scanner
 from dropsift.llm.simhash import drop_near_duplicates
-from dropsift.sources.scratch import materialize
+from dropsift.session import build_session
+from dropsift.sources.scratch import clear_scratch, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +59,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix as Parquet")
+    options, spark = parser.parse_args(arguments), build_session()
+    try:
+        run(spark, options.data_dir).write.parquet(options.output, compression="zstd")
+    finally:
+        clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
