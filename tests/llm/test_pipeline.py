@@ -48,8 +48,9 @@ def test_every_stage_takes_odd_rows(spark, sample_dir, rows):
         assert kept <= set(rows) and bool(kept) == bool(rows)
 
 
-def test_a_run_leaves_no_copies_and_no_secrets(spark, data_root):
-    rows = corpus_pipeline.run(spark, str(data_root / "sf0.001")).collect()
+def test_a_run_leaves_no_copies_and_no_secrets(spark, data_root, tmp_path):
+    corpus_pipeline.main([str(data_root / "sf0.001"), str(tmp_path / "mix")])
+    rows = spark.read.parquet(str(tmp_path / "mix")).collect()
     firsts = [row.text for row in rows if row.copy == 1]
     assert len(firsts) == len(set(firsts)) > 100 and {row.copy for row in rows} == {1, 2}
     assert not any(rule_findings(text) for text in firsts)
