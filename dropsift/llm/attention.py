@@ -23,7 +23,9 @@ _SCORING_WINDOWS = 3_200
 _TILE_WINDOWS = 256
 _TILE_LOGITS = 60_000
 
-_MAX_AFFINITY = 30.0
+# Powers of two are quicker than those of e.
+_BITS_PER_NAT = math.log2(math.e)
+_MAX_AFFINITY = 30.0 * _BITS_PER_NAT
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,7 @@ class AttentionModel:
         starts = run_starts(((np.cumsum(roots) - roots) / roots.sum() * shape.classes).astype(int))
         self._class_bounds = np.append(starts, len(mass))
         self._class = np.repeat(np.arange(len(starts) + 1, dtype=np.uint8), [*np.diff(self._class_bounds), 1])
+        self._member = np.arange(len(mass) + 1) - self._class_bounds[self._class]
         self._distance = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
 
         self._shapes = {
@@ -127,14 +130,16 @@ class AttentionModel:
     def _forward(self, windows: np.ndarray, ways_back: list | None = None) -> "_OutputLayer":
         part, stride = self._parts(self.weights), self.shape.stride
         mask = np.exp(part["distance"])[self._distance] * (self._distance >= 0)
-        inputs, targets = windows[:, :-1].astype(np.intp), windows[:, -stride:].astype(np.intp).ravel()
+        inputs, targets = windows[:, :-1], windows[:, -stride:].astype(np.intp).ravel()
         hidden = np.empty((len(targets), self.shape.width), self.weights.dtype)
         for start in range(0, len(windows), _TILE_WINDOWS):
-            tile, rows = inputs[start : start + _TILE_WINDOWS], slice(start * stride, (start + _TILE_WINDOWS) * stride)
+            tile = inputs[start : start + _TILE_WINDOWS].astype(np.intp)
+            rows = slice(start * stride, (start + len(tile)) * stride)
             way_back = _attend(tile, part, mask, hidden[rows])
             if ways_back is not None:
                 ways_back.append((tile, rows, way_back))
-        return _OutputLayer(part["output"], self._class_bounds, hidden, targets, self._class.take(targets))
+        classes_and_members = self._class.take(targets), self._member.take(targets)
+        return _OutputLayer(part["output"], self._class_bounds, hidden, *classes_and_members)
 
     def _parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a flat vector as the model's matrices."""
@@ -149,15 +154,17 @@ class _OutputLayer:
     """The two softmaxes of each target. ``weights`` has a row for each symbol, and then one for each class.
 
     Targets are sorted by class, padding last. Each softmax is then a *block*: some rows of the weights against one
-    stretch of the states. At level 0 those are the classes, and at level 1 the symbols of one class.
+    stretch of the states. At level 0 those are the classes, and at level 1 the symbols of one class, among which
+    ``members`` has each target's place.
     """
 
     def __init__(
-        self, weights: np.ndarray, bounds: np.ndarray, states: np.ndarray, targets: np.ndarray, classes: np.ndarray
+        self, weights: np.ndarray, bounds: np.ndarray, states: np.ndarray, classes: np.ndarray, members: np.ndarray
     ):
         order = np.argsort(classes, kind="stable")
         self._weights, self._states, self._back = weights, states.take(order, axis=0), np.empty_like(order)
-        self._back[order] = np.arange(len(order))
+        self._columns = np.arange(len(order))
+        self._back[order] = self._columns
         classes = classes.take(order)
         rows = np.searchsorted(classes, np.arange(len(bounds), dtype=classes.dtype)).tolist()
         self._count, bounds = rows[-1], bounds.tolist()
@@ -170,26 +177,21 @@ class _OutputLayer:
             for most in [max(_TILE_LOGITS // (high - low), 1)]
             for start in range(first, last, most)
         ]
-        # Where each target stands among the odds of its block, at either level.
-        _, _, _, start, end = np.array(self._blocks).T
-        classes = classes[: self._count].astype(np.intp)
-        wanted = np.concatenate([classes, targets.take(order[: self._count]) - np.take(bounds, classes)])
-        self._picked = (wanted * np.repeat(end - start, end - start) + ranges(0, end - start)).reshape(2, -1)
+        self._wanted = classes.astype(np.intp), members.take(order)
 
     def log_probabilities(self) -> np.ndarray:
-        odds_of_target, totals = np.ones((2, 2, len(self._states)), self._states.dtype)
-        for level, _, span, odds, total in self._softmaxes():
-            odds_of_target[level, span], totals[level, span] = odds.take(self._picked[level, span]), total
-        chances = (odds_of_target / totals).prod(axis=0)
+        chances = np.ones(len(self._states), self._states.dtype)
+        for _, _, span, odds, total, picked in self._softmaxes():
+            chances[span] *= odds.take(picked) / total
         return np.log(np.maximum(chances, np.finfo(chances.dtype).tiny)).take(self._back)
 
     def gradient(self, d_weights: np.ndarray) -> Callable[[slice], np.ndarray]:
         """Add to the gradient of the weights, and return a function that gives the gradient of some states."""
         d_states = np.empty_like(self._states)
         d_states[self._count :] = 0
-        for level, outputs, span, odds, total in self._softmaxes():
+        for level, outputs, span, odds, total, picked in self._softmaxes():
             odds /= total
-            odds.ravel()[self._picked[level, span]] -= 1
+            odds.ravel()[picked] -= 1
             d_weights[outputs] += odds @ self._states[span]
             if level == 0:
                 np.matmul(odds.T, self._weights[outputs], out=d_states[span])
@@ -197,16 +199,18 @@ class _OutputLayer:
                 d_states[span] += odds.T @ self._weights[outputs]
         return lambda rows: d_states.take(self._back[rows], axis=0)
 
-    def _softmaxes(self) -> Iterator[tuple[int, slice, slice, np.ndarray, np.ndarray]]:
-        """Each block's level, rows of the weights and stretch of the states, its odds, and their sum by state."""
-        in_bits, ones = self._weights * math.log2(math.e), np.ones(len(self._weights), self._weights.dtype)
+    def _softmaxes(self) -> Iterator[tuple[int, slice, slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each block's level, weight rows, states, odds, sum of odds by state, and flat places of the targets."""
+        in_bits, ones = self._weights * _BITS_PER_NAT, np.ones(len(self._weights), self._weights.dtype)
         columns = np.empty(self._states.shape[::-1], self._states.dtype)
         for level, low, high, start, end in self._blocks:
             if level == 0:
                 columns[:, start:end] = self._states[start:end].T
             odds = in_bits[low:high] @ columns[:, start:end]
             np.exp2(odds, out=odds)
-            yield level, slice(low, high), slice(start, end), odds, ones[low:high].dot(odds)
+            picked = self._wanted[level][start:end] * (end - start)
+            picked += self._columns[: end - start]
+            yield level, slice(low, high), slice(start, end), odds, ones[low:high].dot(odds), picked
 
 
 def _attend(inputs: np.ndarray, part: dict, mask: np.ndarray, hidden: np.ndarray) -> Callable:
@@ -215,18 +219,18 @@ def _attend(inputs: np.ndarray, part: dict, mask: np.ndarray, hidden: np.ndarray
     Returns the way back, which can be taken once: given the states' gradient, it adds to that of the layer's matrices
     and returns those of the embedded inputs and of the mask's logarithm.
 
-    With one head, the query and key matrices act only as their product, and values can be projected last.
+    With one head, the query and key matrices act only as their product, and values can be projected last. Arrays
+    that are no longer or not yet needed take passing values, so that less memory goes through the cache.
     """
-    (count, context), tokens = inputs.shape, len(hidden)
-    by_window, by_token = (count, len(mask), -1), (tokens, -1)
+    (count, context), stride = inputs.shape, len(hidden) // len(inputs)
+    by_window, by_token = (count, stride, -1), (len(hidden), -1)
     # A product with ones gives each entry its row's sum faster than a reduction and a broadcast would.
     ones = np.ones((context, context), hidden.dtype)
 
     keys = part["embedding"].take(inputs, axis=0)
-    key_columns, current = keys.mT.copy(), keys[:, -len(mask) :].reshape(by_token)
-    queries = (current @ part["query_key"]).reshape(by_window)
-    attention = queries @ key_columns
-    np.exp(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
+    key_columns, current = keys.mT.copy(), keys[:, -stride:].reshape(by_token)
+    attention = np.matmul(current, part["query_key"] * _BITS_PER_NAT, out=hidden).reshape(by_window) @ key_columns
+    np.exp2(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
     attention *= mask
     attention /= (attention.reshape(by_token) @ ones).reshape(by_window)
     attended = (attention @ keys).reshape(by_token)
@@ -237,18 +241,19 @@ def _attend(inputs: np.ndarray, part: dict, mask: np.ndarray, hidden: np.ndarray
     hidden[:, -1] = 1
 
     def way_back(d_hidden: np.ndarray, slope: dict) -> tuple[np.ndarray, np.ndarray]:
-        d_hidden *= 1 - hidden * hidden
+        d_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         slope["value"] += attended.T @ d_hidden
-        d_attended = (d_hidden @ part["value"].T.copy()).reshape(by_window)
+        d_attended = np.matmul(d_hidden, part["value"].T.copy(), out=hidden).reshape(by_window)
         d_affinity = d_attended @ key_columns
         d_keys = np.matmul(attention.mT, d_attended, out=key_columns.reshape(keys.shape))
-        d_affinity -= ((d_affinity * attention).reshape(by_token) @ ones).reshape(by_window)
         d_affinity *= attention
+        d_affinity -= np.multiply(attention, (d_affinity.reshape(by_token) @ ones).reshape(by_window), out=attention)
         d_queries = np.matmul(d_affinity, keys, out=d_attended).reshape(by_token)
         slope["query_key"] += current.T @ d_queries
-        d_hidden += d_queries @ part["query_key"].T.copy()
+        d_hidden += np.matmul(d_queries, part["query_key"].T.copy(), out=attended)
+        queries = np.matmul(current, part["query_key"], out=hidden).reshape(by_window)
         d_keys += np.matmul(d_affinity.mT, queries, out=keys)
-        d_keys[:, -len(mask) :] += d_hidden.reshape(by_window)
+        d_keys.reshape(count, -1)[:, -d_hidden.size // count :] += d_hidden.reshape(count, -1)
         return d_keys, np.ones(count, hidden.dtype) @ d_affinity.reshape(count, -1)
 
     return way_back

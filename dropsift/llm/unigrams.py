@@ -5,6 +5,7 @@ Tokens are the words of a text, with A to Z in lower case, and then one end, whi
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from dropsift.sources.scratch import materialize
 
 SMOOTHING = 0.1
 
-# So many of the commonest words, of at most _COMMON_BYTES each, go to every task. All others are found by a join.
+# Up to so many of the commonest words, of at most _COMMON_BYTES each, go to every task. The others are joined.
 COMMON_WORDS = 2**19
 _COMMON_BYTES = 24
 
@@ -38,11 +39,14 @@ class UnigramModel:
     def __init__(self, training: DataFrame, common_words: int = COMMON_WORDS):
         partial_counts = training.select("text").mapInArrow(_count_tokens, "word string, count long")
         self.counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        sums = (F.zeroifnull(F.sum(count)) for count in ("count", F.when(F.col("word") == _END, F.col("count"))))
-        self.distinct, self.total, self._ends = self.counts.agg(F.count("*"), *sums).first()
-        # A word that is in a single place is cheaper to join than to send everywhere.
-        candidates = self.counts.filter((F.octet_length("word") <= _COMMON_BYTES) & (F.col("count") > 1))
-        self.common = candidates.orderBy(F.desc("count")).limit(common_words).toArrow()
+        is_end, is_short = F.col("word") == _END, F.octet_length("word") <= _COMMON_BYTES
+        # Counts fall into a few hundred tiers at most. The common words are the highest tiers that fit together.
+        tier = F.when(is_short & ~is_end, F.floor(4 * F.log2("count"))).otherwise(0)
+        sums = (F.zeroifnull(F.sum(count)) for count in ("count", F.when(is_end, F.col("count"))))
+        tiers = sorted(self.counts.groupBy(tier).agg(F.count("*"), *sums).collect(), reverse=True)
+        self.distinct, self.total, self._ends = (sum(row[column] for row in tiers) for column in (1, 2, 3))
+        too_low = (row[0] for row, words in zip(tiers, accumulate(row[1] for row in tiers)) if words > common_words)
+        self.common = self.counts.filter(tier > next(too_low, 0)).toArrow().sort_by([("count", "descending")])
 
     def finish(self, tallies: DataFrame) -> DataFrame:
         """For rows of a unique ``row_no`` and a ``tally``: ``n_tokens``, ``n_known`` and the log10 ``base_score``."""
