@@ -77,9 +77,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     The smallest id stays, null ids last. Among equal ids a hash of the text decides, and of repeated rows one stays.
     """
     key = unused_name(docs, "key")
-    firsts = _grouped(docs, shingle_words, max_distance).filter("key = first.key").select(F.col("key").alias(key))
-    kept = docs.withColumn(key, row_key(docs)).join(firsts.distinct(), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    is_first = (F.col("key") == F.col("first.key")).alias("is_first")
+    keys = _grouped(docs, shingle_words, max_distance).groupBy(F.col("key").alias(key), is_first).count()
+    # Written down, the keys have a known size, so Spark broadcasts them where it can instead of shuffling the texts.
+    surplus = materialize(keys.filter("NOT is_first OR count > 1"))
+    kept = docs.join(surplus.select(key), row_key(docs) == F.col(key), "left_anti")
+    if (repeated := surplus.filter("is_first").select(key)).isEmpty():
+        return kept
+    return kept.union(docs.withColumn(key, row_key(docs)).join(repeated, key).dropDuplicates([key]).drop(key))
 
 
 def link_fingerprints(
