@@ -25,6 +25,7 @@ from dropsift.llm.batches import (
     index_words,
     owners,
     run_starts,
+    slice_bounds,
     sum_vectors,
     sums_between,
     text_function,
@@ -45,6 +46,8 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # The logistic curve with this slope scores the margins of the two classes 0.02 and 0.98.
 _SCORE_SLOPE = 4.0
+
+_SCALED_AT_ONCE = 2**17
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.05
 
@@ -128,7 +131,7 @@ def dual_coordinate_descent(
     Each step solves for one row's dual variable, within 0 and ``cost``, and moves the weights with it.
     """
     rows = [(slots[start:end].astype(np.intp), values[start:end]) for start, end in pairwise(bounds)]
-    curvatures = sums_between(values**2, bounds) + 1
+    curvatures = [row @ row + 1 for _, row in rows]
     weights, bias, duals = np.zeros(size), 0.0, np.zeros(len(rows))
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
@@ -185,9 +188,13 @@ def _gram_slots(tokens: np.ndarray, text: np.ndarray, longest: int, bits: int) -
 
 def _scaled(slots: np.ndarray, bounds: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """The indicators times their ratios, with each text's vector brought to unit length."""
-    values = ratios[slots].astype(np.float64)
-    lengths = np.sqrt(sums_between(values**2, bounds))
-    return values / np.repeat(np.where(lengths > 0, lengths, 1), np.diff(bounds))
+    values = np.empty(len(slots))
+    for first, last in slice_bounds(np.diff(bounds), _SCALED_AT_ONCE):
+        own_bounds, own = bounds[first : last + 1] - bounds[first], values[bounds[first] : bounds[last]]
+        own[:] = ratios[slots[bounds[first] : bounds[last]]]
+        lengths = np.sqrt(sums_between(own**2, own_bounds))
+        own /= np.repeat(np.where(lengths > 0, lengths, 1), np.diff(own_bounds))
+    return values
 
 
 def _unpacked(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
