@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dropsift.llm.batches import VECTOR_SCHEMA, flat_bytes, slices, sum_vectors, text_function, vector_rows
 from dropsift.operators.planning import use_all_cores
+from dropsift.sources.scratch import materialize
 
 # For each kind of secret, a pattern whose group is the secret, and the least length at which that counts.
 RULES = {
@@ -28,7 +29,7 @@ RULES = {
 RANDOM_KIND = "random"
 KINDS = (*RULES, RANDOM_KIND)
 
-# Tokens are runs of these characters. Those of MIN_SAMPLE_LENGTH or more are long enough to learn from or to judge.
+# Tokens are runs of these characters. Those of MIN_SAMPLE_LENGTH or more are long enough to learn from.
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 MIN_SAMPLE_LENGTH = 12
 
@@ -120,7 +121,8 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
     in_base64 = F.base64(F.unhex(F.sha2("sample", 256)))
     variants = F.when(F.col("is_secret"), F.array("sample", in_base64, F.upper(in_base64))).otherwise(F.array("sample"))
     found = use_all_cores(docs.select("text")).select(F.inline(samples("text")))
-    return found.select(F.explode(variants).alias("sample"), "is_secret")
+    # Written down, the samples can be counted without a second Python worker beside each that reads texts.
+    return materialize(found.select(F.explode(variants).alias("sample"), "is_secret"))
 
 
 def rule_findings(text: str) -> list[Finding]:
