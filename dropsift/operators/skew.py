@@ -9,7 +9,7 @@ from dropsift.operators.planning import with_computed_once
 
 # An ordered scan aims at chunks of this many rows. It broadcasts up to MAX_CUTS rows, of CUT_BYTES each on average.
 CHUNK_ROWS = 1_000_000
-CHUNKS_PER_CORE = 8
+CHUNKS_PER_TASK = 8
 MAX_CUTS = 65_535
 CUT_BYTES = 512
 
@@ -88,8 +88,9 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     The cuts are the rows with the lowest hashes. Each sequence thus gets cuts in proportion to its length, and
     every evaluation, such as a retry, finds the same ones. They only mark boundaries; every row is kept.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(max(row_count // CHUNK_ROWS, cores * CHUNKS_PER_CORE - 1), MAX_CUTS)
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = min(max(row_count // CHUNK_ROWS, tasks * CHUNKS_PER_TASK - 1), MAX_CUTS)
     lot = F.xxhash64(*keys, *order)
     # Without keys the sequence is 0, in a form that Spark does not fold into a constant and a nested loop join.
     sequence = F.xxhash64(*keys) if keys else lot.bitwiseAND(0)
