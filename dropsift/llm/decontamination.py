@@ -35,6 +35,7 @@ def find_contamination(
     A probe is any ``probe_words`` consecutive words of an item's ``text``, or all of a shorter item. It occurs
     where a stretch of a document has the share ``containment`` of its shingles in their places; at 1, all its words.
     The words of such stretches are hit, and a document with a hit in ``min_percent`` of its words is contaminated.
+    A larger ``shingle_words`` lets fewer places of the corpus become candidates by chance.
 
     Null and wordless texts have no words, on either side. An item without an ``item_id`` hits words but is not
     listed. Rows with null or equal ids are judged each by its own text, and other columns are ignored.
