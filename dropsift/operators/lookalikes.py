@@ -12,7 +12,7 @@ from dropsift.operators.availability import taken_domains
 from dropsift.operators.graph import with_components
 from dropsift.operators.planning import use_all_cores
 from dropsift.operators.shortlist import valid_domains
-from dropsift.operators.skew import lookup_join
+from dropsift.operators.skew import lookup_join, salted_join
 from dropsift.sources.scratch import materialize
 
 # Stand-ins for the position when only one of two labels loses a code point.
@@ -31,7 +31,8 @@ def lookalikes_of_taken(domains: DataFrame) -> DataFrame:
         .distinct()
     )
     taken_names = taken.select(F.col("name").alias("taken_name"), F.col("node").alias("taken_node"))
-    return pairs.join(wanted, "node").join(taken_names, "taken_node").select("name", "taken_name")
+    named = salted_join(pairs, wanted.select("name", "node"), "node")
+    return salted_join(named, taken_names, "taken_node").select("name", "taken_name")
 
 
 def lookalike_families(domains: DataFrame) -> DataFrame:

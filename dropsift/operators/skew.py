@@ -13,6 +13,9 @@ CHUNKS_PER_TASK = 8
 MAX_CUTS = 65_535
 CUT_BYTES = 512
 
+# The members of one key are spread over up to so many join keys.
+SALTS = 4_096
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on a key to a table with one row per key. Null keys match each other.
@@ -25,6 +28,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.drop(*keys), "_join_key", how).drop("_join_key")
 
 
+def salted_join(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """An inner join to ``members`` that may crowd on a key. It needs no adaptive execution to stay spread.
+
+    Each member gets a salt from its own values, and a row is repeated only for the salts that its key has. So a key
+    with one member costs no extra row.
+    """
+    salted = members.withColumn("_salt", F.pmod(F.xxhash64(*members.columns), F.lit(SALTS)))
+    return rows.join(salted.select(key, "_salt").distinct(), key).join(salted, [key, "_salt"]).drop("_salt")
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],

@@ -76,6 +76,20 @@ def test_lookup_matches_null_keys(spark):
     assert rows_of(skew.lookup_join(lookup.drop("value"), lookup, ["a", "b"])) == rows_of(lookup)
 
 
+def test_a_salted_join_equals_a_plain_one(spark, rows):
+    members = tuples(spark, "key string, place int, value int", rows + rows[:50])
+    asked = tuples(spark, "key string, turn int", [("hot", 1), ("hot", 2), ("cold3", 3), (None, 4), ("absent", 5)])
+    assert rows_of(skew.salted_join(asked, members, "key")) == rows_of(asked.join(members, "key"))
+
+
+def test_a_salted_join_spreads_one_key_without_adaptive_execution(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = spark.range(80_000).withColumn("key", F.greatest("id", F.lit(79_000)))
+    joined = skew.salted_join(spark.range(79_000, 80_000).toDF("key"), members, "key")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 80_000 and max(per_task) < 15_000
+
+
 def test_quantiles_are_exact(spark, rows):
     groups = {}
     for key, _, value in rows:
