@@ -43,7 +43,7 @@ def similar_labels(domains: DataFrame, threshold: float = 0.7, band_length: int
     is_crowded = F.col("count") > MAX_BUCKET
     parts = members.filter(~is_crowded).withColumn("gram", F.lit(""))
     parts = parts.unionByName(_split_by_rare_grams(members.filter(is_crowded), threshold))
-    return _verified(_candidates(materialize(parts)), threshold)
+    return _similar_pairs(materialize(parts), threshold)
 
 
 def _grams(label: str) -> Column:
@@ -83,17 +83,18 @@ def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
     return rare.join(keyed, ["bucket", "key"]).select("bucket", "gram", "label", "count")
 
 
-def _candidates(parts: DataFrame) -> DataFrame:
-    """The pairs of labels that meet in some part. A part that may still be large is shared out among tasks."""
-    slices = F.ceil(F.col("count") / SLICE_LABELS)
-    first = parts.withColumn("slice", F.pmod(F.xxhash64("label"), slices)).withColumnRenamed("label", "label_a")
-    second = parts.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    pairs = first.join(second.withColumnRenamed("label", "label_b"), ["bucket", "gram", "slice"])
-    return pairs.filter(F.col("label_a") < F.col("label_b")).select("label_a", "label_b").distinct()
-
+def _similar_pairs(parts: DataFrame, threshold: float) -> DataFrame:
+    """The similar labels that meet in some part. A part that may still be large is shared out among tasks.
 
-def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
-    sets = with_computed_once(candidates, a=_grams("label_a"), b=_grams("label_b"))
+    Pairs are checked inside the join, so only those that pass are ever shuffled.
+    """
+    slices = F.ceil(F.col("count") / SLICE_LABELS)
+    sets = with_computed_once(parts, grams=_grams("label"))
+    first = sets.withColumn("slice", F.pmod(F.xxhash64("label"), slices))
+    second = sets.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    pairs = first.withColumnsRenamed({"label": "label_a", "grams": "a"}).join(
+        second.withColumnsRenamed({"label": "label_b", "grams": "b"}), ["bucket", "gram", "slice"]
+    )
     shared = F.size(F.array_intersect("a", "b"))
-    similarity = shared / (F.size("a") + F.size("b") - shared)
-    return sets.select("label_a", "label_b", similarity.alias("similarity")).filter(F.col("similarity") >= threshold)
+    similarity = F.when(F.col("label_a") < F.col("label_b"), shared / (F.size("a") + F.size("b") - shared))
+    return pairs.filter(similarity >= threshold).select("label_a", "label_b", similarity.alias("similarity")).distinct()
