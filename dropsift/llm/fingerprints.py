@@ -54,7 +54,8 @@ def parse_sketch(fingerprint: Column | str) -> Column:
 def sketch_difference(old: Column, new: Column, width: Column | int = WIDTH) -> Column:
     """From two sketches of one width alone: the ``removed`` and ``added`` digests, and whether they are ``complete``.
 
-    That nearly always holds while fewer paragraphs differ than the sketches are wide.
+    That nearly always holds while fewer paragraphs differ than the sketches are wide. Then ``likeness`` is the share
+    of the two texts' paragraphs which both have, and 1 if neither has any. Otherwise it is null.
     """
     width = F.lit(width)
 
@@ -81,7 +82,7 @@ def sketch_difference(old: Column, new: Column, width: Column | int = WIDTH) ->
         F.sequence(F.lit(1), F.lit(_PEELING_ROUNDS)),
         state(_summed(F.concat(old, negated)).cast(f"array<{_CELL}>"), _no_digests(), _no_digests(), F.lit(True)),
         step,
-        lambda last: _outcome(last["removed"], last["added"], F.size(last["cells"]) == 0, width),
+        lambda last: _outcome(last["removed"], last["added"], F.size(last["cells"]) == 0, width, _size(old)),
     )
 
 
@@ -90,8 +91,7 @@ def compare_versions(versions: DataFrame, text: str, others: list[str], width: i
 
     Each of these columns gets a ``<name>_fingerprint``, and each of the others a ``<name>_change``: the sorted
     digests ``removed`` and ``added``, whether they are ``complete``, the ``width`` that it took, and the
-    ``likeness``. That is the share of the two texts' paragraphs which both have, and 1 if neither has any. Where
-    peeling gets stuck, both texts are sketched again four times as wide.
+    ``likeness`` of ``sketch_difference``. Where peeling gets stuck, both texts are sketched again four times as wide.
 
     Each row is handled alone, so ids, ties and repeats do not matter. Columns with the new names are replaced.
     """
@@ -111,29 +111,31 @@ def compare_versions(versions: DataFrame, text: str, others: list[str], width: i
 
 
 def _retried(first_try: Column, old: Column, new: Column) -> Column:
-    """The outcome for two arrays of digests at the first width that peels wholly, with its ``likeness``."""
+    """The outcome for two arrays of digests at the first width that peels wholly."""
 
     def at_width(width: Column) -> Column:
-        return sketch_difference(sketch(old, width), sketch(new, width), width)
-
-    def with_likeness(last: Column) -> Column:
-        shared, either = F.size(old) - F.size(last["removed"]), F.size(old) + F.size(last["added"])
-        return last.withField("likeness", F.coalesce(F.try_divide(shared, either), F.lit(1.0)))
+        return let(sketch(old, width), lambda cells: sketch_difference(cells, sketch(new, width), width))
 
     return F.aggregate(
         F.sequence(F.lit(2), F.lit(_ATTEMPTS)),
         first_try,
         lambda last, _: F.when(last["complete"], last).otherwise(let(last["width"] * _GROWTH, at_width)),
-        with_likeness,
     )
 
 
-def _outcome(removed: Column, added: Column, complete: Column, width: Column) -> Column:
+def _size(cells: Column) -> Column:
+    """How many digests a sketch holds."""
+    return F.aggregate(cells["count"], F.lit(0).cast("long"), lambda total, count: total + count) / _TABLES
+
+
+def _outcome(removed: Column, added: Column, complete: Column, width: Column, old_size: Column) -> Column:
+    likeness = let(old_size, lambda size: F.try_divide(size - F.size(removed), size + F.size(added)))
     return F.struct(
         F.sort_array(removed).alias("removed"),
         F.sort_array(added).alias("added"),
         complete.alias("complete"),
         width.cast("long").alias("width"),
+        F.when(complete, F.coalesce(likeness, F.lit(1.0))).alias("likeness"),
     )
 
 

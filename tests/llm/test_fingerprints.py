@@ -41,11 +41,13 @@ def test_peeling_recovers_the_paragraphs_that_differ_and_retries_wider(spark):
 
 def test_stored_fingerprints_alone_give_a_small_difference(spark):
     old, new = lines(range(500)), lines([*range(3, 500), 777])
-    stored = compared(spark, [(old, new), (None, "one line")]).select("old_fingerprint", "new_fingerprint")
+    pairs = [(old, new), (None, "one line"), (old, None)]
+    stored = compared(spark, pairs).select("old_fingerprint", "new_fingerprint")
     change = sketch_difference(parse_sketch("old_fingerprint"), parse_sketch("new_fingerprint"))
-    first, second = (row[0] for row in spark.createDataFrame(stored.collect()).select(change).collect())
+    first, second, stuck = (row[0] for row in spark.createDataFrame(stored.collect()).select(change).collect())
     assert (set(first.removed), set(first.added)) == (digests(lines(range(3))), digests(lines([777])))
     assert first.complete and set(second.added) == digests("one line")
+    assert (first.likeness, second.likeness, stuck.likeness, stuck.complete) == (497 / 501, 0, None, False)
 
 
 def test_fingerprints_depend_on_the_set_of_paragraphs(spark):
