@@ -5,8 +5,9 @@ windows in one group. To spread that sort over a cluster without shuffling each
 
 1. Documents are dealt into *blocks* of a few megabytes. Each window gets an *anchor*, the smallest hash among its
    substrings of half its length. Equal windows have equal anchors, and so do most neighbouring windows.
-2. Anchors are counted over the corpus. One that occurs once proves its windows unique, so they need no sorting.
-3. Neighbouring windows with one anchor travel as one *piece* to the anchor's *bucket*, where their suffixes are
+2. Anchors are counted over the corpus, in *shards*. One that occurs once proves its windows unique, so they need no
+   sorting. A shard deals the others into as few *buckets* as their number allows.
+3. Neighbouring windows with one anchor travel as one *piece* to the anchor's bucket, where their suffixes are
    sorted. A block sends equal pieces once. Windows of a crowded anchor go singly to the bucket of their own hash.
 4. The buckets tell the blocks which windows an earlier document has, and the blocks cut them out.
 
@@ -33,27 +34,36 @@ from dropsift.llm.spans import REMOVAL_FIELDS, merge_spans, remove_spans
 BLOCK_BYTES = 3 * 2**20
 CROWDED_ANCHOR = 20_000
 
+# Small parcels compress badly. So where a block would send each shard the anchors of less than _PARCEL_TEXT_BYTES,
+# there are fewer shards, and each counts as many anchors as up to _SHARD_BLOCKS blocks have.
+_PARCEL_TEXT_BYTES = 4_096
+_SHARD_BLOCKS = 8
+
+# About how far apart the anchors of 50-byte windows lie.
+_ANCHOR_SPACING = 16
+
 _PIECE_WINDOWS = 32
 _DIGIT_BYTES = 4
 _SLAB_WINDOWS = 2**15
 _NO_ID = np.iinfo(np.int64).max
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Blocks and buckets exchange parcels of packed records, since a Spark row for each would outweigh the record.
+# Blocks, shards and buckets exchange parcels of packed records, since a Spark row for each would outweigh the record.
 _PARCEL = "receiver int, sender int, records binary"
 _ANCHOR_COUNT = np.dtype([("tag", "<u4"), ("count", "<u4")])
-_SHARED_ANCHOR = np.dtype([("tag", "<u4"), ("crowded", "?")])
+_SHARED_ANCHOR = np.dtype([("tag", "<u4"), ("lane", "u1"), ("crowded", "?")])
 _VERDICT = np.dtype([("number", "<u4"), ("repeated", "u1", (_PIECE_WINDOWS // 8,))])
 
 
 def remove_repeated_windows(
-    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int = BLOCK_BYTES, crowded_anchor: int = CROWDED_ANCHOR
+    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int | None = None, crowded_anchor: int = CROWDED_ANCHOR
 ) -> DataFrame:
     """Remove each UTF-8 byte that lies in ``min_bytes`` bytes which a document with a smaller id holds too.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and the ``kept`` bytes. Those are
     binary, since a span can end inside a character. Matches are judged on the input and never cross documents.
-    ``block_bytes`` and ``crowded_anchor`` bound the memory of a task and have no effect on the result.
+    ``block_bytes``, by default from ``block_size``, and ``crowded_anchor`` bound the memory of a task and have no
+    effect on the result.
 
     Null, empty and short texts lose nothing. Rows with equal ids, repeated rows among them, take nothing from each
     other, and a null id counts as the largest. Other columns are ignored, and no rows give no rows.
@@ -63,14 +73,16 @@ def remove_repeated_windows(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     sizes = texts.groupBy(row_key(texts), F.zeroifnull(F.length("text")).alias("size")).count()
     volume, has_repeats = sizes.agg(F.zeroifnull(F.sum(F.col("size") + min_bytes)), F.max("count") > 1).first()
+    block_bytes = block_bytes or block_size(volume)
     parts = max(math.ceil(volume / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    steps = _Steps(min_bytes, parts, crowded_anchor)
+    shards = min(max(block_bytes // _PARCEL_TEXT_BYTES, math.ceil(parts / _SHARD_BLOCKS)), parts)
+    steps = _Steps(min_bytes, parts, shards, crowded_anchor)
 
     # All repeats of a row would fall into one block, so where there are any, they travel as one row with a count.
     texts = texts.groupBy("doc_id", "text").count() if has_repeats else texts.selectExpr("*", "1L AS count")
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
 
-    def in_buckets(step: Callable, parcels: DataFrame) -> DataFrame:
+    def at_receivers(step: Callable, parcels: DataFrame) -> DataFrame:
         return parcels.groupBy("receiver").applyInArrow(lambda received: step(received), _PARCEL)
 
     def in_blocks(step: Callable, parcels: DataFrame, schema: str) -> DataFrame:
@@ -78,13 +90,22 @@ def remove_repeated_windows(
         return together.applyInArrow(lambda block, received: step(block, received), schema)
 
     anchors = blocks.groupBy("block").applyInArrow(lambda block: steps.count_anchors(block), _PARCEL)
-    shared = in_buckets(steps.find_shared_anchors, anchors)
-    verdicts = in_buckets(steps.sort_bucket, in_blocks(steps.send_pieces, shared, _PARCEL))
+    shared = at_receivers(steps.find_shared_anchors, anchors)
+    verdicts = at_receivers(steps.sort_bucket, in_blocks(steps.send_pieces, shared, _PARCEL))
     replies = shared.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
     removals = in_blocks(steps.cut, replies, f"doc_id long, {REMOVAL_FIELDS}, count long")
     return repeat_rows(removals, "count").drop("count")
 
 
+def block_size(volume: int) -> int:
+    """The bytes of a block for a corpus of ``volume`` bytes: ``BLOCK_BYTES`` up to 600 GB, and 40 MB at 100 TB.
+
+    A passage that every block holds sends one piece from each to a single bucket. Blocks grow with the root of the
+    volume so that those are never more pieces than one block has.
+    """
+    return max(BLOCK_BYTES, math.isqrt(volume * _ANCHOR_SPACING) + 1)
+
+
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort suffixes through their first ``depth`` bytes, most significant digit first, and keep those still tied.
 
@@ -104,10 +125,14 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np
 
 @dataclass(frozen=True)
 class _Steps:
-    """The work on one block or one bucket. There are ``parts`` of either."""
+    """The work on one block, shard or bucket. There are ``parts`` blocks, and about as many buckets at most.
+
+    The buckets of a shard are its *lanes*. Lane ``n`` of shard ``s`` is bucket ``s + n * shards``.
+    """
 
     min_bytes: int
     parts: int
+    shards: int
     crowded_anchor: int
 
     @property
@@ -125,7 +150,8 @@ class _Steps:
         records, blocks = _unpack(parcels, _ANCHOR_COUNT)
         anchor = np.unique(records["tag"], return_inverse=True)[1]
         total = np.bincount(anchor, records["count"])[anchor]
-        replies = np.rec.fromarrays([records["tag"], total > self.crowded_anchor], _SHARED_ANCHOR)
+        lane = records["tag"] % max(math.ceil(np.mean(total > 1) * self.parts / self.shards), 1)
+        replies = np.rec.fromarrays([records["tag"], lane, total > self.crowded_anchor], _SHARED_ANCHOR)
         return _pack(replies[total > 1], blocks[total > 1], parcels["receiver"])
 
     def send_pieces(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
@@ -161,14 +187,14 @@ class _Steps:
 class _Block:
     """A block's documents in a fixed order, and its runs of neighbouring windows with one anchor.
 
-    An anchor has its bucket in the upper 32 bits, and in the lower ones a tag that tells it from others there.
+    An anchor has its shard in the upper 32 bits, and in the lower ones a tag that tells it from others there.
     """
 
     def __init__(self, docs: pa.Table, steps: _Steps):
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.doc_ids, self.counts = docs["doc_id"], docs["count"]
         self.data, self.bounds = flat_bytes(docs["text"])
-        self._eights, self._parts = _numbers_at_each_byte(self.data, "<u8"), steps.parts
+        self._eights = _numbers_at_each_byte(self.data, "<u8")
 
         changes, minima = self._minima(steps.min_bytes)
         windows_end = np.maximum(self.bounds[1:] - steps.min_bytes + 1, self.bounds[:-1])
@@ -178,7 +204,7 @@ class _Block:
         inside = cuts[:-1] < windows_end[doc]
         self.starts, self.ends = cuts[:-1][inside], cuts[1:][inside]
         self.ids = self.doc_ids.fill_null(_NO_ID).to_numpy()[doc[inside]]
-        self.anchors = self.address(minima[np.searchsorted(changes, self.starts, "right") - 1])
+        self.anchors = _address(minima[np.searchsorted(changes, self.starts, "right") - 1], steps.shards)
 
     def hashes(self, starts: np.ndarray | slice, length: int) -> np.ndarray:
         hashes = np.uint64(0)
@@ -186,10 +212,6 @@ class _Block:
             hashes = (hashes ^ hashes >> 29 ^ self._eights[offset:][starts]) * _ODD_MULTIPLIER
         return hashes
 
-    def address(self, hashes: np.ndarray) -> np.ndarray:
-        mixed = (hashes ^ hashes >> 29) * _ODD_MULTIPLIER
-        return (mixed >> 32) % self._parts << 32 | mixed & 0xFFFFFFFF
-
     def _minima(self, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """The windows at which the smallest hash changes, and its new value. Slabs keep the work in the cache."""
         length = max(8, (min_bytes - 1) // 2)
@@ -208,8 +230,9 @@ class _Pieces:
     """A block's runs with a shared anchor, cut into pieces: the ``distinct`` ones, and where each occurs."""
 
     def __init__(self, block: _Block, shared: pa.Table, steps: _Steps):
-        records, buckets = _unpack(shared, _SHARED_ANCHOR)
-        anchors = buckets.astype(np.uint64) << 32 | records["tag"]
+        records, shards = _unpack(shared, _SHARED_ANCHOR)
+        anchors = shards.astype(np.uint64) << 32 | records["tag"]
+        buckets = shards + records["lane"].astype(np.int64) * steps.shards
         reply = pc.index_in(block.anchors, pa.array(anchors)).fill_null(-1).to_numpy()
         runs = np.flatnonzero(reply >= 0)
         step = np.where(records["crowded"][reply[runs]], 1, _PIECE_WINDOWS)
@@ -226,8 +249,8 @@ class _Pieces:
         self._is_later = first_ids[self._numbers] < block.ids[run]
 
         self.distinct = np.rec.fromarrays([np.arange(len(examples)), first_ids, content[examples]], steps.piece)
-        own_address = block.address(block.hashes(self._starts[examples], steps.min_bytes))
-        self.buckets = np.where(step[examples] == 1, own_address, block.anchors[run[examples]]) >> 32
+        own_buckets = _address(block.hashes(self._starts[examples], steps.min_bytes), steps.parts) >> 32
+        self.buckets = np.where(step[examples] == 1, own_buckets.astype(np.int64), buckets[reply[run[examples]]])
 
     def repeated_windows(self, verdicts: np.ndarray) -> np.ndarray:
         """The ascending starts of the windows that an earlier document holds, in this block or any other."""
@@ -238,6 +261,12 @@ class _Pieces:
         return self._starts[piece] + offset
 
 
+def _address(hashes: np.ndarray, receivers: int) -> np.ndarray:
+    """One of the receivers in the upper 32 bits, and further bits of the hash in the lower ones."""
+    mixed = (hashes ^ hashes >> 29) * _ODD_MULTIPLIER
+    return (mixed >> 32) % receivers << 32 | mixed & 0xFFFFFFFF
+
+
 def _numbers_at_each_byte(data: np.ndarray, dtype: str) -> np.ndarray:
     """The number that starts at each byte, reading zeros past the end."""
     return np.ndarray(len(data), dtype, np.pad(data, (0, np.dtype(dtype).itemsize)), strides=1)
