@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropsift.operators.planning import use_all_cores
+from dropsift.sources.scratch import materialize
 
 # The weight of the blank example that each label gets, so that a model can be fitted to any table.
 _BLANK_WEIGHT = 1e-6
@@ -50,9 +51,10 @@ class Learner(ABC):
         weighted = rows.select("label", "features", F.lit(1.0).alias("weight")).union(
             blanks.withColumn("weight", F.lit(_BLANK_WEIGHT))
         )
-        # Each task sends a whole vector of sums to be merged, so there are no more tasks than cores.
+        # Each task sends a whole vector of sums to be merged, so there are no more tasks than cores. The features are
+        # written first, or those few long tasks would also compute them, and again after losing an executor.
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        model = self.estimator().setWeightCol("weight").fit(weighted.coalesce(cores + 1))
+        model = self.estimator().setWeightCol("weight").fit(materialize(weighted).coalesce(cores + 1))
         model.save(path)
         return model
 
