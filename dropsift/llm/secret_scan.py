@@ -8,6 +8,7 @@ import re
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -56,14 +57,14 @@ class SecretScanner:
     min_length: int = 16
     min_bits: float = 10.0
 
-    def findings(self, text: Column | str) -> Column:
+    def findings(self, text: Column | str, *, whole_matches: bool = False) -> Column:
         """The ``kind``, ``start`` and ``end`` of each secret, in code points, ordered by start and then as ``KINDS``.
 
         Every rule's findings are listed, even where they overlap. The models add the tokens that no rule touched.
-        Null and empty texts have none.
+        Null and empty texts have none. With ``whole_matches``, an assignment starts at its keyword, not at its value.
         """
         arrow_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-        scan = _on_suspects(self.scan, self.min_length, [], arrow_type)
+        scan = _on_suspects(partial(self.scan, whole_matches=whole_matches), self.min_length, [], arrow_type)
         return text_function(scan, "array<struct<kind: string, start: long, end: long>>")(text)
 
     def redact(self, docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
@@ -84,9 +85,10 @@ class SecretScanner:
         changes = {"text": F.coalesce(new_text, "text"), "n_chars": F.coalesce(F.length(new_text), "n_chars")}
         return docs.withColumns({name: value for name, value in changes.items() if name in docs.columns})
 
-    def scan(self, text: str) -> list[Finding]:
-        found = rule_findings(text)
-        for token in _free_tokens(text, found, self.min_length):
+    def scan(self, text: str, *, whole_matches: bool = False) -> list[Finding]:
+        secrets = rule_findings(text)
+        found = rule_findings(text, whole_matches=True) if whole_matches and secrets else list(secrets)
+        for token in _free_tokens(text, secrets, self.min_length):
             if self.log_likelihood_ratio(token[0]) >= self.min_bits:
                 found.append(Finding(RANDOM_KIND, *token.span()))
         return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
@@ -125,10 +127,10 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
     return materialize(found.select(F.explode(variants).alias("sample"), "is_secret"))
 
 
-def rule_findings(text: str) -> list[Finding]:
+def rule_findings(text: str, *, whole_matches: bool = False) -> list[Finding]:
     """Each rule's leftmost matches that do not overlap each other, without those that are too short."""
     return [
-        Finding(kind, *match.span(1))
+        Finding(kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, min_length) in RULES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= min_length

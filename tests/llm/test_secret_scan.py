@@ -18,7 +18,7 @@ PARTS = "get set user account name value list index build parse request handler
 
 def plain_findings(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(*match.span(2), 0) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
+    found = [(*match.span(), 0) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
     found += [(*match.span(), 1) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [(*match.span(), 2) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return [(["assign", "access", "hex"][kind], start, end) for start, end, kind in sorted(found, key=lambda f: f[::2])]
@@ -88,3 +88,12 @@ def test_the_query_lists_what_the_plain_patterns_find(spark, sample_dir, sample_
         assert row[1:4] == tuple(sum(kind == name for kind, *_ in found) for name in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == listed
+
+
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = ["😀 PassWD: 'abcdefgh'", f'"api_key" = "{HEX}"', f"secret={ACCESS}", "password = 1234567", None]
+    listed = ["assign:2:19", "assign:1:53,hex:13:53", "assign:0:27,access:7:27", "", ""]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == listed
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
