@@ -3,6 +3,7 @@
 import io
 from contextlib import nullcontext
 from decimal import Decimal
+from types import SimpleNamespace
 from urllib import error
 
 import pytest
@@ -11,6 +12,7 @@ from dropsift.operators import history
 from dropsift.plans import checker, upkeep
 from dropsift.plans.namespaces import create_domains
 from dropsift.schemas import AVAILABILITY_CHECKS
+from dropsift.sources import registrar
 from dropsift.sources.inputs import read_parquet
 from dropsift.sources.registrar import RateLimit, RdapLookup, SlowDown, ask_registrar
 from tests.builders import at, column_of, frame, named, rows_of, save
@@ -162,3 +164,36 @@ def test_a_restart_asks_only_about_names_that_were_not_committed(spark, tmp_path
     assert rows_of(spark.read.parquet(log), "name", "available") == [(name, name in committed) for name in names]
     checker.log_lookups(named(spark, names[:3]), log, lambda name: False, fresh_hours=0, **options)
     assert len(set(column_of(spark.read.parquet(log), "check_id"))) == len(names) + 3
+
+
+def test_the_rate_is_used_with_fewer_cores_than_connections(spark):
+    cores = spark.sparkContext.defaultParallelism
+    answers = ask_registrar(named(spark, map(str, range(200))), lambda name: True, RateLimit(1000, 4 * cores))
+    assert answers.rdd.getNumPartitions() == cores and answers.count() == 200
+
+
+def test_a_slice_of_lookups_reads_no_names_of_other_slices(spark, tmp_path, monkeypatch):
+    files = []
+
+    def noting_files(names, *arguments):
+        files.extend(set(column_of(names.selectExpr("input_file_name() AS file"), "file")))
+        return ask_registrar(names, *arguments)
+
+    monkeypatch.setattr(checker, "ask_registrar", noting_files)
+    names, limit = named(spark, map(str, range(40))), RateLimit(1000, connections=2, commit_seconds=0.01)
+    checker.log_lookups(names, str(tmp_path / "log"), lambda name: True, provider="p", limit=limit)
+    assert len(files) == len(set(files)) == 4
+
+
+def test_sleeps_that_end_late_neither_add_up_nor_break_the_rate(monkeypatch):
+    clock, starts = [100.0], []
+
+    def sleep(seconds):
+        clock.append(clock[-1] + seconds + 0.001 * (len(clock) % 7))
+
+    monkeypatch.setattr(registrar, "time", SimpleNamespace(monotonic=lambda: clock[-1], sleep=sleep))
+    asker = registrar._PacedAsker(lambda name: starts.append(clock[-1]), gap=0.001)
+    for number in range(5000):
+        asker.ask(str(number))
+    assert starts[-1] - starts[0] < 5.1
+    assert min(later - earlier for earlier, later in zip(starts, starts[1000:])) > 1 - 1e-9
