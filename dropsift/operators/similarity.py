@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropsift.functions.names import character_grams, fingerprint, first_label
-from dropsift.operators.planning import use_all_cores, with_computed_once
+from dropsift.operators.planning import with_computed_once
 from dropsift.operators.skew import lookup_join
 from dropsift.sources.scratch import materialize
 
@@ -17,12 +17,16 @@ GRAM_LENGTH = 3
 # The chance of missing a pair that is just at the threshold. More similar pairs are missed far less often.
 MISS_RATE = 0.03
 
-# Labels of a bucket up to this size are all compared. Larger buckets are split first, without losing a pair.
-MAX_BUCKET = 32
-
-# A task compares about this many labels of a part with all the others of that part.
+# A task compares about this many labels of a part with all the others of that part. A bucket up to this size is one
+# part. Larger buckets are split first, without losing a pair.
 SLICE_LABELS = 2000
 
+# There is a task for about every so many labels, which lets it sort their buckets in memory.
+TASK_LABELS = 50_000
+
+# The members of a bucket are counted in so many shares.
+COUNT_SHARES = 16
+
 
 def similar_labels(domains: DataFrame, threshold: float = 0.7, band_length: int = 4) -> DataFrame:
     """Pairs of first labels, in code point order, whose trigrams have a Jaccard index of ``threshold`` or more.
@@ -35,21 +39,35 @@ def similar_labels(domains: DataFrame, threshold: float = 0.7, band_length: int
         raise ValueError("The threshold lies between 0 and 1, and a band holds at least one value")
     labels = domains.select(first_label("name").alias("label")).filter(F.length("label") >= GRAM_LENGTH).distinct()
     labels = materialize(labels)
-    buckets = _buckets(F.transform(_grams("label"), lambda gram: F.xxhash64(gram)), band_length, threshold)
-    members = materialize(use_all_cores(labels).withColumn("bucket", F.explode(buckets)))
+    tasks = max(domains.sparkSession.sparkContext.defaultParallelism, math.ceil(labels.count() / TASK_LABELS))
+    sketches = materialize(_sketches(labels.repartition(tasks), band_length, threshold))
+    members = sketches.select("label", "size", "parity", F.explode("buckets").alias("bucket"))
 
-    sizes = members.groupBy("bucket").count().filter(F.col("count") > 1)
-    members = materialize(lookup_join(members, sizes, ["bucket"]))
-    is_crowded = F.col("count") > MAX_BUCKET
-    parts = members.filter(~is_crowded).withColumn("gram", F.lit(""))
-    parts = parts.unionByName(_split_by_rare_grams(members.filter(is_crowded), threshold))
-    return _similar_pairs(materialize(parts), threshold)
+    crowded = materialize(_crowded_buckets(members, tasks))
+    # Both sides of the join read this one shuffle.
+    whole = members.join(crowded, "bucket", "left_anti").repartition(tasks, "bucket")
+    pairs = _similar_pairs(whole, whole, ["bucket"], threshold)
+    if not crowded.isEmpty():
+        parts = materialize(_split_by_rare_grams(materialize(members.join(crowded, "bucket", "left_semi")), threshold))
+        pairs = pairs.union(_similar_pairs(*_in_slices(parts), ["bucket", "gram", "slice"], threshold))
+    return pairs.distinct()
 
 
 def _grams(label: str) -> Column:
     return F.array_distinct(character_grams(F.col(label), GRAM_LENGTH))
 
 
+def _sketches(labels: DataFrame, band_length: int, threshold: float) -> DataFrame:
+    """Each label with the ``size`` of its set of trigrams, a ``parity`` in which each flips a bit, and ``buckets``."""
+    hashed = with_computed_once(labels, hashes=F.transform(_grams("label"), lambda gram: F.xxhash64(gram)))
+    return hashed.select(
+        "label",
+        F.size("hashes").alias("size"),
+        F.expr("aggregate(hashes, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63)))").alias("parity"),
+        _buckets(F.col("hashes"), band_length, threshold).alias("buckets"),
+    )
+
+
 def _buckets(gram_hashes: Column, band_length: int, threshold: float) -> Column:
     """One key per band of MinHash values."""
     band_count = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**band_length)))
@@ -69,32 +87,53 @@ def _buckets(gram_hashes: Column, band_length: int, threshold: float) -> Column:
     return band_keys(gram_hashes)
 
 
+def _crowded_buckets(members: DataFrame, tasks: int) -> DataFrame:
+    """Every bucket that is larger than a slice, and some that come close.
+
+    Most buckets hold one label, so counting before the shuffle would only fill memory.
+    """
+    shares = members.select("bucket", F.pmod(F.xxhash64("label"), F.lit(COUNT_SHARES)).alias("share"))
+    counts = shares.repartition(tasks, "bucket", "share").groupBy("bucket", "share").count()
+    return counts.filter(F.col("count") * COUNT_SHARES > SLICE_LABELS).select("bucket").distinct()
+
+
 def _split_by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
     """Each member under each of its trigrams that are rarest in its bucket.
 
     A label needs most of its trigrams in common with a partner, so the two share one of these few.
     """
-    keyed = members.select("bucket", "label", fingerprint(F.col("label")).alias("key"), _grams("label").alias("set"))
-    grams = keyed.select("bucket", "key", F.size("set").alias("size"), F.explode("set").alias("gram"))
+    keyed = members.withColumn("key", fingerprint(F.col("label")))
+    grams = keyed.select("bucket", "key", "size", F.explode(_grams("label")).alias("gram"))
     counted = lookup_join(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
     rarity = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("count", "gram"))
     spare = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9)
     rare = counted.withColumn("rarity", rarity).filter((F.col("rarity") <= spare + 1) & (F.col("count") > 1))
-    return rare.join(keyed, ["bucket", "key"]).select("bucket", "gram", "label", "count")
+    return rare.select("bucket", "key", "gram", "count").join(keyed, ["bucket", "key"]).drop("key")
 
 
-def _similar_pairs(parts: DataFrame, threshold: float) -> DataFrame:
-    """The similar labels that meet in some part. A part that may still be large is shared out among tasks.
+def _in_slices(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each member in one ``slice`` of its part, and in all of them. Joined, they share a large part out among tasks."""
+    slices = F.ceil(F.col("count") / SLICE_LABELS)
+    return (
+        parts.withColumn("slice", F.pmod(F.xxhash64("label"), slices)),
+        parts.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))),
+    )
 
-    Pairs are checked inside the join, so only those that pass are ever shuffled.
+
+def _similar_pairs(first: DataFrame, second: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+    """The similar labels that meet under some keys. They are checked where they meet, so no other pair is shuffled.
+
+    Two parities differ in no more bits than the sets do in trigrams. That rules out most pairs, and never a similar
+    one, before their trigrams are spelled out.
     """
-    slices = F.ceil(F.col("count") / SLICE_LABELS)
-    sets = with_computed_once(parts, grams=_grams("label"))
-    first = sets.withColumn("slice", F.pmod(F.xxhash64("label"), slices))
-    second = sets.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    pairs = first.withColumnsRenamed({"label": "label_a", "grams": "a"}).join(
-        second.withColumnsRenamed({"label": "label_b", "grams": "b"}), ["bucket", "gram", "slice"]
+    first, second = (
+        side.select(*keys, *(F.col(name).alias(f"{name}_{suffix}") for name in ("label", "size", "parity")))
+        for side, suffix in ((first, "a"), (second, "b"))
     )
-    shared = F.size(F.array_intersect("a", "b"))
-    similarity = F.when(F.col("label_a") < F.col("label_b"), shared / (F.size("a") + F.size("b") - shared))
-    return pairs.filter(similarity >= threshold).select("label_a", "label_b", similarity.alias("similarity")).distinct()
+    sizes = F.col("size_a") + F.col("size_b")
+    differing = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
+    may_be_similar = differing <= sizes * ((1 - threshold) / (1 + threshold) + 1e-9)
+    pairs = first.join(second, keys).filter(may_be_similar & (F.col("label_a") < F.col("label_b")))
+    pairs = with_computed_once(pairs, shared=F.size(F.array_intersect(_grams("label_a"), _grams("label_b"))))
+    similarity = F.col("shared") / (sizes - F.col("shared"))
+    return pairs.filter(similarity >= threshold).select("label_a", "label_b", similarity.alias("similarity"))

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from dropsift.operators import details, graph, links, lookalikes, similarity
+from dropsift.sources.scratch import materialize
 from tests.builders import frame, in_order, named, rows_of, tuples
 
 
@@ -148,3 +149,20 @@ def test_similar_labels_with_a_stem_that_many_share(spark, monkeypatch):
     found = rows_of(similarity.similar_labels(named(spark, [f"{label}.{tld}" for label in labels for tld in "xy"])))
     assert len(set(found)) == len(found) >= 0.95 * len(wanted) > 300
     assert all(wanted[a, b] == index for a, b, index in found)
+
+
+def test_similar_labels_are_written_down_once_not_for_each_band(spark, monkeypatch):
+    draw, written = random.Random(7), []
+
+    def counting(rows):
+        written.append((rows := materialize(rows)).count())
+        return rows
+
+    labels = {"sharedstem" + "".join(draw.choices("abcdefgh", k=draw.randint(1, 5))) for _ in range(400)}
+    labels |= {"abcdefghi", "abcdefghijkl"}
+    monkeypatch.setattr(similarity, "materialize", counting)
+    found = rows_of(similarity.similar_labels(named(spark, labels)))
+    assert len(found) > 300 and ("abcdefghi", "abcdefghijkl", 0.7) in found
+    assert sum(written) <= 2 * len(labels)
+    monkeypatch.setattr(similarity, "SLICE_LABELS", 20)
+    assert rows_of(similarity.similar_labels(named(spark, labels))) == found
