@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropsift.schemas import LISTING_PAGES
+from dropsift.sources.folders import read_whole_files
 from dropsift.sources.location import Location
 
 # The word in a file's path that each number follows, as in ``crawl-12/page-3_capture-4711.html``.
@@ -15,8 +16,7 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     A file whose path lacks one of the three numbers fails the job.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html")
-    files = reader.load(Location(spark, folder).require().pattern)
+    files = read_whole_files(Location(spark, folder), ".html")
     numbers = []
     for column, word in _PATH_WORDS.items():
         digits = F.regexp_extract("path", rf".*[/_]{word}[-=](-?[0-9]+)[/_.]", 1)

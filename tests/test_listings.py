@@ -11,7 +11,10 @@ from dropsift.operators import listings
 from dropsift.plans import crawls
 from dropsift.plans.namespaces import create_domains
 from dropsift.schemas import LISTING_PAGES
+from dropsift.sources.folders import read_whole_files
 from dropsift.sources.inputs import read_parquet
+from dropsift.sources.location import Location
+from dropsift.sources.page_files import scan_pages
 from dropsift.sources.store import Store
 from tests.builders import at, column_of, frame, listing_page, named, rows_of, save
 
@@ -160,3 +163,33 @@ def test_saved_page_without_its_numbers_fails(spark, tmp_path):
     (tmp_path / "index.html").write_text("<p>")
     with pytest.raises(Exception, match="no capture number"):
         crawls.scan_page_files(spark, str(tmp_path), str(tmp_path / "table"))
+
+
+def test_saved_pages_are_listed_by_tasks_as_spark_would_list_them(spark, tmp_path):
+    root = tmp_path / "saved [ü] 100%41 #?" / "crawl-7"
+    folders = ["", "a b", "a b/deep/er", "x.html", "_day=1", "_temporary", ".hidden", "y._COPYING_", *range(40)]
+    for number, folder in enumerate(folders):
+        (root / str(folder)).mkdir(parents=True, exist_ok=True)
+        # The byte that is no UTF-8 is made up for the test.
+        (root / str(folder) / f"page-1_capture-{number}.html").write_bytes(b"<p>\xff\r\n" * (number + 1))
+    (root / "page-2_capture-100.html").write_bytes(b"long " * 2**21)
+    (root / "page-2_capture-101.html").touch()
+    (root / "_page-2_capture-102.html").write_text("<p>")
+    (root / "empty").mkdir()
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html")
+    columns = ["path", "modificationTime", "md5(content)"]
+    expected = rows_of(reader.load(Location(spark, root).pattern).selectExpr(*columns))
+    assert rows_of(read_whole_files(Location(spark, root), ".html").selectExpr(*columns)) == expected
+    pages = scan_pages(spark, str(root))
+    assert column_of(pages, "capture_id") == [*range(5), *range(8, 48), 100]
+    assert not [path for path in pages.inputFiles() if path.endswith(".html")]
+
+
+def test_saved_pages_are_read_where_only_hadoop_reaches(spark, tmp_path):
+    (tmp_path / "crawl-1_page-2_capture-3.html").write_text("<p>")
+    hadoop, mount = spark.sparkContext._jsc.hadoopConfiguration(), "fs.viewfs.mounttable.pages.link./saved"
+    hadoop.set(mount, tmp_path.as_uri())
+    try:
+        assert rows_of(scan_pages(spark, "viewfs://pages/saved").drop("captured_at")) == [(3, 1, 2, "<p>")]
+    finally:
+        hadoop.unset(mount)
