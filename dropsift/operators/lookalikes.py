lookalikes_of_taken: shuffle each deletion once, as hashes

Symptom: The report shuffled 153 MB for a 9 MB table of 380,000 names.
Evidence: 131 MB were 5.4 million rows into the first join. Each deletion of a label went in twice, as a replacement and as an insertion, with the label and its rest as text.
Fix: Send one fixed-width row per deletion and tell the kinds of typo apart in the join condition. The names' edit distance is tested at the end, so a hash collision cannot change the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 461 -> 346 s, shuffle 2.20 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 218 -> 269 MB; at 6 GB of input CPU 1412 -> 737 s, shuffle 13.50 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 218 -> 269 MB; with hot keys, at 1 GB of input CPU 419 -> 318 s, shuffle 2.20 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 218 -> 269 MB.

@@ -1,7 +1,7 @@
 """Names whose first labels are one typo apart: one code point inserted, deleted or replaced.
 
 Two labels are that close exactly if deleting the same position from both makes them equal, or deleting a
-position from one gives the other. Labels meet on those deletions, so no pair is ever compared in vain.
+position from one gives the other. Labels meet on those deletions, so only near neighbours are ever compared.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,24 +15,28 @@ from dropsift.operators.shortlist import valid_domains
 from dropsift.operators.skew import lookup_join, salted_join
 from dropsift.sources.scratch import materialize
 
-# Stand-ins for the position when only one of two labels loses a code point.
-_FIRST_IS_LONGER, _SECOND_IS_LONGER = -1, -2
-
 
 def lookalikes_of_taken(domains: DataFrame) -> DataFrame:
-    """Each pair of a shortlisted ``name`` and a ``taken_name`` whose labels are exactly one typo apart."""
+    """Each pair of a shortlisted ``name`` and a ``taken_name`` whose labels are exactly one typo apart.
+
+    Labels and their deletions are joined as hashes. A collision can only add a pair, which the last filter removes.
+    """
     wanted, taken = _labelled(valid_domains(domains)), _labelled(taken_domains(domains))
-    first = _meeting_points(wanted, when_longer=_FIRST_IS_LONGER, when_shorter=_SECOND_IS_LONGER)
-    second = _meeting_points(taken, when_longer=_SECOND_IS_LONGER, when_shorter=_FIRST_IS_LONGER)
+    first, second = _meeting_points(wanted), _meeting_points(taken)
+    second = second.withColumnsRenamed({column: f"taken_{column}" for column in ("node", "position", "deleted")})
+    is_replaced = (F.col("position") == F.col("taken_position")) & (F.col("deleted") != F.col("taken_deleted"))
+    is_inserted_or_deleted = (F.col("position") == 0) != (F.col("taken_position") == 0)
+    # The planner counts one row per label, not one per deletion, so without the hint it may broadcast a large side.
     pairs = (
-        first.join(second.withColumnRenamed("node", "taken_node"), ["rest", "position"])
-        .filter(F.col("node") != F.col("taken_node"))
+        first.join(second.hint("merge"), "rest")
+        .filter(is_replaced | is_inserted_or_deleted)
         .select("node", "taken_node")
         .distinct()
     )
-    taken_names = taken.select(F.col("name").alias("taken_name"), F.col("node").alias("taken_node"))
-    named = salted_join(pairs, wanted.select("name", "node"), "node")
-    return salted_join(named, taken_names, "taken_node").select("name", "taken_name")
+    taken_names = taken.select(F.col("name").alias("taken_name"), F.xxhash64("node").alias("taken_node"))
+    named = salted_join(pairs, wanted.select("name", F.xxhash64("node").alias("node")), "node")
+    candidates = salted_join(named, taken_names, "taken_node").select("name", "taken_name")
+    return candidates.filter(F.levenshtein(first_label("name"), first_label("taken_name"), 1) == 1)
 
 
 def lookalike_families(domains: DataFrame) -> DataFrame:
@@ -60,14 +64,16 @@ def _labelled(domains: DataFrame) -> DataFrame:
 
 
 def _deletions(labels: DataFrame) -> DataFrame:
-    """The ``rest`` of each label without the code point at each ``position``, and at position 0 all of it."""
+    """The ``rest`` of each label without the code point ``deleted`` at each ``position``, and at 0 all of it."""
     label, position = F.col("label"), F.col("position")
     rest = F.when(position == 0, label).otherwise(F.overlay(label, F.lit(""), position, 1))
+    deleted = F.when(position > 0, F.ascii(F.substring(label, position, 1)))
     positions = labels.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(label))))
-    return positions.select("node", "position", fingerprint(rest).alias("rest"))
+    return positions.select("node", "position", fingerprint(rest).alias("rest"), deleted.alias("deleted"))
 
 
-def _meeting_points(names: DataFrame, when_longer: int, when_shorter: int) -> DataFrame:
-    position = F.col("position")
-    roles = F.when(position == 0, F.lit([when_shorter])).otherwise(F.array(position, F.lit(when_longer)))
-    return _deletions(names.select("label", "node").distinct()).withColumn("position", F.explode(roles))
+def _meeting_points(names: DataFrame) -> DataFrame:
+    """The deletions of each different label, with hashes in place of the texts ``node`` and ``rest``."""
+    labels = names.select("label").distinct().withColumn("node", fingerprint(F.col("label")))
+    hashes = (F.xxhash64(text).alias(text) for text in ("node", "rest"))
+    return _deletions(labels).select(*hashes, "position", "deleted")

@@ -1,5 +1,6 @@
 """Build small inputs, and read results back as plain values."""
 
+import re
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -93,3 +94,10 @@ def final_plan(result) -> str:
     """The physical plan that a result was computed with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def shuffled_rows(result) -> list[float]:
+    """How many rows went through each shuffle that a result was computed with, to three digits."""
+    result.collect()
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return [float(rows) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)]

@@ -6,10 +6,11 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from dropsift.operators import details, graph, links, lookalikes, similarity
 from dropsift.sources.scratch import materialize
-from tests.builders import frame, in_order, named, rows_of, tuples
+from tests.builders import frame, in_order, named, rows_of, shuffled_rows, tuples
 
 
 def components_of(nodes, edges) -> dict:
@@ -31,6 +32,11 @@ def one_typo_apart(a: str, b: str) -> bool:
     return a != b and b[first + 1 :] == a[first + (len(a) == len(b)) :]
 
 
+def wanted_and_taken(spark, wanted, taken):
+    rows = [{"name": name, "valid": True, "page_rank": Decimal(1), "censored": False} for name in wanted]
+    return frame(spark, "dev_domains", rows + [{"name": name, "valid": False} for name in taken])
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     monkeypatch.setattr(graph, "MIN_TASK_EDGES", 50)
@@ -83,6 +89,35 @@ def test_lookalikes_of_taken(spark, names):
     assert pairs and rows_of(lookalikes.lookalikes_of_taken(frame(spark, "dev_domains", rows))) == pairs
 
 
+@pytest.mark.parametrize("hash_values", [None, 3])
+def test_lookalikes_of_null_empty_and_repeated_names_even_if_hashes_collide(spark, monkeypatch, hash_values):
+    labels = ["".join(letters) for length in range(4) for letters in itertools.product("aÉ🌿", repeat=length)]
+    wanted = [f"{label}.com" for label in labels] + ["a.com", "A.x.org", None]
+    taken = [f"{label}.io" for label in labels] + ["aa.io", "aé", "", None]
+    pairs = [(a, b) for a in wanted for b in taken if None not in (a, b) and one_typo_apart(label_of(a), label_of(b))]
+    if hash_values:
+        xxhash64 = F.xxhash64
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(xxhash64(*columns), F.lit(hash_values)))
+    assert rows_of(lookalikes.lookalikes_of_taken(wanted_and_taken(spark, wanted, taken))) == in_order(pairs)
+    assert rows_of(lookalikes.lookalikes_of_taken(wanted_and_taken(spark, wanted, []))) == []
+
+
+def test_lookalikes_shuffle_each_deletion_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = random.Random(5)
+    labels = ["".join(draw.choices("abcdefgh", k=40)) for _ in range(100)]
+    domains = wanted_and_taken(spark, [f"{label}.com" for label in labels], [f"z{label[1:]}.com" for label in labels])
+    deletions = 2 * sum(map(len, labels))
+    assert deletions < sum(shuffled_rows(lookalikes.lookalikes_of_taken(domains))) < 1.5 * deletions
+
+
+def test_lookalikes_do_not_pair_the_names_of_one_common_label(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    wanted, taken = ([f"www.{n}.{ending}" for n in range(200)] for ending in ("com", "io"))
+    found = lookalikes.lookalikes_of_taken(wanted_and_taken(spark, [*wanted, "a.com"], [*taken, "b.io"]))
+    assert max(shuffled_rows(found)) < 300 and rows_of(found) == [("a.com", "b.io")]
+
+
 def test_owner_clusters(spark):
     # The contacts are made up for the test.
     contacts = [
