@@ -11,6 +11,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def known_rows(rows: DataFrame) -> int | None:
+    """The number of rows if the planner knows it, as it does for a filled cache. It costs no job."""
+    count = rows.select("*")._jdf.queryExecution().optimizedPlan().stats().rowCount()
+    return int(count.get()) if count.isDefined() else None
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that is too small to be split among the cores, before costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

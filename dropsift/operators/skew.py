@@ -119,6 +119,9 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         .groupBy("_sequence")
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
+    if rows.is_cached:
+        # Adaptive execution reuses no stage that reads a cache, so each use of the cuts would scan all rows again.
+        cuts = spark.createDataFrame(cuts.toArrow(), cuts.schema)
     searched = placed.join(F.broadcast(cuts), "_sequence", "left").withColumn("_passed", F.lit(0))
     # A binary search among the cuts, unrolled so that it stays in generated code. Inlined into a later join key or
     # filter, it would triple in size with every step.

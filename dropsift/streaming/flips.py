@@ -5,13 +5,14 @@ So the ledger keeps each answer together with the one before it, and a second ta
 micro-batch then reads the ledger only from the day of its earliest check on.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropsift.concurrency import in_parallel
 from dropsift.operators.availability import CHECK_ORDER, answers, verdicts
 from dropsift.operators.history import flip
 from dropsift.operators.merge import latest_per_key
+from dropsift.operators.planning import known_rows
 from dropsift.operators.skew import lookup_join, scan_in_order
 from dropsift.schemas import AVAILABILITY_CHECKS
 from dropsift.sources.inputs import stream_parquet
@@ -60,8 +61,8 @@ def _timeline(transaction: Transaction, arrived: DataFrame) -> DataFrame:
     # Spark pushes filters on dates down to Parquet, but not those on timestamps without a zone.
     first_day = arrived.agg(F.min(F.to_date("checked_at"))).first()[0]
     recent = transaction.read(_LEDGER).filter(F.col("day") >= first_day)
-    before = recent.select("name", *(F.col(f"before_{column}").alias(column) for column in _ANSWER))
-    known = answers(recent).union(answers(before)).union(transaction.read(_NEWEST))
+    recorded = recent.select("name", F.inline(F.array(F.struct(*_ANSWER), _answer_before())))
+    known = answers(recorded).union(transaction.read(_NEWEST))
     timeline = timeline.union(known.withColumn("is_known", F.lit(True)))
 
     # Answers before a name's first arrived one share one slot, in which only the last of them stays.
@@ -73,9 +74,9 @@ def _timeline(transaction: Transaction, arrived: DataFrame) -> DataFrame:
 
 def _record(transaction: Transaction, timeline: DataFrame) -> None:
     """Write the answers that are new or have a new one before them to the ledger, and what changed to the feed."""
-    answer, is_known = F.struct(*timeline.drop("is_known").columns), F.col("is_known")
+    answer, is_known = F.struct(*_ANSWER), F.col("is_known")
     previous = {"before": answer, "known_before": F.when(is_known, answer)}
-    placed = scan_in_order(timeline, ["name"], CHECK_ORDER, previous=previous)
+    placed = scan_in_order(timeline, ["name"], CHECK_ORDER, previous=previous, row_estimate=known_rows(timeline))
 
     now, earlier = flip(F.col("before")), F.when(is_known, flip(F.col("known_before")))
     entries = placed.filter(~is_known | ~F.equal_null("before", "known_before")).withColumns(
@@ -83,9 +84,14 @@ def _record(transaction: Transaction, timeline: DataFrame) -> None:
         | {f"before_{column}": F.col("before")[column] for column in _ANSWER}
     )
     entries = entries.drop("is_known", "before", "known_before")
-    written = transaction.append(_LEDGER, entries.sortWithinPartitions("day"))
+    # The entries that change the feed lie together, so Parquet statistics skip the others when they are read back.
+    written = transaction.append(_LEDGER, entries.sortWithinPartitions("changes_feed", "day"))
 
-    before = F.struct(*(F.col(f"before_{column}").alias(column) for column in _ANSWER))
     revision = next_revision(transaction, FLIP_FEED)
-    revised = written.filter("changes_feed").withColumns({"flip": flip(before), "revision": revision})
+    revised = written.filter("changes_feed").withColumns({"flip": flip(_answer_before()), "revision": revision})
     transaction.append(FLIP_FEED, revised.select("check_id", "name", "checked_at", "flip.*", "revision"))
+
+
+def _answer_before() -> Column:
+    """The answer that came before that of a ledger entry."""
+    return F.struct(*(F.col(f"before_{column}").alias(column) for column in _ANSWER))

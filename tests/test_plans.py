@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from dropsift.operators import availability, merge, shortlist
+from dropsift.operators import availability, merge, planning, shortlist
 from dropsift.queries.catalog import all_queries, sql_of
 from dropsift.queries.common import blocklist_of
 from dropsift.sources.inputs import read_table
+from dropsift.sources.scratch import cached
 from dropsift.sources.store import Transaction
 from tests.builders import final_plan, named
 from tests.comparison import assert_matches_sql
@@ -65,6 +66,13 @@ def test_pages_are_read_once(spark, data_dir, name):
     assert plan.count("ArrowEvalPython") == plan.count("regexp_replace(html") == 1
 
 
+def test_planner_knows_the_rows_of_a_filled_cache(spark, data_dir):
+    rows = availability.answers(read_table(spark, data_dir, "availability_checks")).distinct()
+    assert planning.known_rows(rows) is None
+    with cached(rows):
+        assert planning.known_rows(rows) == rows.count()
+
+
 def test_queue_is_numbered_without_a_global_window(spark, data_dir):
     domains, checks = read_table(spark, data_dir, "dev_domains"), read_table(spark, data_dir, "availability_checks")
     plan = final_plan(availability.recheck_queue(domains, checks))

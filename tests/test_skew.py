@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropsift.operators import quantiles, skew
-from dropsift.sources.scratch import materialize
+from dropsift.sources.scratch import cached, materialize
 from tests.builders import final_plan, in_order, rows_of, tuples
 
 
@@ -49,6 +49,18 @@ def test_scan_of_files_with_the_most_cuts(spark, monkeypatch):
     assert scanned.filter("before = id").count() == 2 * skew.MAX_CUTS
 
 
+@pytest.mark.parametrize("count", [0, 3000])
+def test_scan_of_cached_rows_finds_its_cuts_once(spark, rows, count):
+    def scan(table):
+        return skew.scan_in_order(table, ["key"], ["value", "place"], totals={"before": F.lit(1)})
+
+    table = materialize(tuples(spark, "key string, place int, value int", rows[:count]))
+    expected = rows_of(scan(table))
+    with cached(table):
+        scanned = scan(table)
+        assert final_plan(scanned).count("InMemoryTableScan") <= 2 and rows_of(scanned) == expected
+
+
 def test_scan_spreads_a_single_key_over_the_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(200_000).withColumn("key", F.lit("hot"))
