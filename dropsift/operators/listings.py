listing_history: shuffle each sighting once instead of twice

Symptom: The report wrote and read 104 MB of shuffle for 28 MB of input.
Evidence: Counting distinct crawls scattered each name over the tasks by (name, crawl), 36 MB. The next shuffle, by name, then still held 826,338 rows for 263,126 names, 32 MB.
Fix: Partition the sightings by ranges of name and crawl and count a crawl at its first sighting. A name is summed up where it lands, and a very common name is still split by its crawls.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 400 -> 390 s, shuffle 1.24 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 268 -> 126 MB; at 6 GB of input CPU 1795 -> 1573 s, shuffle 7.81 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 53 -> 47 s, peak JVM execution memory of a task 573 -> 403 MB; with hot keys, at 1 GB of input CPU 506 -> 487 s, shuffle 1.22 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 268 -> 126 MB.

@@ -184,10 +184,16 @@ def crawl_completeness(parsed: DataFrame) -> DataFrame:
 def listing_history(parsed: DataFrame, domains: DataFrame) -> DataFrame:
     """When and how often each name was listed, and whether it is stored."""
     sightings = _listings(parsed, "crawl_id", "captured_at").withColumn("name", F.explode("names"))
-    history = sightings.groupBy("name").agg(
+    # Ranges bring a name's sightings to one task, which sums them up, yet split a very common name by its crawls.
+    # Such a name compresses so well that adaptive execution would merge its ranges, unless their number is given.
+    tasks = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = sightings.repartitionByRange(tasks, "name", "crawl_id")
+    is_first_in_crawl = F.row_number().over(Window.partitionBy("name", "crawl_id").orderBy("captured_at")) == 1
+    marked = in_ranges.withColumn("new_crawl", F.when(is_first_in_crawl, F.col("crawl_id")))
+    history = marked.groupBy("name").agg(
         F.min("captured_at").alias("first_seen"),
         F.max("captured_at").alias("last_seen"),
-        F.count_distinct("crawl_id").alias("crawls"),
+        F.count("new_crawl").alias("crawls"),
         F.count("*").alias("sightings"),
     )
     stored = domains.select("name", F.lit(True).alias("is_stored"))

@@ -16,7 +16,7 @@ from dropsift.sources.inputs import read_parquet
 from dropsift.sources.location import Location
 from dropsift.sources.page_files import scan_pages
 from dropsift.sources.store import Store
-from tests.builders import at, column_of, frame, listing_page, named, rows_of, save
+from tests.builders import at, column_of, frame, listing_page, named, rows_of, save, shuffled_rows, tuples
 
 CAPTURES = [
     {"capture_id": 1, "crawl_id": 1, "page_no": 1, "html": listing_page(["a.com", "B.com", "a.com"])},
@@ -193,3 +193,34 @@ def test_saved_pages_are_read_where_only_hadoop_reaches(spark, tmp_path):
         assert rows_of(scan_pages(spark, "viewfs://pages/saved").drop("captured_at")) == [(3, 1, 2, "<p>")]
     finally:
         hadoop.unset(mount)
+
+
+def history_of(spark, captures, stored=()):
+    columns = "capture_id bigint, crawl_id bigint, captured_at timestamp_ntz, names array<string>"
+    return listings.listing_history(tuples(spark, columns, captures), named(spark, stored))
+
+
+def test_history_of_null_empty_and_repeated_rows(spark):
+    resent = (1, 1, at(1), ["a", "a", ""])
+    captures = [resent, resent, (1, 1, at(1), ["a"]), (2, 2, None, ["a", None]), (3, None, at(3), ["a", "b"])]
+    captures += [(4, 4, at(4), []), (5, 5, at(5), None), (None, 1, at(6), [""])]
+    assert rows_of(history_of(spark, captures, ["b", "b", None])) == [
+        (None, None, None, 1, 1, False),
+        ("", at(1), at(6), 1, 2, False),
+        ("a", at(1), at(3), 2, 5, False),
+        *[("b", at(3), at(3), 0, 1, True)] * 2,
+    ]
+    assert rows_of(history_of(spark, [], ["a"])) == []
+
+
+def test_history_shuffles_single_sightings_once(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    captures = [(n, n, at(n), [f"{n % 20}-{place}.com" for place in range(10)]) for n in range(100)]
+    *_, totals, sightings = sorted(shuffled_rows(history_of(spark, captures)))
+    assert sightings == 1000 and 200 <= totals < 220
+
+
+def test_history_splits_a_name_that_every_crawl_lists(spark):
+    history = history_of(spark, [(n, n // 3, at(n), ["hot.com"] * 2) for n in range(300)])
+    assert min(shuffled_rows(history)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(history) == [("hot.com", at(0), at(299), 100, 600, False)]
